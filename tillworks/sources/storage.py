@@ -1,0 +1,102 @@
+"""Paths and small control files on whatever file system the cluster uses."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from tillworks.session import is_local
+
+
+def join(root: str, *parts: str) -> str:
+    """A path or URI below ``root``."""
+    return "/".join([str(root).rstrip("/"), *parts])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it is there."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def streamable(spark: SparkSession, path: str) -> str:
+    """A name for ``path`` that a file stream takes: it knows folders and patterns, not lone files."""
+    files, location = _locate(spark, path)
+    if not files.isFile(location):
+        return path
+    return join(files.makeQualified(location).getParent().toString(), f"{{{location.getName()}}}")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in name order."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Publish a staged file or folder under a name that is not taken yet."""
+    files, destination = _locate(spark, target)
+    if files.exists(destination):
+        raise FileExistsError(target)
+    files.mkdirs(destination.getParent())
+    if not files.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a small JSON file, or None if there is no such file."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Replace a small JSON file in one step: readers see the old content or the new."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files, location = _locate(spark, path)
+    draft = hadoop.Path(location.getParent(), f".{location.getName()}.draft")
+    stream = files.create(draft, True)
+    try:
+        stream.write(json.dumps(record).encode() + b"\n")
+    finally:
+        stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+    context.rename(draft, location, options)
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that all executors can reach and that lasts until the application ends.
+
+    It lies in the shared folder named by ``spark.checkpoint.dir``. Only a local session may leave
+    that unset.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    path = join(shared or tempfile.gettempdir(), f"tillworks-{label}-{uuid.uuid4().hex}")
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
