@@ -1 +1 @@
-"""Estimates and models for analysts and data scientists."""
+"""Estimates and models for the data scientists who use the warehouse."""

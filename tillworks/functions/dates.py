@@ -8,9 +8,13 @@ from tillworks.functions.text import matches
 # Accepted layouts. They bound the year and the clock; the cast then refuses impossible days.
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECOND = r":[0-5][0-9]"
+_ZONE = rf"Z|[+-]{_HOUR_MINUTE}"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DAY_WITH_OPTIONAL_TIME = rf"{DAY}(?: {_HOUR_MINUTE}{_SECOND})?"
-ISO_TIME = rf"{DAY}(?:T({_HOUR_MINUTE})(?:({_SECOND})(?:\.([0-9]+))?)?(Z|[+-]{_HOUR_MINUTE})?)?"
+ISO_TIME = rf"{DAY}(?:T{_HOUR_MINUTE}(?:{_SECOND}(?:\.[0-9]+)?)?(?:{_ZONE})?)?"
+
+# What the parts that an ISO-8601 time leaves out are worth.
+_ZERO_TIME = "0000-00-00T00:00:00.000000"
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -31,41 +35,39 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def is_iso_time(text: Column) -> Column:
+    """Whether the text is a real day, with or without a time and a zone. Never null."""
+    return to_day(text, ISO_TIME).isNotNull()
+
+
 def standard_iso_time(text: Column) -> Column:
     """An ISO-8601 time in one layout, or null if it is unreadable.
 
     Seconds are always written, a fraction only if it is not zero, and then with six digits. The
     time keeps its own offset, or lack of one; ``Z`` and ``-00:00`` become ``+00:00``.
     """
-    clock, fraction, zone = _iso_parts(text)
-    return F.concat(
-        to_day(text, ISO_TIME).cast("string"),
-        F.lit("T"),
-        clock,
-        F.when(fraction == "000000", "").otherwise(F.concat(F.lit("."), fraction)),
-        F.when(zone.isin("Z", "-00:00"), "+00:00").otherwise(zone),
-    )
+    local, zone = _local_time_and_zone(text)
+    offset = F.when(zone.isin("Z", "-00:00"), "+00:00").otherwise(zone)
+    return F.when(is_iso_time(text), F.concat(F.replace(local, F.lit(".000000")), offset))
 
 
 def to_instant(text: Column) -> Column:
-    """An ISO-8601 time as an instant, cut to microseconds; UTC is assumed where no zone is given."""
-    clock, fraction, zone = _iso_parts(text)
-    day = to_day(text, ISO_TIME).cast("string")
-    as_if_utc = F.concat(day, F.lit("T"), clock, F.lit("."), fraction, F.lit("Z"))
+    """An ISO-8601 time as an instant, cut to microseconds. Without a zone it is taken as UTC."""
+    local, zone = _local_time_and_zone(text)
+    as_if_utc = F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp"))
     # The offset is applied by hand because Spark's parser stops at eighteen hours.
-    hours, minutes = (F.substring(zone, start, 2).try_cast("long") for start in (2, 5))
-    sign = F.when(zone.startswith("-"), -1).otherwise(1)
-    offset = F.when(F.length(zone) > 1, sign * (hours * 60 + minutes)).otherwise(0)
-    return F.timestamp_micros(F.unix_micros(as_if_utc.try_cast("timestamp")) - offset * 60_000_000)
-
-
-def _iso_parts(text: Column) -> tuple[Column, Column, Column]:
-    """The clock as HH:mm:ss, the fraction as six digits, and the zone as written."""
-    hour_minute, second, fraction, zone = (
-        F.regexp_extract(text, ISO_TIME, group) for group in (1, 2, 3, 4)
-    )
-    clock = F.concat(F.rpad(hour_minute, 5, "00:00"), F.rpad(second, 3, ":00"))
-    return clock, F.rpad(fraction, 6, "0"), zone
+    hhmm = F.when(F.length(zone) > 1, F.replace(zone, F.lit(":")).try_cast("long")).otherwise(0)
+    minutes = (hhmm / 100).cast("long") * 60 + hhmm % 100
+    return F.when(is_iso_time(text), F.timestamp_micros(as_if_utc - minutes * 60_000_000))
+
+
+def _local_time_and_zone(text: Column) -> tuple[Column, Column]:
+    """A readable time in the full layout of ``_ZERO_TIME``, and its zone as written."""
+    ending = F.substring(text, -6, 6)
+    is_offset = F.substring(ending, 1, 1).isin("+", "-") & ending.contains(":")
+    zone = F.when(text.endswith("Z"), "Z").when(is_offset, ending).otherwise("")
+    local = F.overlay(F.lit(_ZERO_TIME), F.left(text, F.length(text) - F.length(zone)), 1)
+    return F.substring(local, 1, len(_ZERO_TIME)), zone
 
 
 def utc_iso_time(instant: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Untyped JSON lines, read strictly through Spark's variant type."""
+"""The fields of untyped JSON objects, which are held in Spark's variant type."""
 
 from collections.abc import Mapping
 
@@ -8,36 +8,24 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import matches
 
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is one standard JSON object without repeated keys, else null.
-
-    Spark's parser stops after the first value and would overlook whatever follows it, such as a
-    second event on the same line. So the line is parsed as the first element of an array whose
-    second element must come out as the line's own hash.
-    """
-    seal = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.try_parse_json(wrapped)
-    is_alone = F.try_variant_get(pair, "$[1]", "bigint") == seal
-    return F.when(is_alone & line.rlike(r"\A\s*\{"), F.try_variant_get(pair, "$[0]", "variant"))
-
-
 def field(record: Column, name: str, kind: str = "variant") -> Column:
     """A top-level field cast to ``kind``; null if it is absent, null or cannot be cast."""
     return F.try_variant_get(record, f"$.{name}", kind)
 
 
+def fields_of(record: Column) -> Column:
+    """All top-level fields, as a map from name to value."""
+    return record.cast("map<string,variant>")
+
+
 def json_type(value: Column) -> Column:
     """Which of JSON's six types a variant has."""
-    initial = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(initial == '"', "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial == "n", "null")
-        .when(initial.isin("t", "f"), "boolean")
-        .when(initial.isNotNull(), "number")
+    by_initial = F.expr(
+        """map('"', 'string', '{', 'object', '[', 'array', 'n', 'null', 't', 'boolean',
+               'f', 'boolean')"""
     )
+    named = F.try_element_at(by_initial, F.substring(F.to_json(value), 1, 1))
+    return F.coalesce(named, F.when(value.isNotNull(), "number"))
 
 
 def value_text(record: Column, name: str) -> Column:
@@ -51,12 +39,19 @@ def value_text(record: Column, name: str) -> Column:
     return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
 
 
-def scalar_text(record: Column, name: str) -> Column:
-    """``value_text`` of a string or a number; null for anything else."""
-    text = value_text(record, name)
-    # The type is costly to find, and only text that begins like another value leaves it in doubt.
+def is_string(record: Column, name: str, text: Column) -> Column:
+    """Whether the field that reads as ``text`` is a JSON string.
+
+    The type is costly to find, so it is asked only where the text could spell another value.
+    """
+    in_doubt = text.rlike(r"\A(?:[\[{]|(?:true|false|[0-9.eE+-]+|-?Infinity)\z)")
+    return F.when(in_doubt, json_type(field(record, name)) == "string").otherwise(text.isNotNull())
+
+
+def is_string_or_number(record: Column, name: str, text: Column) -> Column:
+    """Whether the field that reads as ``text`` is a JSON string or number."""
     in_doubt = F.substring(text, 1, 1).isin("{", "[", "t", "f")
-    return F.when(~in_doubt, text).when(json_type(field(record, name)) == "string", text)
+    return F.when(in_doubt, json_type(field(record, name)) == "string").otherwise(text.isNotNull())
 
 
 def json_with_fields(record: Column, fields: Mapping[str, Column]) -> Column:
@@ -64,7 +59,7 @@ def json_with_fields(record: Column, fields: Mapping[str, Column]) -> Column:
 
     Everything else survives, including nulls and nested values. A null object counts as empty.
     """
-    own = F.coalesce(record, F.parse_json(F.lit("{}"))).cast("map<string,variant>")
+    own = fields_of(F.coalesce(record, F.parse_json(F.lit("{}"))))
     kept = F.map_filter(own, lambda name, _: ~name.isin(*fields))
     added = F.map_from_arrays(
         F.lit(list(fields)), F.array(*(value.cast("variant") for value in fields.values()))

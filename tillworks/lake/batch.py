@@ -11,9 +11,9 @@ from tillworks.lake.rules import (
     LAKE_RULES,
     SALE_DAY,
     WINNER_ORDER,
+    as_totals,
     sale_columns,
     sales_measures,
-    with_calendar,
 )
 from tillworks.operators.dedup import group_by_text
 from tillworks.operators.validation import RuleProfile
@@ -21,6 +21,8 @@ from tillworks.plans.execution import materialize
 from tillworks.sources.csv_files import naming_bad_headers, null_columns, read_csv
 from tillworks.sources.parquet_table import ParquetTable
 
+_GROUPED_BY = ("typed_transaction_id", "typed_region_id", "typed_transaction_date")
+
 
 class BatchRun(NamedTuple):
     """The stored ``totals`` of a run, by day and region, and its one-row ``summary``."""
@@ -40,7 +42,7 @@ def run_batch_job(
     with naming_bad_headers(spark, source_path):
         tallied = materialize(tally(read_csv(spark, source_path), rules))
     output = ParquetTable(spark, output_path, DAILY_TOTALS, tuple(CALENDAR), ("region_id",))
-    output.overwrite(with_calendar(tallied.where("region_id IS NOT NULL")))
+    output.overwrite(as_totals(tallied.where("region_id IS NOT NULL")))
     return BatchRun(output.read().orderBy(SALE_DAY, "region_id"), summarize(tallied))
 
 
@@ -50,12 +52,13 @@ def tally(rows: DataFrame, rules: RuleProfile = LAKE_RULES) -> DataFrame:
     Rejected rows travel along as one group whose region is null, so that the totals and the run's
     counts need only one pass between them.
     """
-    valid = F.col("failed_columns") == ""
-    records = rules.judge(rows).select(
-        F.when(valid, F.struct(*sale_columns())).alias("sale"),
-        F.when(~valid, null_columns() != "").alias("has_null"),
+    is_valid = F.col("failed_columns") == ""
+    records = (
+        rules.judge(rows)
+        .withColumns({name: F.when(is_valid, F.col(name)) for name in _GROUPED_BY})
+        .select(*sale_columns(), (~is_valid & (null_columns() != "")).alias("has_null"))
     )
-    transactions = group_by_text(records.select("sale.*", "has_null"), "transaction_id").agg(
+    transactions = group_by_text(records, "transaction_id").agg(
         F.min(F.struct(*WINNER_ORDER)).alias("winner"),
         F.count("*").alias("records"),
         F.count_if("has_null").alias("null_records"),

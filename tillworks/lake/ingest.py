@@ -12,7 +12,6 @@ from tillworks.lake.merge import merge_sales
 from tillworks.lake.rules import with_calendar
 from tillworks.lake.screening import sales_in, screen_events, screen_lines
 from tillworks.lake.zones import DELIVERIES, Lake
-from tillworks.operators.joins import narrow_to_keys
 from tillworks.plans.execution import cached, run_together
 from tillworks.sources.csv_files import check_headers
 from tillworks.sources.text_lines import number_lines, split_offsets
@@ -20,19 +19,23 @@ from tillworks.streaming.arrivals import start_marking_repeats
 from tillworks.streaming.running import start_batches
 
 
-def ingest_deliveries(lake: Lake, interval: str | None = None) -> StreamingQuery:
+def ingest_deliveries(
+    lake: Lake, interval: str | None = None, **options: str | int
+) -> StreamingQuery:
     """Merge the raw zone's CSV files that no earlier run has seen.
 
     A file with a wrong header goes to the quarantine whole, so it cannot block those after it.
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         with cached(split_offsets(batch), now=True) as offsets:
             lines = number_lines(batch, offsets)
-            with cached(check_headers(lines), now=True) as headers:
+            with cached(check_headers(lines.where("line_no = 1")), now=True) as headers:
                 _merge_batch(lake.root, screen_lines(lines, headers), DELIVERIES, batch_id)
 
-    return start_batches(lake.raw.new_lines(), take_in, lake.checkpoint(DELIVERIES), interval)
+    files = lake.raw.new_lines(**options)
+    return start_batches(files, take_in, lake.checkpoint(DELIVERIES), interval)
 
 
 def ingest_pooled_feed(
@@ -56,38 +59,32 @@ def ingest_all(lake: Lake, feed: DataFrame) -> None:
     ingest_pooled_feed(lake, feed).awaitTermination()
 
 
-def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) -> None:
-    lake = Lake(screened.sparkSession, root)
-    run_together(
-        lake.spark,
-        lambda: lake.quarantine_batch(screened, source, batch_id),
-        lambda: merge_sales(lake, sales_in(screened)),
-    )
-
-
 def ingest_sole_feed(
     lake: Lake, feed: DataFrame, source: str = "live", interval: str | None = None
 ) -> StreamingQuery:
     """Fill a lake from a JSON feed that is its only source. The first valid arrival of an id wins.
 
-    Seen ids are kept in Spark's state store, so a batch reads only the days that it adds to.
+    Seen ids are kept in Spark's state store, so a batch never reads the processed zone.
     """
 
     def take_in(marked: DataFrame, batch_id: int) -> None:
         target = Lake(marked.sparkSession, lake.root)
-        run_together(
-            target.spark,
-            lambda: target.quarantine_batch(marked, source, batch_id),
-            lambda: _append_once(target, sales_in(marked.where("repeat_of IS NULL"))),
-        )
-
-    return start_marking_repeats(screen_events(feed), take_in, lake.checkpoint(source), interval)
-
-
-def _append_once(lake: Lake, sales: DataFrame) -> None:
-    """Add sales, except those that an earlier attempt at the same batch has stored."""
-    lake.journal.recover()
-    sales = with_calendar(sales)
-    stored = lake.processed.read_partitions(lake.processed.partitions_of(sales))
-    stored = narrow_to_keys(stored, sales, "transaction_id", sales.count())
-    lake.journal.commit(sales.join(stored, "transaction_id", "left_anti"))
+
+        def append() -> None:
+            if target.journal.recover().get(source) != batch_id:
+                sales = with_calendar(sales_in(marked.where("repeat_of IS NULL")))
+                target.journal.commit(sales, batch={source: batch_id})
+
+        run_together(target.spark, append, lambda: target.quarantine_batch(marked, source, batch_id))
+
+    events = screen_events(feed).withColumnRenamed("position", "arrival_seq")
+    return start_marking_repeats(events, take_in, lake.checkpoint(source), interval)
+
+
+def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) -> None:
+    lake = Lake(screened.sparkSession, root)
+    run_together(
+        lake.spark,
+        lambda: lake.quarantine_batch(screened, source, batch_id),
+        lambda: merge_sales(lake, sales_in(screened)),
+    )

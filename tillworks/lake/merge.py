@@ -7,7 +7,8 @@ from tillworks.lake.rules import CALENDAR, SALE_DAY, WINNER_ORDER, winners, with
 from tillworks.lake.zones import Lake
 from tillworks.operators.joins import narrow_to_keys
 from tillworks.plans.execution import cached, materialize
-from tillworks.sources.parquet_table import Partition
+from tillworks.plans.sizing import is_small
+from tillworks.sources.parquet_table import ParquetTable, Partition
 
 _ID = "transaction_id"
 
@@ -16,19 +17,15 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
     """Upsert ``sales`` by transaction id, bring the totals up to date, and return the days touched.
 
     A stored sale gives way to a copy that is less in the winner order, which may move it to
-    another region or day. Only days that lose a row are rewritten; others are appended to. Of the
-    rest of the zone nothing but the id column is read.
+    another region or day. Only days that lose a row are rewritten; others are appended to.
     """
     lake.journal.recover()
-    zone = lake.processed
-    with cached(with_calendar(winners(sales))) as incoming:
-        incoming_rows = incoming.count()
+    zone, incoming = lake.processed, with_calendar(winners(sales))
+    if not zone.exists():
+        return lake.journal.commit(incoming)
 
-        def rivals_in(stored: DataFrame) -> DataFrame:
-            return narrow_to_keys(stored, incoming, _ID, incoming_rows)
-
-        known = rivals_in(zone.read_or_empty()).join(incoming, _ID, "left_semi")
-        rivals = rivals_in(zone.read_partitions(zone.partitions_of(known))).select(
+    with cached(incoming):
+        rivals = _stored_rivals(zone, incoming).select(
             _ID, F.struct(*WINNER_ORDER).alias("rival"), F.struct(*CALENDAR).alias("rival_day")
         )
         wins = F.isnull("rival") | (F.struct(*WINNER_ORDER) < F.col("rival"))
@@ -39,12 +36,25 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
             return lake.journal.commit(kept.unionByName(changes.drop("rival_day")), losing_days)
 
 
+def _stored_rivals(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
+    """Stored sales among which are all that share an id with an ``incoming`` one.
+
+    Of a large zone only the id column is read, and then the days on which such ids were found.
+    """
+    stored = zone.read()
+    if is_small(stored):
+        return stored
+    known = narrow_to_keys(stored, incoming, _ID).join(incoming, _ID, "left_semi")
+    return narrow_to_keys(zone.read_partitions(zone.partitions_of(known)), incoming, _ID)
+
+
 def merge_and_list_changes(lake: Lake, sales: DataFrame) -> DataFrame:
     """``merge_sales``, and every published total that it inserted, updated or deleted."""
     lake.journal.recover()
-    published = materialize(lake.curated.read_or_empty())
+    curated = lake.curated
+    published = materialize(curated.read_or_empty())
     days = merge_sales(lake, sales)
-    return restatements(published.where(lake.curated.is_in(days)), lake.curated.read_partitions(days))
+    return restatements(published.where(curated.is_in(days)), curated.read_partitions(days))
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:

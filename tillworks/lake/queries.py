@@ -10,21 +10,36 @@ from pyspark.sql import functions as F
 
 from tillworks.lake import batch
 from tillworks.lake.extract import Extract
+from tillworks.lake.ingest import ingest_sole_feed
 from tillworks.lake.merge import merge_and_list_changes
 from tillworks.lake.replay import Repair, replay_quarantine, tidy_spelling
-from tillworks.lake.rules import CALENDAR, SALE_DAY, SALE_FIELDS, daily_totals, valid_sales, winners
+from tillworks.lake.rules import (
+    CALENDAR,
+    SALE_DAY,
+    SALE_FIELDS,
+    TOTALS_FIELDS,
+    daily_totals,
+    valid_sales,
+    winners,
+)
 from tillworks.lake.screening import sales_in, screen_rows
 from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
 from tillworks.plans.execution import with_verdict
 from tillworks.schemas import DELIVERED_ROWS
 from tillworks.sources import csv_files, storage
-from tillworks.sources.dataset import read_delivered_lines, read_deliveries
+from tillworks.sources.dataset import (
+    TRANSACTION_FEED,
+    read_delivered_lines,
+    read_deliveries,
+    table_path,
+)
+from tillworks.streaming.feeds import table_feed
 
 
 def region_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, deduplicated sales per region and day, by day and region, without storing anything."""
     sales = winners(valid_sales(read_deliveries(spark, data_dir)))
-    return daily_totals(sales).orderBy(SALE_DAY, "region_id")
+    return daily_totals(sales).select(*TOTALS_FIELDS).orderBy(SALE_DAY, "region_id")
 
 
 def lake_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +61,8 @@ def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered files with amount and quantity typed; bad numbers become null."""
     typed = (value.alias(name) for name, value in csv_files.typed_fields().items())
-    return csv_files.split_lines(read_delivered_lines(spark, data_dir)).select("source_file", *typed)
+    rows = csv_files.split_lines(read_delivered_lines(spark, data_dir))
+    return rows.select("source_file", *typed)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -122,5 +138,12 @@ def quarantine_replay(
     return replay_quarantine(lake, repair)
 
 
+def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals of a lake that is filled from the transaction feed alone."""
+    lake, feed = _new_lake(spark), table_feed(spark, table_path(data_dir, TRANSACTION_FEED))
+    ingest_sole_feed(lake, feed).awaitTermination()
+    return lake.curated.read_or_empty().select(*TOTALS_FIELDS)
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, storage.work_folder(spark, "lake"))

@@ -49,8 +49,7 @@ def replay_quarantine(lake: Lake, repair: Repair = tidy_spelling) -> DataFrame:
     mended = judged.where(is_mended)
 
     with cached(winners(mended.select(*sale_columns(), "source_file"))) as candidates:
-        stored = lake.processed.read_or_empty()
-        stored = narrow_to_keys(stored, candidates, "transaction_id", candidates.count())
+        stored = narrow_to_keys(lake.processed.read_or_empty(), candidates, "transaction_id")
         recovered = materialize(candidates.join(stored, "transaction_id", "left_anti"))
     lake.journal.commit(with_calendar(recovered))
 

@@ -17,7 +17,7 @@ from tillworks.functions.numbers import (
 from tillworks.functions.text import filled
 from tillworks.operators.dedup import keep_least
 from tillworks.operators.validation import RuleProfile
-from tillworks.schemas import DATE, DOUBLE, INT, LONG, PAYMENT_METHODS, TEXT, schema
+from tillworks.schemas import DATE, DOUBLE, EXACT_TOTAL, INT, LONG, PAYMENT_METHODS, TEXT, schema
 
 SALE_DAY = "transaction_date_normalized"
 CALENDAR = {"year": INT, "month": INT, "day": INT}
@@ -31,14 +31,17 @@ SALE_FIELDS = {
     "quantity": INT,
     "payment_method": TEXT,
 }
-DAILY_TOTALS = schema(
-    region_id=TEXT,
-    transaction_date_normalized=DATE,
+TOTALS_FIELDS = {
+    "region_id": TEXT,
+    SALE_DAY: DATE,
     **CALENDAR,
-    transaction_count=LONG,
-    total_quantity=LONG,
-    total_sales=DOUBLE,
-)
+    "transaction_count": LONG,
+    "total_quantity": LONG,
+    "total_sales": DOUBLE,
+}
+DAILY_TOTALS = schema(**TOTALS_FIELDS)
+# Totals that can be added to, because they keep their sales unrounded too.
+OPEN_TOTALS = schema(**TOTALS_FIELDS, exact_sales=EXACT_TOTAL)
 
 # Of the copies of a sale, the least in this order wins. Choosing by value rather than by arrival
 # is what lets any series of incremental runs end in the same lake as one full run.
@@ -81,8 +84,8 @@ LAKE_RULES = lake_rules()
 def sale_columns() -> list[Column]:
     """The typed sale in a row that a rule profile has judged, with its ``exact_amount``."""
     source = {name: name for name in SALE_FIELDS} | {SALE_DAY: "transaction_date"}
-    exact = exact_amount(F.col("transaction_amount"), F.col("typed.transaction_amount"))
-    typed = [F.col(f"typed.{field}").alias(name) for name, field in source.items()]
+    exact = exact_amount(F.col("transaction_amount"), F.col("typed_transaction_amount"))
+    typed = [F.expr(f"typed_{column} AS {name}") for name, column in source.items()]
     return [*typed, exact.alias("exact_amount")]
 
 
@@ -102,15 +105,27 @@ def with_calendar(rows: DataFrame) -> DataFrame:
 
 
 def sales_measures() -> list[Column]:
-    """The aggregates of a group of deduplicated sales."""
+    """The exact aggregates of a group of deduplicated sales."""
     return [
         F.count("*").alias("transaction_count"),
         F.sum("quantity").alias("total_quantity"),
-        round_to_cents(F.sum("exact_amount")).alias("total_sales"),
+        F.sum("exact_amount").alias("exact_sales"),
     ]
 
 
+def as_totals(measured: DataFrame) -> DataFrame:
+    """The ``sales_measures`` of regions and days in the shape of ``OPEN_TOTALS``."""
+    rounded = measured.withColumn("total_sales", round_to_cents(F.col("exact_sales")))
+    return with_calendar(rounded).select(*OPEN_TOTALS.names)
+
+
 def daily_totals(sales: DataFrame) -> DataFrame:
     """Count, quantity and sales of deduplicated ``sales`` per region and day."""
-    totals = sales.groupBy("region_id", SALE_DAY).agg(*sales_measures())
-    return with_calendar(totals).select(*DAILY_TOTALS.names)
+    return as_totals(sales.groupBy("region_id", SALE_DAY).agg(*sales_measures()))
+
+
+def add_to_totals(totals: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ``daily_totals`` of the sales behind ``totals`` and further ``sales`` together."""
+    measures = ("transaction_count", "total_quantity", "exact_sales")
+    both = totals.unionByName(daily_totals(sales)).groupBy("region_id", SALE_DAY)
+    return as_totals(both.agg(*(F.sum(name).alias(name) for name in measures)))

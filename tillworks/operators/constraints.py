@@ -4,7 +4,7 @@ Each audit returns a frame. With ``strict=True`` it runs at once and raises ``Co
 anything is wrong, which stops a load before it writes.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import union_all
+
 _EXAMPLES_IN_ERROR = 10
 
 
@@ -32,11 +34,6 @@ def varchar(column: str, limit: int) -> Bound:
     return Bound(column, f"varchar({limit})", F.length(column) > limit)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def enforce(violations: DataFrame, problem: str) -> None:
     """Raise ``ConstraintError`` unless ``violations`` is empty."""
     examples = violations.limit(_EXAMPLES_IN_ERROR).collect()
@@ -52,30 +49,29 @@ def duplicate_keys(
     Returns ``column_name``, ``key_value`` and, for each part, its rows as ``<part>_rows``. As in
     SQL, a key with a null in it collides with nothing. Composite values are written as JSON.
     """
-    entries = F.array(*(_key_entry([key] if isinstance(key, str) else key) for key in keys))
+    keys = [[key] if isinstance(key, str) else key for key in keys]
+    values = F.posexplode(F.array(*map(_key_value, keys))).alias("key", "key_value")
     pooled = union_all(
-        rows.select(F.inline(entries), F.lit(index).alias("part"))
-        for index, rows in enumerate(parts.values())
+        rows.select(values, F.lit(part).alias("part")) for part, rows in enumerate(parts.values())
     )
-    counts = {f"{name}_rows": F.count_if(F.col("part") == index) for index, name in enumerate(parts)}
+    counts = {f"{name}_rows": F.count_if(F.col("part") == part) for part, name in enumerate(parts)}
+    column_name = F.lit([", ".join(key) for key in keys])[F.col("key")]
     repeated = (
         pooled.where("key_value IS NOT NULL")
-        .groupBy("column_name", "key_value")
+        .groupBy("key", "key_value")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .where(sum(map(F.col, counts)) > 1)
+        .select(column_name.alias("column_name"), "key_value", *counts)
     )
     if strict:
         enforce(repeated, "Keys are not unique")
     return repeated
 
 
-def _key_entry(columns: Sequence[str]) -> Column:
+def _key_value(columns: Sequence[str]) -> Column:
     if len(columns) == 1:
-        value = F.col(columns[0]).cast("string")
-    else:
-        complete = reduce(and_, map(F.isnotnull, columns))
-        value = F.when(complete, F.to_json(F.to_variant_object(F.struct(*columns))))
-    return F.struct(F.lit(", ".join(columns)).alias("column_name"), value.alias("key_value"))
+        return F.col(columns[0]).cast("string")
+    return F.when(reduce(and_, map(F.isnotnull, columns)), F.to_json(F.struct(*columns)))
 
 
 def null_counts(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
@@ -105,8 +101,8 @@ def orphan_keys(
 ) -> DataFrame:
     """Non-null keys of the child tables that their parents lack, with their ``orphan_rows``.
 
-    ``parents`` gives the parent table under the name of each key column; the keys of one call
-    must share a type. Children are counted per key before the join, so a dominant key costs nothing.
+    ``parents`` gives the parent table under the name of each key column; the keys of one call must
+    share a type. Children are counted per key before the join, so a dominant key costs nothing.
     """
     used = union_all(
         _key_values(rows, list(parents)).withColumn("table_name", F.lit(name))

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
-def group_by_text(rows: DataFrame, key: str) -> GroupedData:
+def group_by_text(rows: DataFrame, key: str, *more_keys: str | Column) -> GroupedData:
     """Group by a text key for an aggregate that Spark computes by sorting, such as a least struct.
 
     Spark's sorter compares the first eight bytes of a key quickly and the rest slowly, and
     business ids tend to share their first eight. Leading with a hash avoids the slow path.
     """
-    return rows.groupBy(F.xxhash64(key).alias("key_hash"), key)
+    return rows.groupBy(F.xxhash64(key).alias("key_hash"), key, *more_keys)
 
 
 def keep_least(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.plans.sizing import broadcast_limit, estimated_bytes
+from tillworks.plans.sizing import broadcast_limit, estimated_bytes, is_small
 
-# A key that is not among the most frequent HOT_KEYS holds under one in HOT_KEYS of all rows.
-HOT_KEYS = 1_000
-HOT_KEY_SPLITS = 512
+# Hashes have a fixed width, so this many take 16 MiB however long the keys are.
+MAX_BROADCAST_HASHES = 2 * 2**20
+_HASH_BYTES = 8
 
-# Hashes have a fixed width, so this many take 32 MiB however long the keys are.
-MAX_BROADCAST_HASHES = 4 * 2**20
+# A key is split until each part is at most this share of what an average task joins.
+_PARTS_PER_TASK = 4
 
 
 def lookup(
@@ -21,9 +21,9 @@ def lookup(
     """Join ``rows`` to a ``table`` that holds each ``key`` once; ``how`` is left or inner.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle,
-    with the most frequent keys of ``rows`` split over many tasks. Finding those keys reads
-    ``rows`` once more, so pass a stored or cached frame. ``table_bytes`` is for callers that have
-    measured the table.
+    with the frequent keys of ``rows`` split over many tasks. Finding those keys reads the key
+    column of ``rows`` once more, so pass a stored or cached frame. ``table_bytes`` is for callers
+    that have measured the table.
     """
     return _join(rows, table, key, how, table_bytes, counted=rows)
 
@@ -36,6 +36,23 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "lef
     return joined
 
 
+def narrow_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows of a large ``table`` that a join with ``wanted`` on ``key`` cannot match.
+
+    This spares the table a shuffle when a day's changes meet years of history. It is only a
+    shortcut: ``wanted`` is counted first, and if it is too large to broadcast, the table comes
+    back whole.
+    """
+    if is_small(table) or wanted.count() > MAX_BROADCAST_HASHES:
+        return table
+    return _narrowed(table, wanted, key)
+
+
+def _narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+
 def _join(
     rows: DataFrame, table: DataFrame, key: str, how: str, size: int | None, counted: DataFrame
 ) -> DataFrame:
@@ -43,30 +60,33 @@ def _join(
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
-    hot_hashes = ", ".join(f"{value}L" for value in _most_frequent_hashes(counted, key))
-    is_hot = F.expr(f"xxhash64({key}) IN ({hot_hashes})") if hot_hashes else F.lit(False)
+    row_count = counted.count()
+    if row_count <= min(MAX_BROADCAST_HASHES, size // _HASH_BYTES):
+        table = _narrowed(table, counted, key)
+    hot_keys = F.broadcast(_hot_keys(counted, key, row_count))
+    is_hot, parts = F.xxhash64(key) == F.col("hot_hash"), F.coalesce("hot_parts", F.lit(1))
     # A retried task must salt its rows as before, so the salt is not random. The partition
     # number tells identical rows apart.
-    split = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), HOT_KEY_SPLITS)
-    last_split = F.when(is_hot, HOT_KEY_SPLITS - 1).otherwise(0)
-    salted = rows.withColumn("salt", F.when(is_hot, split).otherwise(0))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_split)))
+    salt = F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
+    salted = rows.join(hot_keys, is_hot, "left").select(
+        *rows.columns, salt.otherwise(0).alias("salt")
+    )
+    copies = table.join(hot_keys, is_hot, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("salt")
+    )
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
-def _most_frequent_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys to split. Null is a key too: a left join keeps all its rows together."""
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count().where("count > 1")
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
-
-
-def narrow_to_keys(table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
-    """Drop rows of a large ``table`` that a join with ``wanted`` on ``key`` cannot match.
+def _hot_keys(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The hashes of the keys that are too frequent for one task, and how many parts each needs.
 
-    This spares the table a shuffle when a day's changes meet years of history. It is only a
-    shortcut: with too many ``wanted_rows`` to broadcast, the table comes back whole.
+    Each fills more than one part, so there are fewer of them than parts, whatever the data. Null
+    is a key too: a left join keeps all its rows together.
     """
-    if wanted_rows > MAX_BROADCAST_HASHES:
-        return table
-    hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+    all_parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_part = row_count // all_parts + 1
+    return (
+        rows.groupBy(F.xxhash64(key).alias("hot_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_part).cast("int").alias("hot_parts"))
+        .where("hot_parts > 1")
+    )

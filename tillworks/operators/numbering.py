@@ -37,7 +37,7 @@ def number_rows(
 
 
 def running_sum(
-    rows: DataFrame, position: str, value: str, name: str, block_rows: int = 1_000_000
+    rows: DataFrame, position: str, value: str, name: str, block_rows: int = 100_000
 ) -> DataFrame:
     """Add ``name``, the sum of ``value`` up to each row of a frame numbered by ``position``.
 

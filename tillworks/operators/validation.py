@@ -1,8 +1,8 @@
 """Validation of text rows against a profile of per-column rules."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tillworks.plans.execution import with_verdict
 Rule = Callable[[Column], Column]
 
 
-def require_columns(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return ``rows``, or raise a ``ValueError`` that lists the columns it lacks."""
     absent = [name for name in names if name not in rows.columns]
     if absent:
@@ -32,24 +32,26 @@ class RuleProfile:
 
     rules: Mapping[str, Rule]
 
+    @cached_property
     def values(self) -> dict[str, Column]:
         """Each column's typed value."""
         return {name: rule(F.col(name)) for name, rule in self.rules.items()}
 
     def accepts(self) -> Column:
         """Whether a row passes every rule. Never null."""
-        return reduce(and_, (value.isNotNull() for value in self.values().values()))
+        return reduce(and_, (value.isNotNull() for value in self.values.values()))
 
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Add ``typed``, a struct of the typed values, and ``failed_columns``.
+        """Add each column's value as ``typed_<column>``, and ``failed_columns``.
 
         ``failed_columns`` lists the columns at fault and is the empty string for a valid row.
         """
-        typed = F.struct(*(value.alias(name) for name, value in self.values().items()))
-        failed = names_where({name: F.isnull(f"typed.{name}") for name in self.rules})
-        rows = require_columns(rows, tuple(self.rules)).withColumn("typed", typed)
-        return with_verdict(rows, "failed_columns", failed)
+        values = {f"typed_{name}": value for name, value in self.values.items()}
+        failed = names_where({name: F.isnull(f"typed_{name}") for name in self.rules})
+        typed = require_columns(rows, self.rules).withColumns(values)
+        return with_verdict(typed, "failed_columns", failed)
 
     def valid_rows(self, rows: DataFrame) -> DataFrame:
         """The typed values of the rows that pass every rule."""
-        return self.judge(rows).where("failed_columns = ''").select("typed.*")
+        values = (f"typed_{name} AS {name}" for name in self.rules)
+        return self.judge(rows).where("failed_columns = ''").selectExpr(*values)

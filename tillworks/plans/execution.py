@@ -1,9 +1,10 @@
 """When and how often Spark evaluates a frame."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworks.sources import storage
 
+Result = TypeVar("Result")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them from a table in the shared work folder.
@@ -18,10 +21,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the
     true size of the result.
     """
-    spark = rows.sparkSession
-    path = storage.join(storage.work_folder(spark, "rows"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, storage.join(storage.work_folder(rows.sparkSession, "rows"), "rows"))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the Parquet table at ``path``, and return them from there."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -33,7 +39,7 @@ def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
     rows.persist()
     try:
         if now:
-            rows.count()
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
@@ -43,8 +49,8 @@ def with_verdict(rows: DataFrame, name: str, verdict: Column) -> DataFrame:
     """Add a column that later steps will filter on, and keep those filters above it.
 
     Catalyst pushes a filter below the projections it depends on by copying their expressions, so
-    a filter on parsed values would parse every row again, once for each mention. It pushes
-    nothing below the generator that makes the column.
+    a filter on parsed values would parse every row again, once for each mention. It cannot push
+    the filter below the generator that makes the column.
     """
     return rows.withColumn(name, F.explode(F.array(verdict)))
 
@@ -54,3 +60,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def run_for_each(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """``run_together`` one ``action`` for several names, and return the results by name."""
+    names = list(names)
+    return dict(zip(names, run_together(spark, *(partial(action, name) for name in names))))

@@ -1,19 +1,25 @@
 """Choices that depend on how large a frame is."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this size Spark reads an input in one or two tasks, and no skew in it can matter.
-SMALL_BYTES = 8 * 2**20
+# Up to this size Spark reads an input in a few tasks at most, and no skew in it can matter.
+SMALL_BYTES = 16 * 2**20
+
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size for a frame: measured for files and caches, pessimistic otherwise."""
+    """The size that ``explain("cost")`` shows: measured for files and caches, else pessimistic."""
     return int(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session is willing to send to every executor."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -22,5 +28,10 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of the rows, by the hash of ``columns``."""
+    """Give every core a share of the rows: an even one, or by the hash of ``columns``."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Keep costly work on a small input from running on one core. A large one is not shuffled."""
+    return spread(rows) if is_small(rows) else rows

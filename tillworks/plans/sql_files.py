@@ -7,11 +7,13 @@ _PACKAGE = Path(__file__).parent.parent
 
 
 def duckdb_sql(name: str) -> str:
-    """The statement in ``<package>/sql/<name>.sql``.
-
-    A statement may use another as a table by writing ``$other``, so each rule is stated once.
-    """
+    """The statement in the file ``<name>.sql`` of any package's ``sql`` folder."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    statement = Template(path.read_text(encoding="utf-8"))
-    used = {other: f"(\n{duckdb_sql(other)})" for other in statement.get_identifiers()}
+    return with_statements(path.read_text(encoding="utf-8"))
+
+
+def with_statements(text: str) -> str:
+    """Replace each ``$name`` by that statement as a subquery, so that a rule is stated once."""
+    statement = Template(text)
+    used = {name: f"(\n{duckdb_sql(name)})" for name in statement.get_identifiers()}
     return statement.safe_substitute(used)

@@ -18,7 +18,7 @@ def column_quality(deliveries: DataFrame) -> DataFrame:
             F.count_if(is_missing(F.col(name))).alias("missing_rows"),
             F.count(value).alias("good_rows"),
         )
-        for name, value in LAKE_RULES.values().items()
+        for name, value in LAKE_RULES.values.items()
     )
     return (
         deliveries.groupBy("ingestion_date")

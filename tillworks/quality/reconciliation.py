@@ -3,15 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.lake.rules import (
-    LAKE_RULES,
-    SALE_DAY,
-    WINNER_ORDER,
-    sale_columns,
-    valid_sales,
-    winners,
-)
-from tillworks.lake.screening import screen_events
+from tillworks.lake.rules import LAKE_RULES, SALE_DAY, WINNER_ORDER, valid_sales, winners
+from tillworks.lake.screening import sales_in, screen_events
 from tillworks.operators.dedup import keep_least
 from tillworks.plans.execution import with_verdict
 from tillworks.warehouse.rules import WAREHOUSE_RULES, winning_rows
@@ -33,7 +26,9 @@ def lake_against_warehouse(deliveries: DataFrame) -> DataFrame:
     """Count and sales per region and day under each side's rules, and whether they agree."""
 
     def totals(sales: DataFrame, day: str, amount: str, side: str) -> DataFrame:
-        figures = F.struct(F.count("*").alias("count"), F.sum(amount).cast(_WIDE_MONEY).alias("sales"))
+        figures = F.struct(
+            F.count("*").alias("count"), F.sum(amount).cast(_WIDE_MONEY).alias("sales")
+        )
         return sales.groupBy("region_id", F.col(day).alias("sale_date")).agg(figures.alias(side))
 
     lake = totals(winners(valid_sales(deliveries)), SALE_DAY, "exact_amount", "lake")
@@ -60,8 +55,8 @@ def batch_against_stream(deliveries: DataFrame, feed_lines: DataFrame) -> DataFr
         amount = F.col("transaction_amount").alias(f"{name}_amount")
         return sales.select("transaction_id", compared.alias(name), amount)
 
-    events = screen_events(feed_lines).where("rejection_reason IS NULL")
-    first = keep_least(events.select(*sale_columns(), "arrival_seq"), "transaction_id", ["arrival_seq"])
+    events = sales_in(screen_events(feed_lines), "position").drop("source_file")
+    first = keep_least(events, "transaction_id", ["position"])
     return (
         side(winners(valid_sales(deliveries)), "batch")
         .join(side(first, "stream"), "transaction_id", "full")

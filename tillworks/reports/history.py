@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import union_all
-from tillworks.operators.joins import lookup
 from tillworks.reports.standard import GROWTH_PERCENT, INACTIVE_DAYS, RECENT_DAYS, TOP_CUSTOMERS
 from tillworks.schemas import MONEY_TOTAL
 from tillworks.warehouse.model import Star, daily_facts
@@ -18,34 +16,32 @@ def total_sales(amounts: str = "total_sales") -> Column:
 def region_days(star: Star) -> DataFrame:
     """Count and sales for each ``region_id`` and ``sale_date`` that has facts."""
     return (
-        star.dated(daily_facts(star.fact_transactions))
+        daily_facts(star.fact_transactions)
+        .join(star.dim_date, "date_key")
         .join(star.dim_region, "region_key")
         .groupBy("region_id", F.col("full_date").alias("sale_date"))
         .agg(F.sum("transaction_count").alias("transaction_count"), total_sales())
     )
 
 
-def regional_facts(star: Star) -> DataFrame:
-    """The facts that have a date and a region, with the columns of both."""
-    return star.dated(lookup(star.fact_transactions, star.dim_region, "region_key", "inner"))
-
-
 def top_customers_by_region_month(star: Star, size: int = TOP_CUSTOMERS) -> DataFrame:
     """The best ``size`` customers of each region and month; ties go to the lesser id.
 
-    Spark applies the limit in every task before the window's shuffle, so a large region is no burden.
+    Spark applies the limit in each task before the window's shuffle, so a large region sends no
+    more rows to its window than a small one.
     """
     group = ("region_id", "year", "month")
     ranking = Window.partitionBy(*group).orderBy(F.desc("total_sales"), "customer_id")
     return (
-        regional_facts(star)
+        star.facts("region", "date")
         .groupBy(*group, "customer_key")
         .agg(total_sales("transaction_amount"))
         .join(star.dim_customer, "customer_key")
         .groupBy(*group, "customer_id")
         .agg(total_sales())
-        .select(*group, F.row_number().over(ranking).alias("sales_rank"), "customer_id", "total_sales")
+        .withColumn("sales_rank", F.row_number().over(ranking))
         .where(F.col("sales_rank") <= size)
+        .select(*group, "sales_rank", "customer_id", "total_sales")
     )
 
 
@@ -53,7 +49,7 @@ def product_month_over_month(star: Star) -> DataFrame:
     """Each product's monthly sales, and their growth over its last earlier month with facts."""
     months = Window.partitionBy("product_id").orderBy("year", "month")
     return (
-        star.dated(star.fact_transactions)
+        star.facts("date")
         .groupBy("product_key", "year", "month")
         .agg(total_sales("transaction_amount"))
         .join(star.dim_product, "product_key")
@@ -88,7 +84,7 @@ def inactive_customers_by_month(star: Star, days: int = INACTIVE_DAYS) -> DataFr
     own_months = Window.partitionBy("customer_key").orderBy("month_end")
     lapse = F.last_day(F.date_add("last_purchase", days + 1))
     spells = (
-        star.dated(star.fact_transactions)
+        star.facts("date")
         .groupBy("customer_key", F.last_day("full_date").alias("month_end"))
         .agg(F.max("full_date").alias("last_purchase"))
         .join(star.dim_customer.select("customer_key"), "customer_key")
@@ -98,23 +94,24 @@ def inactive_customers_by_month(star: Star, days: int = INACTIVE_DAYS) -> DataFr
             F.lag("month_end").over(own_months).isNull().cast("int").alias("is_first"),
         )
     )
-    moves = [
-        spells.selectExpr("stack(2, month_end, 1, is_first, false, spell_end, -1, 0, false)"),
-        star.dim_date.selectExpr("last_day(full_date)", "0", "0", "true"),
-    ]
-    so_far = Window.orderBy("as_of")
-    active, buyers = (F.sum(name).over(so_far) for name in ("active", "buyers"))
+    moves = spells.selectExpr(
+        "stack(2, month_end, 1, is_first, spell_end, -1, 0) AS (as_of, active, buyers)"
+    )
+    month_ends = star.dim_date.selectExpr("last_day(full_date) AS as_of", "true AS is_known")
+    active, buyers = (
+        F.coalesce(F.sum(F.sum(name)).over(Window.orderBy("as_of")), F.lit(0))
+        for name in ("active", "buyers")
+    )
     customers = star.dim_customer.agg(F.count("*")).scalar()
     return (
-        union_all(move.toDF("as_of", "active", "buyers", "is_known") for move in moves)
+        moves.unionByName(month_ends, allowMissingColumns=True)
         .groupBy("as_of")
-        .agg(*(F.sum(name).alias(name) for name in ("active", "buyers")), F.max("is_known").alias("is_known"))
-        .withColumns({"active_customers": active, "buyers_so_far": buyers})
+        .agg(active.alias("active"), buyers.alias("buyers"), F.max("is_known").alias("is_known"))
         .where("is_known")
         .select(
             "as_of",
-            "active_customers",
-            F.expr("buyers_so_far - active_customers AS lapsed_customers"),
-            (customers - F.col("buyers_so_far")).alias("never_bought"),
+            F.col("active").alias("active_customers"),
+            (F.col("buyers") - F.col("active")).alias("lapsed_customers"),
+            (customers - F.col("buyers")).alias("never_bought"),
         )
     )

@@ -1,13 +1,14 @@
 """The standard reports, in SQL.
 
-Facts are totalled by surrogate key before any dimension is joined. The joins then see one row per
-member, so neither the size of the fact table nor a dominant customer reaches them.
+Facts are reduced by surrogate key before customers or regions are joined. Those joins then see few
+rows per member, so neither the size of the fact table nor a dominant customer reaches them.
 """
 
 from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.warehouse.model import Star
 
@@ -21,12 +22,6 @@ _CHANGE = "(total_sales - previous_month_sales) * 100000"
 _BASE = "nullif(previous_month_sales, 0)"
 GROWTH_PERCENT = f"CAST(({_CHANGE} - {_CHANGE} % {_BASE}) / {_BASE} / 1000 AS DECIMAL(28, 2))"
 
-# The facts that may fall on one of ``days``. Unlike a join, this range reaches the Parquet scan.
-_FACTS_AROUND_DAYS = """
-    SELECT * FROM {fact_transactions}
-    WHERE date_key >= (SELECT min(date_key) FROM days) AND date_key <= (SELECT max(date_key) FROM days)
-"""
-
 
 def top_customers(star: Star, size: int = TOP_CUSTOMERS) -> DataFrame:
     """The customers with the highest sales of all time; ties go to the lesser id."""
@@ -52,19 +47,17 @@ def region_sales_last_days(
 ) -> DataFrame:
     """Sales per region from ``days`` before ``as_of`` (by default today) on, highest first."""
     return _run(
-        star,
-        f"""
-        WITH days AS (SELECT date_key FROM {{dim_date}} WHERE full_date >= :first_day),
-        per_day AS (
+        _since(star, as_of, days),
+        """
+        WITH per_day AS (
             SELECT date_key, region_key, sum(transaction_amount) AS sales
-            FROM ({_FACTS_AROUND_DAYS}) GROUP BY date_key, region_key
+            FROM {fact_transactions} GROUP BY date_key, region_key
         )
         SELECT region_id, CAST(sum(sales) AS DECIMAL(28, 2)) AS total_sales
-        FROM per_day JOIN days USING (date_key) JOIN {{dim_region}} USING (region_key)
+        FROM per_day JOIN {dim_date} USING (date_key) JOIN {dim_region} USING (region_key)
         GROUP BY region_id
         ORDER BY total_sales DESC, region_id
         """,
-        first_day=_days_before(as_of, days),
     )
 
 
@@ -95,7 +88,7 @@ def month_over_month(star: Star) -> DataFrame:
 
 
 def duplicate_transactions(rows: DataFrame) -> DataFrame:
-    """The ids that are on several rows of any table with a ``transaction_id``, most frequent first."""
+    """The ids on several rows of any table with a ``transaction_id``, most frequent first."""
     return rows.sparkSession.sql(
         """
         SELECT transaction_id, count(*) AS occurrence_count
@@ -112,39 +105,34 @@ def duplicate_transactions(rows: DataFrame) -> DataFrame:
 def inactive_customers(
     star: Star, as_of: date | None = None, days: int = INACTIVE_DAYS
 ) -> DataFrame:
-    """Customers without a fact from ``days`` before ``as_of`` (by default today) on, or any at all."""
+    """Customers without a fact from ``days`` before ``as_of`` (by default today) on."""
     return _run(
-        star,
-        f"""
-        WITH days AS (SELECT date_key FROM {{dim_date}} WHERE full_date >= :first_day),
-        active AS (
-            SELECT DISTINCT customer_key FROM ({_FACTS_AROUND_DAYS}) JOIN days USING (date_key)
+        _since(star, as_of, days),
+        """
+        WITH active AS (
+            SELECT DISTINCT customer_key FROM {fact_transactions} JOIN {dim_date} USING (date_key)
         )
         SELECT customer_id
-        FROM {{dim_customer}} LEFT ANTI JOIN active USING (customer_key)
+        FROM {dim_customer} LEFT ANTI JOIN active USING (customer_key)
         ORDER BY customer_id
         """,
-        first_day=_days_before(as_of, days),
     )
 
 
 def period_total(star: Star, year: int, month: int) -> DataFrame:
     """The sales of one calendar month; null if it has no facts."""
     return _run(
-        star,
-        f"""
-        WITH days AS (SELECT date_key FROM {{dim_date}} WHERE year = :year AND month = :month)
+        star.during((F.col("year") == year) & (F.col("month") == month)),
+        """
         SELECT sum(transaction_amount) AS total_sales
-        FROM ({_FACTS_AROUND_DAYS}) JOIN days USING (date_key)
+        FROM {fact_transactions} JOIN {dim_date} USING (date_key)
         """,
-        year=year,
-        month=month,
     )
 
 
-def _run(star: Star, statement: str, **parameters: Any) -> DataFrame:
-    return star.dim_date.sparkSession.sql(statement, parameters, **star._asdict())
+def _since(star: Star, as_of: date | None, days: int) -> Star:
+    return star.during(F.col("full_date") >= (as_of or date.today()) - timedelta(days=days))
 
 
-def _days_before(as_of: date | None, days: int) -> date:
-    return (as_of or date.today()) - timedelta(days=days)
+def _run(star: Star, statement: str, **parameters: Any) -> DataFrame:
+    return star.dim_date.sparkSession.sql(statement, parameters, **star._asdict())

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_all
 from tillworks.operators.numbering import number_rows, running_sum
-from tillworks.reports.history import regional_facts, total_sales
+from tillworks.reports.history import total_sales
 from tillworks.warehouse.model import Star
 
 
@@ -13,12 +12,12 @@ def sales_subtotals(star: Star) -> DataFrame:
     """Sales by month, region and payment method with every subtotal; null stands for all.
 
     Facts are reduced to one row per customer and cell before the cube multiplies them by eight.
-    Customers are then counted by grouping twice, so even the grand total is spread over all tasks.
+    Spark shuffles a distinct count by customer, so even the grand total is spread over all tasks.
     """
     cell = ("sales_month", "region_id", "payment_method")
-    sums = [*(F.sum(name).alias(name) for name in ("transaction_count", "total_quantity")), total_sales()]
+    sums = [F.sum(name).alias(name) for name in ("transaction_count", "total_quantity")]
     return (
-        regional_facts(star)
+        star.facts("region", "date")
         .withColumn("sales_month", F.trunc("full_date", "month"))
         .groupBy(*cell, "customer_key")
         .agg(
@@ -27,7 +26,7 @@ def sales_subtotals(star: Star) -> DataFrame:
             total_sales("transaction_amount"),
         )
         .cube(*cell)
-        .agg(*sums, F.count_distinct("customer_key").alias("customer_count"))
+        .agg(*sums, total_sales(), F.count_distinct("customer_key").alias("customer_count"))
         .withColumn("sales_month", F.substring(F.col("sales_month").cast("string"), 1, 7))
     )
 
@@ -53,8 +52,7 @@ def product_sales_ranking(star: Star) -> DataFrame:
 
 def customer_summary(star: Star) -> DataFrame:
     """One row per customer: purchases, products, sales, first and last day, and usual region."""
-    members = star.members_by_key("region", "customer")
-    facts = star.dated(lookup_all(star.fact_transactions, members, "inner"))
+    facts = star.facts("date", "region", "customer")
     product_counts = facts.groupBy("customer_id").agg(
         F.count_distinct("product_key").alias("product_count")
     )

@@ -1,6 +1,7 @@
 """The shapes in which data reaches the library."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -22,6 +24,7 @@ INSTANT = TimestampType()
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
 EXACT_AMOUNT = DecimalType(28, 6)
+EXACT_TOTAL = DecimalType(38, 6)
 
 
 def schema(**columns: DataType) -> StructType:

@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 # Applied only where the cluster's own configuration is silent.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -24,10 +23,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
-    """On one machine, shuffle into as many partitions as there are cores."""
+    """On one machine, shuffle into one partition per core, and list folders without a job."""
     if not is_local(spark):
         return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    }
 
 
 def unset_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:

@@ -8,13 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.plans.sizing import is_small, spread
+from tillworks.plans.sizing import spread_if_small
 from tillworks.schemas import DELIVERED_ROWS, FEED_LINES, FILE_LINES
 from tillworks.sources import storage
 
 # The day on which the ready-made queries look back, unless they are given another.
 REPORTING_DAY = date(2026, 10, 3)
 
+# The feed of short sales events, and the feed of whole transactions that is meant for the lake.
+EVENT_FEED = "event_lines"
+TRANSACTION_FEED = "wide_event_lines"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table of the dataset lies."""
@@ -28,15 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str, schema: StructTyp
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records, split into the eight text columns, with their ``ingestion_date``."""
-    return read_table(spark, data_dir, "raw_transactions", DELIVERED_ROWS)
+    return spread_if_small(read_table(spark, data_dir, "raw_transactions", DELIVERED_ROWS))
 
 
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, one row per unparsed line."""
-    return read_table(spark, data_dir, "csv_lines", FILE_LINES)
+    return spread_if_small(read_table(spark, data_dir, "csv_lines", FILE_LINES))
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: str = "event_lines") -> DataFrame:
-    """Everything that a feed has carried so far, as a batch. Parsing it is worth every core."""
-    lines = read_table(spark, data_dir, table, FEED_LINES)
-    return spread(lines, "arrival_seq") if is_small(lines) else lines
+def read_feed(spark: SparkSession, data_dir: str, table: str = EVENT_FEED) -> DataFrame:
+    """Everything that a feed has carried so far, as a batch."""
+    return spread_if_small(read_table(spark, data_dir, table, FEED_LINES))

@@ -5,21 +5,34 @@ copy. So the new rows are staged beside the table, a note says where they go, an
 table touched. The next writer finishes what a failed one began. There must be one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillworks.plans.execution import run_together
 from tillworks.sources import storage
 from tillworks.sources.parquet_table import ParquetTable, Partition
 
 
 class Summary(NamedTuple):
-    """A table of totals, partitioned like the table that it is ``computed`` from."""
+    """A ``table`` of totals, partitioned like the rows that it sums up.
+
+    ``add`` takes standing totals and new rows and returns the totals of both, so that adding to a
+    partition does not mean reading it.
+    """
 
     table: ParquetTable
-    computed: Callable[[DataFrame], DataFrame]
+    add: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class _Change(NamedTuple):
+    """What happens to each partition that a commit touches."""
+
+    rewritten: list[Partition]
+    extended: list[Partition]
+    emptied: list[Partition]
 
 
 @dataclass(frozen=True)
@@ -29,67 +42,91 @@ class Journal:
     table: ParquetTable
     summary: Summary | None = None
 
+    def recover(self) -> dict[str, int]:
+        """Finish an interrupted change, and return the last batch committed from each source.
+
+        Call this before reading the table to work out the next change.
+        """
+        note = self._read_note()
+        if note["change"]:
+            change = _Change(*([tuple(values) for values in kind] for kind in note["change"]))
+            self._apply(change, resumed=True)
+            self._write_note(note["batches"])
+        return note["batches"]
+
     def commit(
-        self, rows: DataFrame, replacing: Collection[Partition] = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        replacing: Collection[Partition] = (),
+        batch: Mapping[str, int] | None = None,
     ) -> set[Partition]:
         """Empty the partitions in ``replacing``, add ``rows``, and return the partitions touched.
 
-        Call ``recover`` before reading the table to work out the change.
+        ``batch`` gives a batch number under the name of its source, for ``recover`` to report.
         """
-        self._staged.overwrite(rows)
-        filled = self.table.partitions_of(self._staged.read())
-        note = {
-            "batch_id": batch_id,
-            "done": False,
-            "rewritten": sorted(filled.intersection(replacing)),
-            "extended": sorted(filled.difference(replacing)),
-            "emptied": sorted(set(replacing) - filled),
-        }
-        self._write_note(note)
-        self._apply(note, resumed=False)
-        return filled.union(replacing)
-
-    def recover(self) -> int | None:
-        """Finish an interrupted change. Returns the ``batch_id`` of the last change, if it had one."""
-        note = storage.read_record(self.table.spark, self._path("note.json"))
-        if note is None:
-            return None
-        if not note["done"]:
-            self._apply(note, resumed=True)
-        return note["batch_id"]
+        staged = self._staged_rows
+        staged.overwrite(rows)
+        filled, replacing = self.table.partitions_of(staged.read()), set(replacing)
+        change = _Change(*map(sorted, (filled & replacing, filled - replacing, replacing - filled)))
+        if self.summary and filled:
+            standing = self.summary.table.read_partitions(change.extended)
+            self._staged_totals.overwrite(self.summary.add(standing, staged.read()))
+
+        batches = self._read_note()["batches"] | dict(batch or {})
+        self._write_note(batches, change)
+        self._apply(change, resumed=False)
+        self._write_note(batches)
+        return filled | replacing
 
     def discard(self) -> None:
-        """Forget an interrupted change, because the table is about to be rebuilt."""
+        """Forget all changes, even an interrupted one, because the table is about to be rebuilt."""
         if storage.exists(self.table.spark, self._path("note.json")):
-            self._write_note({"batch_id": None, "done": True})
+            self._write_note({})
 
-    def _apply(self, note: dict[str, Any], resumed: bool) -> None:
+    def _apply(self, change: _Change, resumed: bool) -> None:
         """Carry out a noted change. Every step may safely run again."""
-        rewritten, extended, emptied = (
-            [tuple(partition) for partition in note[kind]]
-            for kind in ("rewritten", "extended", "emptied")
-        )
-        staged = self._staged.read()
-        if rewritten:
-            self.table.overwrite_partitions(staged.where(~self.table.is_in(extended)))
-        if extended:
-            added = staged.where(~self.table.is_in(rewritten))
+        table, staged = self.table, self._staged_rows.read()
+
+        def rewrite() -> None:
+            if change.rewritten:
+                table.overwrite_partitions(staged.where(~table.is_in(change.extended)))
+            table.clear_partitions(change.emptied)
+
+        def extend() -> None:
+            added = staged.where(~table.is_in(change.rewritten))
             if resumed:
-                added = added.exceptAll(self.table.read_partitions(extended))
-            self.table.append(added)
-        self.table.clear_partitions(emptied)
-        if self.summary:
-            if rewritten or extended:
-                current = self.table.read_partitions(rewritten + extended)
-                self.summary.table.overwrite_partitions(self.summary.computed(current))
-            self.summary.table.clear_partitions(emptied)
-        self._write_note({"batch_id": note["batch_id"], "done": True})
+                added = added.exceptAll(table.read_partitions(change.extended))
+            if change.extended:
+                table.append(added)
+
+        def restate() -> None:
+            if self.summary is None:
+                return
+            if change.rewritten or change.extended:
+                self.summary.table.overwrite_partitions(self._staged_totals.read())
+            self.summary.table.clear_partitions(change.emptied)
+
+        if resumed:
+            # Extending reads the table this time, so nothing else may be changing it.
+            for step in (rewrite, extend, restate):
+                step()
+        else:
+            run_together(table.spark, rewrite, extend, restate)
 
     @property
-    def _staged(self) -> ParquetTable:
+    def _staged_rows(self) -> ParquetTable:
         return ParquetTable(self.table.spark, self._path("rows"), self.table.schema)
 
-    def _write_note(self, note: dict[str, Any]) -> None:
+    @property
+    def _staged_totals(self) -> ParquetTable:
+        return ParquetTable(self.table.spark, self._path("totals"), self.summary.table.schema)
+
+    def _read_note(self) -> dict[str, Any]:
+        note = storage.read_record(self.table.spark, self._path("note.json"))
+        return note or {"batches": {}, "change": None}
+
+    def _write_note(self, batches: dict[str, int], change: _Change | None = None) -> None:
+        note = {"batches": batches, "change": change}
         storage.write_record(self.table.spark, self._path("note.json"), note)
 
     def _path(self, name: str) -> str:

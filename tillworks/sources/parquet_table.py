@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.frames import small_frame
 from tillworks.plans.sizing import is_small, spread
 from tillworks.sources import storage
 
@@ -33,14 +34,18 @@ class ParquetTable:
         """All rows. A table that was never written is an error."""
         return self._scan([self.path])
 
+    def read_below(self, *leading: int | str) -> DataFrame:
+        """The rows, if any, whose partition begins with the ``leading`` values."""
+        return self._scan_existing([leading])
+
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table was never written."""
-        return self._scan([self.path] if self.exists() else [])
+        return self.read_below()
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        """The rows of some partitions. The other folders are not even listed."""
-        folders = map(self._folder, sorted(partitions))
-        return self._scan([path for path in folders if storage.exists(self.spark, path)])
+        """The rows of some partitions. Only the folders that hold them are listed."""
+        parents = {partition[:-1] for partition in partitions}
+        return self._scan_existing(parents).where(self.is_in(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in: one small tuple per folder."""
@@ -50,8 +55,10 @@ class ParquetTable:
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of ``partitions``."""
-        names = ["/".join(map(str, partition)) for partition in partitions]
-        return F.concat_ws("/", *self.partition_by).isin(names)
+        if not partitions or not self.partition_by:
+            return F.lit(bool(partitions))
+        names = ", ".join(repr("/".join(map(str, partition))) for partition in sorted(partitions))
+        return F.expr(f"concat_ws('/', {', '.join(self.partition_by)}) IN ({names})")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -78,15 +85,18 @@ class ParquetTable:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return storage.join(self.path, *levels)
 
+    def _scan_existing(self, partitions: Collection[Partition]) -> DataFrame:
+        folders = map(self._folder, sorted(partitions))
+        return self._scan([path for path in folders if storage.exists(self.spark, path)])
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = (f"NULL AS {name}" for name in self.schema.names)
-            return self.spark.range(1).selectExpr(*nulls).to(self.schema).limit(0)
+            return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         rows = arrange_for_writing(rows, self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -7,17 +7,17 @@ from tillworks.operators.joins import lookup
 from tillworks.sources import storage
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
-KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The lines of all files under ``path``, ready for ``number_lines``."""
-    return _with_origin(spark.read.options(recursiveFileLookup="true", **options).text(path))
+    return _with_origin(spark.read.options(**EVERY_FILE, **options).text(path))
 
 
-def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """The lines of the files that appear under ``path``; ``number_lines`` takes each batch."""
-    reader = spark.readStream.options(recursiveFileLookup="true", **KEEP_OLD_FILES, **options)
+    reader = spark.readStream.options(**EVERY_FILE, **options)
     return _with_origin(reader.text(storage.streamable(spark, path)))
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_text import json_type
+from tillworks.functions.json_text import fields_of, json_type
 from tillworks.operators.dedup import group_by_text
 from tillworks.plans.execution import with_verdict
-from tillworks.streaming.events import EVENT_FIELDS, parse_lines, validate_events
+from tillworks.sources.json_lines import parse_lines
+from tillworks.streaming.events import EVENT_FIELDS, validate_events
 
 
 def unresolved_transactions(lines: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def unresolved_transactions(lines: DataFrame) -> DataFrame:
 
 def field_inventory(lines: DataFrame) -> DataFrame:
     """Each top-level field and JSON type on the feed: how often it came, and when first."""
-    members = F.explode(F.col("event").cast("map<string,variant>")).alias("field_name", "value")
+    members = F.explode(fields_of(F.col("event"))).alias("field_name", "value")
     return (
         parse_lines(lines)
         .select("arrival_seq", members)

@@ -5,23 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import ISO_TIME, standard_iso_time, to_day, to_instant, utc_iso_time
-from tillworks.functions.json_text import (
-    field,
-    json_type,
-    json_with_fields,
-    parse_object,
-    value_text,
-)
-from tillworks.functions.numbers import AMOUNT_LIMIT, DECIMAL_NUMBER, exact_amount
+from tillworks.functions.dates import is_iso_time, standard_iso_time, to_instant, utc_iso_time
+from tillworks.functions.json_text import field, is_string, json_with_fields, value_text
+from tillworks.functions.numbers import AMOUNT_LIMIT, DECIMAL_NUMBER, SIGNED_DIGITS, exact_amount
 from tillworks.functions.text import is_missing, matches, names_where
 from tillworks.plans.execution import with_verdict
+from tillworks.sources.json_lines import MALFORMED_JSON, parse_lines, well_formed
 
 ID_FIELDS = ("transaction_id", "customer_id", "region_id")
 EVENT_FIELDS = (*ID_FIELDS, "quantity", "amount", "event_time")
 
 # The rejection reasons, which readers of the dead-letter queue match on.
-MALFORMED = "Malformed JSON"
 MISSING_FIELDS = "Missing required fields: "
 UNREADABLE_VALUE = "Invalid quantity, amount or event_time"
 QUANTITY_NOT_POSITIVE = "Quantity must be greater than zero"
@@ -29,28 +23,16 @@ NEGATIVE_AMOUNT = "Amount cannot be negative"
 DUPLICATE = "Duplicate transaction_id"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, with ``event``: the payload's object, null if it is malformed."""
-    payload = F.col("payload")
-    return lines.where(payload.rlike(r"(?U)\S")).withColumn("event", parse_object(payload))
-
-
-def well_formed(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` without the malformed ones."""
-    parsed = with_verdict(parse_lines(lines), "malformed", F.isnull("event"))
-    return parsed.where("NOT malformed").drop("malformed")
-
-
 def scan_events(lines: DataFrame) -> DataFrame:
     """Each line's six fields, coerced to their types where possible and not judged."""
-    is_string = json_type(field(F.col("event"), "event_time")) == "string"
-    return _read_fields(lines).select(
+    time = F.col("event_time")
+    return _with_numbers(_with_text_fields(lines)).select(
         "arrival_seq",
         F.isnull("event").alias("malformed"),
         *ID_FIELDS,
         "quantity",
-        "amount",
-        F.when(is_string, F.col("event_time")).alias("event_time"),
+        F.when(F.abs("amount") < float("inf"), F.col("amount")).alias("amount"),
+        F.when(is_string(F.col("event"), "event_time", time), time).alias("event_time"),
     )
 
 
@@ -58,69 +40,40 @@ def validate_events(lines: DataFrame) -> DataFrame:
     """Each line with its fields and the first rule it fails as ``rejection_reason``, else null."""
     quantity, amount, missing = F.col("quantity"), F.col("amount"), F.col("missing_fields")
     reason = (
-        F.when(F.isnull("event"), MALFORMED)
+        F.when(F.isnull("event"), MALFORMED_JSON)
         .when(missing != "", F.concat(F.lit(MISSING_FIELDS), missing))
         .when(quantity.isNull(), UNREADABLE_VALUE)
         .when(quantity <= 0, QUANTITY_NOT_POSITIVE)
         .when(amount.isNull() | (F.abs(amount) >= AMOUNT_LIMIT), UNREADABLE_VALUE)
         .when(amount < 0, NEGATIVE_AMOUNT)
-        .when(to_day(F.col("event_time"), ISO_TIME).isNull(), UNREADABLE_VALUE)
-    )
-    return with_verdict(_read_fields(lines), "rejection_reason", reason).select(
-        *lines.columns,
-        *EVENT_FIELDS,
-        exact_amount(F.col("text.amount"), amount).alias("exact_amount"),
-        "rejection_reason",
+        .when(~is_iso_time(F.col("event_time")), UNREADABLE_VALUE)
     )
+    judged = with_verdict(_with_numbers(_with_text_fields(lines)), "rejection_reason", reason)
+    exact = exact_amount(F.col("amount_text"), amount).alias("exact_amount")
+    return judged.select(*lines.columns, *EVENT_FIELDS, exact, "rejection_reason")
 
 
 def count_complete(lines: DataFrame) -> DataFrame:
     """How many events have all required fields, whatever their values, and how many do not."""
-    complete = F.count_if(F.col("missing_fields") == "")
-    return _read_fields(lines).agg(
-        F.count("*").alias("total_events"),
-        complete.alias("complete_events"),
-        (F.count("*") - complete).alias("incomplete_events"),
+    return _with_text_fields(lines).selectExpr(
+        "count(*) AS total_events",
+        "count_if(missing_fields = '') AS complete_events",
+        "count_if(missing_fields != '') AS incomplete_events",
     )
 
 
-def _read_fields(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` with the six fields, their ``text`` and the ``missing_fields``."""
-    event = F.col("event")
-    as_text = [
-        (value_text(event, name) if name in ID_FIELDS else field(event, name, "string")).alias(name)
-        for name in EVENT_FIELDS
-    ]
-    text = {name: F.col(f"text.{name}") for name in EVENT_FIELDS}
-
-    def number(name: str, kind: str) -> Column:
-        return F.when(matches(text[name], f"{DECIMAL_NUMBER}|true|false"), field(event, name, kind))
-
-    amount = number("amount", "double")
-    derived = {
-        "quantity": number("quantity", "bigint"),
-        "amount": F.when(F.abs(amount) < float("inf"), amount),
-        "missing_fields": names_where({name: is_missing(text[name]) for name in sorted(text)}),
-    }
-    return parse_lines(lines).withColumn("text", F.struct(*as_text)).withColumns(text | derived)
-
-
 def normalize_times(lines: DataFrame) -> DataFrame:
     """Each event's time as an instant and as standard text; both are null if it is unreadable."""
-    time = F.col("time")
-    return (
-        well_formed(lines)
-        .withColumn("time", field(F.col("event"), "event_time", "string"))
-        .select(
-            "arrival_seq",
-            to_instant(time).alias("event_instant"),
-            standard_iso_time(time).alias("event_time_text"),
-        )
+    times = well_formed(lines).withColumn("time", field(F.col("event"), "event_time", "string"))
+    return times.select(
+        "arrival_seq",
+        to_instant(F.col("time")).alias("event_instant"),
+        standard_iso_time(F.col("time")).alias("event_time_text"),
     )
 
 
 def stamp_events(lines: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Each event as the JSON line ``stamped``, with ``ingested_at`` set to the time, by default now."""
+    """Each event as the JSON line ``stamped``, its ``ingested_at`` set to ``clock`` or else now."""
     now = F.current_timestamp() if clock is None else F.lit(clock)
     stamped = json_with_fields(F.col("event"), {"ingested_at": F.col("ingested_at")})
     return (
@@ -128,3 +81,36 @@ def stamp_events(lines: DataFrame, clock: datetime | None = None) -> DataFrame:
         .withColumn("ingested_at", utc_iso_time(now))
         .select("arrival_seq", "ingested_at", stamped.alias("stamped"))
     )
+
+
+def _with_text_fields(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` with the six fields as text, and the names of the ``missing_fields``."""
+    event = F.col("event")
+    texts = {
+        name: value_text(event, name) if name in ID_FIELDS else field(event, name, "string")
+        for name in EVENT_FIELDS
+    }
+    missing = names_where({name: is_missing(F.col(name)) for name in sorted(EVENT_FIELDS)})
+    return parse_lines(lines).withColumns(texts).withColumn("missing_fields", missing)
+
+
+def _with_numbers(fields: DataFrame) -> DataFrame:
+    """Type quantity and amount.
+
+    The text settles the usual spellings. The variant is asked about the others, for it knows the
+    number 2.75 and the boolean true, which count, from the strings, which do not.
+    """
+
+    def number(name: str, kind: str, usual: str, unusual: str) -> Column:
+        text, coerced = F.col(name), field(F.col("event"), name, kind)
+        return F.when(matches(text, usual), text.try_cast(kind)).when(
+            matches(text, unusual), coerced
+        )
+
+    return fields.withColumns(
+        {
+            "quantity": number("quantity", "bigint", SIGNED_DIGITS, f"{DECIMAL_NUMBER}|true|false"),
+            "amount": number("amount", "double", DECIMAL_NUMBER, "true|false"),
+            "amount_text": F.col("amount"),
+        }
+    )

@@ -2,84 +2,65 @@
 
 Any streaming frame with these columns will do for the jobs, such as a message broker's offset,
 timestamp and value. ``arrival_seq`` must tell apart the lines that share a transaction id.
-"""
 
-from dataclasses import dataclass
+The ``options`` of a feed go to Spark's file source. Without any, all files that are waiting form
+one batch. ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` cut a backlog into several, which Spark
+takes in the order in which the files were last modified.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.plans.execution import cached
 from tillworks.plans.sizing import is_small, spread
 from tillworks.schemas import FEED_LINES
 from tillworks.sources import storage
-from tillworks.sources.text_lines import KEEP_OLD_FILES, number_lines, split_offsets, stream_lines
-from tillworks.streaming.running import start_batches
+from tillworks.sources.text_lines import EVERY_FILE, number_lines, split_offsets, stream_lines
+from tillworks.streaming.running import publish_once, start_batches
 
 # An arrival number holds the line's place in its batch in this many bits, and the batch above.
 _LINE_BITS = 40
 
 
-def table_feed(spark: SparkSession, path: str) -> DataFrame:
+def table_feed(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """The feed in a Parquet file, or in the Parquet files that appear under a folder."""
-    files = {"recursiveFileLookup": "true"}
-    so_far = spark.read.schema(FEED_LINES).options(**files).parquet(path)
-    reader = spark.readStream.schema(FEED_LINES).options(**files, **KEEP_OLD_FILES)
+    _require_input(spark, path)
+    reader = spark.readStream.schema(FEED_LINES).options(**EVERY_FILE, **options)
     feed = reader.parquet(storage.streamable(spark, path))
-    return spread(feed, "arrival_seq") if is_small(so_far) else feed
+    so_far = spark.read.schema(FEED_LINES).options(**EVERY_FILE).parquet(path)
+    return spread(feed) if is_small(so_far) else feed
 
 
-@dataclass(frozen=True)
-class JsonLinesIntake:
-    """Turns plain JSON-lines files at ``source`` into a feed, which it keeps in ``folder``.
+def json_lines_feed(
+    spark: SparkSession, source: str, folder: str, interval: str | None = None, **options: str | int
+) -> DataFrame:
+    """The feed in a JSON-lines file, or in those that appear, complete, under a folder.
 
-    A stream cannot number its own rows, so this runs as a query of its own. Lines arrive in the
-    order in which their files are found, then by file name, then by their place in the file.
-    Files must appear complete and not change afterwards.
+    Lines arrive in the order in which their files are found, then by file name, then by their
+    place in the file. A stream cannot number its own rows, so a query of its own does that and
+    keeps the result in ``folder``. It has caught up when this returns, or with an ``interval`` it
+    keeps running.
     """
+    _require_input(spark, source)
+    numbered = storage.join(folder, "lines")
+    storage.make_folder(spark, numbered)
 
-    spark: SparkSession
-    source: str
-    folder: str
-
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Number the lines of new files. A missing source raises ``FileNotFoundError``."""
-        if not storage.exists(self.spark, self.source):
-            raise FileNotFoundError(f"No events at {self.source}")
-        storage.make_folder(self.spark, self._lines)
-        lines = stream_lines(self.spark, self.source)
-        return start_batches(lines, self._take_in, storage.join(self.folder, "checkpoint"), interval)
-
-    def feed(self) -> DataFrame:
-        """The numbered lines as a stream."""
-        return table_feed(self.spark, self._lines)
-
-    @property
-    def _lines(self) -> str:
-        return storage.join(self.folder, "lines")
-
-    def _take_in(self, lines: DataFrame, batch_id: int) -> None:
-        """Publish a batch whole and once: a reader of the feed would take rewritten files as new."""
-        published = storage.join(self._lines, f"batch-{batch_id}")
-        if storage.exists(self.spark, published):
-            return
-        staged = storage.join(self.folder, "staged")
+    def number(lines: DataFrame, batch_id: int) -> None:
         with cached(split_offsets(lines, across_files=True), now=True) as offsets:
-            number_lines(lines, offsets).select(
+            arrivals = number_lines(lines, offsets).select(
                 (F.col("line_no") + (batch_id << _LINE_BITS)).alias("arrival_seq"),
                 F.col("modified_at").alias("arrived_at"),
                 F.col("line_text").alias("payload"),
-            ).write.parquet(staged, mode="overwrite")
-        storage.move(self.spark, staged, published)
-
+            )
+            publish_once(arrivals, numbered, batch_id)
 
-def json_lines_feed(
-    spark: SparkSession, source: str, folder: str, interval: str | None = None
-) -> DataFrame:
-    """The feed of a ``JsonLinesIntake`` that has caught up, or with an ``interval`` keeps running."""
-    intake = JsonLinesIntake(spark, source, folder)
-    query = intake.start(interval)
+    lines = stream_lines(spark, source, **options)
+    intake = start_batches(lines, number, storage.join(folder, "checkpoint"), interval)
     if interval is None:
-        query.awaitTermination()
-    return intake.feed()
+        intake.awaitTermination()
+    return table_feed(spark, numbered)
+
+
+def _require_input(spark: SparkSession, path: str) -> None:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There are no events at {path}")

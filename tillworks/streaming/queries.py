@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.sources import storage
-from tillworks.sources.dataset import read_feed, table_path
-from tillworks.streaming import diagnostics, events, jobs, outputs
+from tillworks.sources.dataset import EVENT_FEED, read_feed, table_path
+from tillworks.streaming import diagnostics, events, jobs, outputs, totals
 from tillworks.streaming.feeds import table_feed
+from tillworks.streaming.leaderboard import Leaderboard
 from tillworks.warehouse.model import read_star
 
 END_OF_REPORTING_DAY = datetime(2026, 10, 4, tzinfo=UTC)
@@ -40,25 +41,32 @@ def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.field_inventory(read_feed(spark, data_dir))
 
 
+def stream_event_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted events of the whole job, which also keeps dead letters, totals and progress."""
+    root = _new_root(spark)
+    jobs.start_event_job(_feed(spark, data_dir), root).awaitTermination()
+    return outputs.AcceptedEvents(spark, root).read()
+
+
 def stream_ingest_stamp(
     spark: SparkSession, data_dir: str, clock: datetime | None = END_OF_REPORTING_DAY
 ) -> DataFrame:
     """Every event as it is passed on, stamped with the time of ``clock``."""
-    root = storage.work_folder(spark, "stream")
+    root = _new_root(spark)
     jobs.start_stamping(_feed(spark, data_dir), root, clock).awaitTermination()
     return spark.read.parquet(storage.join(root, "receipts")).drop("batch_id")
 
 
 def stream_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events carry all required fields."""
-    root = storage.work_folder(spark, "stream")
+    root = _new_root(spark)
     jobs.start_completeness(_feed(spark, data_dir), root).awaitTermination()
     return spark.read.parquet(storage.join(root, "completeness"))
 
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the first rule that it fails."""
-    root = storage.work_folder(spark, "stream")
+    root = _new_root(spark)
     jobs.start_validation(_feed(spark, data_dir), root).awaitTermination()
     return spark.read.parquet(storage.join(root, "verdicts"))
 
@@ -75,7 +83,7 @@ def stream_dlq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, quantity and sales per region."""
-    return _run(spark, data_dir, outputs.RegionTotals).read()
+    return _run(spark, data_dir, totals.RegionTotals).read()
 
 
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +93,14 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per region and hour of event time."""
-    return _run(spark, data_dir, outputs.HourlyRegionSales).read()
+    return _run(spark, data_dir, totals.HourlyRegionSales).read()
 
 
-def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the highest sales on the feed."""
-    return _run(spark, data_dir, outputs.TopCustomers).read()
+def stream_top_customers(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The customers with the highest sales on the feed."""
+    leaderboard = _run(spark, data_dir, Leaderboard, size=size)
+    leaderboard.follow().awaitTermination()
+    return leaderboard.read()
 
 
 def stream_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +112,7 @@ def stream_health_by_hour(
     spark: SparkSession, data_dir: str, late_after: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Accepted, repeated, invalid and late events for each hour of arrival."""
-    return _run(spark, data_dir, outputs.FeedHealth, late_after=late_after).read()
+    return _run(spark, data_dir, totals.FeedHealth, late_after=late_after).read()
 
 
 def stream_dedup_bounded(
@@ -113,8 +123,12 @@ def stream_dedup_bounded(
     return passed.groupBy("transaction_id").agg(F.count("*").alias("times_passed"))
 
 
+def _new_root(spark: SparkSession) -> str:
+    return storage.work_folder(spark, "stream")
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_feed(spark, table_path(data_dir, "event_lines"))
+    return table_feed(spark, table_path(data_dir, EVENT_FEED))
 
 
 def _run(
@@ -125,7 +139,7 @@ def _run(
     **settings: Any,
 ) -> Kind:
     """Run the event job with one output, and return that output."""
-    output = kind(spark, storage.work_folder(spark, "stream"), **settings)
+    output = kind(spark, _new_root(spark), **settings)
     feed = _feed(spark, data_dir)
     jobs.start_event_job(feed, output.root, [output], memory=memory).awaitTermination()
     return output

@@ -1,22 +1,27 @@
 """Starting streaming queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.session import local_settings, unset_settings
+from tillworks.sources import storage
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State as large as a feed's ids must live on disk, and be saved by its changes alone.
+# State as large as a feed's ids must live on disk, and be saved by its changes alone. Counting its
+# rows would add a read to every write.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _starting = Lock()
 
 
@@ -31,15 +36,8 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _starting:
-        defaults = unset_settings(spark, _STATE_STORE | local_settings(spark))
-        try:
-            for name, value in defaults.items():
-                spark.conf.set(name, value)
-            return writer.start()
-        finally:
-            for name in defaults:
-                spark.conf.unset(name)
+    with _starting, _settings(spark, unset_settings(spark, _STATE_STORE | local_settings(spark))):
+        return writer.start()
 
 
 def start_batches(
@@ -49,6 +47,44 @@ def start_batches(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """``start`` a query that gives each batch to ``handle``, again if it failed the first time."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    """``start`` a query that gives each batch to ``handle``, again if it failed the first time.
+
+    Spark turns adaptive execution off for a query with state. The handler's own jobs have none,
+    and need it to split skewed partitions, so they get the caller's setting back.
+    """
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with _settings(batch.sparkSession, adaptive):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)
     return start(stream.sparkSession, writer, checkpoint, interval)
+
+
+def publish_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a batch to a folder that another query reads as a stream.
+
+    That query would take rewritten files for new ones. So the batch is written aside and renamed
+    into place, and a batch that is there already is left alone.
+    """
+    spark, published = rows.sparkSession, storage.join(folder, f"batch-{batch_id}")
+    if not storage.exists(spark, published):
+        staged = storage.join(folder, "_staged")
+        rows.write.parquet(staged, mode="overwrite")
+        storage.move(spark, staged, published)
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,25 +1,32 @@
 """Acceptance checks: named figures of a loaded warehouse, set against what they should be."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import union_all
-from tillworks.plans.execution import materialize
+from tillworks.operators.frames import small_frame
+from tillworks.plans.execution import materialize, run_for_each, run_together, store
 from tillworks.reports import standard
-from tillworks.schemas import MONEY_TOTAL
-from tillworks.warehouse.model import DAILY_FACTS
-from tillworks.warehouse.reporting import standard_reports
+from tillworks.schemas import BOOLEAN, MONEY_TOTAL, TEXT, schema
+from tillworks.sources import storage
+from tillworks.warehouse.model import DAILY_FACTS, FACTS
+from tillworks.warehouse.reporting import standard_report
 from tillworks.warehouse.rules import usable_id, winning_rows
 from tillworks.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+Figure = Decimal | int | None
+
+_RESULTS = schema(check_name=TEXT, actual=MONEY_TOTAL, expected=MONEY_TOTAL, passed=BOOLEAN)
+
 
 class CheckRun(NamedTuple):
     """One row of ``results`` per check, and how many ``passed`` and ``failed``."""
@@ -29,98 +36,103 @@ class CheckRun(NamedTuple):
     failed: int
 
 
-def run_checks(warehouse: Warehouse, expected: DataFrame, as_of: date) -> CheckRun:
-    """Compare the ``expected`` figures with the stored tables. No failure stops another check.
+def run_checks(warehouse: Warehouse, expected: Mapping[str, Figure], as_of: date) -> CheckRun:
+    """Compare the ``expected`` figures with the stored tables, and keep the results beside them.
 
-    Two nulls are equal. A check whose name is not among the ``measured_figures`` fails.
+    Two nulls are equal. A figure that cannot be measured fails its check and stops no other.
     """
-    actual = measured_figures(warehouse, as_of).selectExpr("*", "true AS known")
-    results = materialize(
-        expected.withColumnRenamed("figure", "expected")
-        .join(actual.withColumnRenamed("figure", "actual"), "check_name", "left")
-        .selectExpr(
-            "check_name", "actual", "expected", "known IS TRUE AND actual <=> expected AS passed"
-        )
-    )
-    passed, failed = results.selectExpr("count_if(passed)", "count_if(NOT passed)").first()
-    log.log(logging.ERROR if failed else logging.INFO, "%d checks passed, %d failed", passed, failed)
-    return CheckRun(results.orderBy("check_name"), passed, failed)
-
-
-def measured_figures(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Each ``check_name`` with its ``figure`` in the stored tables, by way of the real reports.
+    measures = _measures(warehouse, as_of)
+    unknown = sorted(set(expected) - set(measures))
+    if unknown:
+        raise ValueError(f"Unknown checks: {', '.join(unknown)}. Known: {', '.join(measures)}")
+
+    def check(name: str) -> tuple[str, Figure, Figure, bool]:
+        try:
+            actual = measures[name]()
+        except (Py4JJavaError, PySparkException):
+            log.exception("The figure %s could not be measured", name)
+            return name, None, expected[name], False
+        return name, actual, expected[name], actual == expected[name]
+
+    outcomes = list(run_for_each(warehouse.spark, sorted(expected), check).values())
+    failed = sum(not passed for *_, passed in outcomes)
+    passed = len(outcomes) - failed
+    log.log(logging.ERROR if failed else logging.INFO, "%d passed, %d failed", passed, failed)
+    results = small_frame(warehouse.spark, outcomes, _RESULTS)
+    return CheckRun(store(results, storage.join(warehouse.root, "checks")), passed, failed)
+
+
+def _measures(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], Figure]]:
+    """How each figure is found in the stored tables: by way of the real reports.
 
     ``month_sales`` are those of the last whole month before ``as_of``.
     """
-    star, reports = warehouse.star(), standard_reports(warehouse, as_of)
-    counted = {
-        "fact_rows": star.fact_transactions,
-        "fact_duplicate_ids": standard.duplicate_transactions(star.fact_transactions),
-        "staged_duplicate_ids": reports["duplicate_transactions"],
-        "daily_rows": warehouse.read(DAILY_FACTS),
-        "top_customers": reports["top_customers"],
-        "recent_regions": reports["region_sales_last_days"],
-        "months": reports["month_over_month"],
-        "inactive_customers": reports["inactive_customers"],
+
+    def rows_of(report: str) -> Callable[[], int]:
+        return lambda: standard_report(warehouse, report, as_of).count()
+
+    def repeated_facts() -> int:
+        return standard.duplicate_transactions(warehouse.read(FACTS)).count()
+
+    def month_sales() -> Figure:
+        month = _last_whole_month(as_of)
+        return standard.period_total(warehouse.star(), month.year, month.month).first().total_sales
+
+    return {
+        "fact_rows": lambda: warehouse.read(FACTS).count(),
+        "fact_duplicate_ids": repeated_facts,
+        "staged_duplicate_ids": rows_of("duplicate_transactions"),
+        "daily_rows": lambda: warehouse.read(DAILY_FACTS).count(),
+        "month_sales": month_sales,
+        "top_customers": rows_of("top_customers"),
+        "recent_regions": rows_of("region_sales_last_days"),
+        "months": rows_of("month_over_month"),
+        "inactive_customers": rows_of("inactive_customers"),
     }
-    month = _last_whole_month(as_of)
-    return _figures(
-        standard.period_total(star, month.year, month.month).toDF("month_sales"),
-        *(rows.agg(F.count("*").alias(name)) for name, rows in counted.items()),
-    )
 
 
-def figures_of_source(delivered: DataFrame, as_of: date) -> DataFrame:
+def figures_of_source(delivered: DataFrame, as_of: date) -> dict[str, Figure]:
     """What a right load of the ``delivered`` text rows measures, found without keys or reports."""
-    sales = materialize(winning_rows(delivered))
-    day = F.col("full_date")
+    columns = ("full_date", "region_id", "customer_id", "transaction_amount")
+    sales = materialize(winning_rows(delivered).select(*columns))
+    ids = delivered.where("transaction_id != ''").groupBy("transaction_id").count()
+    summaries = (
+        _figures_of_days(sales, as_of),
+        _figures_of_customers(delivered, sales, as_of),
+        ids.selectExpr("count_if(count > 1) AS staged_duplicate_ids", "0 AS fact_duplicate_ids"),
+    )
+    rows = run_together(delivered.sparkSession, *(summary.first for summary in summaries))
+    return {name: figure for row in rows for name, figure in row.asDict().items()}
+
+
+def _figures_of_days(sales: DataFrame, as_of: date) -> DataFrame:
+    month = F.trunc("full_date", "month")
+    is_recent = F.col("full_date") >= as_of - timedelta(days=standard.RECENT_DAYS)
     days = sales.groupBy("full_date", "region_id").agg(
         F.count("*").alias("facts"), F.sum("transaction_amount").alias("sales")
     )
-    month, is_recent = F.trunc(day, "month"), day >= as_of - timedelta(standard.RECENT_DAYS)
-    of_days = days.agg(
+    return days.agg(
         F.coalesce(F.sum("facts"), F.lit(0)).alias("fact_rows"),
-        F.lit(0).alias("fact_duplicate_ids"),
         F.count("*").alias("daily_rows"),
         F.sum(F.when(month == _last_whole_month(as_of), F.col("sales"))).alias("month_sales"),
         F.count_distinct(F.when(is_recent, F.col("region_id"))).alias("recent_regions"),
         F.count_distinct(month).alias("months"),
     )
 
+
+def _figures_of_customers(delivered: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
     named = delivered.select("customer_id").where(usable_id(F.col("customer_id")).isNotNull())
-    is_active = day >= as_of - timedelta(standard.INACTIVE_DAYS)
-    of_customers = (
-        named.unionByName(sales.select("customer_id", day), allowMissingColumns=True)
+    is_active = F.col("last_purchase") >= as_of - timedelta(days=standard.INACTIVE_DAYS)
+    return (
+        named.unionByName(sales.select("customer_id", "full_date"), allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.max(day).alias("full_date"))
+        .agg(F.max("full_date").alias("last_purchase"))
         .agg(
-            F.least(F.count(day), F.lit(standard.TOP_CUSTOMERS)).alias("top_customers"),
+            F.least(F.count("last_purchase"), F.lit(standard.TOP_CUSTOMERS)).alias("top_customers"),
             (F.count("*") - F.count_if(is_active)).alias("inactive_customers"),
         )
     )
 
-    ids = delivered.where("transaction_id != ''").groupBy("transaction_id").count()
-    of_ids = ids.selectExpr("count_if(count > 1) AS staged_duplicate_ids")
-    return _figures(of_days, of_customers, of_ids)
-
-
-def stated_figures(spark: SparkSession, figures: Mapping[str, Decimal | int | None]) -> DataFrame:
-    """Expected figures that the caller knows, such as the control totals of a delivery."""
-    return _figures(spark.range(1).select(*(F.lit(v).alias(name) for name, v in figures.items())))
-
-
-def _figures(*summaries: DataFrame) -> DataFrame:
-    """The columns of one-row frames as rows of ``check_name`` and ``figure``."""
-    return union_all(
-        summary.unpivot(
-            [],
-            [summary[name].cast(MONEY_TOTAL).alias(name) for name in summary.columns],
-            "check_name",
-            "figure",
-        )
-        for summary in summaries
-    )
-
 
 def _last_whole_month(as_of: date) -> date:
     return (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)

@@ -1,4 +1,4 @@
-"""All constraints of the star schema in one report."""
+"""All constraints of the star schema, as one report or as a gate before publishing."""
 
 from collections.abc import Mapping
 
@@ -9,9 +9,11 @@ from tillworks.operators.constraints import (
     Bound,
     bound_violations,
     duplicate_keys,
+    enforce,
     orphan_keys,
-    union_all,
 )
+from tillworks.operators.frames import union_all
+from tillworks.plans.execution import run_for_each
 from tillworks.schemas import TEXT
 from tillworks.warehouse.model import DAILY_FACTS, DIMENSIONS, FACTS, SCHEMAS, UNIQUE_KEYS
 from tillworks.warehouse.rules import length_bound
@@ -20,31 +22,36 @@ from tillworks.warehouse.rules import length_bound
 def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per constraint that the six ``tables`` break, with its number of ``violations``.
 
-    ``constraint`` is ``not null``, ``unique``, ``foreign key`` or a text column's type.
+    ``constraint_name`` is ``not null``, ``unique``, ``foreign key`` or a text column's type.
     """
-    findings = union_all(
-        found.toDF("column_name", "constraint", "violations").withColumn("table_name", F.lit(name))
-        for name in SCHEMAS
-        for found in _findings(name, tables)
-    )
     return (
-        findings.where("violations > 0")
-        .groupBy("table_name", "column_name", "constraint")
+        union_all(_findings(name, tables) for name in SCHEMAS)
+        .groupBy("table_name", "column_name", "constraint_name")
         .agg(F.sum("violations").alias("violations"))
     )
 
 
-def _findings(name: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def enforce_constraints(tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``ConstraintError`` if any of the six ``tables`` breaks a constraint."""
+
+    def check(name: str) -> None:
+        enforce(_findings(name, tables), "The load breaks constraints")
+
+    run_for_each(tables[FACTS].sparkSession, SCHEMAS, check)
+
+
+def _findings(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows, columns = tables[name], SCHEMAS[name]
     bounds = [Bound(column, "not null", F.isnull(column)) for column in columns.names]
     bounds += [length_bound(column.name) for column in columns if column.dataType == TEXT]
     repeated = duplicate_keys({"table": rows}, UNIQUE_KEYS[name])
     findings = [
-        bound_violations(rows, bounds),
+        bound_violations(rows, bounds).where("violations > 0"),
         repeated.selectExpr("column_name", "'unique'", "table_rows"),
     ]
     if name in (FACTS, DAILY_FACTS):
-        parents = {key: tables[table] for table, key, _ in DIMENSIONS.values() if key in columns.names}
-        orphans = orphan_keys({name: rows}, parents)
+        keys = {key: tables[table] for table, key, _ in DIMENSIONS.values() if key in columns.names}
+        orphans = orphan_keys({name: rows}, keys)
         findings.append(orphans.selectExpr("column_name", "'foreign key'", "orphan_rows"))
-    return findings
+    found = union_all(part.toDF("column_name", "constraint_name", "violations") for part in findings)
+    return found.select(F.lit(name).alias("table_name"), "*")

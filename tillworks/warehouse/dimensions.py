@@ -5,14 +5,13 @@ known, and shows up as inactive.
 """
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import calendar_parts, date_key, to_day
 from tillworks.operators.numbering import number_rows
-from tillworks.plans.execution import materialize, run_together, with_verdict
+from tillworks.plans.execution import materialize, run_for_each, with_verdict
 from tillworks.warehouse.model import DIMENSIONS, SCHEMAS
 from tillworks.warehouse.rules import usable_id
 from tillworks.warehouse.store import Warehouse
@@ -21,14 +20,14 @@ from tillworks.warehouse.store import Warehouse
 def build_dimensions(
     staging: DataFrame, names: Collection[str] = tuple(DIMENSIONS)
 ) -> dict[str, DataFrame]:
-    """New dimensions by table name. Ids are numbered from 1 in byte order; a date is its own key."""
+    """New dimensions by table name. Ids are numbered from 1 in byte order; dates key themselves."""
 
-    def build(name: str) -> tuple[str, DataFrame]:
+    def build(name: str) -> DataFrame:
         members = _members(staging, name)
-        keyed = _with_date_keys(members) if name == "date" else _with_next_keys(members, name, 0)
-        return DIMENSIONS[name].table, keyed
+        return _with_date_keys(members) if name == "date" else _with_next_keys(members, name, 0)
 
-    return dict(run_together(staging.sparkSession, *(partial(build, name) for name in names)))
+    built = run_for_each(staging.sparkSession, names, build)
+    return {DIMENSIONS[name].table: rows for name, rows in built.items()}
 
 
 def merge_dimensions(
@@ -40,7 +39,7 @@ def merge_dimensions(
     new dates, unless the dimension keys all its dates as yyyyMMdd.
     """
 
-    def merge(name: str) -> tuple[str, DataFrame]:
+    def merge(name: str) -> DataFrame:
         table, key, member = DIMENSIONS[name]
         journal = warehouse.journal(table)
         journal.recover()
@@ -51,9 +50,9 @@ def merge_dimensions(
         else:
             added = _with_next_keys(unknown, name, highest_key(standing, key))
         journal.commit(added)
-        return name, added
+        return added
 
-    return dict(run_together(warehouse.spark, *(partial(merge, name) for name in names)))
+    return run_for_each(warehouse.spark, names, merge)
 
 
 def highest_key(rows: DataFrame, key: str) -> int:

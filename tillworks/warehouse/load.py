@@ -6,15 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import enforce, union_all
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup_all
 from tillworks.operators.numbering import number_rows
-from tillworks.plans.execution import materialize, run_together
-from tillworks.schemas import INT, LONG, TEXT, TRANSACTION_COLUMNS, schema
+from tillworks.plans.execution import run_together, store
+from tillworks.schemas import TRANSACTION_COLUMNS
 from tillworks.sources import storage
 from tillworks.sources.csv_files import naming_bad_headers, read_csv, split_lines
-from tillworks.sources.parquet_table import ParquetTable
-from tillworks.warehouse.audit import broken_constraints
+from tillworks.warehouse.audit import enforce_constraints
 from tillworks.warehouse.dimensions import build_dimensions
 from tillworks.warehouse.model import DAILY_FACTS, DIMENSIONS, FACTS, SCHEMAS, daily_facts
 from tillworks.warehouse.rules import winning_rows
@@ -22,6 +21,8 @@ from tillworks.warehouse.store import STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
+_HAS_ALL_FIELDS = f"field_count = {len(TRANSACTION_COLUMNS)}"
+
 # The label under which each table's row count is reported.
 COUNT_LABELS = {
     STAGING: "STAGING_ROWS",
@@ -44,36 +45,37 @@ def full_refresh(warehouse: Warehouse, source_path: str) -> DataFrame:
 def stage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace staging with the numbered CSV lines that have exactly eight fields.
 
-    The others cannot be bound to columns with any confidence. They are kept, with their file and
-    line number, in ``stg_misshapen_lines``, and returned.
+    The others cannot be bound to columns with any confidence. They are kept as
+    ``stg_misshapen_lines``, and returned.
     """
-    misshapen = ParquetTable(
-        warehouse.spark,
-        storage.join(warehouse.root, "stg_misshapen_lines"),
-        schema(source_file=TEXT, line_no=LONG, field_count=INT, line_text=TEXT),
-    )
-    rows, fits = split_lines(lines), F.col("field_count") == len(TRANSACTION_COLUMNS)
-    run_together(
+    aside = storage.join(warehouse.root, "stg_misshapen_lines")
+    _, misshapen = run_together(
         warehouse.spark,
-        lambda: warehouse.replace({STAGING: rows.where(fits)}),
-        lambda: misshapen.overwrite(rows.where(~fits)),
+        lambda: warehouse.replace({STAGING: split_lines(lines).where(_HAS_ALL_FIELDS)}),
+        lambda: store(misshapen_lines(lines), aside),
     )
-    if not misshapen.read().isEmpty():
-        log.warning("Lines with a wrong number of fields were set aside in %s", misshapen.path)
-    return misshapen.read()
+    if not misshapen.isEmpty():
+        log.warning("Lines with a wrong number of fields were set aside in %s", aside)
+    return misshapen
+
+
+def misshapen_lines(lines: DataFrame) -> DataFrame:
+    """The data lines with too few or too many fields, each with its file and line number."""
+    misshapen = split_lines(lines).where(f"NOT {_HAS_ALL_FIELDS}")
+    return misshapen.select("source_file", "line_no", "field_count", "line_text")
 
 
 def refresh_from_staging(warehouse: Warehouse) -> DataFrame:
     """Replace the star schema with one built from staging, and return the ``row_counts``.
 
-    All six tables are built and audited before the first is written, so a broken constraint leaves
-    the old ones as they were. Keys are numbered afresh. After a failure, run it again.
+    The six tables are written as a draft, audited as stored, and then published in one step. So
+    a failure or a broken constraint leaves the old ones as they were. Keys are numbered afresh.
     """
-    tables = build_star(warehouse.read(STAGING))
-    tables[FACTS] = materialize(tables[FACTS])
-    tables[DAILY_FACTS] = materialize(daily_facts(tables[FACTS]))
-    enforce(broken_constraints(tables), "The load breaks constraints")
-    warehouse.replace(tables)
+    draft = warehouse.draft()
+    draft.replace(build_star(warehouse.read(STAGING)))
+    draft.replace({DAILY_FACTS: daily_facts(draft.read(FACTS))})
+    enforce_constraints({name: draft.read(name) for name in SCHEMAS})
+    warehouse.publish(draft)
     warehouse.register_views()
     return row_counts(warehouse)
 
@@ -85,7 +87,9 @@ def build_star(staging: DataFrame) -> dict[str, DataFrame]:
         lambda: build_dimensions(staging),
         lambda: number_rows(winning_rows(staging), ["transaction_id"], "transaction_key"),
     )
-    keys = {member: dimensions[table].select(key, member) for table, key, member in DIMENSIONS.values()}
+    keys = {
+        member: dimensions[table].select(key, member) for table, key, member in DIMENSIONS.values()
+    }
     return dimensions | {FACTS: as_facts(numbered, keys)}
 
 

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup_all, narrow_to_keys
 from tillworks.operators.numbering import number_rows
-from tillworks.plans.execution import materialize, run_together
+from tillworks.plans.execution import materialize, run_for_each, run_together, store
 from tillworks.sources import storage
 from tillworks.warehouse.dimensions import highest_key, merge_dimensions
 from tillworks.warehouse.load import as_facts
-from tillworks.warehouse.model import DIMENSIONS, FACTS, SCHEMAS, UNIQUE_KEYS, Star
+from tillworks.warehouse.model import (
+    DIMENSIONS,
+    FACTS,
+    MONTH_KEY,
+    SCHEMAS,
+    UNIQUE_KEYS,
+    Star,
+    with_month_key,
+)
 from tillworks.warehouse.rules import length_bound, winning_rows
-from tillworks.warehouse.store import Warehouse, with_month_key
+from tillworks.warehouse.store import Warehouse
 
 # What a delivery can change about a fact.
 SALE_VALUES = (
@@ -35,21 +43,23 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     the highest, in id order. Only months that hold a changed fact are rewritten. Returns the
     ``transaction_key`` and ``merge_action``, inserted or updated, of each fact written.
     """
+    warehouse.create_missing()
     journal = warehouse.journal(FACTS)
     journal.recover()
-    if not journal.table.exists():
-        journal.table.overwrite(journal.table.read_or_empty())
-    offered, _ = run_together(
+    stored = journal.table.read()
+
+    def match() -> tuple[DataFrame, DataFrame]:
+        winners = materialize(winning_rows(staging))
+        facts = narrow_to_keys(stored, winners, "transaction_id")
+        return winners, materialize(facts.join(winners, "transaction_id", "left_semi"))
+
+    (offered, resent), last_key, _ = run_together(
         warehouse.spark,
-        lambda: materialize(winning_rows(staging)),
+        match,
+        lambda: highest_key(stored, "transaction_key"),
         lambda: merge_dimensions(warehouse, staging),
     )
-    star = warehouse.star()
-    facts = narrow_to_keys(journal.table.read(), offered, "transaction_id", offered.count())
-    resent = materialize(facts.join(offered, "transaction_id", "left_semi"))
-
-    new = offered.join(resent, "transaction_id", "left_anti")
-    last_key = highest_key(star.fact_transactions, "transaction_key")
+    star, new = warehouse.star(), offered.join(resent, "transaction_id", "left_anti")
     inserts, updates = run_together(
         warehouse.spark,
         lambda: number_rows(new, ["transaction_id"], "transaction_key", last_key),
@@ -57,7 +67,7 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     )
     months = journal.table.partitions_of(updates)
     changes = inserts.withColumn("merge_action", F.lit("inserted")).unionByName(
-        updates.drop("month_key").withColumn("merge_action", F.lit("updated"))
+        updates.drop(MONTH_KEY).withColumn("merge_action", F.lit("updated"))
     )
     kept = journal.table.read_partitions(months).join(updates, "transaction_key", "left_anti")
     written = with_month_key(as_facts(changes, star.keys_by_member(*DIMENSIONS)))
@@ -68,7 +78,7 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
 def _updates(star: Star, resent: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered rows that differ from their fact, with that fact's key and present month."""
     standing = with_members(star, resent).select(
-        "transaction_id", "transaction_key", "month_key", F.struct(*SALE_VALUES).alias("standing")
+        "transaction_id", "transaction_key", MONTH_KEY, F.struct(*SALE_VALUES).alias("standing")
     )
     differs = ~F.struct(*SALE_VALUES).eqNullSafe(F.col("standing"))
     return offered.join(standing, "transaction_id").where(differs).drop("standing")
@@ -89,7 +99,7 @@ def insert_facts(warehouse: Warehouse, pending: DataFrame, load_name: str = "pen
     journal.recover()
     judged = materialize(judge_facts(warehouse.star(), pending))
     refused = storage.join(warehouse.root, "refused_facts", load_name)
-    judged.where("violation IS NOT NULL").write.parquet(refused, mode="overwrite")
+    store(judged.where("violation IS NOT NULL"), refused)
     journal.commit(with_month_key(judged.where("violation IS NULL")))
     return judged
 
@@ -99,11 +109,14 @@ def judge_facts(star: Star, pending: DataFrame) -> DataFrame:
 
     Rows have no order, so when two pending rows share a key or an id, both are refused.
     """
-    columns, pending_rows = SCHEMAS[FACTS].names, pending.count()
-    taken = {}
-    for key in UNIQUE_KEYS[FACTS]:
-        standing = narrow_to_keys(star.fact_transactions.select(key), pending, key, pending_rows)
-        taken[key] = standing.union(pending.select(key)).groupBy(key).count().where("count > 1")
+    columns = SCHEMAS[FACTS].names
+
+    def contested(key: str) -> DataFrame:
+        standing = narrow_to_keys(star.fact_transactions.select(key), pending, key)
+        uses = standing.union(pending.select(key)).groupBy(key).count()
+        return materialize(uses.where("count > 1").select(key))
+
+    taken = run_for_each(pending.sparkSession, UNIQUE_KEYS[FACTS], contested)
     known = star.members_by_key(*DIMENSIONS)
     marks = {
         key: table.select(key, F.lit(True).alias(f"{key}_found"))

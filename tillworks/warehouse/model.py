@@ -2,9 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import lookup_all
 from tillworks.schemas import DATE, INT, LONG, MONEY, MONEY_TOTAL, TEXT, schema
 from tillworks.sources.dataset import read_table
 
@@ -25,6 +26,7 @@ DIMENSIONS = {"date": Dimension("dim_date", "date_key", "full_date")} | ID_DIMEN
 
 FACTS = "fact_transactions"
 DAILY_FACTS = "fact_region_daily_sales"
+MONTH_KEY = "month_key"
 
 SCHEMAS = {
     "dim_date": schema(date_key=LONG, full_date=DATE, year=INT, month=INT, day=INT),
@@ -90,12 +92,39 @@ class Star(NamedTuple):
             tables[member] = self.dimension(name).groupBy(member).agg(F.min(key).alias(key))
         return tables
 
-    def dated(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``date_key`` is known, with its date and calendar parts.
+    def described(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The keyed ``rows`` that the named dimensions know, with those dimensions' columns."""
+        tables = {DIMENSIONS[name].key: getattr(self, DIMENSIONS[name].table) for name in names}
+        return lookup_all(rows, tables, "inner")
 
-        The broadcast is bounded by the calendar: a century is some 37,000 rows of fixed width.
+    def facts(self, *names: str) -> DataFrame:
+        """The transaction fact, ``described`` by the named dimensions."""
+        return self.described(self.fact_transactions, *names)
+
+    def during(self, period: Column) -> "Star":
+        """The star without the dates outside ``period``, a condition on the date dimension.
+
+        Facts are cut down to the range of the remaining date keys. Unlike the join that has to
+        follow, a range reaches the scan, where it skips folders and row groups.
         """
-        return rows.join(F.broadcast(self.dim_date), "date_key")
+        days = self.dim_date.where(period)
+        first, last = map(F.lit, days.agg(F.min("date_key"), F.max("date_key")).first())
+        facts = self.fact_transactions.where(F.col("date_key").between(first, last))
+        if MONTH_KEY in facts.columns:
+            facts = facts.where(F.col(MONTH_KEY).between(_month_key(first), _month_key(last)))
+        return self._replace(dim_date=days, fact_transactions=facts)
+
+
+def with_month_key(facts: DataFrame) -> DataFrame:
+    """Add the column by which stored facts are partitioned: yyyyMM for a yyyyMMdd date key.
+
+    It only places rows. Nothing reads a date from it, so other kinds of date key work too.
+    """
+    return facts.withColumn(MONTH_KEY, _month_key(F.col("date_key")))
+
+
+def _month_key(date_key: Column) -> Column:
+    return F.call_function("div", date_key.cast(LONG), F.lit(100))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -113,3 +142,11 @@ def daily_facts(facts: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
         F.sum("transaction_amount").alias("total_sales"),
     )
+
+
+def add_to_daily_facts(daily: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ``daily_facts`` of the facts behind ``daily`` and further ``facts`` together."""
+    columns = SCHEMAS[DAILY_FACTS].names
+    keys, measures = columns[:2], columns[2:]
+    both = daily.select(*columns).unionByName(daily_facts(facts))
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))

@@ -4,11 +4,13 @@ The loads work on a warehouse in a work folder and return what they stored.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import constraints
+from tillworks.operators.frames import union_all
 from tillworks.plans.execution import run_together
 from tillworks.schemas import MONEY
 from tillworks.sources import storage
@@ -27,6 +29,7 @@ from tillworks.warehouse.model import (
     FACTS,
     ID_DIMENSIONS,
     SCHEMAS,
+    UNIQUE_KEYS,
     daily_facts,
     read_star,
 )
@@ -43,7 +46,7 @@ def csv_stage_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_misshapen_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that staging sets aside for their number of fields, with file and line number."""
-    return load.stage_lines(_new_warehouse(spark), read_delivered_lines(spark, data_dir))
+    return load.misshapen_lines(read_delivered_lines(spark, data_dir))
 
 
 def warehouse_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def id_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer, product and region dimensions of the deliveries, in one list."""
     warehouse = _new_warehouse(spark)
     warehouse.replace(build_dimensions(read_deliveries(spark, data_dir), ID_DIMENSIONS))
-    return constraints.union_all(_members(warehouse, name) for name in ID_DIMENSIONS)
+    return union_all(_members(warehouse, name) for name in ID_DIMENSIONS)
 
 
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def warehouse_acceptance_checks(
         warehouse.replace({STAGING: deliveries})
         load.refresh_from_staging(warehouse)
 
-    _, expected = run_together(spark, reload, lambda: acceptance.figures_of_source(deliveries, as_of))
+    expect = partial(acceptance.figures_of_source, deliveries, as_of)
+    _, expected = run_together(spark, reload, expect)
     return acceptance.run_checks(warehouse, expected, as_of).results
 
 
@@ -104,11 +108,11 @@ def dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         is_new = F.coalesce(F.col("member_key") >= first_new_key, F.lit(False))
         return _members(warehouse, name).withColumn("is_new", is_new)
 
-    return constraints.union_all(map(marked, ID_DIMENSIONS))
+    return union_all(map(marked, ID_DIMENSIONS))
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All facts after the deliveries have been upserted, in business terms, with what befell each."""
+    """All facts after the deliveries have been upserted, with ids for keys and the action taken."""
     warehouse = _copy_of_standing(spark, data_dir)
     actions = merge.merge_facts(warehouse, read_deliveries(spark, data_dir))
     star = warehouse.star()
@@ -128,8 +132,9 @@ def constrained_fact_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The keys and ids that would be repeated if the pending facts were inserted."""
-    parts = {"stored": read_star(spark, data_dir).fact_transactions, "pending": _pending(spark, data_dir)}
-    return constraints.duplicate_keys(parts, ["transaction_key", "transaction_id"], strict)
+    stored = read_star(spark, data_dir).fact_transactions
+    parts = {"stored": stored, "pending": _pending(spark, data_dir)}
+    return constraints.duplicate_keys(parts, UNIQUE_KEYS[FACTS], strict)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -153,7 +158,7 @@ def check_type_bounds(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def star_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every constraint of the six tables that would break if the pending facts went in unchecked."""
+    """Every constraint of the star schema that the pending facts would break if let in unchecked."""
     star = read_star(spark, data_dir)
     facts = star.fact_transactions.unionByName(_pending(spark, data_dir))
     return broken_constraints(star._asdict() | {FACTS: facts, DAILY_FACTS: daily_facts(facts)})

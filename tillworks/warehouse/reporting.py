@@ -1,12 +1,11 @@
 """The report run that follows a load."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.constraints import union_all
-from tillworks.plans.execution import run_together
+from tillworks.operators.frames import union_all
+from tillworks.plans.execution import run_for_each, store
 from tillworks.reports import standard
 from tillworks.sources import storage
 from tillworks.warehouse.store import STAGING, Warehouse
@@ -23,37 +22,36 @@ _DIGEST = {
     "duplicate_transactions": ("transaction_id", "occurrence_count", "NULL"),
     "inactive_customers": ("customer_id", "NULL", "NULL"),
 }
+REPORTS = tuple(_DIGEST)
 
 
-def standard_reports(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFrame]:
-    """The five reports over the stored tables, by name, each in its own columns and order.
+def standard_report(warehouse: Warehouse, name: str, as_of: date | None = None) -> DataFrame:
+    """One of ``REPORTS`` over the stored tables, in its own columns and order.
 
     Duplicates are sought in staging, as the fact table cannot hold any.
     """
-    star = warehouse.star()
-    return {
-        "top_customers": standard.top_customers(star),
-        "region_sales_last_days": standard.region_sales_last_days(star, as_of),
-        "month_over_month": standard.month_over_month(star),
-        "duplicate_transactions": standard.duplicate_transactions(warehouse.read(STAGING)),
-        "inactive_customers": standard.inactive_customers(star, as_of),
+    if name == "duplicate_transactions":
+        return standard.duplicate_transactions(warehouse.read(STAGING))
+    reports = {
+        "top_customers": standard.top_customers,
+        "region_sales_last_days": lambda star: standard.region_sales_last_days(star, as_of),
+        "month_over_month": standard.month_over_month,
+        "inactive_customers": lambda star: standard.inactive_customers(star, as_of),
     }
+    return reports[name](warehouse.star())
 
 
 def deliver_reports(warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFrame]:
-    """Store the ``standard_reports`` under ``reports/<name>`` and return them as stored.
+    """Store all ``REPORTS`` under ``reports/<name>`` and return them as stored.
 
     A report's files, taken by name, hold its rows in order.
     """
-    spark = warehouse.spark
 
-    def deliver(name: str, report: DataFrame) -> tuple[str, DataFrame]:
+    def deliver(name: str) -> DataFrame:
         path = storage.join(warehouse.root, "reports", name)
-        report.write.parquet(path, mode="overwrite")
-        return name, spark.read.schema(report.schema).parquet(path)
+        return store(standard_report(warehouse, name, as_of), path)
 
-    reports = standard_reports(warehouse, as_of).items()
-    return dict(run_together(spark, *(partial(deliver, *report) for report in reports)))
+    return run_for_each(warehouse.spark, REPORTS, deliver)
 
 
 def digest(reports: dict[str, DataFrame]) -> DataFrame:

@@ -1,75 +1,114 @@
-"""The warehouse as Parquet tables below one root."""
+"""The warehouse as Parquet tables below one root.
+
+The star schema has two folders that take turns. A full refresh fills the one that is not in use and
+then names it in ``current_release.json``, so readers get all six new tables at once or none.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworks.plans.execution import run_together
-from tillworks.schemas import TRANSACTION_TEXT, schema
+from tillworks.plans.execution import run_for_each
+from tillworks.schemas import LONG, TRANSACTION_TEXT
 from tillworks.sources import storage
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable
-from tillworks.warehouse.model import DAILY_FACTS, FACTS, SCHEMAS, Star, daily_facts
+from tillworks.warehouse.model import (
+    DAILY_FACTS,
+    FACTS,
+    MONTH_KEY,
+    SCHEMAS,
+    Star,
+    add_to_daily_facts,
+    daily_facts,
+    with_month_key,
+)
 
 STAGING = "stg_transactions"
 TABLES = (STAGING, *SCHEMAS)
 
-
-def with_month_key(facts: DataFrame) -> DataFrame:
-    """Add the column by which the fact tables are partitioned: yyyyMM for a yyyyMMdd date key.
-
-    It only places rows. Nothing reads a date from it, so other kinds of date key work too.
-    """
-    return facts.withColumn("month_key", F.expr("date_key div 100"))
+_RELEASES = ("release_a", "release_b")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The staging table and the star schema below ``root``, each in a folder of its name."""
+    """The staging table and the star schema: the published one, unless ``release`` names one."""
 
     spark: SparkSession
     root: str
+    release: str | None = None
 
     def table(self, name: str) -> ParquetTable:
-        """One of ``TABLES``. Facts are sorted by date, so a filter on it skips most row groups."""
-        path = storage.join(self.root, name)
+        """One of ``TABLES``. Facts lie by month and in date order, so a period is cheap to read."""
+        if name == STAGING:
+            return ParquetTable(self.spark, storage.join(self.root, name), TRANSACTION_TEXT)
+        path = storage.join(self.root, self.release or self._published_release(), name)
         if name not in (FACTS, DAILY_FACTS):
-            return ParquetTable(self.spark, path, TRANSACTION_TEXT if name == STAGING else SCHEMAS[name])
-        columns = {field.name: field.dataType for field in SCHEMAS[name]}
-        stored = schema(**columns, month_key=columns["date_key"])
-        return ParquetTable(self.spark, path, stored, ("month_key",), ("date_key",))
+            return ParquetTable(self.spark, path, SCHEMAS[name])
+        stored = StructType(list(SCHEMAS[name])).add(MONTH_KEY, LONG)
+        return ParquetTable(self.spark, path, stored, (MONTH_KEY,), ("date_key",))
 
     def journal(self, name: str) -> Journal:
         """Changes a table in place. The region-day fact follows the transaction fact."""
-        daily = Summary(self.table(DAILY_FACTS), lambda facts: with_month_key(daily_facts(facts)))
-        return Journal(self.table(name), daily if name == FACTS else None)
+        if name != FACTS:
+            return Journal(self.table(name))
+
+        def add(daily: DataFrame, facts: DataFrame) -> DataFrame:
+            return with_month_key(add_to_daily_facts(daily, facts))
+
+        return Journal(self.table(FACTS), Summary(self.table(DAILY_FACTS), add))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        return self.table(name).read().drop("month_key")
+        return self.table(name).read().drop(MONTH_KEY)
 
     def star(self) -> Star:
         """The dimensions and the transaction fact as they are stored now."""
-        return Star(*map(self.read, Star._fields))
+        one_release = Warehouse(self.spark, self.root, self.release or self._published_release())
+        return Star(*(one_release.table(name).read() for name in Star._fields))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite the named tables."""
-        run_together(self.spark, *(partial(self._replace, *table) for table in tables.items()))
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        self.journal(name).discard()
-        table = self.table(name)
-        table.overwrite(with_month_key(rows) if table.partition_by else rows)
+        def overwrite(name: str) -> None:
+            journal, rows = self.journal(name), tables[name]
+            journal.discard()
+            journal.table.overwrite(with_month_key(rows) if journal.table.partition_by else rows)
+
+        run_for_each(self.spark, tables, overwrite)
+
+    def create_missing(self) -> None:
+        """Create, without rows, those tables of the star schema that do not exist yet."""
+        tables = {name: self.table(name) for name in SCHEMAS}
+        missing = [name for name, table in tables.items() if not table.exists()]
+        self.replace({name: tables[name].read_or_empty() for name in missing})
 
     def adopt(self, star: Star) -> None:
         """Store a copy of a star schema that was built elsewhere, keys and all."""
         self.replace(star._asdict() | {DAILY_FACTS: daily_facts(star.fact_transactions)})
 
+    def draft(self) -> "Warehouse":
+        """The release that nobody reads, in which to build the next one."""
+        (spare,) = set(_RELEASES) - {self._published_release()}
+        return Warehouse(self.spark, self.root, spare)
+
+    def publish(self, draft: "Warehouse") -> None:
+        """Make a finished ``draft`` the release that readers get."""
+        storage.write_record(self.spark, self._release_record, {"release": draft.release})
+
     def register_views(self) -> None:
         """Make the tables that exist queryable by name in SQL, as they are now."""
         for name in TABLES:
-            if self.table(name).exists():
-                self.read(name).createOrReplaceTempView(name)
+            table = self.table(name)
+            if table.exists():
+                table.read().drop(MONTH_KEY).createOrReplaceTempView(name)
+
+    @property
+    def _release_record(self) -> str:
+        return storage.join(self.root, "current_release.json")
+
+    def _published_release(self) -> str:
+        record = storage.read_record(self.spark, self._release_record)
+        return record["release"] if record else _RELEASES[0]
