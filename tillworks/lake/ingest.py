@@ -6,6 +6,7 @@ every step here gives the same result when repeated. Run one job at a time on a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.lake.merge import merge_sales
@@ -13,8 +14,8 @@ from tillworks.lake.rules import with_calendar
 from tillworks.lake.screening import sales_in, screen_events, screen_lines
 from tillworks.lake.zones import DELIVERIES, Lake
 from tillworks.plans.execution import cached, run_together
-from tillworks.sources.csv_files import check_headers
-from tillworks.sources.text_lines import number_lines, split_offsets
+from tillworks.sources.csv_files import is_header
+from tillworks.sources.text_lines import index_splits, number_lines
 from tillworks.streaming.arrivals import start_marking_repeats
 from tillworks.streaming.running import start_batches
 
@@ -29,10 +30,8 @@ def ingest_deliveries(
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        with cached(split_offsets(batch), now=True) as offsets:
-            lines = number_lines(batch, offsets)
-            with cached(check_headers(lines.where("line_no = 1")), now=True) as headers:
-                _merge_batch(lake.root, screen_lines(lines, headers), DELIVERIES, batch_id)
+        with cached(index_splits(batch, header_ok=is_header(F.col("line_text"))), now=True) as index:
+            _merge_batch(lake.root, screen_lines(number_lines(batch, index)), DELIVERIES, batch_id)
 
     files = lake.raw.new_lines(**options)
     return start_batches(files, take_in, lake.checkpoint(DELIVERIES), interval)

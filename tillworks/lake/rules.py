@@ -126,6 +126,11 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 
 def add_to_totals(totals: DataFrame, sales: DataFrame) -> DataFrame:
     """The ``daily_totals`` of the sales behind ``totals`` and further ``sales`` together."""
-    measures = ("transaction_count", "total_quantity", "exact_sales")
-    both = totals.unionByName(daily_totals(sales)).groupBy("region_id", SALE_DAY)
-    return as_totals(both.agg(*(F.sum(name).alias(name) for name in measures)))
+    each_sale = {
+        "transaction_count": F.lit(1),
+        "total_quantity": F.col("quantity"),
+        "exact_sales": F.col("exact_amount"),
+    }
+    added = sales.withColumns(each_sale)
+    both = totals.unionByName(added, allowMissingColumns=True).groupBy("region_id", SALE_DAY)
+    return as_totals(both.agg(*(F.sum(name).alias(name) for name in each_sale)))

@@ -36,7 +36,7 @@ def varchar(column: str, limit: int) -> Bound:
 
 def enforce(violations: DataFrame, problem: str) -> None:
     """Raise ``ConstraintError`` unless ``violations`` is empty."""
-    examples = violations.limit(_EXAMPLES_IN_ERROR).collect()
+    examples = violations.orderBy(*violations.columns).limit(_EXAMPLES_IN_ERROR).collect()
     if examples:
         raise ConstraintError(f"{problem}: " + "; ".join(str(row.asDict()) for row in examples))
 

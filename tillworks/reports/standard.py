@@ -1,7 +1,7 @@
 """The standard reports, in SQL.
 
-Facts are reduced by surrogate key before customers or regions are joined. Those joins then see few
-rows per member, so neither the size of the fact table nor a dominant customer reaches them.
+Facts are reduced by surrogate key before the dimensions are joined. The joins then see few rows per
+member, so neither the size of the fact table nor a dominant customer or day reaches them.
 """
 
 from datetime import date, timedelta
@@ -106,12 +106,11 @@ def inactive_customers(
     star: Star, as_of: date | None = None, days: int = INACTIVE_DAYS
 ) -> DataFrame:
     """Customers without a fact from ``days`` before ``as_of`` (by default today) on."""
+    recent = _since(star, as_of, days)
     return _run(
-        _since(star, as_of, days),
+        recent._replace(fact_transactions=recent.facts("date")),
         """
-        WITH active AS (
-            SELECT DISTINCT customer_key FROM {fact_transactions} JOIN {dim_date} USING (date_key)
-        )
+        WITH active AS (SELECT DISTINCT customer_key FROM {fact_transactions})
         SELECT customer_id
         FROM {dim_customer} LEFT ANTI JOIN active USING (customer_key)
         ORDER BY customer_id
@@ -124,8 +123,12 @@ def period_total(star: Star, year: int, month: int) -> DataFrame:
     return _run(
         star.during((F.col("year") == year) & (F.col("month") == month)),
         """
-        SELECT sum(transaction_amount) AS total_sales
-        FROM {fact_transactions} JOIN {dim_date} USING (date_key)
+        WITH per_day AS (
+            SELECT date_key, sum(transaction_amount) AS sales
+            FROM {fact_transactions} GROUP BY date_key
+        )
+        SELECT CAST(sum(sales) AS DECIMAL(28, 2)) AS total_sales
+        FROM per_day JOIN {dim_date} USING (date_key)
         """,
     )
 

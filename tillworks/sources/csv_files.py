@@ -18,11 +18,11 @@ from tillworks.functions.csv_text import (
     without_carriage_return,
 )
 from tillworks.functions.numbers import DECIMAL_NUMBER, NOT_FINITE, to_double, to_int
-from tillworks.functions.text import filled, has_more_than_spaces, names_where
+from tillworks.functions.text import filled, has_more_than_spaces, matches, names_where
 from tillworks.operators.constraints import enforce
 from tillworks.plans.execution import materialize, with_verdict
 from tillworks.schemas import FILE_LINES, TRANSACTION_COLUMNS, TRANSACTION_TEXT
-from tillworks.sources.text_lines import number_lines, read_lines, split_offsets
+from tillworks.sources.text_lines import index_splits, number_lines, read_lines
 
 # Standard CSV that keeps text as it is. Spark's defaults escape by backslash and trim on writing.
 DIALECT = {
@@ -51,7 +51,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def read_csv_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The numbered lines of a file, or of all files under a folder."""
     lines = read_lines(spark, path, lineSep="\n", **options)
-    return number_lines(lines, materialize(split_offsets(lines))).select(*FILE_LINES.names)
+    return number_lines(lines, materialize(index_splits(lines))).select(*FILE_LINES.names)
 
 
 @contextmanager
@@ -68,30 +68,36 @@ def naming_bad_headers(spark: SparkSession, path: str) -> Iterator[None]:
         raise
 
 
+def is_header(line: Column) -> Column:
+    """Whether a line is the header: since fields bind by position, the eight names in order."""
+    names = ",".join(f'(?:{name}|"{name}")' for name in TRANSACTION_COLUMNS)
+    return line.contains(TRANSACTION_COLUMNS[0]) & matches(line, f"\ufeff?{names}\r?")
+
+
 def check_headers(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One row per file: what its header lacks, how many fields it adds, and ``header_ok``.
 
-    Fields bind by position, so only the eight names in their exact order and case will do.
     ``data_rows`` counts the lines that follow. With ``strict``, a bad header raises
     ``ConstraintError``, which names the file and its missing columns.
     """
-    required = F.lit(list(TRANSACTION_COLUMNS))
-    header = filled(without_byte_order_mark(without_carriage_return(F.col("header"))))
-    files = (
-        lines.groupBy("source_file", F.when(F.col("line_no") == 1, F.col("line_text")).alias("head"))
+    first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("first_line")
+    header = filled(without_byte_order_mark(without_carriage_return(F.col("first_line"))))
+    missing = F.array_except(F.lit(list(TRANSACTION_COLUMNS)), "names")
+    extra = F.filter("names", lambda name: ~name.isin(*TRANSACTION_COLUMNS))
+    # Grouping by the first line, rather than aggregating it, keeps Spark from sorting all lines.
+    checked = (
+        lines.groupBy("source_file", first_line)
         .agg(F.count_if(_is_data_line()).alias("data_rows"))
         .groupBy("source_file")
-        .agg(F.max("head").alias("header"), F.sum("data_rows").alias("data_rows"))
+        .agg(F.max("first_line").alias("first_line"), F.sum("data_rows").alias("data_rows"))
         .withColumn("names", F.coalesce(csv_fields(header), F.array()))
-    )
-    checked = files.select(
-        "source_file",
-        F.array_join(F.array_except(required, "names"), ", ").alias("missing_columns"),
-        F.size(F.filter("names", lambda name: ~name.isin(*TRANSACTION_COLUMNS))).alias(
-            "extra_columns"
-        ),
-        (F.col("names") == required).alias("header_ok"),
-        "data_rows",
+        .select(
+            "source_file",
+            F.array_join(missing, ", ").alias("missing_columns"),
+            F.size(extra).alias("extra_columns"),
+            is_header(F.col("first_line")).eqNullSafe(True).alias("header_ok"),
+            "data_rows",
+        )
     )
     if strict:
         enforce(checked.where("NOT header_ok").drop("header_ok", "data_rows"), "Wrong CSV header")

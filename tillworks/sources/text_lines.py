@@ -1,6 +1,6 @@
 """Text files as numbered lines, without reading any file in a single task."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
@@ -21,36 +21,42 @@ def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFr
     return _with_origin(reader.text(storage.streamable(spark, path)))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS source_file",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS modified_at",
-        "value AS line_text",
-    )
-
-
-def split_offsets(lines: DataFrame, across_files: bool = False) -> DataFrame:
+def index_splits(lines: DataFrame, across_files: bool = False, **of_first_line: Column) -> DataFrame:
     """For each split that Spark cut the files into, what turns its row ids into line numbers.
 
     There is one row per split, so no more than Spark itself holds to plan the scan. Lines are
-    counted from 1 in each file, or with ``across_files`` through all files in name order.
+    counted from 1 in each file, or with ``across_files`` through all files in name order. Each of
+    ``of_first_line`` is evaluated on a file's first line and handed to all its lines.
     """
-    files = Window if across_files else Window.partitionBy("split.source_file")
-    earlier = files.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    in_file = Window.partitionBy("split.source_file").orderBy("split")
+    in_order = Window.orderBy("split") if across_files else in_file
+    offset = F.sum("lines").over(in_order) - F.col("last_row_id")
+    firsts = (F.min_by(value, "row_id").alias(name) for name, value in of_first_line.items())
+    of_file = (F.first(name).over(in_file).alias(name) for name in of_first_line)
     return (
         _with_row_ids(lines)
         .groupBy("split")
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_row_id"))
-        .select("split", (lines_before + 1 - F.col("first_row_id")).alias("offset"))
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"), *firsts)
+        .select("split", offset.alias("offset"), *of_file)
+    )
+
+
+def number_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines that come straight from a scan, given their ``index_splits``."""
+    return (
+        lookup(_with_row_ids(lines), index, "split")
+        .withColumn("line_no", F.col("row_id") + F.col("offset"))
+        .drop("split", "split_start", "row_id", "offset")
     )
 
 
-def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines that come straight from a scan, given their ``split_offsets``."""
-    numbered = lookup(_with_row_ids(lines), offsets, "split")
-    return numbered.select(*lines.columns, F.expr("row_id + offset AS line_no")).drop("split_start")
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS modified_at",
+        "value AS line_text",
+    )
 
 
 def _with_row_ids(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillworks.plans.execution import cached
 from tillworks.plans.sizing import is_small, spread
 from tillworks.schemas import FEED_LINES
 from tillworks.sources import storage
-from tillworks.sources.text_lines import EVERY_FILE, number_lines, split_offsets, stream_lines
+from tillworks.sources.text_lines import EVERY_FILE, index_splits, number_lines, stream_lines
 from tillworks.streaming.running import publish_once, start_batches
 
 # An arrival number holds the line's place in its batch in this many bits, and the batch above.
@@ -46,8 +46,8 @@ def json_lines_feed(
     storage.make_folder(spark, numbered)
 
     def number(lines: DataFrame, batch_id: int) -> None:
-        with cached(split_offsets(lines, across_files=True), now=True) as offsets:
-            arrivals = number_lines(lines, offsets).select(
+        with cached(index_splits(lines, across_files=True), now=True) as index:
+            arrivals = number_lines(lines, index).select(
                 (F.col("line_no") + (batch_id << _LINE_BITS)).alias("arrival_seq"),
                 F.col("modified_at").alias("arrived_at"),
                 F.col("line_text").alias("payload"),
