@@ -72,5 +72,6 @@ def _sort_key(value: Any) -> tuple:
 
 def _is_same(found: Any, wanted: Any) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-15) or math.isnan(found) and math.isnan(wanted)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-15)
     return found == wanted

@@ -67,9 +67,8 @@ def _standard_point(customers: DataFrame) -> tuple[int, Column]:
         F.log("transaction_count"),
         F.log1p(F.greatest("total_sales", F.lit(0))),
     )
-    moments = (
-        F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in axes
-    )
+    deviations = (F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes)
+    moments = map(F.struct, map(F.avg, axes), deviations)
     count, *found = customers.agg(F.count("*"), *moments).first()
     scaled = (
         (axis - mean) / deviation if deviation else F.lit(0.0)

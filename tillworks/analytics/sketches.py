@@ -40,7 +40,7 @@ def amount_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> Data
 
     Amounts are sketched as whole cents, so an estimate is always an amount that was really paid.
     """
-    cents = (F.col("transaction_amount") * 100).cast("long")
+    sketch = F.kll_sketch_agg_bigint((F.col("transaction_amount") * 100).cast("long"), _KLL_SIZE)
 
     def estimate(percent: int) -> Column:
         quantile = F.kll_sketch_get_quantile_bigint("amounts", F.lit(percent / 100))
@@ -49,7 +49,7 @@ def amount_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> Data
 
     return (
         star.fact_transactions.groupBy("region_key", _shard())
-        .agg(F.count("*").alias("facts"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("amounts"))
+        .agg(F.count("*").alias("facts"), sketch.alias("amounts"))
         .join(star.dim_region, "region_key")
         .groupBy("region_id")
         .agg(

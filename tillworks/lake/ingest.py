@@ -2,9 +2,12 @@
 
 Each job is a Structured Streaming query whose checkpoint lies in the lake. By default it takes in
 what is new and ends; given an ``interval`` it keeps running. Spark repeats a batch that failed, and
-every step here gives the same result when repeated. Run one job at a time on a lake.
+every step here gives the same result when repeated. One application at a time may write to a lake.
 """
 
+from functools import partial
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +20,10 @@ from tillworks.plans.execution import cached, run_together
 from tillworks.sources.csv_files import is_header
 from tillworks.sources.text_lines import index_splits, number_lines
 from tillworks.streaming.arrivals import start_marking_repeats
-from tillworks.streaming.running import start_batches
+from tillworks.streaming.running import start_batches, wait_for
+
+# The queries of an application take turns at the processed zone.
+_merging = Lock()
 
 
 def ingest_deliveries(
@@ -30,7 +36,8 @@ def ingest_deliveries(
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        with cached(index_splits(batch, header_ok=is_header(F.col("line_text"))), now=True) as index:
+        index = index_splits(batch, header_ok=is_header(F.col("line_text")))
+        with cached(index, now=True):
             _merge_batch(lake.root, screen_lines(number_lines(batch, index)), DELIVERIES, batch_id)
 
     files = lake.raw.new_lines(**options)
@@ -52,10 +59,9 @@ def ingest_pooled_feed(
     return start_batches(feed, take_in, lake.checkpoint(source), interval)
 
 
-def ingest_all(lake: Lake, feed: DataFrame) -> None:
-    """Take in what is new in the raw zone and then on the feed."""
-    ingest_deliveries(lake).awaitTermination()
-    ingest_pooled_feed(lake, feed).awaitTermination()
+def ingest_all(lake: Lake, feed: DataFrame, interval: str | None = None) -> None:
+    """Take in the raw zone and the feed side by side, and wait until both have ended."""
+    wait_for(ingest_deliveries(lake, interval), ingest_pooled_feed(lake, feed, interval=interval))
 
 
 def ingest_sole_feed(
@@ -74,7 +80,8 @@ def ingest_sole_feed(
                 sales = with_calendar(sales_in(marked.where("repeat_of IS NULL")))
                 target.journal.commit(sales, batch={source: batch_id})
 
-        run_together(target.spark, append, lambda: target.quarantine_batch(marked, source, batch_id))
+        set_aside = partial(target.quarantine_batch, marked, source, batch_id)
+        run_together(target.spark, append, set_aside)
 
     events = screen_events(feed).withColumnRenamed("position", "arrival_seq")
     return start_marking_repeats(events, take_in, lake.checkpoint(source), interval)
@@ -82,8 +89,9 @@ def ingest_sole_feed(
 
 def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) -> None:
     lake = Lake(screened.sparkSession, root)
-    run_together(
-        lake.spark,
-        lambda: lake.quarantine_batch(screened, source, batch_id),
-        lambda: merge_sales(lake, sales_in(screened)),
-    )
+
+    def merge() -> None:
+        with _merging:
+            merge_sales(lake, sales_in(screened))
+
+    run_together(lake.spark, merge, partial(lake.quarantine_batch, screened, source, batch_id))

@@ -114,7 +114,7 @@ def curated_zone_month(
 ) -> DataFrame:
     """Publish all daily totals for SQL users, then report one month by region."""
     lake = _new_lake(spark)
-    lake.curated.overwrite(daily_totals(winners(valid_sales(read_deliveries(spark, data_dir)))))
+    lake.publish_totals(winners(valid_sales(read_deliveries(spark, data_dir))))
     lake.register_views()
     return month_by_region(lake, year, month)
 

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

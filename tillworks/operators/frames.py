@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows as a frame. Unlike ``createDataFrame``, this starts no Python on the executors."""
     records = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
     parsed = F.inline(F.from_json(F.lit(records), ArrayType(schema)))

@@ -4,9 +4,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this size Spark reads an input in a few tasks at most, and no skew in it can matter.
-SMALL_BYTES = 16 * 2**20
-
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -17,14 +14,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session is willing to send to every executor."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes this session wants a task to get from a shuffle."""
+    return _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a frame is too small for Spark to spread over the cores by itself."""
-    return estimated_bytes(rows) <= SMALL_BYTES
+    """Whether all of a frame is a fraction of one task's load, so that no skew in it can matter."""
+    return 4 * estimated_bytes(rows) <= task_bytes(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -35,3 +35,8 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Keep costly work on a small input from running on one core. A large one is not shuffled."""
     return spread(rows) if is_small(rows) else rows
+
+
+def _bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)

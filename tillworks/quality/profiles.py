@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import is_missing, names_where
 from tillworks.lake.rules import LAKE_RULES, SALE_DAY, valid_sales
 from tillworks.operators.dedup import group_by_text
+from tillworks.operators.joins import lookup
+from tillworks.plans.execution import materialize
 from tillworks.schemas import TRANSACTION_COLUMNS
 
 
 def column_quality(deliveries: DataFrame) -> DataFrame:
-    """For each delivery day and column, how many values are missing and how many fail the lake's rule."""
+    """Per delivery day and column, how many values are missing or fail the lake's rule."""
     counts = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -32,11 +34,14 @@ def column_quality(deliveries: DataFrame) -> DataFrame:
 def conflicting_duplicates(deliveries: DataFrame) -> DataFrame:
     """Transaction ids whose rows differ as text, with the columns in which they do.
 
-    A column has several values exactly if its least and greatest differ, so no versions are gathered.
+    Most ids come once, and are set aside by the id column alone. A column has several values
+    exactly if its least and greatest differ, so the versions of an id are never gathered.
     """
     values = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
-    rows = deliveries.where("transaction_id != ''").fillna("", values)
-    versions = rows.groupBy("transaction_id", *values).count()
+    named = deliveries.where("transaction_id != ''")
+    repeated = materialize(named.groupBy("transaction_id").count().where("count > 1").drop("count"))
+    rows = lookup(named.select(*TRANSACTION_COLUMNS), repeated, "transaction_id", "inner")
+    versions = rows.fillna("").groupBy(*TRANSACTION_COLUMNS).count()
     differing = names_where({name: F.min(name) != F.max(name) for name in values})
     ids = group_by_text(versions, "transaction_id").agg(
         F.sum("count").alias("occurrence_count"),
@@ -53,7 +58,8 @@ def lateness(deliveries: DataFrame) -> DataFrame:
     """
     # One number orders by delivery day and then by day of sale, and can be aggregated by hashing.
     days = F.unix_date("ingestion_date").cast("long") * 2**32 + F.unix_date(SALE_DAY) + 2**31
-    first = valid_sales(deliveries, "ingestion_date").groupBy("transaction_id").agg(F.min(days).alias("days"))
+    sales = valid_sales(deliveries, "ingestion_date")
+    first = sales.groupBy("transaction_id").agg(F.min(days).alias("days"))
     days_late = F.shiftright("days", 32) - (F.pmod("days", 2**32) - 2**31)
     so_far = Window.orderBy("days_late")
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -72,11 +78,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     so no file is ever read in one place.
     """
     digest = F.sha2(F.concat_ws(":", "line_no", "line_text"), 256)
-    halves = (F.conv(F.substring(digest, start, 12), 16, 10).cast("decimal(28, 0)") for start in (1, 13))
+    halves = (F.conv(F.substring(digest, start, 12), 16, 10) for start in (1, 13))
+    content = F.array(*(F.sum(half.cast("decimal(28, 0)")) for half in halves))
     files = lines.groupBy("source_file").agg(
-        F.count("*").alias("line_count"), F.array(*map(F.sum, halves)).alias("content")
+        F.count("*").alias("line_count"), content.alias("content")
     )
-    originals = files.groupBy("line_count", "content").agg(F.min("source_file").alias("original_file"))
+    copies = files.groupBy("line_count", "content")
+    originals = copies.agg(F.min("source_file").alias("original_file"))
     return (
         files.join(originals, ["line_count", "content"])
         .where("source_file != original_file")

@@ -13,7 +13,7 @@ _WIDE_MONEY = "decimal(38, 2)"
 
 
 def rule_disagreements(deliveries: DataFrame) -> DataFrame:
-    """The rows that just one of the lake and the warehouse takes, with who it is ``accepted_by``."""
+    """The rows that are ``accepted_by`` just one of the lake and the warehouse."""
     verdicts = deliveries.withColumns(
         {"in_lake": LAKE_RULES.accepts(), "in_warehouse": WAREHOUSE_RULES.accepts()}
     )

@@ -31,7 +31,9 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.duplicate_transactions(read_deliveries(spark, data_dir))
 
 
-def inactive_customers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def inactive_customers(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """Customers who have bought nothing in the last 90 days."""
     return standard.inactive_customers(read_star(spark, data_dir), as_of)
 

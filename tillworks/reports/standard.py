@@ -16,7 +16,7 @@ TOP_CUSTOMERS = 10
 RECENT_DAYS = 30
 INACTIVE_DAYS = 90
 
-# Spark rounds a quotient of decimals, and rounding that again can be off by a hundredth. So the
+# A quotient of decimals comes rounded, and rounding that again can be off by a hundredth. So the
 # change is first cut to whole thousandths of a percent, which makes the division exact.
 _CHANGE = "(total_sales - previous_month_sales) * 100000"
 _BASE = "nullif(previous_month_sales, 0)"

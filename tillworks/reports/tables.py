@@ -1,36 +1,67 @@
 """Wide reporting tables for dashboards and data science."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.numbering import number_rows, running_sum
 from tillworks.reports.history import total_sales
 from tillworks.warehouse.model import Star
 
+_CELL = ("sales_month", "region_id", "payment_method")
+
 
 def sales_subtotals(star: Star) -> DataFrame:
     """Sales by month, region and payment method with every subtotal; null stands for all.
 
-    Facts are reduced to one row per customer and cell before the cube multiplies them by eight.
-    Spark shuffles a distinct count by customer, so even the grand total is spread over all tasks.
+    A cube with a distinct count would shuffle every purchase eight times. Instead each customer is
+    credited to just one of their cells within each subtotal. Customers then add up like any other
+    measure, and only the totals of the cells are multiplied by eight.
     """
-    cell = ("sales_month", "region_id", "payment_method")
-    sums = [F.sum(name).alias(name) for name in ("transaction_count", "total_quantity")]
-    return (
+    purchases = (
         star.facts("region", "date")
         .withColumn("sales_month", F.trunc("full_date", "month"))
-        .groupBy(*cell, "customer_key")
+        .groupBy(*_CELL, "customer_key")
         .agg(
             F.count("*").alias("transaction_count"),
             F.sum("quantity").alias("total_quantity"),
             total_sales("transaction_amount"),
         )
-        .cube(*cell)
-        .agg(*sums, total_sales(), F.count_distinct("customer_key").alias("customer_count"))
+    )
+    credits = _first_cells_of_customers()
+    counters = {level: "_".join(("customers", *level)) for level in credits}
+    sums = [F.sum(name).alias(name) for name in ("transaction_count", "total_quantity")]
+
+    def subtotal(level: tuple[str, ...]) -> Column:
+        values = (F.when(F.lit(name in level), F.col(name)).alias(name) for name in _CELL)
+        return F.struct(*values, F.count_if(counters[level]).alias("customers"))
+
+    return (
+        purchases.withColumns({counters[level]: credits[level] for level in credits})
+        .groupBy(*_CELL)
+        .agg(*sums, total_sales(), F.array(*map(subtotal, credits)).alias("subtotals"))
+        .select(F.inline("subtotals"), "transaction_count", "total_quantity", "total_sales")
+        .groupBy(*_CELL)
+        .agg(*sums, total_sales(), F.sum("customers").alias("customer_count"))
         .withColumn("sales_month", F.substring(F.col("sales_month").cast("string"), 1, 7))
     )
 
 
+def _first_cells_of_customers() -> dict[tuple[str, ...], Column]:
+    """For each subset of the three columns, whether a cell is a customer's first with its values.
+
+    Every subset leads one rotation of the columns, so three sorts do. A window holds a customer's
+    cells, not their purchases.
+    """
+    is_first = {_CELL: F.lit(True)}
+    for start in range(len(_CELL)):
+        order = _CELL[start:] + _CELL[:start]
+        own_cells = Window.partitionBy("customer_key").orderBy(*order)
+        for level in (order[:size] for size in range(len(order))):
+            values = F.struct("customer_key", *level)
+            is_first[level] = ~F.lag(values).over(own_cells).eqNullSafe(values)
+    return is_first
+
+
 def product_sales_ranking(star: Star) -> DataFrame:
     """All products by descending sales, with the share of sales that each and its betters make."""
     per_key = star.fact_transactions.groupBy("product_key").agg(

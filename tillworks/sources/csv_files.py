@@ -20,6 +20,7 @@ from tillworks.functions.csv_text import (
 from tillworks.functions.numbers import DECIMAL_NUMBER, NOT_FINITE, to_double, to_int
 from tillworks.functions.text import filled, has_more_than_spaces, matches, names_where
 from tillworks.operators.constraints import enforce
+from tillworks.operators.frames import small_frame
 from tillworks.plans.execution import materialize, with_verdict
 from tillworks.schemas import FILE_LINES, TRANSACTION_COLUMNS, TRANSACTION_TEXT
 from tillworks.sources.text_lines import index_splits, number_lines, read_lines
@@ -51,6 +52,8 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def read_csv_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The numbered lines of a file, or of all files under a folder."""
     lines = read_lines(spark, path, lineSep="\n", **options)
+    if not lines.inputFiles():
+        return small_frame(spark, [], FILE_LINES)
     return number_lines(lines, materialize(index_splits(lines))).select(*FILE_LINES.names)
 
 

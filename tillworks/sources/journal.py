@@ -78,6 +78,12 @@ class Journal:
         self._write_note(batches)
         return filled | replacing
 
+    def compact(self) -> set[Partition]:
+        """Rewrite the partitions that many small additions have left in many small files."""
+        self.recover()
+        fragmented = self.table.fragmented_partitions()
+        return self.commit(self.table.read_partitions(fragmented), replacing=fragmented)
+
     def discard(self) -> None:
         """Forget all changes, even an interrupted one, because the table is about to be rebuilt."""
         if storage.exists(self.table.spark, self._path("note.json")):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import small_frame
-from tillworks.plans.sizing import is_small, spread
+from tillworks.plans.sizing import is_small, spread, task_bytes
 from tillworks.sources import storage
 
 # The values of the partition columns, in order. They are integers or plain names.
@@ -18,13 +18,18 @@ Partition = tuple[int | str, ...]
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """Reads and writes one table. An unpartitioned table has the single partition ``()``."""
+    """Reads and writes one table. An unpartitioned table has the single partition ``()``.
+
+    A table whose partitions are few may do without the shuffle that would ``gather`` their rows
+    before a write, at the price of one file per task and partition.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    gather: bool = True
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -53,6 +58,14 @@ class ParquetTable:
             return set() if rows.isEmpty() else {()}
         return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
+    def fragmented_partitions(self) -> set[Partition]:
+        """The partitions that have over four times as many files as their size calls for."""
+        files = self.read().select(*self.partition_by, "_metadata.file_path", "_metadata.file_size")
+        needed = F.ceil(F.sum("file_size") / task_bytes(self.spark))
+        sized = files.distinct().groupBy(*self.partition_by)
+        surplus = sized.agg((F.count("*") / needed).alias("surplus"))
+        return self.partitions_of(surplus.where("surplus > 4"))
+
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of ``partitions``."""
         if not partitions or not self.partition_by:
@@ -97,19 +110,18 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        rows = arrange_for_writing(rows, self.partition_by)
+        if self.partition_by and self.gather:
+            rows = gather_partitions(rows, self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format("parquet").mode(mode).option("compression", "snappy")
         return writer.partitionBy(*self.partition_by)
 
 
-def arrange_for_writing(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+def gather_partitions(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files of a good size.
 
     Rebalancing splits a large partition over many tasks. It would also leave a small write, whose
     cost is all in creating folders, to a single task; that one is spread over the cores instead.
     """
-    if not partition_by:
-        return rows
     return spread(rows, *partition_by) if is_small(rows) else rows.hint("rebalance", *partition_by)

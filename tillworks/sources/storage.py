@@ -29,7 +29,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def streamable(spark: SparkSession, path: str) -> str:
-    """A name for ``path`` that a file stream takes: it knows folders and patterns, not lone files."""
+    """``path`` as a file stream takes it: a lone file becomes a pattern that only it matches."""
     files, location = _locate(spark, path)
     if not files.isFile(location):
         return path

@@ -21,7 +21,9 @@ def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFr
     return _with_origin(reader.text(storage.streamable(spark, path)))
 
 
-def index_splits(lines: DataFrame, across_files: bool = False, **of_first_line: Column) -> DataFrame:
+def index_splits(
+    lines: DataFrame, across_files: bool = False, **of_first_line: Column
+) -> DataFrame:
     """For each split that Spark cut the files into, what turns its row ids into line numbers.
 
     There is one row per split, so no more than Spark itself holds to plan the scan. Lines are

@@ -4,6 +4,7 @@ Those named after the stream run it to its end in a work folder and return what
 """
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,21 +55,21 @@ def stream_ingest_stamp(
     """Every event as it is passed on, stamped with the time of ``clock``."""
     root = _new_root(spark)
     jobs.start_stamping(_feed(spark, data_dir), root, clock).awaitTermination()
-    return spark.read.parquet(storage.join(root, "receipts")).drop("batch_id")
+    return jobs.read_receipts(spark, root)
 
 
 def stream_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events carry all required fields."""
     root = _new_root(spark)
     jobs.start_completeness(_feed(spark, data_dir), root).awaitTermination()
-    return spark.read.parquet(storage.join(root, "completeness"))
+    return jobs.read_completeness(spark, root)
 
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the first rule that it fails."""
     root = _new_root(spark)
     jobs.start_validation(_feed(spark, data_dir), root).awaitTermination()
-    return spark.read.parquet(storage.join(root, "verdicts"))
+    return jobs.read_verdicts(spark, root)
 
 
 def stream_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ def stream_top_customers(spark: SparkSession, data_dir: str, size: int = 10) ->
 
 def stream_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events with their warehouse keys."""
-    return _run(spark, data_dir, outputs.KeyedEvents, star=read_star(spark, data_dir)).read()
+    standing = partial(read_star, spark, data_dir)
+    return _run(spark, data_dir, outputs.KeyedEvents, read_star=standing).read()
 
 
 def stream_health_by_hour(

@@ -62,6 +62,17 @@ def start_batches(
     return start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def publish_once(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add a batch to a folder that another query reads as a stream.
 

@@ -53,5 +53,5 @@ def _findings(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         keys = {key: tables[table] for table, key, _ in DIMENSIONS.values() if key in columns.names}
         orphans = orphan_keys({name: rows}, keys)
         findings.append(orphans.selectExpr("column_name", "'foreign key'", "orphan_rows"))
-    found = union_all(part.toDF("column_name", "constraint_name", "violations") for part in findings)
-    return found.select(F.lit(name).alias("table_name"), "*")
+    named = (part.toDF("column_name", "constraint_name", "violations") for part in findings)
+    return union_all(named).select(F.lit(name).alias("table_name"), "*")

@@ -36,10 +36,16 @@ COUNT_LABELS = {
 
 
 def full_refresh(warehouse: Warehouse, source_path: str) -> DataFrame:
-    """Reload the warehouse from the CSV files at ``source_path``, and return its ``row_counts``."""
+    """Reload the warehouse from the CSV files at ``source_path``; return its ``row_counts``."""
+    stage_csv(warehouse, source_path)
+    return refresh_from_staging(warehouse)
+
+
+def stage_csv(warehouse: Warehouse, source_path: str) -> DataFrame:
+    """Replace staging with all rows of the CSV files at ``source_path``, and return it."""
     with naming_bad_headers(warehouse.spark, source_path):
         warehouse.replace({STAGING: read_csv(warehouse.spark, source_path)})
-    return refresh_from_staging(warehouse)
+    return warehouse.read(STAGING)
 
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def check_type_bounds(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def star_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every constraint of the star schema that the pending facts would break if let in unchecked."""
+    """Every constraint of the star schema that the pending facts would break unless checked."""
     star = read_star(spark, data_dir)
     facts = star.fact_transactions.unionByName(_pending(spark, data_dir))
     return broken_constraints(star._asdict() | {FACTS: facts, DAILY_FACTS: daily_facts(facts)})

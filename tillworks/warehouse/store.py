@@ -48,7 +48,7 @@ class Warehouse:
         if name not in (FACTS, DAILY_FACTS):
             return ParquetTable(self.spark, path, SCHEMAS[name])
         stored = StructType(list(SCHEMAS[name])).add(MONTH_KEY, LONG)
-        return ParquetTable(self.spark, path, stored, (MONTH_KEY,), ("date_key",))
+        return ParquetTable(self.spark, path, stored, (MONTH_KEY,), ("date_key",), gather=False)
 
     def journal(self, name: str) -> Journal:
         """Changes a table in place. The region-day fact follows the transaction fact."""
