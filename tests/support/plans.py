@@ -1,6 +1,7 @@
 """Looking at how Spark runs a frame."""
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -16,5 +17,5 @@ def plan_of(frame: DataFrame) -> str:
 
 def largest_share(frame: DataFrame) -> float:
     """The share of a frame's rows that its fullest partition holds."""
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()

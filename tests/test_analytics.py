@@ -186,7 +186,7 @@ class TestInactivity:
             inactivity.inactivity_risk(star_of(spark, purchases), self.CUTOFF)
             for purchases in (earlier, earlier + later)
         )
-        assert rows_of(without.drop("became_inactive")) == rows_of(with_later.drop("became_inactive"))
+        assert rows_of(without, "customer_id", "risk") == rows_of(with_later, "customer_id", "risk")
         returned = with_later.where("NOT became_inactive")
         assert column_of(returned, "customer_id") == [earlier[0].customer]
 

@@ -14,7 +14,7 @@ from tillworks.lake.merge import merge_and_list_changes, merge_sales
 from tillworks.lake.replay import replay_quarantine
 from tillworks.lake.rules import daily_totals, lake_rules, valid_sales, winners
 from tillworks.lake.screening import sales_in, screen_rows
-from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
+from tillworks.lake.zones import month_by_region, rebuild_from_raw
 from tillworks.operators.constraints import ConstraintError
 from tillworks.schemas import DELIVERED_ROWS, LONG, TEXT_FIELDS, schema
 from tillworks.sources import storage

@@ -14,13 +14,14 @@ from tillworks.schemas import INT, LONG, schema
 from tillworks.sources import csv_files, storage
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable, gather_partitions
+from tillworks.sources.text_lines import read_numbered_lines
 
 AMOUNTS = schema(amount=LONG, part=INT)
 
 
 class TestWorkFolder:
     def test_it_lies_in_the_shared_folder(self, spark):
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
         assert shared.removeprefix("file:") in file
 
@@ -32,12 +33,13 @@ class TestWorkFolder:
 
 
 class TestCsvFiles:
-    def test_lines_are_numbered_across_the_splits_of_a_file(self, spark, tmp_path, configure):
+    def test_line_numbers_do_not_depend_on_the_splits(self, spark, tmp_path, configure):
         configure({"spark.sql.files.maxPartitionBytes": "500"})
         lines = [f"line {number}" if number % 10 else "" for number in range(1, 400)]
         write_lines(tmp_path / "plain.csv", lines)
         (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-        numbered = csv_files.read_csv_lines(spark, str(tmp_path))
+        numbered = read_numbered_lines(spark, str(tmp_path))
+        configure({"spark.sql.files.maxPartitionBytes": "700"})
         assert rows_of(numbered, "line_no", "line_text") == sorted([*enumerate(lines, 1)] * 2)
 
     def test_marks_quotes_and_short_and_long_lines_are_read(self, spark, tmp_path):
@@ -49,14 +51,14 @@ class TestCsvFiles:
         write_csv(tmp_path / "good.csv", [sale("T1")])
         write_csv(tmp_path / "bad.csv", [], header=HEADER.replace("region_id", "Region_Id"))
         with pytest.raises(ConstraintError, match=r"bad\.csv.*'region_id'") as raised:
-            csv_files.check_headers(csv_files.read_csv_lines(spark, str(tmp_path)), strict=True)
+            csv_files.require_headers(spark, str(tmp_path))
         assert "good.csv" not in str(raised.value)
 
 
 def test_a_large_partition_is_written_by_many_tasks(spark, as_if_large):
     part = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)
     rows = spark.range(20_000, numPartitions=8).withColumn("part", part)
-    assert largest_share(gather_partitions(rows, ("part",)).where(F.rand() < F.col("id") + 1)) < 0.2
+    assert largest_share(gather_partitions(rows, ("part",))) < 0.2
 
 
 class TestJournal:

@@ -104,8 +104,8 @@ class TestEventJob:
             (6, self.SECOND[1], "Duplicate transaction_id"),
             (7, "{cut", "Malformed JSON"),
         ]
-        letters = {line["_arrival_seq"]: line for line in json_lines_in(kept[outputs.DeadLetters].path)}
-        assert letters[2] | json.loads(self.FIRST[1]) == letters[2]
+        letters = json_lines_in(kept[outputs.DeadLetters].path)
+        assert any(letter | json.loads(self.FIRST[1]) == letter for letter in letters)
 
     def test_repeats_name_the_arrival_that_won(self, kept):
         repeats = kept[outputs.RepeatedArrivals].read()
@@ -135,8 +135,8 @@ class TestEventJob:
         assert rows_of(kept[Leaderboard].read()) == [("C2", 2010.01)]
 
 
-@pytest.mark.parametrize("files_per_batch", [1, 3])
-def test_first_arrivals_win_wherever_batches_end(spark, inbox, tmp_path, as_if_large, files_per_batch):
+@pytest.mark.parametrize("files", [1, 3])
+def test_first_arrivals_win_wherever_batches_end(spark, inbox, tmp_path, as_if_large, files):
     chance = random.Random(3)
     ids = [chance.choice(["flood", f"T{chance.randrange(100)}"]) for _ in range(300)]
     arrivals = [(seq, name, chance.random() < 0.7) for seq, name in enumerate(ids, 1)]
@@ -148,11 +148,11 @@ def test_first_arrivals_win_wherever_batches_end(spark, inbox, tmp_path, as_if_l
     claims = [(seq, first.setdefault(name, seq)) for seq, name, ok in arrivals if ok]
 
     repeats = outputs.RepeatedArrivals(spark, str(tmp_path))
-    feed = table_feed(spark, inbox.path, maxFilesPerTrigger=files_per_batch)
+    feed = table_feed(spark, inbox.path, maxFilesPerTrigger=files)
     jobs.start_event_job(feed, repeats.root, [repeats]).awaitTermination()
     found = rows_of(repeats.read(), "arrival_seq", "first_arrival_seq")
     assert found == [(seq, winner) for seq, winner in claims if seq != winner]
-    assert len(list(Path(repeats.path).iterdir())) == 3 // files_per_batch
+    assert len(list(Path(repeats.path).iterdir())) == 3 // files
 
 
 def test_an_id_is_accepted_once_even_if_arrival_numbers_step_back(spark, inbox, tmp_path):

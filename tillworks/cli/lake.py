@@ -11,7 +11,7 @@ from tillworks.lake.extract import Extract
 from tillworks.lake.ingest import ingest_deliveries, ingest_pooled_feed, ingest_sole_feed
 from tillworks.lake.replay import replay_quarantine
 from tillworks.lake.zones import Lake, rebuild_from_raw
-from tillworks.sources import csv_files
+from tillworks.sources.csv_files import require_headers
 
 
 def daily_sales(spark: SparkSession, source: str, output: str, rows: int = SHOWN_ROWS) -> None:
@@ -23,7 +23,7 @@ def daily_sales(spark: SparkSession, source: str, output: str, rows: int = SHOWN
 
 def check_headers(spark: SparkSession, source: str) -> None:
     """Fail, naming files and missing columns, unless every CSV file has the right header."""
-    csv_files.check_headers(csv_files.read_csv_lines(spark, source), strict=True)
+    require_headers(spark, source)
     print("All headers are right.")
 
 

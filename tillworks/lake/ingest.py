@@ -18,7 +18,7 @@ from tillworks.lake.screening import sales_in, screen_events, screen_lines
 from tillworks.lake.zones import DELIVERIES, Lake
 from tillworks.plans.execution import cached, run_together
 from tillworks.sources.csv_files import is_header
-from tillworks.sources.text_lines import index_splits, number_lines
+from tillworks.sources.text_lines import index_splits, number_lines, with_row_ids
 from tillworks.streaming.arrivals import start_marking_repeats
 from tillworks.streaming.running import start_batches, wait_for
 
@@ -36,9 +36,10 @@ def ingest_deliveries(
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        index = index_splits(batch, header_ok=is_header(F.col("line_text")))
+        lines = with_row_ids(batch)
+        index = index_splits(lines, header_ok=is_header(F.col("line_text")))
         with cached(index, now=True):
-            _merge_batch(lake.root, screen_lines(number_lines(batch, index)), DELIVERIES, batch_id)
+            _merge_batch(lake.root, screen_lines(number_lines(lines, index)), DELIVERIES, batch_id)
 
     files = lake.raw.new_lines(**options)
     return start_batches(files, take_in, lake.checkpoint(DELIVERIES), interval)

@@ -20,10 +20,9 @@ from tillworks.functions.csv_text import (
 from tillworks.functions.numbers import DECIMAL_NUMBER, NOT_FINITE, to_double, to_int
 from tillworks.functions.text import filled, has_more_than_spaces, matches, names_where
 from tillworks.operators.constraints import enforce
-from tillworks.operators.frames import small_frame
-from tillworks.plans.execution import materialize, with_verdict
-from tillworks.schemas import FILE_LINES, TRANSACTION_COLUMNS, TRANSACTION_TEXT
-from tillworks.sources.text_lines import index_splits, number_lines, read_lines
+from tillworks.plans.execution import with_verdict
+from tillworks.schemas import TRANSACTION_COLUMNS, TRANSACTION_TEXT
+from tillworks.sources.text_lines import read_first_lines
 
 # Standard CSV that keeps text as it is. Spark's defaults escape by backslash and trim on writing.
 DIALECT = {
@@ -49,12 +48,9 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**DIALECT)
 
 
-def read_csv_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The numbered lines of a file, or of all files under a folder."""
-    lines = read_lines(spark, path, lineSep="\n", **options)
-    if not lines.inputFiles():
-        return small_frame(spark, [], FILE_LINES)
-    return number_lines(lines, materialize(index_splits(lines))).select(*FILE_LINES.names)
+def require_headers(spark: SparkSession, path: str) -> None:
+    """Raise ``ConstraintError`` unless all CSV files at ``path`` have the right header."""
+    check_headers(read_first_lines(spark, path), strict=True)
 
 
 @contextmanager
@@ -67,7 +63,7 @@ def naming_bad_headers(spark: SparkSession, path: str) -> Iterator[None]:
         yield
     except (Py4JJavaError, PySparkException) as failure:
         if "CSV header" in str(failure):
-            check_headers(read_csv_lines(spark, path), strict=True)
+            require_headers(spark, path)
         raise
 
 

@@ -1,30 +1,54 @@
-"""Text files as numbered lines, without reading any file in a single task."""
+"""Text files as numbered lines, without reading any file in a single task.
+
+Spark cuts files into splits, and ``with_row_ids`` numbers the rows of each split consecutively. The
+sizes of the splits then turn those ids into line numbers.
+
+The ids must be the same in both steps. A streaming batch keeps its splits however often it is read.
+An ordinary scan does not, as they depend on the number of executors, so its ids have to be stored.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
+from tillworks.plans.execution import materialize
+from tillworks.schemas import FILE_LINES
 from tillworks.sources import storage
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The lines of all files under ``path``, ready for ``number_lines``."""
-    return _with_origin(spark.read.options(**EVERY_FILE, **options).text(path))
+def read_numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The ``source_file``, ``line_no`` and ``line_text`` of all lines of files under ``path``."""
+    lines = materialize(_read_lines(spark, path, options))
+    return number_lines(lines, materialize(index_splits(lines))).select(*FILE_LINES.names)
+
+
+def read_first_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """``read_numbered_lines`` for line 1 alone, which takes one scan and stores nothing."""
+    files = _read_lines(spark, path, options).where("split_start = 0").groupBy("source_file")
+    first = F.min_by("line_text", "row_id").alias("line_text")
+    return files.agg(F.lit(1).cast("long").alias("line_no"), first)
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """The lines of the files that appear under ``path``; ``number_lines`` takes each batch."""
+    """The lines of the files that appear under ``path``; ``with_row_ids`` takes each batch."""
     reader = spark.readStream.options(**EVERY_FILE, **options)
     return _with_origin(reader.text(storage.streamable(spark, path)))
 
 
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Add ``split`` and ``row_id`` to lines that come straight from a scan."""
+    return lines.withColumns(
+        {"split": F.struct("source_file", "split_start"), "row_id": F.monotonically_increasing_id()}
+    )
+
+
 def index_splits(
     lines: DataFrame, across_files: bool = False, **of_first_line: Column
 ) -> DataFrame:
-    """For each split that Spark cut the files into, what turns its row ids into line numbers.
+    """For each split, the ``offset`` from its row ids to line numbers.
 
     There is one row per split, so no more than Spark itself holds to plan the scan. Lines are
     counted from 1 in each file, or with ``across_files`` through all files in name order. Each of
@@ -36,22 +60,25 @@ def index_splits(
     firsts = (F.min_by(value, "row_id").alias(name) for name, value in of_first_line.items())
     of_file = (F.first(name).over(in_file).alias(name) for name in of_first_line)
     return (
-        _with_row_ids(lines)
-        .groupBy("split")
+        lines.groupBy("split")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"), *firsts)
         .select("split", offset.alias("offset"), *of_file)
     )
 
 
 def number_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines that come straight from a scan, given their ``index_splits``."""
+    """Swap the row ids of ``lines`` for their ``line_no``, given their ``index_splits``."""
     return (
-        lookup(_with_row_ids(lines), index, "split")
+        lookup(lines, index, "split")
         .withColumn("line_no", F.col("row_id") + F.col("offset"))
         .drop("split", "split_start", "row_id", "offset")
     )
 
 
+def _read_lines(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+    return with_row_ids(_with_origin(spark.read.options(**EVERY_FILE, **options).text(path)))
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS source_file",
@@ -59,10 +86,3 @@ def _with_origin(text: DataFrame) -> DataFrame:
         "_metadata.file_modification_time AS modified_at",
         "value AS line_text",
     )
-
-
-def _with_row_ids(lines: DataFrame) -> DataFrame:
-    """A scan reads its splits in the same order every time, so these ids are repeatable."""
-    return lines.withColumns(
-        {"split": F.struct("source_file", "split_start"), "row_id": F.monotonically_increasing_id()}
-    )

@@ -15,7 +15,13 @@ from tillworks.plans.execution import cached
 from tillworks.plans.sizing import is_small, spread
 from tillworks.schemas import FEED_LINES
 from tillworks.sources import storage
-from tillworks.sources.text_lines import EVERY_FILE, index_splits, number_lines, stream_lines
+from tillworks.sources.text_lines import (
+    EVERY_FILE,
+    index_splits,
+    number_lines,
+    stream_lines,
+    with_row_ids,
+)
 from tillworks.streaming.running import publish_once, start_batches
 
 # An arrival number holds the line's place in its batch in this many bits, and the batch above.
@@ -45,7 +51,8 @@ def json_lines_feed(
     numbered = storage.join(folder, "lines")
     storage.make_folder(spark, numbered)
 
-    def number(lines: DataFrame, batch_id: int) -> None:
+    def number(batch: DataFrame, batch_id: int) -> None:
+        lines = with_row_ids(batch)
         with cached(index_splits(lines, across_files=True), now=True) as index:
             arrivals = number_lines(lines, index).select(
                 (F.col("line_no") + (batch_id << _LINE_BITS)).alias("arrival_seq"),
@@ -54,8 +61,8 @@ def json_lines_feed(
             )
             publish_once(arrivals, numbered, batch_id)
 
-    lines = stream_lines(spark, source, **options)
-    intake = start_batches(lines, number, storage.join(folder, "checkpoint"), interval)
+    files = stream_lines(spark, source, **options)
+    intake = start_batches(files, number, storage.join(folder, "checkpoint"), interval)
     if interval is None:
         intake.awaitTermination()
     return table_feed(spark, numbered)
