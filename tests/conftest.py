@@ -10,6 +10,8 @@ from tests.support.builders import HEADER, Inbox, sale, write_csv
 from tillworks.lake.zones import Lake
 from tillworks.session import get_session
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

@@ -1,5 +1,6 @@
 """The lake's batch jobs. The corrupted records are made up for the tests."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -64,8 +65,30 @@ class TestBatchJob:
             run_batch_job(spark, str(source), output)
         assert rows_of(spark.read.parquet(output), "month", "day") == [(9, 2)]
 
+    def test_a_folder_with_other_content_is_not_replaced(self, spark, tmp_path):
+        source = write_csv(tmp_path / "in.csv", [sale("T1")])
+        with pytest.raises(FileExistsError, match="in.csv"):
+            run_batch_job(spark, source, str(tmp_path))
+
+    def test_fields_may_hold_line_breaks_on_request(self, spark, tmp_path):
+        sales = [sale("T1", region_id="two\nlines")]
+        source = write_csv(tmp_path / "in.csv", sales, header=f"\ufeff{HEADER}")
+        run = run_batch_job(spark, source, str(tmp_path / "out"), multi_line=True)
+        assert column_of(run.totals, "region_id") == ["two\nlines"]
+
 
 class TestZones:
+    def test_landed_text_comes_back_byte_for_byte(self, spark, lake):
+        chance, characters = random.Random(6), 'a ,"\\#\t\r\n\0\ufeff\U0001f600'
+
+        def record():
+            texts = ("".join(chance.choices(characters, k=chance.randint(1, 4))) for _ in range(8))
+            return (*texts, date(2026, 9, 1))
+
+        rows = frame(spark, [record() for _ in range(500)], DELIVERED_ROWS)
+        lake.raw.land_rows(rows)
+        assert rows_of(lake.raw.rows(multi_line=True)) == rows_of(rows)
+
     def test_landing_a_date_again_replaces_that_date_only(self, spark, lake):
         def land(*ids_and_days):
             rows = [(*sale(name).values(), date(2026, 9, day)) for name, day in ids_and_days]
@@ -184,6 +207,14 @@ class TestExtract:
         assert column_of(lake.raw.rows(), "transaction_id") == ["T10", "T11", "T8", "T9"]
         assert data_files(lake.raw.path) == files
 
+    @pytest.mark.parametrize("cursor", ["row_id", "timestamp_micros(row_id)"])
+    def test_several_connections_read_every_row_once(self, lake, source, cursor):
+        source = source.selectExpr("*", f"{cursor} AS position")
+        extract = Extract(lake, "tills", "position", connections=3)
+        for visible in (source.where("row_id = 8"), source):
+            extract.pull(visible)
+        assert column_of(lake.raw.rows(), "transaction_id") == ["T10", "T11", "T8", "T9"]
+
     @pytest.mark.parametrize("step", ["write_record", "move"])
     def test_an_interrupted_pull_lands_every_row_once(self, lake, source, step):
         extract = Extract(lake, "tills", "row_id")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.analytics import queries as analytics_queries
 from tillworks.lake import queries as lake_queries
 from tillworks.lake.zones import Lake
-from tillworks.plans.execution import store
 from tillworks.quality import queries as quality_queries
 from tillworks.reports import queries as report_queries
 from tillworks.streaming import queries as streaming_queries
@@ -40,16 +39,14 @@ def sql(
         Lake(spark, lake).register_views()
     if warehouse:
         Warehouse(spark, warehouse).register_views()
-    result = spark.sql(statement)
-    show("Result", in_stored_order(store(result, output)) if output else result, rows)
+    show("Result", _saved(spark.sql(statement), output), rows)
 
 
 def query(
     spark: SparkSession, name: str, data: str, output: str | None = None, rows: int = SHOWN_ROWS
 ) -> None:
     """Run one of the ready-made queries over a sales dataset."""
-    result = ready_made_queries()[name](spark, data)
-    show(name, in_stored_order(store(result, output)) if output else result, rows)
+    show(name, _saved(ready_made_queries()[name](spark, data), output), rows)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -73,4 +70,12 @@ def in_stored_order(stored: DataFrame) -> DataFrame:
     return stored.orderBy("_metadata.file_name", "_metadata.row_index")
 
 
+def _saved(result: DataFrame, output: str | None) -> DataFrame:
+    """The result, written first to the new folder ``output`` if there is one."""
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return in_stored_order(result.sparkSession.read.parquet(output))
+
+
 COMMANDS = (sql, query)

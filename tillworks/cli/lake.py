@@ -14,9 +14,11 @@ from tillworks.lake.zones import Lake, rebuild_from_raw
 from tillworks.sources.csv_files import require_headers
 
 
-def daily_sales(spark: SparkSession, source: str, output: str, rows: int = SHOWN_ROWS) -> None:
+def daily_sales(
+    spark: SparkSession, source: str, output: str, multi_line: bool = False, rows: int = SHOWN_ROWS
+) -> None:
     """Validate and deduplicate CSV files, and replace the output with sales per region and day."""
-    run = run_batch_job(spark, source, output)
+    run = run_batch_job(spark, source, output, multi_line=multi_line)
     show("Sales by day and region", run.totals, rows)
     show("Records", run.summary)
 
@@ -35,9 +37,10 @@ def lake_extract(
     connector: str,
     settings: Sequence[tuple[str, str]],
     until: str | None = None,
+    connections: int = 1,
 ) -> None:
     """Land the rows that an operational system has gained since the last pull in the raw zone."""
-    extract = Extract(Lake(spark, lake), system, cursor)
+    extract = Extract(Lake(spark, lake), system, cursor, connections)
     extract.pull(spark.read.format(connector).options(**dict(settings)).load(), until)
     print(f"Pulled {system} up to {cursor} = {extract.bookmark()['reached']}.")
 
@@ -54,13 +57,15 @@ def lake_ingest(
     feed: str | None = None,
     feed_format: str = "jsonl",
     interval: str | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Merge the raw zone's new files, and the new events of a feed if one is given."""
     zones, queries = Lake(spark, lake), []
     if feed:
         events = open_feed(spark, feed, feed_format, lake, interval)
         queries.append(ingest_pooled_feed(zones, events, interval=interval))
-    wait_for_all(spark, *queries, ingest_deliveries(zones, interval))
+    limit = {"maxFilesPerTrigger": batch_files} if batch_files else {}
+    wait_for_all(spark, *queries, ingest_deliveries(zones, interval, **limit))
 
 
 def lake_stream(

@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return command(get_session(f"tillworks {command.__name__}"), **options) or 0
-    except (ConstraintError, FileNotFoundError) as problem:
+    except (ConstraintError, FileExistsError, FileNotFoundError) as problem:
         log.error("%s", problem)
         return 1
 

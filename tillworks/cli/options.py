@@ -29,6 +29,7 @@ _PAIRS = {"nargs": "+", "metavar": "NAME=VALUE"}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "a transaction CSV file, or a folder of them"},
+    "multi_line": {"help": "allow line breaks in quoted fields", "action": "store_true"},
     "output": {"help": "the folder to write to"},
     "lake": {"help": "the root folder of the lake"},
     "warehouse": {"help": "the root folder of the warehouse"},
@@ -41,11 +42,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "choices": ("jsonl", "parquet"),
     },
     "interval": {"help": "keep running, and look for new input this often, e.g. '30 seconds'"},
+    "batch_files": {"help": "the most CSV files to merge at a time", "type": int},
     "remember_hours": {"help": "forget ids after at least this many hours", "type": int},
     "also": {"help": "further outputs to keep", "nargs": "+", "choices": tuple(EXTRA_OUTPUTS)},
     "system": {"help": "a name for the source system, under which its bookmark is kept"},
     "cursor": {"help": "a column of the source that is never null and only grows"},
     "until": {"help": "the last value of the cursor that is complete"},
+    "connections": {"help": "how many ranges of the cursor to read at once", "type": int},
     "connector": {"help": "the Spark data source to read with, such as jdbc or json"},
     "settings": {"help": "the options of that data source", "type": _setting, **_PAIRS},
     "statement": {"help": "a Spark SQL query"},
@@ -54,8 +57,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "rows": {"help": "how many rows to show", "type": int},
 }
 
-# The spellings that job definitions of managed Spark services commonly use.
-_ALIASES = {"source": ["--SOURCE_PATH"], "output": ["--OUTPUT_PATH"]}
+# Other spellings, among them those that job definitions of managed Spark services commonly use.
+_ALIASES = {"source": ["--SOURCE_PATH"], "output": ["--OUTPUT_PATH"], "feed": ["--input"]}
 
 
 def add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -15,15 +15,19 @@ from tillworks.warehouse.reporting import deliver_reports
 from tillworks.warehouse.store import Warehouse
 
 
-def warehouse_load(spark: SparkSession, source: str, warehouse: str) -> None:
+def warehouse_load(
+    spark: SparkSession, source: str, warehouse: str, multi_line: bool = False
+) -> None:
     """Replace staging, dimensions and facts with what the CSV files hold."""
-    show("Stored rows", full_refresh(Warehouse(spark, warehouse), source))
+    show("Stored rows", full_refresh(Warehouse(spark, warehouse), source, multi_line))
 
 
-def warehouse_merge(spark: SparkSession, source: str, warehouse: str) -> None:
+def warehouse_merge(
+    spark: SparkSession, source: str, warehouse: str, multi_line: bool = False
+) -> None:
     """Upsert CSV files by transaction id, keeping all keys that the warehouse has given out."""
     target = Warehouse(spark, warehouse)
-    actions = merge_facts(target, stage_csv(target, source))
+    actions = merge_facts(target, stage_csv(target, source, multi_line))
     show("Facts written", actions.groupBy("merge_action").count())
 
 

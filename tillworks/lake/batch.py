@@ -18,6 +18,7 @@ from tillworks.lake.rules import (
 from tillworks.operators.dedup import group_by_text
 from tillworks.operators.validation import RuleProfile
 from tillworks.plans.execution import materialize
+from tillworks.sources import storage
 from tillworks.sources.csv_files import naming_bad_headers, null_columns, read_csv
 from tillworks.sources.parquet_table import ParquetTable
 
@@ -32,15 +33,23 @@ class BatchRun(NamedTuple):
 
 
 def run_batch_job(
-    spark: SparkSession, source_path: str, output_path: str, rules: RuleProfile = LAKE_RULES
+    spark: SparkSession,
+    source_path: str,
+    output_path: str,
+    rules: RuleProfile = LAKE_RULES,
+    multi_line: bool = False,
 ) -> BatchRun:
     """Replace ``output_path`` with the daily region totals of the CSV files at ``source_path``.
 
     The source is read to its end before the output is touched, so a delivery with a wrong header
-    leaves the last good output in place.
+    leaves the last good output in place. A folder that holds anything but an earlier output is not
+    replaced: that raises ``FileExistsError``.
     """
+    for found in storage.glob(spark, storage.join(output_path, "[^._]*")):
+        if not found.rpartition("/")[2].startswith("year="):
+            raise FileExistsError(f"Replacing {output_path} would remove {found}")
     with naming_bad_headers(spark, source_path):
-        tallied = materialize(tally(read_csv(spark, source_path), rules))
+        tallied = materialize(tally(read_csv(spark, source_path, multi_line), rules))
     output = ParquetTable(spark, output_path, DAILY_TOTALS, tuple(CALENDAR), ("region_id",))
     output.overwrite(as_totals(tallied.where("region_id IS NOT NULL")))
     return BatchRun(output.read().orderBy(SALE_DAY, "region_id"), summarize(tallied))

@@ -1,8 +1,13 @@
-"""Pulling new transactions from an operational system into the raw zone."""
+"""Pulling new transactions from an operational system into the raw zone.
+
+The system is any frame that Spark can read: a database table over JDBC, an application's exports,
+or a custom data source for its interface.
+"""
 
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,6 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import utc_iso_time
 from tillworks.lake.raw import RawZone
 from tillworks.lake.zones import Lake
+from tillworks.operators.frames import union_all
 from tillworks.operators.validation import require_columns
 from tillworks.schemas import INSTANT, TRANSACTION_COLUMNS
 from tillworks.sources import storage
@@ -21,12 +27,15 @@ class Extract:
     """The pulls from one system, known by its ``name``.
 
     ``cursor`` is a column of the source that is never null and only grows, such as a sequence
-    number or a time of insertion. Its bounds reach the source as filters.
+    number or a time of insertion. Its bounds reach the source as filters. For a source that Spark
+    would read in one task, such as a database, the new range of a number or a time is cut into as
+    many filters as there are to be ``connections``.
     """
 
     lake: Lake
     name: str
     cursor: str
+    connections: int = 1
 
     def bookmark(self) -> dict[str, Any]:
         """The last ``pull`` that found rows, and the cursor value, as text, that it ``reached``."""
@@ -50,19 +59,28 @@ class Extract:
             source = source.where(position > F.lit(bookmark["reached"]).cast(kind))
         if until is not None:
             source = source.where(position <= F.lit(until).cast(kind))
+
         highest = F.max(position)
-        (reached,) = source.agg(
-            utc_iso_time(highest) if kind == INSTANT else highest.cast("string")
-        ).first()
+        as_text = utc_iso_time(highest) if kind == INSTANT else highest.cast("string")
+        first, last, reached = source.agg(F.min(position), highest, as_text).first()
         if reached is None:
             return
+        rows = self._in_slices(source.where(position <= F.lit(reached).cast(kind)), first, last)
 
-        pull = uuid.uuid4().hex
-        rows = source.where(position <= F.lit(reached).cast(kind))
-        self._staging(pull).land_rows(_as_delivered(rows))
-        advanced = {"pull": pull, "reached": reached}
+        advanced = {"pull": uuid.uuid4().hex, "reached": reached}
+        self._staging(advanced["pull"]).land_rows(_as_delivered(rows))
         storage.write_record(self.lake.spark, self._path("bookmark.json"), advanced)
-        self._publish(pull)
+        self._publish(advanced["pull"])
+
+    def _in_slices(self, rows: DataFrame, first: Any, last: Any) -> DataFrame:
+        """The same rows as a union of ranges. The outer ones are open, so that none is missed."""
+        steps = range(1, self.connections)
+        cuts = sorted({first + (last - first) * step // self.connections for step in steps})
+        if not cuts:
+            return rows
+        position = F.col(self.cursor)
+        inner = ((position > low) & (position <= high) for low, high in pairwise(cuts))
+        return union_all(map(rows.where, (position <= cuts[0], *inner, position > cuts[-1])))
 
     def _publish(self, pull: str) -> None:
         spark = self.lake.spark
@@ -79,6 +97,6 @@ class Extract:
 
 
 def _as_delivered(rows: DataFrame) -> DataFrame:
-    day = F.col("ingestion_date") if "ingestion_date" in rows.columns else F.current_date()
-    text = (F.col(name).cast("string") for name in TRANSACTION_COLUMNS)
-    return rows.select(*text, day.cast("date").alias("ingestion_date"))
+    own_day = F.col("ingestion_date") if "ingestion_date" in rows.columns else F.lit(None)
+    day = F.coalesce(own_day.cast("date"), F.current_date()).alias("ingestion_date")
+    return rows.select(*(F.col(name).cast("string") for name in TRANSACTION_COLUMNS), day)

@@ -39,12 +39,15 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
 def _stored_rivals(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
     """Stored sales among which are all that share an id with an ``incoming`` one.
 
-    Of a large zone only the id column is read, and then the days on which such ids were found.
+    Of a large zone only the ids are read, and at most their hashes are shuffled. Whole rows are
+    then read of the days on which a hash matched.
     """
     stored = zone.read()
     if is_small(stored):
         return stored
-    known = narrow_to_keys(stored, incoming, _ID).join(incoming, _ID, "left_semi")
+    id_hash = F.xxhash64(_ID).alias("id_hash")
+    stored_ids = narrow_to_keys(stored, incoming, _ID).select(id_hash, *CALENDAR)
+    known = stored_ids.join(incoming.select(id_hash), "id_hash", "left_semi")
     return narrow_to_keys(zone.read_partitions(zone.partitions_of(known)), incoming, _ID)
 
 

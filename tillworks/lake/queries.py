@@ -74,7 +74,7 @@ def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after all deliveries have landed in it."""
     raw = _new_lake(spark).raw
     raw.land_rows(read_deliveries(spark, data_dir))
-    return raw.rows()
+    return raw.rows(multi_line=True)
 
 
 def source_system_extract(
@@ -85,7 +85,7 @@ def source_system_extract(
     source = read_deliveries(spark, data_dir)
     extract.pull(source, until=first_pull_until)
     extract.pull(source)
-    return extract.lake.raw.rows()
+    return extract.lake.raw.rows(multi_line=True)
 
 
 def lake_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:

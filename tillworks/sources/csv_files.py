@@ -24,23 +24,26 @@ from tillworks.plans.execution import with_verdict
 from tillworks.schemas import TRANSACTION_COLUMNS, TRANSACTION_TEXT
 from tillworks.sources.text_lines import read_first_lines
 
-# Standard CSV that keeps text as it is. Spark's defaults escape by backslash and trim on writing.
+# Standard CSV that keeps text as it is. Spark's defaults escape by backslash, trim on writing, and
+# take a NUL character inside quotes for an escape.
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The eight columns of a CSV file, or of all files under a folder, as text.
 
     Empty fields are null. A file with another header fails the first action that reads it; run
-    that action under ``naming_bad_headers``.
+    that action under ``naming_bad_headers``. With ``multi_line`` a quoted field may hold line
+    breaks, but Spark can then no longer split a large file among tasks.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema="false", recursiveFileLookup="true")
-    return reader.schema(TRANSACTION_TEXT).csv(path)
+    reader = spark.read.schema(TRANSACTION_TEXT).options(**DIALECT)
+    return reader.csv(path, enforceSchema=False, recursiveFileLookup=True, multiLine=multi_line)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -35,16 +35,16 @@ COUNT_LABELS = {
 }
 
 
-def full_refresh(warehouse: Warehouse, source_path: str) -> DataFrame:
+def full_refresh(warehouse: Warehouse, source_path: str, multi_line: bool = False) -> DataFrame:
     """Reload the warehouse from the CSV files at ``source_path``; return its ``row_counts``."""
-    stage_csv(warehouse, source_path)
+    stage_csv(warehouse, source_path, multi_line)
     return refresh_from_staging(warehouse)
 
 
-def stage_csv(warehouse: Warehouse, source_path: str) -> DataFrame:
+def stage_csv(warehouse: Warehouse, source_path: str, multi_line: bool = False) -> DataFrame:
     """Replace staging with all rows of the CSV files at ``source_path``, and return it."""
     with naming_bad_headers(warehouse.spark, source_path):
-        warehouse.replace({STAGING: read_csv(warehouse.spark, source_path)})
+        warehouse.replace({STAGING: read_csv(warehouse.spark, source_path, multi_line)})
     return warehouse.read(STAGING)
 
 
