@@ -15,7 +15,7 @@ from tillworks.lake.merge import merge_and_list_changes, merge_sales
 from tillworks.lake.replay import replay_quarantine
 from tillworks.lake.rules import daily_totals, lake_rules, valid_sales, winners
 from tillworks.lake.screening import sales_in, screen_rows
-from tillworks.lake.zones import month_by_region, rebuild_from_raw
+from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
 from tillworks.operators.constraints import ConstraintError
 from tillworks.schemas import DELIVERED_ROWS, LONG, TEXT_FIELDS, schema
 from tillworks.sources import storage
@@ -103,7 +103,7 @@ class TestZones:
     def test_a_rebuild_accounts_for_every_line_and_can_be_repeated(self, spark, lake):
         folder = Path(lake.raw.path, "ingestion_date=2026-09-02")
         write_csv(folder / "a.csv", [sale("T1"), sale("T2", quantity="0")])
-        write_csv(folder / "b.csv", [sale("T1"), sale("T3")])
+        write_csv(folder / "b.txt", [sale("T1"), sale("T3")])
         write_csv(folder / "c.csv", [sale("T4")], header=HEADER.upper())
         for _ in range(2):
             files = rows_of(rebuild_from_raw(lake))
@@ -121,6 +121,10 @@ class TestZones:
         assert totals_of(lake) == [(1, "NORTH", 2, 20.0)]
         assert all(file.endswith(".snappy.parquet") for file in data_files(lake.processed.path))
 
+    def test_a_rebuild_without_deliveries_is_an_error(self, lake):
+        with pytest.raises(FileNotFoundError):
+            rebuild_from_raw(lake)
+
     def test_a_month_is_answered_from_its_own_files(self, spark, lake):
         days = ("2026-08-31", "2026-09-01", "2026-09-02", "2025-09-01")
         sales = text_rows(spark, [sale(day, transaction_date=day) for day in days])
@@ -160,6 +164,13 @@ class TestMerge:
         assert rows_of(lake.curated.read()) == rows_of(daily_totals(lake.processed.read()))
         assert merge_sales(lake, late) == set()
 
+    def test_nothing_is_merged_into_a_half_rebuilt_lake(self, spark, lake):
+        screened = screen_rows(text_rows(spark, [sale("T1")]))
+        with failing(Lake, "publish_totals"):
+            lake.rebuild(screened)
+        with pytest.raises(RuntimeError, match="did not finish"):
+            merge_sales(lake, sales_in(screened))
+
 
 class TestReplay:
     @pytest.fixture

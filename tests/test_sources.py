@@ -104,6 +104,12 @@ class TestJournal:
             self.change(journal)
         self.assert_changed(journal)
 
+    def test_an_interrupted_change_is_not_overwritten_by_the_next(self, journal):
+        with failing(ParquetTable, "append"):
+            self.change(journal)
+        with pytest.raises(RuntimeError, match="Recover"):
+            self.change(journal)
+
     def test_a_change_that_was_not_noted_never_happened(self, journal):
         with failing(storage, "write_record"):
             self.change(journal)

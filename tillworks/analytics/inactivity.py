@@ -39,7 +39,7 @@ class RiskModel:
         vectors = examples.select(
             array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
         )
-        fitted = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4).fit(vectors)
+        fitted = LogisticRegression(maxIter=25, regParam=0.02, tol=1e-4).fit(vectors)
         weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients)
         return cls(tuple(weights), round(fitted.intercept, _WEIGHT_DECIMALS))
 

@@ -12,6 +12,7 @@ NOT_FINITE = r"[+-]?(?:NaN|Inf|Infinity)"
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 SIGNED_DIGITS = r"[+-]?[0-9]+"
 DIGITS = r"[0-9]+"
+POSITIVE_DIGITS = r"0*[1-9][0-9]*"
 
 # The least magnitude that does not fit ``EXACT_AMOUNT``.
 AMOUNT_LIMIT = 1e22
@@ -27,11 +28,6 @@ def to_int(text: Column, spelling: str = SIGNED_DIGITS) -> Column:
     return F.when(matches(text, spelling), text.try_cast("int"))
 
 
-def positive(number: Column) -> Column:
-    """The number, or null unless it is above zero."""
-    return F.when(number > 0, number)
-
-
 def exact_amount(text: Column, amount: Column) -> Column:
     """An amount at six decimals, from its ``text`` and the double that the text was read as.
 

@@ -77,7 +77,7 @@ def ingest_sole_feed(
         target = Lake(marked.sparkSession, lake.root)
 
         def append() -> None:
-            if target.journal.recover().get(source) != batch_id:
+            if target.recover().get(source) != batch_id:
                 sales = with_calendar(sales_in(marked.where("repeat_of IS NULL")))
                 target.journal.commit(sales, batch={source: batch_id})
 
@@ -95,4 +95,5 @@ def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) ->
         with _merging:
             merge_sales(lake, sales_in(screened))
 
-    run_together(lake.spark, merge, partial(lake.quarantine_batch, screened, source, batch_id))
+    with cached(screened, now=True):
+        run_together(lake.spark, merge, partial(lake.quarantine_batch, screened, source, batch_id))

@@ -19,7 +19,7 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
     A stored sale gives way to a copy that is less in the winner order, which may move it to
     another region or day. Only days that lose a row are rewritten; others are appended to.
     """
-    lake.journal.recover()
+    lake.recover()
     zone, incoming = lake.processed, with_calendar(winners(sales))
     if not zone.exists():
         return lake.journal.commit(incoming)
@@ -53,7 +53,7 @@ def _stored_rivals(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
 
 def merge_and_list_changes(lake: Lake, sales: DataFrame) -> DataFrame:
     """``merge_sales``, and every published total that it inserted, updated or deleted."""
-    lake.journal.recover()
+    lake.recover()
     curated = lake.curated
     published = materialize(curated.read_or_empty())
     days = merge_sales(lake, sales)

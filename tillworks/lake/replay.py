@@ -41,7 +41,7 @@ def replay_quarantine(lake: Lake, repair: Repair = tidy_spelling) -> DataFrame:
     """
     quarantine = Journal(lake.quarantine)
     quarantine.recover()
-    lake.journal.recover()
+    lake.recover()
 
     held = lake.quarantine.read().withColumn("held", F.struct("*"))
     judged = LAKE_RULES.judge(repair(held))

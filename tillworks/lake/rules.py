@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import DAY_WITH_OPTIONAL_TIME, calendar_parts, to_day
 from tillworks.functions.numbers import (
     AMOUNT_LIMIT,
+    DECIMAL_NUMBER,
+    POSITIVE_DIGITS,
     exact_amount,
-    positive,
     round_to_cents,
-    to_double,
     to_int,
 )
-from tillworks.functions.text import filled
+from tillworks.functions.text import filled, matches
 from tillworks.operators.dedup import keep_least
 from tillworks.operators.validation import RuleProfile
 from tillworks.schemas import DATE, DOUBLE, EXACT_TOTAL, INT, LONG, PAYMENT_METHODS, TEXT, schema
@@ -58,8 +58,8 @@ WINNER_ORDER = (
 
 
 def _amount(text: Column) -> Column:
-    amount = to_double(text)
-    return F.when((amount > 0) & (amount < AMOUNT_LIMIT), amount)
+    amount = text.try_cast("double")
+    return F.when(matches(text, DECIMAL_NUMBER) & (amount > 0) & (amount < AMOUNT_LIMIT), amount)
 
 
 def lake_rules(payment_methods: Sequence[str] = PAYMENT_METHODS) -> RuleProfile:
@@ -72,7 +72,7 @@ def lake_rules(payment_methods: Sequence[str] = PAYMENT_METHODS) -> RuleProfile:
             "transaction_amount": _amount,
             "region_id": filled,
             "product_id": filled,
-            "quantity": lambda text: positive(to_int(text)),
+            "quantity": lambda text: to_int(text, rf"\+?{POSITIVE_DIGITS}"),
             "payment_method": lambda text: F.when(text.isin(*payment_methods), text),
         }
     )

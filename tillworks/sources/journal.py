@@ -64,7 +64,9 @@ class Journal:
 
         ``batch`` gives a batch number under the name of its source, for ``recover`` to report.
         """
-        staged = self._staged_rows
+        note, staged = self._read_note(), self._staged_rows
+        if note["change"]:
+            raise RuntimeError(f"Recover the interrupted change to {self.table.path} first")
         staged.overwrite(rows)
         filled, replacing = self.table.partitions_of(staged.read()), set(replacing)
         change = _Change(*map(sorted, (filled & replacing, filled - replacing, replacing - filled)))
@@ -72,7 +74,7 @@ class Journal:
             standing = self.summary.table.read_partitions(change.extended)
             self._staged_totals.overwrite(self.summary.add(standing, staged.read()))
 
-        batches = self._read_note()["batches"] | dict(batch or {})
+        batches = note["batches"] | dict(batch or {})
         self._write_note(batches, change)
         self._apply(change, resumed=False)
         self._write_note(batches)

@@ -37,8 +37,24 @@ COUNT_LABELS = {
 
 def full_refresh(warehouse: Warehouse, source_path: str, multi_line: bool = False) -> DataFrame:
     """Reload the warehouse from the CSV files at ``source_path``; return its ``row_counts``."""
-    stage_csv(warehouse, source_path, multi_line)
-    return refresh_from_staging(warehouse)
+    with naming_bad_headers(warehouse.spark, source_path):
+        refresh(warehouse, read_csv(warehouse.spark, source_path, multi_line))
+    return row_counts(warehouse)
+
+
+def refresh(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Replace staging with the ``delivered`` text rows, and the star schema with one built on it.
+
+    The tables are written as a draft, audited as stored, and then published in one step. So a
+    failure or a broken constraint leaves the old ones as they were. Keys are numbered afresh.
+    """
+    draft = warehouse.draft()
+    draft.replace({STAGING: delivered})
+    draft.replace(build_star(draft.read(STAGING)))
+    draft.replace({DAILY_FACTS: daily_facts(draft.read(FACTS))})
+    enforce_constraints({name: draft.read(name) for name in SCHEMAS})
+    warehouse.publish(draft)
+    warehouse.register_views()
 
 
 def stage_csv(warehouse: Warehouse, source_path: str, multi_line: bool = False) -> DataFrame:
@@ -71,21 +87,6 @@ def misshapen_lines(lines: DataFrame) -> DataFrame:
     return misshapen.select("source_file", "line_no", "field_count", "line_text")
 
 
-def refresh_from_staging(warehouse: Warehouse) -> DataFrame:
-    """Replace the star schema with one built from staging, and return the ``row_counts``.
-
-    The six tables are written as a draft, audited as stored, and then published in one step. So
-    a failure or a broken constraint leaves the old ones as they were. Keys are numbered afresh.
-    """
-    draft = warehouse.draft()
-    draft.replace(build_star(warehouse.read(STAGING)))
-    draft.replace({DAILY_FACTS: daily_facts(draft.read(FACTS))})
-    enforce_constraints({name: draft.read(name) for name in SCHEMAS})
-    warehouse.publish(draft)
-    warehouse.register_views()
-    return row_counts(warehouse)
-
-
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions and the transaction fact of ``staging``, by table name."""
     dimensions, numbered = run_together(

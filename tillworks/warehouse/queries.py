@@ -4,7 +4,6 @@ The loads work on a warehouse in a work folder and return what they stored.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +86,11 @@ def warehouse_acceptance_checks(
 ) -> DataFrame:
     """Load the deliveries, then check the stored tables against figures taken from the source."""
     warehouse, deliveries = _new_warehouse(spark), read_deliveries(spark, data_dir)
-
-    def reload() -> None:
-        warehouse.replace({STAGING: deliveries})
-        load.refresh_from_staging(warehouse)
-
-    expect = partial(acceptance.figures_of_source, deliveries, as_of)
-    _, expected = run_together(spark, reload, expect)
+    _, expected = run_together(
+        spark,
+        lambda: load.refresh(warehouse, deliveries),
+        lambda: acceptance.figures_of_source(deliveries, as_of),
+    )
     return acceptance.run_checks(warehouse, expected, as_of).results
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import to_day
-from tillworks.functions.numbers import DIGITS, PLAIN_DECIMAL, positive, to_int
+from tillworks.functions.numbers import DIGITS, PLAIN_DECIMAL, POSITIVE_DIGITS, to_int
 from tillworks.functions.text import has_more_than_spaces, matches
 from tillworks.operators.constraints import Bound, varchar
 from tillworks.operators.dedup import keep_least
@@ -50,7 +50,7 @@ def warehouse_rules(payment_methods: Sequence[str] = PAYMENT_METHODS) -> RulePro
             "transaction_amount": _amount,
             "region_id": usable_id,
             "product_id": usable_id,
-            "quantity": lambda text: positive(to_int(text, DIGITS)),
+            "quantity": lambda text: to_int(text, POSITIVE_DIGITS),
             "payment_method": lambda text: F.when(text.isin(*payment_methods), text),
         }
     )

@@ -1,7 +1,7 @@
 """The warehouse as Parquet tables below one root.
 
-The star schema has two folders that take turns. A full refresh fills the one that is not in use and
-then names it in ``current_release.json``, so readers get all six new tables at once or none.
+They have two folders that take turns. A full refresh fills the one that is not in use and then
+names it in ``current_release.json``, so readers get all the new tables at once or none.
 """
 
 from collections.abc import Mapping
@@ -27,14 +27,14 @@ from tillworks.warehouse.model import (
 )
 
 STAGING = "stg_transactions"
-TABLES = (STAGING, *SCHEMAS)
+TABLES = {STAGING: TRANSACTION_TEXT} | SCHEMAS
 
 _RELEASES = ("release_a", "release_b")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The staging table and the star schema: the published one, unless ``release`` names one."""
+    """The staging table and the star schema, as published unless a ``release`` is named."""
 
     spark: SparkSession
     root: str
@@ -42,12 +42,10 @@ class Warehouse:
 
     def table(self, name: str) -> ParquetTable:
         """One of ``TABLES``. Facts lie by month and in date order, so a period is cheap to read."""
-        if name == STAGING:
-            return ParquetTable(self.spark, storage.join(self.root, name), TRANSACTION_TEXT)
         path = storage.join(self.root, self.release or self._published_release(), name)
         if name not in (FACTS, DAILY_FACTS):
-            return ParquetTable(self.spark, path, SCHEMAS[name])
-        stored = StructType(list(SCHEMAS[name])).add(MONTH_KEY, LONG)
+            return ParquetTable(self.spark, path, TABLES[name])
+        stored = StructType(list(TABLES[name])).add(MONTH_KEY, LONG)
         return ParquetTable(self.spark, path, stored, (MONTH_KEY,), ("date_key",), gather=False)
 
     def journal(self, name: str) -> Journal:
@@ -80,10 +78,10 @@ class Warehouse:
         run_for_each(self.spark, tables, overwrite)
 
     def create_missing(self) -> None:
-        """Create, without rows, those tables of the star schema that do not exist yet."""
-        tables = {name: self.table(name) for name in SCHEMAS}
-        missing = [name for name, table in tables.items() if not table.exists()]
-        self.replace({name: tables[name].read_or_empty() for name in missing})
+        """Create the tables of the star schema that do not exist yet, in keeping with the rest."""
+        tables = {name: self.table(name).read_or_empty() for name in Star._fields}
+        tables[DAILY_FACTS] = daily_facts(tables[FACTS])
+        self.replace({name: rows for name, rows in tables.items() if not self.table(name).exists()})
 
     def adopt(self, star: Star) -> None:
         """Store a copy of a star schema that was built elsewhere, keys and all."""
