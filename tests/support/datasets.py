@@ -122,6 +122,8 @@ def _broken_variants(line: str) -> list[str]:
         *(f"{line},1", f" {line}\t", f"{{{inside},}}", f'{{{inside},"quantity":1}}'),
         *(f'{{{inside},"a":{{"b":1,"b":2}}}}', f'{{{inside},"a.b":null,"":[],"\\u0041":false}}'),
         *(f'{{{inside},"rejection_reason":1}}', line.replace('"', "'"), line.upper()),
+        *(f'{{{inside},"quantity":"1"}}', f'{{{inside},"a":"b"}}', f'{{{inside},"a":"b","a":"b"}}'),
+        *(line.replace("C1", "C\t1"), line.replace(": 1", ": 01"), f"{line}\n", f"{line}\nx"),
     ]
 
 
@@ -139,7 +141,7 @@ def _event_payloads() -> list[str]:
 
 def _transaction_payloads() -> list[str]:
     def line_of(transaction_id: str) -> str:
-        return json.dumps(sale(transaction_id))
+        return json.dumps(sale(transaction_id, transaction_amount=10.0, quantity=1))
 
     dates = list(map(json.dumps, AWKWARD_TEXT["transaction_date"]))
     return [

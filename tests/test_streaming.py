@@ -205,6 +205,39 @@ class TestJsonLinesFeed:
             wait_for(start_batches(feed, note, str(tmp_path / "checkpoint")))
         assert [payload for _, payload in sorted(arrived)] == sum(lines.values(), [])
 
+    def test_with_an_interval_new_files_are_taken_as_they_come(self, spark, tmp_path):
+        source, progress = tmp_path / "source", outputs.Progress(spark, str(tmp_path))
+        source.mkdir()
+        feed = json_lines_feed(spark, str(source), str(tmp_path / "intake"), "100 milliseconds")
+        (intake,) = spark.streams.active
+        job = jobs.start_event_job(feed, progress.root, [progress], "100 milliseconds")
+        try:
+            for count, name in enumerate(("T1", "T2"), 1):
+                upload = write_lines(source / "_upload", [event("T1"), event(name)])
+                os.rename(upload, source / name)
+                intake.processAllAvailable()
+                job.processAllAvailable()
+                assert rows_of(progress.read()) == [(name, count)]
+        finally:
+            intake.stop()
+            job.stop()
+
+
+def test_one_failing_query_stops_those_that_are_awaited_with_it(spark, inbox, tmp_path):
+    inbox.deliver(event("T1"))
+    feed = table_feed(spark, inbox.path)
+    endless = jobs.start_validation(feed, str(tmp_path), "1 second")
+    with failing(jobs, "store"):
+        wait_for(endless, jobs.start_stamping(feed, str(tmp_path)))
+    assert not endless.isActive
+
+
+def test_starting_a_query_leaves_the_session_as_it_was(spark, inbox, tmp_path):
+    before = spark.conf.getAll
+    wait_for(jobs.start_event_job(table_feed(spark, inbox.path), str(tmp_path)))
+    assert spark.conf.getAll == before
+    assert rows_of(outputs.Progress(spark, str(tmp_path)).read()) == [(None, 0)]
+
 
 class TestStamping:
     def test_only_the_stamp_changes(self, spark, awkward_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import has_more_than_spaces
 from tillworks.operators.components import connected_components
-from tillworks.operators.dedup import group_by_text
+from tillworks.operators.dedup import group_by_text, repeated_rows
 from tillworks.operators.joins import lookup
 
 # The id that the tills give every buyer without an account.
@@ -32,7 +32,8 @@ def customer_links(deliveries: DataFrame, shared_ids: Sequence[str] = (WALK_IN,)
     transaction, customer = F.col("transaction_id"), F.col("customer_id")
     is_named = has_more_than_spaces(transaction) & has_more_than_spaces(customer)
     named = deliveries.where(is_named & ~customer.isin(*shared_ids)).select(transaction, customer)
-    transactions = group_by_text(named.distinct(), "transaction_id").agg(
+    resent = repeated_rows(named, "transaction_id").distinct()
+    transactions = group_by_text(resent, "transaction_id").agg(
         F.min(customer).alias("customer_id"),
         F.max(customer).alias("linked_id"),
         F.count("*").alias("customers"),

@@ -65,9 +65,9 @@ def id_cardinality(rows: DataFrame, columns: Sequence[str] = ID_COLUMNS) -> Data
     """For each text column, the rows that have a value and about how many values there are."""
 
     def sketch(name: str) -> Column:
-        value = F.when(F.col(name) != "", F.xxhash64(name))
-        seen = F.hll_sketch_agg(value, _HLL_BITS)
-        return F.struct(F.count(value).alias("rows"), seen.alias("seen")).alias(name)
+        is_filled = F.col(name) != ""
+        seen = F.hll_sketch_agg(F.when(is_filled, F.xxhash64(name)), _HLL_BITS)
+        return F.struct(F.count_if(is_filled).alias("rows"), seen.alias("seen")).alias(name)
 
     def estimate(name: str) -> Column:
         return F.struct(

@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import matches
 
+# How the text of each JSON type other than a number begins.
+_TYPE_BY_INITIAL = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 
 def field(record: Column, name: str, kind: str = "variant") -> Column:
     """A top-level field cast to ``kind``; null if it is absent, null or cannot be cast."""
@@ -20,11 +30,8 @@ def fields_of(record: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Which of JSON's six types a variant has."""
-    by_initial = F.expr(
-        """map('"', 'string', '{', 'object', '[', 'array', 'n', 'null', 't', 'boolean',
-               'f', 'boolean')"""
-    )
-    named = F.try_element_at(by_initial, F.substring(F.to_json(value), 1, 1))
+    names = F.create_map(*(F.lit(text) for pair in _TYPE_BY_INITIAL.items() for text in pair))
+    named = F.try_element_at(names, F.substring(F.to_json(value), 1, 1))
     return F.coalesce(named, F.when(value.isNotNull(), "number"))
 
 
@@ -39,19 +46,17 @@ def value_text(record: Column, name: str) -> Column:
     return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
 
 
-def is_string(record: Column, name: str, text: Column) -> Column:
-    """Whether the field that reads as ``text`` is a JSON string.
-
-    The type is costly to find, so it is asked only where the text could spell another value.
-    """
-    in_doubt = text.rlike(r"\A(?:[\[{]|(?:true|false|[0-9.eE+-]+|-?Infinity)\z)")
-    return F.when(in_doubt, json_type(field(record, name)) == "string").otherwise(text.isNotNull())
+def is_string(record: Column, name: str) -> Column:
+    """Whether a field is a JSON string."""
+    return F.to_json(field(record, name)).startswith('"')
 
 
 def is_string_or_number(record: Column, name: str, text: Column) -> Column:
-    """Whether the field that reads as ``text`` is a JSON string or number."""
-    in_doubt = F.substring(text, 1, 1).isin("{", "[", "t", "f")
-    return F.when(in_doubt, json_type(field(record, name)) == "string").otherwise(text.isNotNull())
+    """Whether the field that reads as ``text`` is a JSON string or number.
+
+    The type is costly to find, so it is asked only where the text begins like another value.
+    """
+    return ~F.substring(text, 1, 1).isin("{", "[", "t", "f") | is_string(record, name)
 
 
 def json_with_fields(record: Column, fields: Mapping[str, Column]) -> Column:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import lookup
+from tillworks.plans.execution import materialize
+
 
 def group_by_text(rows: DataFrame, key: str, *more_keys: str | Column) -> GroupedData:
     """Group by a text key for an aggregate that Spark computes by sorting, such as a least struct.
@@ -24,3 +27,13 @@ def keep_least(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     ranked = [*order, *(name for name in rows.columns if name != key and name not in order)]
     least = group_by_text(rows, key).agg(F.min(F.struct(*ranked)).alias("least"))
     return least.select(key, "least.*").select(*rows.columns)
+
+
+def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their ``key`` with another.
+
+    Usually most keys come once. Finding the others from the key column alone leaves little for the
+    costlier work that follows.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").drop("count"))
+    return lookup(rows, repeated, key, "inner")

@@ -55,6 +55,11 @@ def with_verdict(rows: DataFrame, name: str, verdict: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(verdict)))
 
 
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a condition on parsed values; see ``with_verdict``."""
+    return with_verdict(rows, "is_kept", condition).where("is_kept").drop("is_kept")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that none leaves the cluster idle for the others."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -22,9 +22,9 @@ def task_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all of a frame is a fraction of one task's load, so that no skew in it can matter."""
-    return 4 * estimated_bytes(rows) <= task_bytes(rows.sparkSession)
+def is_small(rows: DataFrame, share: float = 0.25) -> bool:
+    """Whether all of a frame is a ``share`` of one task's load, so that skew cannot matter."""
+    return estimated_bytes(rows) <= share * task_bytes(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -32,9 +32,9 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, share: float = 0.25) -> DataFrame:
     """Keep costly work on a small input from running on one core. A large one is not shuffled."""
-    return spread(rows) if is_small(rows) else rows
+    return spread(rows) if is_small(rows, share) else rows
 
 
 def _bytes(setting: str) -> int:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import is_missing, names_where
 from tillworks.lake.rules import LAKE_RULES, SALE_DAY, valid_sales
-from tillworks.operators.dedup import group_by_text
-from tillworks.operators.joins import lookup
-from tillworks.plans.execution import materialize
+from tillworks.operators.dedup import group_by_text, repeated_rows
 from tillworks.schemas import TRANSACTION_COLUMNS
 
 
@@ -34,14 +32,12 @@ def column_quality(deliveries: DataFrame) -> DataFrame:
 def conflicting_duplicates(deliveries: DataFrame) -> DataFrame:
     """Transaction ids whose rows differ as text, with the columns in which they do.
 
-    Most ids come once, and are set aside by the id column alone. A column has several values
-    exactly if its least and greatest differ, so the versions of an id are never gathered.
+    A column has several values exactly if its least and greatest differ, so the versions of an id
+    are never gathered.
     """
     values = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
-    named = deliveries.where("transaction_id != ''")
-    repeated = materialize(named.groupBy("transaction_id").count().where("count > 1").drop("count"))
-    rows = lookup(named.select(*TRANSACTION_COLUMNS), repeated, "transaction_id", "inner")
-    versions = rows.fillna("").groupBy(*TRANSACTION_COLUMNS).count()
+    named = deliveries.where("transaction_id != ''").select(*TRANSACTION_COLUMNS).fillna("", values)
+    versions = repeated_rows(named, "transaction_id").groupBy(*TRANSACTION_COLUMNS).count()
     differing = names_where({name: F.min(name) != F.max(name) for name in values})
     ids = group_by_text(versions, "transaction_id").agg(
         F.sum("count").alias("occurrence_count"),

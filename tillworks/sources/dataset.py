@@ -41,5 +41,5 @@ def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str = EVENT_FEED) -> DataFrame:
-    """Everything that a feed has carried so far, as a batch."""
-    return spread_if_small(read_table(spark, data_dir, table, FEED_LINES))
+    """All that a feed has carried, as a batch. Parsing costs far more than spreading."""
+    return spread_if_small(read_table(spark, data_dir, table, FEED_LINES), share=1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.plans.execution import with_verdict
+from tillworks.plans.execution import where_parsed
 
 MALFORMED_JSON = "Malformed JSON"
 
@@ -32,5 +32,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def well_formed(lines: DataFrame) -> DataFrame:
     """``parse_lines`` without the malformed ones."""
-    parsed = with_verdict(parse_lines(lines), "malformed", F.isnull("event"))
-    return parsed.where("NOT malformed").drop("malformed")
+    return where_parsed(parse_lines(lines), F.isnotnull("event"))

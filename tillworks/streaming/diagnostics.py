@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.json_text import fields_of, json_type
 from tillworks.operators.dedup import group_by_text
-from tillworks.plans.execution import with_verdict
+from tillworks.plans.execution import where_parsed
 from tillworks.sources.json_lines import parse_lines
 from tillworks.streaming.events import EVENT_FIELDS, validate_events
 
 
 def unresolved_transactions(lines: DataFrame) -> DataFrame:
     """Transaction ids that never came on a valid event, with the reason of their last attempt."""
-    events = with_verdict(validate_events(lines), "has_id", F.col("transaction_id") != "")
-    attempts = group_by_text(events.where("has_id"), "transaction_id").agg(
+    events = where_parsed(validate_events(lines), F.col("transaction_id") != "")
+    attempts = group_by_text(events, "transaction_id").agg(
         F.count("*").alias("attempts"),
         F.count("rejection_reason").alias("rejected"),
         F.max("arrival_seq").alias("last_arrival_seq"),

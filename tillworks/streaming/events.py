@@ -32,7 +32,7 @@ def scan_events(lines: DataFrame) -> DataFrame:
         *ID_FIELDS,
         "quantity",
         F.when(F.abs("amount") < float("inf"), F.col("amount")).alias("amount"),
-        F.when(is_string(F.col("event"), "event_time", time), time).alias("event_time"),
+        F.when(is_string(F.col("event"), "event_time"), time).alias("event_time"),
     )
 
 
