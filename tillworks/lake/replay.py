@@ -10,7 +10,7 @@ from tillworks.lake.rules import LAKE_RULES, SALE_FIELDS, sale_columns, winners,
 from tillworks.lake.screening import INVALID_VALUES
 from tillworks.lake.zones import Lake
 from tillworks.operators.joins import narrow_to_keys
-from tillworks.plans.execution import cached, materialize
+from tillworks.plans.execution import materialize
 from tillworks.schemas import PAYMENT_METHODS
 from tillworks.sources.journal import Journal
 
@@ -48,9 +48,9 @@ def replay_quarantine(lake: Lake, repair: Repair = tidy_spelling) -> DataFrame:
     is_mended = (F.col("failed_columns") == "") & (F.col("rejection_reason") == INVALID_VALUES)
     mended = judged.where(is_mended)
 
-    with cached(winners(mended.select(*sale_columns(), "source_file"))) as candidates:
-        stored = narrow_to_keys(lake.processed.read_or_empty(), candidates, "transaction_id")
-        recovered = materialize(candidates.join(stored, "transaction_id", "left_anti"))
+    candidates = materialize(winners(mended.select(*sale_columns(), "source_file")))
+    stored = narrow_to_keys(lake.processed.read_or_empty(), candidates, "transaction_id")
+    recovered = materialize(candidates.join(stored, "transaction_id", "left_anti"))
     lake.journal.commit(with_calendar(recovered))
 
     batches = lake.quarantine.partitions_of(mended)

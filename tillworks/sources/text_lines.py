@@ -83,6 +83,5 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS source_file",
         "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS modified_at",
         "value AS line_text",
     )

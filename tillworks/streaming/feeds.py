@@ -42,10 +42,9 @@ def json_lines_feed(
 ) -> DataFrame:
     """The feed in a JSON-lines file, or in those that appear, complete, under a folder.
 
-    Lines arrive in the order in which their files are found, then by file name, then by their
-    place in the file. A stream cannot number its own rows, so a query of its own does that and
-    keeps the result in ``folder``. It has caught up when this returns, or with an ``interval`` it
-    keeps running.
+    Lines arrive when their file is found; those found together, in the order of file names and then
+    of lines. A stream cannot number its own rows, so a query of its own does that and keeps the
+    result in ``folder``. It has caught up when this returns, or with an ``interval`` keeps running.
     """
     _require_input(spark, source)
     numbered = storage.join(folder, "lines")
@@ -56,7 +55,7 @@ def json_lines_feed(
         with cached(index_splits(lines, across_files=True), now=True) as index:
             arrivals = number_lines(lines, index).select(
                 (F.col("line_no") + (batch_id << _LINE_BITS)).alias("arrival_seq"),
-                F.col("modified_at").alias("arrived_at"),
+                F.current_timestamp().alias("arrived_at"),
                 F.col("line_text").alias("payload"),
             )
             publish_once(arrivals, numbered, batch_id)
