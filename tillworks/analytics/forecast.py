@@ -25,7 +25,6 @@ BASELINE_WEEKS = 8
 # The half-lives to choose from, and how many weeks back their trial forecasts are made.
 _HALF_LIVES = (1, 2, 4, 8, 16)
 _TRIAL_ORIGINS = (HORIZON_WEEKS, 2 * HORIZON_WEEKS, 3 * HORIZON_WEEKS)
-_WEEKDAYS = range(7)
 
 
 @dataclass(frozen=True)
@@ -38,16 +37,12 @@ class SalesModel:
     @classmethod
     def fit(cls, days: DataFrame, last_day: date) -> "SalesModel":
         """Learn from the ``total_sales`` per ``region_id`` and ``sale_date`` up to ``last_day``."""
-        weekday = F.weekday("sale_date")
-        measures = {f"error_{weeks}": _trial_error(weeks) for weeks in _HALF_LIVES}
-        measures |= {f"sales_{day}": _sales_where(weekday == day) for day in _WEEKDAYS}
-        regions = _history(days, last_day).groupBy("region_id")
-        per_region = regions.agg(*(value.alias(name) for name, value in measures.items()))
-        sums = per_region.agg(*(F.sum(name).alias(name) for name in measures)).fillna(0).first()
-
-        by_weekday = [max(sums[f"sales_{day}"], 0) for day in _WEEKDAYS]
-        shares = tuple(sales / (sum(by_weekday) or 1) for sales in by_weekday)
-        return cls(min(_HALF_LIVES, key=lambda weeks: sums[f"error_{weeks}"]), shares)
+        history = _history(days, last_day)
+        by_weekday = history.groupBy("weekday").agg(F.sum("total_sales").cast("double"))
+        errors, sales = dict(_trial_errors(history).collect()), dict(by_weekday.collect())
+        weights = [max(sales.get(weekday, 0), 0) for weekday in range(7)]
+        shares = tuple(weight / (sum(weights) or 1) for weight in weights)
+        return cls(min(_HALF_LIVES, key=lambda weeks: errors.get(weeks, 0)), shares)
 
     def predict(self, days: DataFrame, last_day: date) -> DataFrame:
         """The ``forecast_sales`` for each ``weekday`` after ``last_day`` in regions that sell."""
@@ -55,7 +50,7 @@ class SalesModel:
         shares = F.posexplode(F.lit(list(self.weekday_shares))).alias("weekday", "share")
         forecast = F.round(F.greatest(F.col("level") * F.col("share"), F.lit(0.0)), 2)
         return (
-            regions.agg(_weekly_level(self.half_life, origin=0).alias("level"))
+            regions.agg(_weekly_level(F.lit(self.half_life), F.col("weeks_ago")).alias("level"))
             .select("region_id", "level", shares)
             .select("region_id", "weekday", forecast.alias("forecast_sales"))
         )
@@ -73,7 +68,7 @@ def backtest(star: Star, last_day: date) -> DataFrame:
     baseline = (
         _history(days, last_day)
         .where(F.col("weeks_ago") < BASELINE_WEEKS)
-        .groupBy("region_id", F.weekday("sale_date").alias("weekday"))
+        .groupBy("region_id", "weekday")
         .agg((F.sum("total_sales").cast("double") / BASELINE_WEEKS).alias("baseline_sales"))
     )
     figures = ("actual_sales", "baseline_sales", "forecast_sales")
@@ -102,29 +97,31 @@ def forecast_errors(results: DataFrame) -> dict[str, float | None]:
 
 def _history(days: DataFrame, last_day: date) -> DataFrame:
     weeks_ago = F.floor(F.date_diff(F.lit(last_day), "sale_date") / 7)
-    return days.withColumn("weeks_ago", weeks_ago).where(weeks_ago.between(0, HISTORY_WEEKS - 1))
-
-
-def _sales_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("total_sales")).otherwise(0)).cast("double")
+    dated = days.withColumns({"weeks_ago": weeks_ago, "weekday": F.weekday("sale_date")})
+    return dated.where(weeks_ago.between(0, HISTORY_WEEKS - 1))
 
 
-def _weekly_level(half_life: int, origin: int) -> Column:
-    """A region's level as it was known ``origin`` weeks ago.
+def _weekly_level(half_life: Column, age: Column) -> Column:
+    """A region's level, from its days whose ``age`` in weeks is not negative.
 
     Weeks without sales count as zero, except those long before the region opened.
     """
-    decay, age = 0.5 ** (1 / half_life), F.col("weeks_ago") - origin
+    decay = F.pow(0.5, 1 / half_life)
     weighted = F.sum(F.when(age >= 0, F.col("total_sales") * F.pow(decay, age)).otherwise(0))
     weeks = F.greatest(F.max(age) + 1, F.lit(BASELINE_WEEKS))
     return weighted * (1 - decay) / (1 - F.pow(decay, weeks))
 
 
-def _trial_error(half_life: int) -> Column:
-    """How far a region's earlier levels were from the weeks that followed them, squared."""
-
-    def error(origin: int) -> Column:
-        followed = _sales_where(F.col("weeks_ago").between(origin - HORIZON_WEEKS, origin - 1))
-        return _weekly_level(half_life, origin) - followed / HORIZON_WEEKS
-
-    return sum(error(origin) ** 2 for origin in _TRIAL_ORIGINS)
+def _trial_errors(history: DataFrame) -> DataFrame:
+    """For each half-life, the squared gaps between earlier levels and the weeks that followed."""
+    age = F.col("weeks_ago") - F.col("origin")
+    followed = F.sum(F.when(age.between(-HORIZON_WEEKS, -1), F.col("total_sales")).otherwise(0))
+    gap = _weekly_level(F.col("half_life"), age) - followed / HORIZON_WEEKS
+    return (
+        history.withColumn("half_life", F.explode(F.lit(list(_HALF_LIVES))))
+        .withColumn("origin", F.explode(F.lit(list(_TRIAL_ORIGINS))))
+        .groupBy("half_life", "origin", "region_id")
+        .agg((gap**2).alias("error"))
+        .groupBy("half_life")
+        .sum("error")
+    )

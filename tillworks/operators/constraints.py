@@ -5,8 +5,7 @@ anything is wrong, which stops a load before it writes.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +35,8 @@ def varchar(column: str, limit: int) -> Bound:
 
 def enforce(violations: DataFrame, problem: str) -> None:
     """Raise ``ConstraintError`` unless ``violations`` is empty."""
-    examples = violations.orderBy(*violations.columns).limit(_EXAMPLES_IN_ERROR).collect()
+    # Without an order Spark would search a few partitions at a time: slow if all is well.
+    examples = violations.orderBy(violations.columns[0]).limit(_EXAMPLES_IN_ERROR).collect()
     if examples:
         raise ConstraintError(f"{problem}: " + "; ".join(str(row.asDict()) for row in examples))
 
@@ -50,17 +50,17 @@ def duplicate_keys(
     SQL, a key with a null in it collides with nothing. Composite values are written as JSON.
     """
     keys = [[key] if isinstance(key, str) else key for key in keys]
-    values = F.posexplode(F.array(*map(_key_value, keys))).alias("key", "key_value")
+    values = f"posexplode(array({', '.join(map(_key_value, keys))})) AS (key, key_value)"
     pooled = union_all(
-        rows.select(values, F.lit(part).alias("part")) for part, rows in enumerate(parts.values())
+        rows.selectExpr(values, f"{part} AS part") for part, rows in enumerate(parts.values())
     )
-    counts = {f"{name}_rows": F.count_if(F.col("part") == part) for part, name in enumerate(parts)}
+    counts = {f"{name}_rows": f"count_if(part = {part})" for part, name in enumerate(parts)}
     column_name = F.lit([", ".join(key) for key in keys])[F.col("key")]
     repeated = (
         pooled.where("key_value IS NOT NULL")
         .groupBy("key", "key_value")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .where(sum(map(F.col, counts)) > 1)
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        .where(f"{' + '.join(counts)} > 1")
         .select(column_name.alias("column_name"), "key_value", *counts)
     )
     if strict:
@@ -68,10 +68,11 @@ def duplicate_keys(
     return repeated
 
 
-def _key_value(columns: Sequence[str]) -> Column:
+def _key_value(columns: Sequence[str]) -> str:
     if len(columns) == 1:
-        return F.col(columns[0]).cast("string")
-    return F.when(reduce(and_, map(F.isnotnull, columns)), F.to_json(F.struct(*columns)))
+        return f"string({columns[0]})"
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    return f"CASE WHEN {is_complete} THEN to_json(struct({', '.join(columns)})) END"
 
 
 def null_counts(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
@@ -83,17 +84,9 @@ def null_counts(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFr
 
 
 def _null_counts_of(table_name: str, rows: DataFrame) -> DataFrame:
-    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
-    return (
-        rows.agg(F.count("*").alias("total_rows"), filled.alias("filled"))
-        .select("total_rows", F.explode("filled").alias("column_name", "filled_rows"))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "total_rows",
-            F.expr("total_rows - filled_rows AS violations"),
-        )
-    )
+    cells = ", ".join(f"'{name}', count(*), count_if({name} IS NULL)" for name in rows.columns)
+    counts = rows.agg(F.lit(table_name), F.expr(f"stack({len(rows.columns)}, {cells})"))
+    return counts.toDF("table_name", "column_name", "total_rows", "violations")
 
 
 def orphan_keys(
@@ -126,15 +119,11 @@ def _key_values(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def bound_violations(rows: DataFrame, bounds: Sequence[Bound], strict: bool = False) -> DataFrame:
     """How many rows exceed each of ``bounds``, in one scan."""
-    entries = (
-        F.struct(
-            F.lit(bound.column).alias("column_name"),
-            F.lit(bound.name).alias("bound"),
-            F.count_if(bound.exceeded).alias("violations"),
-        )
-        for bound in bounds
+    cells = chain.from_iterable(
+        (F.lit(bound.column), F.lit(bound.name), F.count_if(bound.exceeded)) for bound in bounds
     )
-    counts = rows.agg(F.array(*entries).alias("bounds")).select(F.inline("bounds"))
+    stacked = F.stack(F.lit(len(bounds)), *cells)
+    counts = rows.agg(stacked).toDF("column_name", "bound", "violations")
     if strict:
         enforce(counts.where("violations > 0"), "Values do not fit their columns")
     return counts

@@ -106,10 +106,10 @@ class ParquetTable:
         if not folders:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        return reader.parquet(*folders).to(self.schema)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        rows = rows.to(self.schema)
         if self.partition_by and self.gather:
             rows = gather_partitions(rows, self.partition_by)
         if self.sort_by:

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from tillworks.session import is_local
@@ -66,17 +66,17 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Replace a small JSON file in one step: readers see the old content or the new."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     files, location = _locate(spark, path)
-    draft = hadoop.Path(location.getParent(), f".{location.getName()}.draft")
+    draft = _hadoop(spark, "Path")(location.getParent(), f".{location.getName()}.draft")
     stream = files.create(draft, True)
     try:
         stream.write(json.dumps(record).encode() + b"\n")
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(files.getUri(), files.getConf())
     context.rename(draft, location, options)
 
 
@@ -98,5 +98,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in Hadoop's terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _hadoop(spark, "Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
