@@ -1,5 +1,6 @@
 """The lake's batch jobs. The corrupted records are made up for the tests."""
 
+import json
 import random
 from datetime import date
 from pathlib import Path
@@ -20,6 +21,7 @@ from tillworks.operators.constraints import ConstraintError
 from tillworks.schemas import DELIVERED_ROWS, LONG, TEXT_FIELDS, schema
 from tillworks.sources import storage
 from tillworks.sources.journal import Journal
+from tillworks.sources.paged_api import PagedApi
 
 
 def totals_of(lake):
@@ -226,6 +228,16 @@ class TestExtract:
             extract.pull(visible)
         assert column_of(lake.raw.rows(), "transaction_id") == ["T10", "T11", "T8", "T9"]
 
+    def test_an_interface_is_asked_only_for_what_is_new(self, lake, tmp_path):
+        pages = {"after--1": [1, 2], "after--2": [3], "after-3-1": [3, 4], "after-3-2": []}
+        for name, numbers in pages.items():
+            records = [sale(f"T{number}", quantity=number, row_id=number) for number in numbers]
+            (tmp_path / name).write_text(json.dumps({"pages": 2, "records": records}))
+        extract = Extract(lake, "web", "row_id", connections=2)
+        for _ in range(2):
+            extract.pull_api(PagedApi(tmp_path.as_uri() + "/after-{after}-{page}"))
+        assert column_of(lake.raw.rows(), "quantity") == ["1", "2", "3", "4"]
+
     @pytest.mark.parametrize("step", ["write_record", "move"])
     def test_an_interrupted_pull_lands_every_row_once(self, lake, source, step):
         extract = Extract(lake, "tills", "row_id")

@@ -1,5 +1,6 @@
 import gzip
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.support.plans import largest_share
 from tillworks.operators.constraints import ConstraintError
 from tillworks.plans.execution import materialize
 from tillworks.schemas import INT, LONG, schema
-from tillworks.sources import csv_files, storage
+from tillworks.sources import csv_files, paged_api, storage
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable, gather_partitions
 from tillworks.sources.text_lines import read_numbered_lines
@@ -55,6 +56,21 @@ class TestCsvFiles:
         assert "good.csv" not in str(raised.value)
 
 
+@pytest.mark.parametrize(("status", "requests"), [(503, 3), (429, 3), (404, 1)])
+def test_only_passing_failures_of_an_interface_are_retried(spark, monkeypatch, status, requests):
+    asked = []
+
+    def refuse(request, timeout):
+        asked.append(request.full_url)
+        raise HTTPError(request.full_url, status, "made up for the test", None, None)
+
+    monkeypatch.setattr(paged_api, "urlopen", refuse)
+    api = paged_api.PagedApi("https://shop.invalid/sales?after={after}&page={page}", pauses=(0, 0))
+    with pytest.raises(HTTPError):
+        api.read(spark, AMOUNTS, "a&b", connections=1)
+    assert asked == ["https://shop.invalid/sales?after=a%26b&page=1"] * requests
+
+
 def test_a_large_partition_is_written_by_many_tasks(spark, as_if_large):
     part = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)
     rows = spark.range(20_000, numPartitions=8).withColumn("part", part)

@@ -12,6 +12,7 @@ from tillworks.lake.ingest import ingest_deliveries, ingest_pooled_feed, ingest_
 from tillworks.lake.replay import replay_quarantine
 from tillworks.lake.zones import Lake, rebuild_from_raw
 from tillworks.sources.csv_files import require_headers
+from tillworks.sources.paged_api import PagedApi
 
 
 def daily_sales(
@@ -41,7 +42,10 @@ def lake_extract(
 ) -> None:
     """Land the rows that an operational system has gained since the last pull in the raw zone."""
     extract = Extract(Lake(spark, lake), system, cursor, connections)
-    extract.pull(spark.read.format(connector).options(**dict(settings)).load(), until)
+    if connector == "api":
+        extract.pull_api(PagedApi(**dict(settings)), until)
+    else:
+        extract.pull(spark.read.format(connector).options(**dict(settings)).load(), until)
     print(f"Pulled {system} up to {cursor} = {extract.bookmark()['reached']}.")
 
 

@@ -49,8 +49,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "cursor": {"help": "a column of the source that is never null and only grows"},
     "until": {"help": "the last value of the cursor that is complete"},
     "connections": {"help": "how many ranges of the cursor to read at once", "type": int},
-    "connector": {"help": "the Spark data source to read with, such as jdbc or json"},
-    "settings": {"help": "the options of that data source", "type": _setting, **_PAIRS},
+    "connector": {"help": "a Spark data source such as jdbc, or api for numbered pages of JSON"},
+    "settings": {"help": "the connector's options, such as its url", "type": _setting, **_PAIRS},
     "statement": {"help": "a Spark SQL query"},
     "name": {"help": "one of %(choices)s", "metavar": "NAME", "choices": ready_made_queries()},
     "data": {"help": "the folder of a sales dataset"},

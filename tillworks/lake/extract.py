@@ -1,7 +1,7 @@
 """Pulling new transactions from an operational system into the raw zone.
 
-The system is any frame that Spark can read: a database table over JDBC, an application's exports,
-or a custom data source for its interface.
+The system is any frame that Spark can read, such as a database table over JDBC, or an application's
+paged interface.
 """
 
 import uuid
@@ -18,8 +18,9 @@ from tillworks.lake.raw import RawZone
 from tillworks.lake.zones import Lake
 from tillworks.operators.frames import union_all
 from tillworks.operators.validation import require_columns
-from tillworks.schemas import INSTANT, TRANSACTION_COLUMNS
+from tillworks.schemas import INSTANT, LONG, TEXT_FIELDS, TRANSACTION_COLUMNS, schema
 from tillworks.sources import storage
+from tillworks.sources.paged_api import PagedApi
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,12 @@ class Extract:
         storage.write_record(self.lake.spark, self._path("bookmark.json"), advanced)
         self._publish(advanced["pull"])
 
+    def pull_api(self, api: PagedApi, until: int | str | None = None) -> None:
+        """``pull`` from an interface, which is told the bookmark. Its cursor is a whole number."""
+        columns = schema(**TEXT_FIELDS | {self.cursor: LONG})
+        after = self.bookmark()["reached"]
+        self.pull(api.read(self.lake.spark, columns, after, self.connections), until)
+
     def _in_slices(self, rows: DataFrame, first: Any, last: Any) -> DataFrame:
         """The same rows as a union of ranges. The outer ones are open, so that none is missed."""
         steps = range(1, self.connections)

@@ -5,6 +5,7 @@ what is new and ends; given an ``interval`` it keeps running. Spark repeats a ba
 every step here gives the same result when repeated. One application at a time may write to a lake.
 """
 
+import logging
 from functools import partial
 from threading import Lock
 
@@ -22,6 +23,8 @@ from tillworks.sources.text_lines import index_splits, number_lines, with_row_id
 from tillworks.streaming.arrivals import start_marking_repeats
 from tillworks.streaming.running import start_batches, wait_for
 
+log = logging.getLogger(__name__)
+
 # The queries of an application take turns at the processed zone.
 _merging = Lock()
 
@@ -79,7 +82,8 @@ def ingest_sole_feed(
         def append() -> None:
             if target.recover().get(source) != batch_id:
                 sales = with_calendar(sales_in(marked.where("repeat_of IS NULL")))
-                target.journal.commit(sales, batch={source: batch_id})
+                days = target.journal.commit(sales, batch={source: batch_id})
+                log.info("Batch %d of %s added to %d days", batch_id, source, len(days))
 
         set_aside = partial(target.quarantine_batch, marked, source, batch_id)
         run_together(target.spark, append, set_aside)
@@ -93,7 +97,8 @@ def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) ->
 
     def merge() -> None:
         with _merging:
-            merge_sales(lake, sales_in(screened))
+            days = merge_sales(lake, sales_in(screened))
+        log.info("Batch %d of %s changed %d days", batch_id, source, len(days))
 
     with cached(screened, now=True):
         run_together(lake.spark, merge, partial(lake.quarantine_batch, screened, source, batch_id))
