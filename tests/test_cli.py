@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.support.builders import HEADER, event, sale, write_csv, write_lines
-from tillworks.cli.main import main
+from tillworks.catalogue import ready_made_queries
+from tillworks.cli.main import COMMANDS, main
 from tillworks.warehouse.model import FACTS
 from tillworks.warehouse.store import Warehouse
 
@@ -101,3 +102,10 @@ def test_missing_events_fail_the_command(run, tmp_path):
 def test_a_ready_made_query_is_run_by_name(spark, run, sample_dir, tmp_path):
     run("query", "--name", "top_customers", "--data", sample_dir, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parent.parent
+    documents = (root / "README.md").read_text() + (root / "docs/queries.md").read_text()
+    names = [*(command.__name__.replace("_", "-") for command in COMMANDS), *ready_made_queries()]
+    assert [name for name in names if f"| `{name}` |" not in documents] == []

@@ -10,6 +10,7 @@ import pytest
 from tests.support.builders import HEADER, data_files, frame, sale, text_rows, write_csv
 from tests.support.compare import column_of, rows_of
 from tests.support.failures import failing
+from tillworks import storage
 from tillworks.lake.batch import run_batch_job
 from tillworks.lake.extract import Extract
 from tillworks.lake.merge import merge_and_list_changes, merge_sales
@@ -19,7 +20,6 @@ from tillworks.lake.screening import sales_in, screen_rows
 from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
 from tillworks.operators.constraints import ConstraintError
 from tillworks.schemas import DELIVERED_ROWS, LONG, TEXT_FIELDS, schema
-from tillworks.sources import storage
 from tillworks.sources.journal import Journal
 from tillworks.sources.paged_api import PagedApi
 

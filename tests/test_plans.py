@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support.plans import plan_of
-from tillworks.cli.explore import ready_made_queries
+from tillworks.catalogue import ready_made_queries
 
 # The queries that are a single plan, with the most shuffles that each may have on a large input.
 SHUFFLES = {

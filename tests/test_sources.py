@@ -9,10 +9,11 @@ from tests.support.builders import HEADER, data_files, frame, sale, write_csv, w
 from tests.support.compare import column_of, rows_of
 from tests.support.failures import failing
 from tests.support.plans import largest_share
+from tillworks import storage
 from tillworks.operators.constraints import ConstraintError
 from tillworks.plans.execution import materialize
 from tillworks.schemas import INT, LONG, schema
-from tillworks.sources import csv_files, paged_api, storage
+from tillworks.sources import csv_files, paged_api
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable, gather_partitions
 from tillworks.sources.text_lines import read_numbered_lines

@@ -1,30 +1,12 @@
 """The commands that only answer questions."""
 
-import inspect
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import queries as analytics_queries
-from tillworks.lake import queries as lake_queries
+from tillworks.catalogue import ready_made_queries
+from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show
 from tillworks.lake.zones import Lake
-from tillworks.quality import queries as quality_queries
-from tillworks.reports import queries as report_queries
-from tillworks.streaming import queries as streaming_queries
-from tillworks.warehouse import queries as warehouse_queries
 from tillworks.warehouse.store import Warehouse
 
-SHOWN_ROWS = 100
-
-_QUERY_MODULES = (
-    lake_queries,
-    warehouse_queries,
-    report_queries,
-    quality_queries,
-    streaming_queries,
-    analytics_queries,
-)
-
 
 def sql(
     spark: SparkSession,
@@ -49,27 +31,6 @@ def query(
     show(name, _saved(ready_made_queries()[name](spark, data), output), rows)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def show(title: str, result: DataFrame, rows: int = SHOWN_ROWS) -> None:
-    """Print the first rows of a result in full."""
-    print(title)
-    result.show(rows, truncate=False)
-
-
-def in_stored_order(stored: DataFrame) -> DataFrame:
-    """The rows of Parquet files in the order in which they were written."""
-    return stored.orderBy("_metadata.file_name", "_metadata.row_index")
-
-
 def _saved(result: DataFrame, output: str | None) -> DataFrame:
     """The result, written first to the new folder ``output`` if there is one."""
     if output is None:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tillworks.cli.explore import SHOWN_ROWS, show
+from tillworks.cli.display import SHOWN_ROWS, show
 from tillworks.cli.streaming import open_feed, wait_for_all
 from tillworks.lake.batch import run_batch_job
 from tillworks.lake.extract import Extract

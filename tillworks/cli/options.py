@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
-from tillworks.cli.explore import ready_made_queries
+from tillworks.catalogue import ready_made_queries
 from tillworks.cli.streaming import EXTRA_OUTPUTS
 
 

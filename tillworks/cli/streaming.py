@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.cli.explore import show
-from tillworks.sources import storage
+from tillworks import storage
+from tillworks.cli.display import show
 from tillworks.streaming import jobs
 from tillworks.streaming.feeds import json_lines_feed, table_feed
 from tillworks.streaming.leaderboard import Leaderboard

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillworks.cli.explore import SHOWN_ROWS, in_stored_order, show
+from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show
 from tillworks.sources.csv_files import read_csv
 from tillworks.warehouse.acceptance import Figure, figures_of_source, run_checks
 from tillworks.warehouse.load import full_refresh, stage_csv

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.lake.rules import (
     CALENDAR,
     DAILY_TOTALS,
@@ -18,7 +19,6 @@ from tillworks.lake.rules import (
 from tillworks.operators.dedup import group_by_text
 from tillworks.operators.validation import RuleProfile
 from tillworks.plans.execution import materialize
-from tillworks.sources import storage
 from tillworks.sources.csv_files import naming_bad_headers, null_columns, read_csv
 from tillworks.sources.parquet_table import ParquetTable
 

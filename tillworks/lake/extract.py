@@ -13,13 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.functions.dates import utc_iso_time
 from tillworks.lake.raw import RawZone
 from tillworks.lake.zones import Lake
 from tillworks.operators.frames import union_all
 from tillworks.operators.validation import require_columns
 from tillworks.schemas import INSTANT, LONG, TEXT_FIELDS, TRANSACTION_COLUMNS, schema
-from tillworks.sources import storage
 from tillworks.sources.paged_api import PagedApi
 
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.lake import batch
 from tillworks.lake.extract import Extract
 from tillworks.lake.ingest import ingest_sole_feed
@@ -26,7 +27,7 @@ from tillworks.lake.screening import sales_in, screen_rows
 from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
 from tillworks.plans.execution import with_verdict
 from tillworks.schemas import DELIVERED_ROWS
-from tillworks.sources import csv_files, storage
+from tillworks.sources import csv_files
 from tillworks.sources.dataset import (
     TRANSACTION_FEED,
     read_delivered_lines,

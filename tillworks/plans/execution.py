@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources import storage
+from tillworks import storage
 
 Result = TypeVar("Result")
 

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks import storage
 from tillworks.plans.sizing import spread_if_small
 from tillworks.schemas import DELIVERED_ROWS, FEED_LINES, FILE_LINES
-from tillworks.sources import storage
 
 # The day on which the ready-made queries look back, unless they are given another.
 REPORTING_DAY = date(2026, 10, 3)

@@ -11,8 +11,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillworks import storage
 from tillworks.plans.execution import run_together
-from tillworks.sources import storage
 from tillworks.sources.parquet_table import ParquetTable, Partition
 
 

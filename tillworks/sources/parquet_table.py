@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks import storage
 from tillworks.operators.frames import small_frame
 from tillworks.plans.sizing import is_small, spread, task_bytes
-from tillworks.sources import storage
 
 # The values of the partition columns, in order. They are integers or plain names.
 Partition = tuple[int | str, ...]

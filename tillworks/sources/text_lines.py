@@ -10,10 +10,10 @@ An ordinary scan does not, as they depend on the number of executors, so its ids
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.operators.joins import lookup
 from tillworks.plans.execution import materialize
 from tillworks.schemas import FILE_LINES
-from tillworks.sources import storage
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}

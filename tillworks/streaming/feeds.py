@@ -11,10 +11,10 @@ takes in the order in which the files were last modified.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.plans.execution import cached
 from tillworks.plans.sizing import is_small, spread
 from tillworks.schemas import FEED_LINES
-from tillworks.sources import storage
 from tillworks.sources.text_lines import (
     EVERY_FILE,
     index_splits,

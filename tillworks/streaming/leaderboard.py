@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
+from tillworks import storage
 from tillworks.functions.numbers import round_to_cents
 from tillworks.schemas import DOUBLE, EXACT_TOTAL, TEXT, schema
-from tillworks.sources import storage
 from tillworks.sources.text_lines import EVERY_FILE
 from tillworks.streaming.outputs import Output, accepted
 from tillworks.streaming.running import publish_once, start_batches

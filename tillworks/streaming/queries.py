@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources import storage
+from tillworks import storage
 from tillworks.sources.dataset import EVENT_FEED, read_feed, table_path
 from tillworks.streaming import diagnostics, events, jobs, outputs, totals
 from tillworks.streaming.feeds import table_feed

@@ -7,8 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillworks import storage
 from tillworks.session import local_settings, unset_settings
-from tillworks.sources import storage
 
 BatchHandler = Callable[[DataFrame, int], None]
 

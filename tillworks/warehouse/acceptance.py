@@ -11,11 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.operators.frames import small_frame
 from tillworks.plans.execution import materialize, run_for_each, run_together, store
 from tillworks.reports import standard
 from tillworks.schemas import BOOLEAN, MONEY_TOTAL, TEXT, schema
-from tillworks.sources import storage
 from tillworks.warehouse.model import DAILY_FACTS, FACTS
 from tillworks.warehouse.reporting import standard_report
 from tillworks.warehouse.rules import usable_id, winning_rows

@@ -6,12 +6,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup_all
 from tillworks.operators.numbering import number_rows
 from tillworks.plans.execution import run_together, store
 from tillworks.schemas import TRANSACTION_COLUMNS
-from tillworks.sources import storage
 from tillworks.sources.csv_files import naming_bad_headers, read_csv, split_lines
 from tillworks.warehouse.audit import enforce_constraints
 from tillworks.warehouse.dimensions import build_dimensions

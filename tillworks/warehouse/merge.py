@@ -6,10 +6,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.operators.joins import lookup_all, narrow_to_keys
 from tillworks.operators.numbering import number_rows
 from tillworks.plans.execution import materialize, run_for_each, run_together, store
-from tillworks.sources import storage
 from tillworks.warehouse.dimensions import highest_key, merge_dimensions
 from tillworks.warehouse.load import as_facts
 from tillworks.warehouse.model import (

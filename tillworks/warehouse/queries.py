@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.operators import constraints
 from tillworks.operators.frames import union_all
 from tillworks.plans.execution import run_together
 from tillworks.schemas import MONEY
-from tillworks.sources import storage
 from tillworks.sources.dataset import (
     REPORTING_DAY,
     read_delivered_lines,

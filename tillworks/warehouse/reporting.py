@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillworks import storage
 from tillworks.operators.frames import union_all
 from tillworks.plans.execution import run_for_each, store
 from tillworks.reports import standard
-from tillworks.sources import storage
 from tillworks.warehouse.store import STAGING, Warehouse
 
 # For each report, the SQL for the label, the measure and the growth of its rows in the digest.

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks import storage
 from tillworks.plans.execution import run_for_each
 from tillworks.schemas import LONG, TRANSACTION_TEXT
-from tillworks.sources import storage
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable
 from tillworks.warehouse.model import (
