@@ -99,6 +99,11 @@ class TestConstraints:
         repeated = constraints.duplicate_keys({"all": rows}, ["id", ("one", "other")])
         assert rows_of(repeated) == [("id", "1", 2), ("one, other", '{"one":"a","other":"b,c"}', 2)]
 
+    def test_columns_may_have_any_name(self, rows):
+        named = {"all": rows.select(F.col("id").alias("till's no"))}
+        assert rows_of(constraints.null_counts(named)) == [("all", "till's no", 5, 2)]
+        assert rows_of(constraints.duplicate_keys(named, ["till's no"])) == [("till's no", "1", 2)]
+
     def test_any_key_can_be_checked_against_any_parent(self, rows):
         orphans = constraints.orphan_keys({"child": rows}, {"one": rows.where("one = 'a,b'")})
         assert rows_of(orphans) == [("child", "one", "a", 2)]

@@ -55,9 +55,10 @@ def inactivity_risk(star: Star, cutoff: date, days: int = INACTIVE_DAYS) -> Data
     How well the risk ranks customers is logged, beside how well ``recency_days`` alone does.
     """
     day, earlier_cutoff = F.col("full_date"), cutoff - timedelta(days=days)
+    star = star.one_key_per("customer")
     customers = materialize(
-        star.facts("date", "customer")
-        .groupBy("customer_id")
+        star.facts("date")
+        .groupBy("customer_key")
         .agg(
             _recency(cutoff).alias("recency_days"),
             (F.max(day) < cutoff).alias("became_inactive"),
@@ -65,6 +66,7 @@ def inactivity_risk(star: Star, cutoff: date, days: int = INACTIVE_DAYS) -> Data
             _features(earlier_cutoff, days).alias("earlier_features"),
         )
         .where("recency_days IS NOT NULL")
+        .join(star.dim_customer, "customer_key")
     )
     examples = customers.where("earlier_features[0] IS NOT NULL").select(
         F.col("earlier_features").alias("features"), (F.col("recency_days") > days).alias("label")

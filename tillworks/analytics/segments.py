@@ -41,22 +41,18 @@ def segment_customers(star: Star, as_of: date, segments: int = SEGMENTS) -> Data
 
 def purchase_profiles(star: Star, as_of: date) -> DataFrame:
     """How recently, how often and for how much each customer had bought by ``as_of``."""
+    star = star.one_key_per("customer")
     return (
         star.facts("date")
         .where(F.col("full_date") <= as_of)
         .groupBy("customer_key")
         .agg(
-            F.max("full_date").alias("last_purchase"),
-            F.count("*").alias("purchases"),
+            F.date_diff(F.lit(as_of), F.max("full_date")).alias("recency_days"),
+            F.count("*").alias("transaction_count"),
             total_sales("transaction_amount"),
         )
         .join(star.dim_customer, "customer_key")
-        .groupBy("customer_id")
-        .agg(
-            F.date_diff(F.lit(as_of), F.max("last_purchase")).alias("recency_days"),
-            F.sum("purchases").alias("transaction_count"),
-            total_sales(),
-        )
+        .select("customer_id", "recency_days", "transaction_count", "total_sales")
     )
 
 

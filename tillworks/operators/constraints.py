@@ -69,10 +69,15 @@ def duplicate_keys(
 
 
 def _key_value(columns: Sequence[str]) -> str:
-    if len(columns) == 1:
-        return f"string({columns[0]})"
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-    return f"CASE WHEN {is_complete} THEN to_json(struct({', '.join(columns)})) END"
+    names = list(map(_quoted, columns))
+    if len(names) == 1:
+        return f"string({names[0]})"
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+    return f"CASE WHEN {is_complete} THEN to_json(struct({', '.join(names)})) END"
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def null_counts(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
@@ -84,8 +89,8 @@ def null_counts(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFr
 
 
 def _null_counts_of(table_name: str, rows: DataFrame) -> DataFrame:
-    cells = ", ".join(f"'{name}', count(*), count_if({name} IS NULL)" for name in rows.columns)
-    counts = rows.agg(F.lit(table_name), F.expr(f"stack({len(rows.columns)}, {cells})"))
+    cells = [f"{name!r}, count(*), count_if({_quoted(name)} IS NULL)" for name in rows.columns]
+    counts = rows.agg(F.lit(table_name), F.expr(f"stack({len(cells)}, {', '.join(cells)})"))
     return counts.toDF("table_name", "column_name", "total_rows", "violations")
 
 

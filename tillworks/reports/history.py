@@ -30,15 +30,13 @@ def top_customers_by_region_month(star: Star, size: int = TOP_CUSTOMERS) -> Data
     Spark applies the limit in each task before the window's shuffle, so a large region sends no
     more rows to its window than a small one.
     """
-    group = ("region_id", "year", "month")
+    star, group = star.one_key_per("customer"), ("region_id", "year", "month")
     ranking = Window.partitionBy(*group).orderBy(F.desc("total_sales"), "customer_id")
     return (
         star.facts("region", "date")
         .groupBy(*group, "customer_key")
         .agg(total_sales("transaction_amount"))
         .join(star.dim_customer, "customer_key")
-        .groupBy(*group, "customer_id")
-        .agg(total_sales())
         .withColumn("sales_rank", F.row_number().over(ranking))
         .where(F.col("sales_rank") <= size)
         .select(*group, "sales_rank", "customer_id", "total_sales")
@@ -47,15 +45,15 @@ def top_customers_by_region_month(star: Star, size: int = TOP_CUSTOMERS) -> Data
 
 def product_month_over_month(star: Star) -> DataFrame:
     """Each product's monthly sales, and their growth over its last earlier month with facts."""
-    months = Window.partitionBy("product_id").orderBy("year", "month")
+    star = star.one_key_per("product")
+    months = Window.partitionBy("product_key").orderBy("year", "month")
+    previous = F.lag("total_sales").over(months).alias("previous_month_sales")
     return (
         star.facts("date")
         .groupBy("product_key", "year", "month")
         .agg(total_sales("transaction_amount"))
         .join(star.dim_product, "product_key")
-        .groupBy("product_id", "year", "month")
-        .agg(total_sales())
-        .withColumn("previous_month_sales", F.lag("total_sales").over(months))
+        .select("product_id", "year", "month", "total_sales", previous)
         .withColumn("mom_growth_percentage", F.expr(GROWTH_PERCENT))
     )
 

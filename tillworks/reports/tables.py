@@ -27,8 +27,8 @@ def sales_subtotals(star: Star) -> DataFrame:
             total_sales("transaction_amount"),
         )
     )
-    credits = _first_cells_of_customers()
-    counters = {level: "_".join(("customers", *level)) for level in credits}
+    is_first = _first_cells_of_customers()
+    counters = {level: "_".join(("customers", *level)) for level in is_first}
     sums = [F.sum(name).alias(name) for name in ("transaction_count", "total_quantity")]
 
     def subtotal(level: tuple[str, ...]) -> Column:
@@ -36,9 +36,9 @@ def sales_subtotals(star: Star) -> DataFrame:
         return F.struct(*values, F.count_if(counters[level]).alias("customers"))
 
     return (
-        purchases.withColumns({counters[level]: credits[level] for level in credits})
+        purchases.withColumns({counters[level]: is_first[level] for level in is_first})
         .groupBy(*_CELL)
-        .agg(*sums, total_sales(), F.array(*map(subtotal, credits)).alias("subtotals"))
+        .agg(*sums, total_sales(), F.array(*map(subtotal, is_first)).alias("subtotals"))
         .select(F.inline("subtotals"), "transaction_count", "total_quantity", "total_sales")
         .groupBy(*_CELL)
         .agg(*sums, total_sales(), F.sum("customers").alias("customer_count"))
@@ -83,17 +83,18 @@ def product_sales_ranking(star: Star) -> DataFrame:
 
 def customer_summary(star: Star) -> DataFrame:
     """One row per customer: purchases, products, sales, first and last day, and usual region."""
-    facts = star.facts("date", "region", "customer")
-    product_counts = facts.groupBy("customer_id").agg(
+    star = star.one_key_per("customer")
+    facts = star.facts("date", "region")
+    product_counts = facts.groupBy("customer_key").agg(
         F.count_distinct("product_key").alias("product_count")
     )
-    per_region = facts.groupBy("customer_id", "region_id").agg(
+    per_region = facts.groupBy("customer_key", "region_id").agg(
         F.count("*").alias("purchases"),
         total_sales("transaction_amount"),
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
     )
-    buyers = per_region.groupBy("customer_id").agg(
+    buyers = per_region.groupBy("customer_key").agg(
         F.sum("purchases").alias("transaction_count"),
         total_sales(),
         F.min("first_date").alias("first_date"),
@@ -101,10 +102,8 @@ def customer_summary(star: Star) -> DataFrame:
         F.min_by("region_id", F.struct(-F.col("purchases"), "region_id")).alias("usual_region_id"),
     )
     return (
-        star.dim_customer.select("customer_id")
-        .distinct()
-        .join(buyers, "customer_id", "left")
-        .join(product_counts, "customer_id", "left")
+        star.dim_customer.join(buyers, "customer_key", "left")
+        .join(product_counts, "customer_key", "left")
         .select(
             "customer_id",
             *map(_or_zero, ("transaction_count", "product_count", "total_sales")),

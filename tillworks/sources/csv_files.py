@@ -38,9 +38,9 @@ DIALECT = {
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The eight columns of a CSV file, or of all files under a folder, as text.
 
-    Empty fields are null. A file with another header fails the first action that reads it; run
-    that action under ``naming_bad_headers``. With ``multi_line`` a quoted field may hold line
-    breaks, but Spark can then no longer split a large file among tasks.
+    Empty fields are null. A header that differs by more than case fails the first action that reads
+    it; run that action under ``naming_bad_headers``. With ``multi_line`` a quoted field may hold
+    line breaks, but Spark can then no longer split a large file among tasks.
     """
     reader = spark.read.schema(TRANSACTION_TEXT).options(**DIALECT)
     return reader.csv(path, enforceSchema=False, recursiveFileLookup=True, multiLine=multi_line)

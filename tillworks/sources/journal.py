@@ -93,33 +93,29 @@ class Journal:
 
     def _apply(self, change: _Change, resumed: bool) -> None:
         """Carry out a noted change. Every step may safely run again."""
-        table, staged = self.table, self._staged_rows.read()
-
-        def rewrite() -> None:
-            if change.rewritten:
-                table.overwrite_partitions(staged.where(~table.is_in(change.extended)))
-            table.clear_partitions(change.emptied)
+        run_together(
+            self.table.spark,
+            lambda: self._apply_to_rows(change, resumed),
+            lambda: self._apply_to_totals(change),
+        )
 
-        def extend() -> None:
+    def _apply_to_rows(self, change: _Change, resumed: bool) -> None:
+        table, staged = self.table, self._staged_rows.read()
+        if change.rewritten:
+            table.overwrite_partitions(staged.where(~table.is_in(change.extended)))
+        if change.extended:
             added = staged.where(~table.is_in(change.rewritten))
             if resumed:
                 added = added.exceptAll(table.read_partitions(change.extended))
-            if change.extended:
-                table.append(added)
-
-        def restate() -> None:
-            if self.summary is None:
-                return
-            if change.rewritten or change.extended:
-                self.summary.table.overwrite_partitions(self._staged_totals.read())
-            self.summary.table.clear_partitions(change.emptied)
-
-        if resumed:
-            # Extending reads the table this time, so nothing else may be changing it.
-            for step in (rewrite, extend, restate):
-                step()
-        else:
-            run_together(table.spark, rewrite, extend, restate)
+            table.append(added)
+        table.clear_partitions(change.emptied)
+
+    def _apply_to_totals(self, change: _Change) -> None:
+        if self.summary is None:
+            return
+        if change.rewritten or change.extended:
+            self.summary.table.overwrite_partitions(self._staged_totals.read())
+        self.summary.table.clear_partitions(change.emptied)
 
     @property
     def _staged_rows(self) -> ParquetTable:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillworks import storage
 from tillworks.operators.frames import small_frame
+from tillworks.operators.validation import require_columns
 from tillworks.plans.sizing import is_small, spread, task_bytes
 
 # The values of the partition columns, in order. They are integers or plain names.
@@ -109,7 +110,7 @@ class ParquetTable:
         return reader.parquet(*folders).to(self.schema)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        rows = rows.to(self.schema)
+        rows = require_columns(rows, self.schema.names).to(self.schema)
         if self.partition_by and self.gather:
             rows = gather_partitions(rows, self.partition_by)
         if self.sort_by:

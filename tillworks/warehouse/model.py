@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_all
+from tillworks.operators.joins import lookup, lookup_all
 from tillworks.schemas import DATE, INT, LONG, MONEY, MONEY_TOTAL, TEXT, schema
 from tillworks.sources.dataset import read_table
 
@@ -92,14 +92,25 @@ class Star(NamedTuple):
             tables[member] = self.dimension(name).groupBy(member).agg(F.min(key).alias(key))
         return tables
 
-    def described(self, rows: DataFrame, *names: str) -> DataFrame:
-        """The keyed ``rows`` that the named dimensions know, with those dimensions' columns."""
-        tables = {DIMENSIONS[name].key: getattr(self, DIMENSIONS[name].table) for name in names}
-        return lookup_all(rows, tables, "inner")
+    def one_key_per(self, name: str) -> "Star":
+        """The star with one key for each member of an id dimension, as a sound one has anyway.
+
+        Facts can then be totalled by key, and meet the dimension only once they are few.
+        """
+        table, key, member = ID_DIMENSIONS[name]
+        listed = self.dimension(name)
+        if listed.selectExpr(f"count(*) = count(DISTINCT {member})").first()[0]:
+            return self
+        distinct = self.keys_by_member(name)[member]
+        first_keys = listed.join(distinct.withColumnRenamed(key, "first_key"), member).drop(member)
+        facts = lookup(self.fact_transactions, first_keys, key, "inner")
+        facts = facts.withColumn(key, F.col("first_key")).drop("first_key")
+        return self._replace(**{table: distinct, FACTS: facts})
 
     def facts(self, *names: str) -> DataFrame:
-        """The transaction fact, ``described`` by the named dimensions."""
-        return self.described(self.fact_transactions, *names)
+        """The facts that the named dimensions know, with those dimensions' columns."""
+        tables = {DIMENSIONS[name].key: getattr(self, DIMENSIONS[name].table) for name in names}
+        return lookup_all(self.fact_transactions, tables, "inner")
 
     def during(self, period: Column) -> "Star":
         """The star without the dates outside ``period``, a condition on the date dimension.
