@@ -99,6 +99,13 @@ def test_missing_events_fail_the_command(run, tmp_path):
     run("process-events", "--feed", tmp_path / "nothing", "--output", tmp_path / "out", status=1)
 
 
+def test_a_script_runs_statement_by_statement(run, tmp_path):
+    lines = ["\ufeff-- first;", "SELECT 'a;b' AS text;", "", "SELECT", "  1 + 1 AS two; ", "-- end"]
+    printed = run("sql-script", "--script", write_lines(tmp_path / "reports.sql", lines))
+    assert printed.count("Statement") == 2
+    assert printed.index("|a;b|") < printed.index("|2|")
+
+
 def test_a_ready_made_query_is_run_by_name(spark, run, sample_dir, tmp_path):
     run("query", "--name", "top_customers", "--data", sample_dir, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10

@@ -1,5 +1,8 @@
 """The commands that only answer questions."""
 
+import re
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalogue import ready_made_queries
@@ -7,6 +10,9 @@ from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show
 from tillworks.lake.zones import Lake
 from tillworks.warehouse.store import Warehouse
 
+_COMMENT_LINE = re.compile(r"^\s*--.*$", re.MULTILINE)
+_STATEMENT_END = re.compile(r";\s*$", re.MULTILINE)
+
 
 def sql(
     spark: SparkSession,
@@ -17,13 +23,24 @@ def sql(
     rows: int = SHOWN_ROWS,
 ) -> None:
     """Run SQL over the zones of a lake and the tables of a warehouse, by their names."""
-    if lake:
-        Lake(spark, lake).register_views()
-    if warehouse:
-        Warehouse(spark, warehouse).register_views()
+    _register_views(spark, lake, warehouse)
     show("Result", _saved(spark.sql(statement), output), rows)
 
 
+def sql_script(
+    spark: SparkSession,
+    script: Path,
+    lake: str | None = None,
+    warehouse: str | None = None,
+    rows: int = SHOWN_ROWS,
+) -> None:
+    """Run a file of SQL statements, each of which ends its last line with a semicolon."""
+    _register_views(spark, lake, warehouse)
+    text = _COMMENT_LINE.sub("", script.read_text(encoding="utf-8-sig"))
+    for number, statement in enumerate(filter(str.strip, _STATEMENT_END.split(text)), 1):
+        show(f"Statement {number}", spark.sql(statement), rows)
+
+
 def query(
     spark: SparkSession, name: str, data: str, output: str | None = None, rows: int = SHOWN_ROWS
 ) -> None:
@@ -31,6 +48,13 @@ def query(
     show(name, _saved(ready_made_queries()[name](spark, data), output), rows)
 
 
+def _register_views(spark: SparkSession, lake: str | None, warehouse: str | None) -> None:
+    if lake:
+        Lake(spark, lake).register_views()
+    if warehouse:
+        Warehouse(spark, warehouse).register_views()
+
+
 def _saved(result: DataFrame, output: str | None) -> DataFrame:
     """The result, written first to the new folder ``output`` if there is one."""
     if output is None:
@@ -39,4 +63,4 @@ def _saved(result: DataFrame, output: str | None) -> DataFrame:
     return in_stored_order(result.sparkSession.read.parquet(output))
 
 
-COMMANDS = (sql, query)
+COMMANDS = (sql, sql_script, query)

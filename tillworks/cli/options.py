@@ -4,6 +4,7 @@ import argparse
 import inspect
 from datetime import date
 from decimal import Decimal, InvalidOperation
+from pathlib import Path
 from typing import Any
 
 from tillworks.catalogue import ready_made_queries
@@ -52,6 +53,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "connector": {"help": "a Spark data source such as jdbc, or api for numbered pages of JSON"},
     "settings": {"help": "the connector's options, such as its url", "type": _setting, **_PAIRS},
     "statement": {"help": "a Spark SQL query"},
+    "script": {"help": "a local file of Spark SQL statements", "type": Path},
     "name": {"help": "one of %(choices)s", "metavar": "NAME", "choices": ready_made_queries()},
     "data": {"help": "the folder of a sales dataset"},
     "rows": {"help": "how many rows to show", "type": int},
