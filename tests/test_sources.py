@@ -72,7 +72,9 @@ def test_only_passing_failures_of_an_interface_are_retried(spark, monkeypatch, s
     assert asked == ["https://shop.invalid/sales?after=a%26b&page=1"] * requests
 
 
-def test_a_large_partition_is_written_by_many_tasks(spark, as_if_large):
+@pytest.mark.parametrize("task_load", ["1k", "1m"], ids=["large write", "middling write"])
+def test_a_large_partition_is_written_by_many_tasks(spark, as_if_large, configure, task_load):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_load})
     part = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)
     rows = spark.range(20_000, numPartitions=8).withColumn("part", part)
     assert largest_share(gather_partitions(rows, ("part",))) < 0.2

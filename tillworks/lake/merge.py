@@ -7,7 +7,7 @@ from tillworks.lake.rules import CALENDAR, SALE_DAY, WINNER_ORDER, winners, with
 from tillworks.lake.zones import Lake
 from tillworks.operators.joins import narrow_to_keys
 from tillworks.plans.execution import cached, materialize
-from tillworks.plans.sizing import is_small
+from tillworks.plans.sizing import input_bytes, is_small
 from tillworks.sources.parquet_table import ParquetTable, Partition
 
 _ID = "transaction_id"
@@ -24,26 +24,31 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
     if not zone.exists():
         return lake.journal.commit(incoming)
 
-    with cached(incoming):
-        rivals = _stored_rivals(zone, incoming).select(
-            _ID, F.struct(*WINNER_ORDER).alias("rival"), F.struct(*CALENDAR).alias("rival_day")
-        )
-        wins = F.isnull("rival") | (F.struct(*WINNER_ORDER) < F.col("rival"))
-        with cached(incoming.join(rivals, _ID, "left").where(wins).drop("rival")) as changes:
-            displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
+    with cached(incoming, now=True), cached(_improvements(zone, incoming)) as changes:
+        displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
+        with cached(displaced):
             losing_days = zone.partitions_of(displaced)
             kept = zone.read_partitions(losing_days).join(displaced.select(_ID), _ID, "left_anti")
             return lake.journal.commit(kept.unionByName(changes.drop("rival_day")), losing_days)
 
 
+def _improvements(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` sales that are new, or that beat a stored one on their ``rival_day``."""
+    rivals = _stored_rivals(zone, incoming).select(
+        _ID, F.struct(*WINNER_ORDER).alias("rival"), F.struct(*CALENDAR).alias("rival_day")
+    )
+    wins = F.isnull("rival") | (F.struct(*WINNER_ORDER) < F.col("rival"))
+    return incoming.join(rivals, _ID, "left").where(wins).drop("rival")
+
+
 def _stored_rivals(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
     """Stored sales among which are all that share an id with an ``incoming`` one.
 
-    Of a large zone only the ids are read, and at most their hashes are shuffled. Whole rows are
-    then read of the days on which a hash matched.
+    Of a zone that dwarfs them only the ids are read, and at most their hashes are shuffled. Whole
+    rows are then read of the days on which a hash matched.
     """
     stored = zone.read()
-    if is_small(stored):
+    if is_small(stored) or input_bytes(stored) <= input_bytes(incoming):
         return stored
     id_hash = F.xxhash64(_ID).alias("id_hash")
     stored_ids = narrow_to_keys(stored, incoming, _ID).select(id_hash, *CALENDAR)

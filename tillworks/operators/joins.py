@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.plans.sizing import broadcast_limit, estimated_bytes, is_small
+from tillworks.plans.sizing import broadcast_limit, estimated_bytes, input_bytes, is_small
 
 # Hashes have a fixed width, so this many take 16 MiB however long the keys are.
 MAX_BROADCAST_HASHES = 2 * 2**20
-_HASH_BYTES = 8
+# Sending them pays only if the table has several rows for each, which is about this many bytes.
+_TABLE_BYTES_PER_HASH = 64
 
 # A key is split until each part is at most this share of what an average task joins.
 _PARTS_PER_TASK = 4
@@ -40,14 +41,17 @@ def narrow_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows of a large ``table`` that a join with ``wanted`` on ``key`` cannot match.
 
     This spares the table a shuffle when a day's changes meet years of history. It is only a
-    shortcut: ``wanted`` is counted first, and if it is too large to broadcast, the table comes
-    back whole.
+    shortcut: ``wanted`` is counted first, and unless it is small, the table comes back whole.
     """
-    if is_small(table) or wanted.count() > MAX_BROADCAST_HASHES:
+    if is_small(table) or not _is_few(wanted.count(), input_bytes(table)):
         return table
     return _narrowed(table, wanted, key)
 
 
+def _is_few(wanted_rows: int, table_bytes: int) -> bool:
+    return wanted_rows <= min(MAX_BROADCAST_HASHES, table_bytes // _TABLE_BYTES_PER_HASH)
+
+
 def _narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
@@ -61,7 +65,7 @@ def _join(
         return rows.join(F.broadcast(table), key, how)
 
     row_count = counted.count()
-    if row_count <= min(MAX_BROADCAST_HASHES, size // _HASH_BYTES):
+    if _is_few(row_count, size):
         table = _narrowed(table, counted, key)
     hot_keys = F.broadcast(_hot_keys(counted, key, row_count))
     is_hot, parts = F.xxhash64(key) == F.col("hot_hash"), F.coalesce("hot_parts", F.lit(1))

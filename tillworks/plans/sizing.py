@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -9,7 +10,13 @@ _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows: measured for files and caches, else pessimistic."""
-    return int(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return _size_of(_optimized_plan(rows))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and caches from which a frame is computed."""
+    inputs = _optimized_plan(rows).collectLeaves()
+    return sum(_size_of(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,9 +29,9 @@ def task_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
 
 
-def is_small(rows: DataFrame, share: float = 0.25) -> bool:
-    """Whether all of a frame is a ``share`` of one task's load, so that skew cannot matter."""
-    return estimated_bytes(rows) <= share * task_bytes(rows.sparkSession)
+def is_small(rows: DataFrame, tasks: float = 0.25) -> bool:
+    """Whether a frame's whole input is no more than the load of so many ``tasks``."""
+    return input_bytes(rows) <= tasks * task_bytes(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -32,9 +39,18 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def spread_if_small(rows: DataFrame, share: float = 0.25) -> DataFrame:
+def spread_if_small(rows: DataFrame, tasks: float = 0.25) -> DataFrame:
     """Keep costly work on a small input from running on one core. A large one is not shuffled."""
-    return spread(rows) if is_small(rows, share) else rows
+    return spread(rows) if is_small(rows, tasks) else rows
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    """The plan of a copy, since the frame's own would stay as it is if it were cached later."""
+    return rows.alias("sized")._jdf.queryExecution().optimizedPlan()
+
+
+def _size_of(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())
 
 
 def _bytes(setting: str) -> int:

@@ -42,4 +42,4 @@ def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str, table: str = EVENT_FEED) -> DataFrame:
     """All that a feed has carried, as a batch. Parsing costs far more than spreading."""
-    return spread_if_small(read_table(spark, data_dir, table, FEED_LINES), share=1)
+    return spread_if_small(read_table(spark, data_dir, table, FEED_LINES), tasks=1)

@@ -11,11 +11,16 @@ from pyspark.sql.types import StructType
 from tillworks import storage
 from tillworks.operators.frames import small_frame
 from tillworks.operators.validation import require_columns
-from tillworks.plans.sizing import is_small, spread, task_bytes
+from tillworks.plans.sizing import input_bytes, spread, task_bytes
 
 # The values of the partition columns, in order. They are integers or plain names.
 Partition = tuple[int | str, ...]
 
+# The sizes up to which a write is tiny or middling, in loads of one task.
+_TINY_WRITE = 1 / 128
+_MIDDLING_WRITE = 4
+_MAX_RANGES = 32
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -120,9 +125,17 @@ class ParquetTable:
 
 
 def gather_partitions(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files of a good size.
+    """Bring each partition's rows together for few files, yet share a large one among tasks.
 
-    Rebalancing splits a large partition over many tasks. It would also leave a small write, whose
-    cost is all in creating folders, to a single task; that one is spread over the cores instead.
+    Rebalancing does that, but only once a partition exceeds a whole task's load. A middling write
+    is therefore cut into even ranges. A tiny one, whose cost is all in creating folders, is spread
+    by partition.
     """
-    return spread(rows, *partition_by) if is_small(rows) else rows.hint("rebalance", *partition_by)
+    spark = rows.sparkSession
+    task_loads = input_bytes(rows) / task_bytes(spark)
+    if task_loads <= _TINY_WRITE:
+        return spread(rows, *partition_by)
+    if task_loads > _MIDDLING_WRITE:
+        return rows.hint("rebalance", *partition_by)
+    order = (F.xxhash64(*partition_by), F.spark_partition_id(), F.xxhash64(*rows.columns))
+    return rows.repartitionByRange(min(spark.sparkContext.defaultParallelism, _MAX_RANGES), *order)

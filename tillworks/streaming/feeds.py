@@ -34,7 +34,7 @@ def table_feed(spark: SparkSession, path: str, **options: str | int) -> DataFram
     reader = spark.readStream.schema(FEED_LINES).options(**EVERY_FILE, **options)
     feed = reader.parquet(storage.streamable(spark, path))
     so_far = spark.read.schema(FEED_LINES).options(**EVERY_FILE).parquet(path)
-    return spread(feed) if is_small(so_far, share=1) else feed
+    return spread(feed) if is_small(so_far, tasks=1) else feed
 
 
 def json_lines_feed(
