@@ -74,6 +74,25 @@ def test_a_lake_is_filled_from_a_system_and_a_feed_and_kept_up(run, tmp_path):
     assert "|30.0|" in run("sql", *at, "--statement", "SELECT total_sales FROM region_daily_sales")
 
 
+def test_pulls_from_an_interface_are_ingested_file_by_file(run, tmp_path):
+    at = ("--lake", tmp_path / "lake")
+    system = ("--system", "web", "--cursor", "row_id", "--connector", "api")
+    for number in (1, 2):
+        records = [sale(f"T{number}", row_id=number), sale(None, row_id=number)]
+        (tmp_path / "page-1").write_text(json.dumps({"pages": 1, "records": records}))
+        run("lake-extract", *at, *system, "--settings", f"url={tmp_path.as_uri()}/page-{{page}}")
+    run("lake-ingest", *at, "--batch-files", 1)
+    batches = "SELECT sort_array(collect_list(batch_id)) FROM quarantined_transactions"
+    assert "|[0,1]|" in run("sql", *at, "--statement", batches)
+    assert "|20.0|" in run("sql", *at, "--statement", "SELECT total_sales FROM region_daily_sales")
+
+
+def test_a_warehouse_takes_line_breaks_in_fields_on_request(run, tmp_path):
+    source = write_csv(tmp_path / "notes.csv", [sale("T1", customer_id="two\nlines")])
+    locations = ("--source", source, "--warehouse", tmp_path / "warehouse")
+    assert "|FACT_ROWS|1|" in run("warehouse-load", *locations, "--multi-line")
+
+
 def test_a_lake_is_filled_from_a_feed_alone(run, inbox, tmp_path):
     inbox.deliver(json.dumps(sale("T1")))
     run("lake-stream", "--lake", tmp_path, "--feed", inbox.path, "--feed-format", "parquet")
