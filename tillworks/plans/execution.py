@@ -14,6 +14,8 @@ from tillworks import storage
 
 Result = TypeVar("Result")
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them from a table in the shared work folder.
@@ -45,6 +47,23 @@ def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps holds all of them at
+    once. A session that has its own setting keeps it.
+    """
+    is_unset = spark.conf.get(_FREE_SHUFFLES, None) is None
+    if is_unset:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_FREE_SHUFFLES)
+
+
 def with_verdict(rows: DataFrame, name: str, verdict: Column) -> DataFrame:
     """Add a column that later steps will filter on, and keep those filters above it.
 

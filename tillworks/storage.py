@@ -16,6 +16,12 @@ def join(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, as file listings give it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
@@ -65,12 +71,17 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Replace a small JSON file in one step: readers see the old content or the new."""
+    """Replace a small JSON file in one step."""
+    write_bytes(spark, path, json.dumps(record).encode() + b"\n")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file in one step: readers see the old content or the new."""
     files, location = _locate(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".{location.getName()}.draft")
     stream = files.create(draft, True)
     try:
-        stream.write(json.dumps(record).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
     rename = _hadoop(spark, "Options$Rename")
