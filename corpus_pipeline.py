@@ -39,7 +39,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80 percent of their five-word shingles, keep one row: that with the least id.
+    """Of texts linked by 80 percent of their five-word shingles, keep the row with the least id.
 
     Null texts and those without words are linked to nothing, and stay.
     """

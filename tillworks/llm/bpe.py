@@ -74,9 +74,11 @@ class Vocabulary:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
-        return batches.map_texts(
-            lambda texts: batches.lists(*self.encode_batch(texts)), text, "array<int>", PORTION_BYTES
-        )
+
+        def ids_of(texts: pa.Array) -> pa.Array:
+            return batches.lists(*self.encode_batch(texts))
+
+        return batches.map_texts(ids_of, text, "array<int>", PORTION_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids. Null and unknown ids spell nothing; broken UTF-8 is replaced."""

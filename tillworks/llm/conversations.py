@@ -21,7 +21,7 @@ def link_messages(messages: DataFrame) -> DataFrame:
     """Find what each message replies to, and take the quotations out of its ``text``.
 
     Messages can quote those of the same ``conv_id``, such as a topic or a mailing list, that have
-    an earlier ``turn``. Returns a row for each row given: ``conv_id``, ``turn``, ``role``, ``text``,
+    an earlier ``turn``. Each row comes back with its ``conv_id``, ``turn``, ``role``, ``text``,
     ``parent_turn``, ``quote_level`` (of the link: above 1 if the message in between is missing),
     ``thread`` (a number for each tree of replies), and ``position`` and ``depth`` in that.
 
@@ -70,7 +70,7 @@ def format_conversations(
 
 
 def _parents(numbered: DataFrame) -> DataFrame:
-    """The outermost level with a source decides, then the most characters, then the later source."""
+    """The outermost level with a source decides, then most characters, then the later source."""
     passages = numbered.select("conv_id", "number", "turn", F.inline("parsed.passages")).select(
         F.struct("passage", "conv_id").alias("key"),
         "number",

@@ -2,7 +2,7 @@
 
 Each block tallies its own keys and sends them, sorted, to the shards that own their ranges. A shard
 adds up what it hears and answers each block with totals alone, in the order asked. So a key crosses
-the network once per block however frequent it is, and costs about ten bytes where a row costs forty.
+the network once per block however frequent it is, and there and back it costs about ten bytes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -56,7 +56,7 @@ def with_totals(
     compute: Callable[[WordBlock, list[np.ndarray]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """``compute`` rows from each block and its totals, one array for each result of ``count_keys``."""
+    """``compute`` rows from each block and its totals: an array for each ``count_keys``."""
     n_sources = len(counted)
 
     def with_answers(stored: pa.Table, answers: pa.Table) -> pa.Table:
@@ -70,7 +70,8 @@ def with_totals(
         totals.select("block", F.lit(source).alias("source"), "shard", "small", "large")
         for source, totals in enumerate(counted)
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(with_answers, schema)
+    by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return by_block.applyInArrow(with_answers, schema)
 
 
 def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:

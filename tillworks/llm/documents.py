@@ -38,14 +38,14 @@ def split_by_keys(documents: DataFrame, keys: DataFrame) -> tuple[DataFrame, Dat
 
 
 def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that are ``kept`` by ``verdicts``, which hold a row key for each document.
+    """The documents that ``verdicts`` on their row keys call ``kept``, and those without a verdict.
 
-    Of rows that are alike in id and text, at most one stays.
+    Of judged rows that are alike in id and text, at most one stays.
     """
     changes = materialize(
         verdicts.groupBy(*ROW_KEY)
-        .agg(F.max("kept").alias("keeps_one"), F.min("kept").alias("keeps_all"))
-        .where("NOT keeps_all")
+        .agg(F.max("kept").alias("keeps_one"), F.count("*").alias("n_rows"))
+        .where("n_rows > 1 OR NOT keeps_one")
     )
     _, untouched = split_by_keys(documents, changes)
     if (repeated := changes.where("keeps_one")).isEmpty():

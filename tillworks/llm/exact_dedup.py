@@ -39,7 +39,7 @@ def find_copies(
     ``bucket_bytes`` defaults to what the session wants a task to read. Fewer ``key_bits`` make for
     longer chains, never for other results.
     """
-    index = _build_index(documents, bucket_bytes or task_bytes(documents.sparkSession), key_bits)
+    index = build_index(documents, bucket_bytes or task_bytes(documents.sparkSession), key_bits)
     verdicts = index.where("pages = 1").unionByName(_reconciled(index.where("pages > 1")))
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash")
 
@@ -49,7 +49,8 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     return keep_rows(documents, find_copies(documents).where("group_size > 1"))
 
 
-def _build_index(documents: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
+def build_index(documents: DataFrame, bucket_bytes: int, key_bits: int = 64) -> DataFrame:
+    """Store an entry for each document under its ``bucket``, ``page``, ``key`` and ``link``."""
     entries = materialize(
         _entries(documents, key_bits).withColumn("n_bytes", F.octet_length("text")).drop("text")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Bounds the directory, and so what is collected and broadcast, to about a million slots.
 MAX_DEPTH = 20
-# Loads are measured so many bits deeper than even keys would need, to let uneven ones split further.
+# Loads are measured so many bits deeper than even keys would need, so uneven ones can split further.
 _SPARE_DEPTH = 3
 
 
@@ -30,7 +30,7 @@ class Directory:
 
     @classmethod
     def fit(cls, loads: DataFrame, total_load: int, capacity: int) -> Self:
-        """Grow a directory for rows with a ``key`` and a ``load``. Only sums by slot are collected."""
+        """Grow a directory for rows of ``key`` and ``load``. Only sums by slot are collected."""
         finest = min(MAX_DEPTH, (total_load // capacity).bit_length() + _SPARE_DEPTH)
         measured = dict(loads.groupBy(_slot(finest)).agg(F.sum("load")).collect())
         return cls.grow([measured.get(slot, 0) for slot in range(2**finest)], capacity)

@@ -65,8 +65,9 @@ def top_inner_products(
         return _scan_tiles(asking, candidates, rotation, n_leading, k)
 
     unbarred = {"bar": F.lit(NO_BAR), "bar_id": F.lit(NO_BAR)}
-    nearest = materialize(_ranked(search(queries.withColumns(unbarred | {"block": F.expr("0L")})), k))
-    bars = nearest.where(F.col("rank") == k).selectExpr("number", "score AS bar", "vec_id AS bar_id")
+    at_first_block = queries.withColumns(unbarred | {"block": F.lit(0).cast("long")})
+    nearest = materialize(_ranked(search(at_first_block), k))
+    bars = nearest.where(f"rank = {k}").selectExpr("number", "score AS bar", "vec_id AS bar_id")
     longest = candidates.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
     in_reach = (
         queries.join(bars, "number", "left")
@@ -82,9 +83,8 @@ def top_inner_products(
 def _by_length(rows: DataFrame) -> DataFrame:
     """Store the usable vectors with their ``length``, and a ``number`` from 0 for the longest."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    measured = rows.select(
-        F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector")
-    ).withColumn("length", F.sqrt(squares))
+    typed = rows.selectExpr("CAST(vec_id AS long) AS id", "CAST(vector AS array<long>) AS vector")
+    measured = typed.withColumn("length", F.sqrt(squares))
     usable = where_parsed(measured, F.col("id").isNotNull() & (F.col("length") < _MAX_LENGTH))
     return number_rows(usable, [F.desc("length"), "id"], "number", after=-1)
 

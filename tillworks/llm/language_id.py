@@ -85,7 +85,8 @@ class LanguageIdentifier:
                 probability=chances.max(axis=1) * has_letters,
             )
 
-        return batches.map_texts(decide, text, "language string, probability double", _PORTION_BYTES)
+        returns = "language string, probability double"
+        return batches.map_texts(decide, text, returns, _PORTION_BYTES)
 
     def _logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts, has_letters = ngram_counts(texts)
@@ -158,7 +159,9 @@ def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
 
-def _after_epoch(state: np.ndarray, sample: DataFrame, idf: np.ndarray, learner: Ftrl) -> np.ndarray:
+def _after_epoch(
+    state: np.ndarray, sample: DataFrame, idf: np.ndarray, learner: Ftrl
+) -> np.ndarray:
     """The mean of the states that the shards reach, over the shards that changed each cell."""
 
     def learn(shard: pa.Table) -> pa.Table:

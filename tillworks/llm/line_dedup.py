@@ -36,7 +36,7 @@ class Chunking:
 
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each ``chunk`` that could be removed, with its ``document``, ``first_line`` and ``n_lines``."""
+    """Each removable ``chunk``, with its ``document``, ``first_line`` and ``n_lines``."""
     last = F.array_size("hashes")
     numbers = F.sequence(F.lit(1), last)
     ends = F.filter(numbers, lambda line: _ends_chunk(line, chunking) | (line == last))
@@ -122,7 +122,7 @@ def _without_cuts(documents: DataFrame) -> DataFrame:
     """Keep the stretches of lines before, between and after the ``cuts``, which may be null."""
     resumes = F.array_prepend(F.transform("cuts", lambda cut: cut.first_line + cut.n_lines), 1)
     pauses = F.array_append("cuts.first_line", F.size("lines") + 1)
-    stretches = F.zip_with(resumes, pauses, lambda start, stop: F.slice("lines", start, stop - start))
+    stretches = F.zip_with(resumes, pauses, lambda at, end: F.slice("lines", at, end - at))
     removed_lines = F.aggregate("cuts.n_lines", F.lit(0), lambda total, lines: total + lines)
     lines = F.when(F.col("cuts").isNotNull(), F.split("text", "\n"))
     return documents.withColumn("lines", lines).select(

@@ -4,8 +4,8 @@ Each step opens only as many sequences as the waiting pieces provably need, and
 
 1. Range-sorts the waiting pieces and the gaps of all sequences together, from the largest down.
 2. Sweeps that order. A gap goes on a stack, and a piece takes the top one, which is its successor:
-   the tightest free gap that holds it. The height of the stack is a prefix sum, so every range works
-   out the levels of its own rows, and a piece finds its gap by their common level.
+   the tightest free gap that holds it. The height of the stack is a prefix sum, so every range
+   works out the levels of its own rows, and a piece finds its gap by their common level.
 3. Settles conflicts by rank: of pieces with the same successor, the first in the order takes it and
    the next one takes the gap below.
 4. Shrinks the gaps by what they took. The pieces that met an empty stack wait for the next step.
@@ -115,7 +115,7 @@ def _line_up(state: DataFrame, census: _Census) -> DataFrame:
     are dropped for good.
     """
     longest, shortest = census.lengths[0], census.lengths[-1]
-    turns = F.least(F.greatest(F.expr(f"size div {longest}"), F.lit(1)), F.lit(census.turns_per_gap()))
+    turns = F.expr(f"least(greatest(size div {longest}, 1), {census.turns_per_gap()})")
     offers = F.sequence("size", F.col("size") - (turns - 1) * longest, F.lit(-longest))
     ordered = (
         state.where(F.col("size") >= shortest)
@@ -135,15 +135,16 @@ def _with_levels(line: DataFrame) -> DataFrame:
     run = ["range", *_SWEEP_ORDER]
     so_far = Window.orderBy("first_rank")
     height = F.sum("change").over(so_far) - F.col("change")
+    # The sum falls below 0 by as many pieces as have met an empty stack.
+    stacked = F.col("height") - F.min("height").over(so_far)
     runs = (
         line.groupBy(run)
         .agg(F.min("rank").alias("first_rank"), F.sum("kind").alias("change"))
         .withColumn("height", height)
-        # The sum falls below 0 by as many pieces as have met an empty stack.
-        .select(*run, "first_rank", (F.col("height") - F.min("height").over(so_far)).alias("stacked"))
+        .select(*run, "first_rank", stacked.alias("stacked"))
     )
-    level = F.expr("stacked + kind * (rank - first_rank) + greatest(kind, 0)")
-    return line.join(F.broadcast(runs), run).select(*_SWEEP_ORDER, "id", "whole", level.alias("level"))
+    level = F.expr("stacked + kind * (rank - first_rank) + greatest(kind, 0) AS level")
+    return line.join(F.broadcast(runs), run).select(*_SWEEP_ORDER, "id", "whole", level)
 
 
 def _matched(line: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ from tillworks.llm.bpe import PORTION_BYTES, Vocabulary
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
-def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int
+) -> DataFrame:
     """Encode each whole ``text``, add ``end_id``, and cut what exceeds ``capacity`` tokens.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids`` (as little-endian 32-bit integers). Only a document's first piece may be short.
 
-    A null or empty text is a piece of one token. Null ids and repeated rows are treated as any other.
+    A null or empty text is a piece of one token. Null ids and repeated rows are not special.
     """
 
     def cut(texts: pa.Array) -> pa.Array:
@@ -36,11 +38,12 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_
         )
         return batches.lists(pieces, piece_offsets)
 
-    return documents.select("doc_id", F.inline(batches.map_texts(cut, "text", _PIECES, PORTION_BYTES)))
+    pieces = batches.map_texts(cut, "text", _PIECES, PORTION_BYTES)
+    return documents.select("doc_id", F.inline(pieces))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces: each ``sequence_id`` with its ``ids`` and the ``offsets`` of its pieces."""
+    """Each ``sequence_id`` of packed pieces, with all its ``ids`` and the pieces' ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return (

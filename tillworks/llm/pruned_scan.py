@@ -72,8 +72,8 @@ def _scan_group(
 
         may_pass = _passes(np.floor(bounds[rows, columns]), ids, bars[:, asking])
         open_pairs = np.flatnonzero(may_pass & (ids != queries.ids[asking]))
-        asking, ids = asking[open_pairs], ids[open_pairs]
-        scores = exact_products(queries.values, asking, candidates.values, start + columns[open_pairs])
+        asking, ids, places = asking[open_pairs], ids[open_pairs], start + columns[open_pairs]
+        scores = exact_products(queries.values, asking, candidates.values, places)
         found = np.stack([asking, scores, ids])[:, _passes(scores, ids, bars[:, asking])]
         best, start = _keep_best(np.hstack([best, found]), bars, k), stop
     return best

@@ -1,4 +1,4 @@
-"""The corpus operators applied to a dataset: a folder that holds each input as ``<table>.parquet``."""
+"""The corpus operators applied to a dataset: a folder with each input as ``<table>.parquet``."""
 
 import os
 
@@ -36,7 +36,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def load_vocabulary(folder: str | None = None) -> Vocabulary:
     """The standard vocabulary, from a folder that defaults to the variable ``TOKENIZER_DIR``."""
-    return Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return Vocabulary.from_file(os.path.join(folder, VOCABULARY_FILE))
 
 
 def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifier:
@@ -100,7 +101,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read(spark, data_dir, "documents")
         .select("doc_id", _in_fold(0, of=5).alias("held_out"), guess)
-        .selectExpr("doc_id", "held_out", "guess.language AS lang_pred", "guess.probability AS score")
+        .select("doc_id", "held_out", "guess.*")
+        .withColumnsRenamed({"language": "lang_pred", "probability": "score"})
     )
 
 

@@ -16,17 +16,17 @@ def with_latest_offer(rows: DataFrame, block_messages: int = BLOCK_MESSAGES) ->
     others, so a key may be very frequent.
     """
     blocks = rows.withColumn("block", F.expr(f"number div {block_messages}"))
-    in_block = Window.partitionBy("key", "block").orderBy("number")
-    among_blocks = Window.partitionBy("key").orderBy("block")
     before = Window.unboundedPreceding, -1
+    earlier_rows = Window.partitionBy("key", "block").orderBy("number").rangeBetween(*before)
+    earlier_blocks = Window.partitionBy("key").orderBy("block").rowsBetween(*before)
     carried = (
         blocks.groupBy("key", "block")
         .agg(F.max("offer").alias("offer"))
-        .select("key", "block", F.max("offer").over(among_blocks.rowsBetween(*before)).alias("carry"))
+        .select("key", "block", F.max("offer").over(earlier_blocks).alias("carry"))
         .where("carry IS NOT NULL")
     )
     return (
-        blocks.withColumn("latest", F.max("offer").over(in_block.rangeBetween(*before)))
+        blocks.withColumn("latest", F.max("offer").over(earlier_rows))
         .join(carried, ["key", "block"], "left")
         .select(*rows.columns, F.coalesce("latest", "carry").alias("latest"))
     )
@@ -36,10 +36,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
     """Each ``number`` with its ``thread`` (the number of its root), ``position`` and ``depth``.
 
     ``messages`` is a stored frame of ``number`` and ``parent``, which is a lower number or null.
-    Positions count from 0: a message, then each of its replies in turn with all that follows from it.
+    Positions count from 0: a message, then each of its replies with all that follows from that.
 
-    A tour of a tree enters and leaves each message once, and each stop knows the one before. Pointer
-    doubling adds up the way back to the root in log2(size) joins, in which no key repeats.
+    A tour of a tree enters and leaves each message once, and each stop knows the one before.
+    Pointer doubling adds up the way back to the root in log2(size) joins, in which no key repeats.
     """
     tour = materialize(_tour(messages))
     while not tour.where("stop % 2 = 0 AND back IS NOT NULL").isEmpty():

@@ -59,7 +59,8 @@ class Sentences:
     def words_of(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat words of some sentences, and their offsets."""
         lengths = np.diff(self.offsets)[sentences]
-        return self.words[ragged.spans(self.offsets[sentences], lengths)], ragged.offsets_of(lengths)
+        places = ragged.spans(self.offsets[sentences], lengths)
+        return self.words[places], ragged.offsets_of(lengths)
 
 
 def _code_of(character: str) -> int:

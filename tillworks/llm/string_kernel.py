@@ -82,7 +82,8 @@ class SubsequenceKernel:
     def _occurrences(self, words: pa.Array) -> np.ndarray:
         letters, offsets = batches.unpack(words, np.int32)
         marks = np.tile([_WORD_START, _WORD_END], len(words))
-        codes = ragged.scramble(np.insert(letters, offsets.repeat(2)[1:-1], marks).astype(np.uint64))
+        marked = np.insert(letters, offsets.repeat(2)[1:-1], marks)
+        codes = ragged.scramble(marked.astype(np.uint64))
         offsets = offsets + 2 * np.arange(len(offsets))
         owners = ragged.owners_of(offsets)
         room = offsets[owners + 1] - np.arange(len(codes))

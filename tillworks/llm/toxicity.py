@@ -34,7 +34,7 @@ class Training:
     """How the machine is fitted.
 
     It sees at most ``per_label`` whole texts of each class. What is collected is bounded by that,
-    times ``landmarks``, times ``passes``. ``cost`` weighs a mistake against the size of the weights.
+    times ``landmarks``, times ``passes``. ``cost`` weighs mistakes against large weights.
     """
 
     per_label: int = 2000
@@ -100,7 +100,7 @@ class ToxicityClassifier:
     def _worst_sentences(
         self, examples: DataFrame, projection: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The features of the worst sentence of each text that has one, and if the text is toxic."""
+        """For each text with words, the features of its worst sentence and whether it is toxic."""
         width = projection.shape[1]
 
         def features_of(texts: pa.Array) -> pa.Array:
@@ -108,13 +108,14 @@ class ToxicityClassifier:
             has_any = np.diff(sentences.text_offsets) > 0
             ranked = np.lexsort((-self._sums(sentences), ragged.owners_of(sentences.text_offsets)))
             words, offsets = sentences.words_of(ranked[sentences.text_offsets[:-1][has_any]])
-            terms = self.kernel.project(sentences.vocabulary.take(words), self.landmarks, projection)
+            spelt = sentences.vocabulary.take(words)
+            terms = self.kernel.project(spelt, self.landmarks, projection)
             features = ragged.reduce_each(np.add, terms, offsets).astype(np.float32)
             return batches.pack(features.ravel(), ragged.offsets_of(has_any * width))
 
         features = batches.map_texts(features_of, "text", "binary", _PORTION_BYTES // 2)
-        rows = examples.select(features.alias("features"), "label", "draw").toArrow().sort_by("draw")
-        values, offsets = batches.unpack(rows["features"], np.float32)
+        rows = examples.select(features.alias("worst"), "label", "draw").toArrow().sort_by("draw")
+        values, offsets = batches.unpack(rows["worst"], np.float32)
         return values.reshape(-1, width), rows["label"].to_numpy()[np.diff(offsets) > 0] == 1
 
 

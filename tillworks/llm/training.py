@@ -62,4 +62,5 @@ def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
         return 1.0
     doubt = 1 / (n_rows + 1)
     targets = (1 - doubt) * np.eye(n_classes)[classes] + doubt / n_classes
-    return float(max(_TEMPERATURES, key=lambda value: (targets * log_softmax(logits / value)).sum()))
+    likelihoods = [(targets * log_softmax(logits / value)).sum() for value in _TEMPERATURES]
+    return float(_TEMPERATURES[np.argmax(likelihoods)])

@@ -29,7 +29,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class WordBlock:
-    """Some ``documents`` without their texts, their flat ``words``, and the ``offsets`` of those."""
+    """Some ``documents`` without texts, their flat ``words``, and the ``offsets`` of those."""
 
     number: int
     documents: pa.RecordBatch
