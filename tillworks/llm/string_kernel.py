@@ -51,7 +51,7 @@ class SubsequenceKernel:
         """The features of UTF-32 words. The work is in proportion to their length."""
         occurrences = np.sort(self._occurrences(words))
         runs = ragged.runs_of(occurrences >> _SKIP_BITS)
-        decays = self.decay ** np.arange(2**_SKIP_BITS)
+        decays = self.decay ** np.arange(2.0**_SKIP_BITS)
         weights = ragged.reduce_each(np.add, decays[occurrences & 2**_SKIP_BITS - 1], runs)
         cells = occurrences[runs[:-1]] >> _SKIP_BITS
         owners, hashes = cells & 2**_WORD_BITS - 1, cells >> _WORD_BITS

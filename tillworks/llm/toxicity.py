@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import batches, ragged, training
+from tillworks.llm.landmarks import choose_landmarks
 from tillworks.llm.sentences import Sentences
 from tillworks.llm.string_kernel import Spectrum, SubsequenceKernel
 from tillworks.llm.svm import fit_svm, nystroem_map
@@ -33,14 +34,16 @@ _CLEAN_MARGIN = -1.0
 class Training:
     """How the machine is fitted.
 
-    It sees at most ``per_label`` whole texts of each class. What is collected is bounded by that,
-    times ``landmarks``, times ``passes``. ``cost`` weighs mistakes against large weights.
+    It sees at most ``per_label`` whole texts of each class. Each of the ``passes`` collects one
+    number per text and landmark; those are the ``suspects`` and their ``look_alikes``. ``cost``
+    weighs mistakes against large weights.
     """
 
     per_label: int = 2000
-    landmarks: int = 256
+    suspects: int = 192
+    look_alikes: int = 128
     passes: int = 4
-    cost: float = 4.0
+    cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -62,13 +65,14 @@ class ToxicityClassifier:
         a text with words, nothing is learned and every text scores as clean.
         """
         examples = _labelled_sample(documents, labels, settings.per_label)
-        words, evidence = _landmark_words(examples, settings.landmarks)
-        model = cls(settings.kernel, settings.kernel.spectrum(words), evidence)
+        kernel = settings.kernel
+        words, guesses = choose_landmarks(examples, kernel, settings.suspects, settings.look_alikes)
+        model = cls(kernel, kernel.spectrum(words), guesses)
         if not len(words):
             return model
 
-        projection = nystroem_map(settings.kernel.matrix(words, model.landmarks))
-        model = replace(model, coefficients=projection @ (projection.T @ evidence))
+        projection = nystroem_map(kernel.matrix(words, model.landmarks))
+        model = replace(model, coefficients=projection @ (projection.T @ guesses))
         # The empty sentence is clean.
         clean = np.zeros((1, projection.shape[1]))
         for _ in range(settings.passes):
@@ -133,40 +137,6 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     return materialize(one_each.repartition(training.SHARDS))
 
 
-def _landmark_words(examples: DataFrame, count: int) -> tuple[pa.Array, np.ndarray]:
-    """The words that lean most surely towards toxic texts, each with the evidence for that.
-
-    Distinct sentences are counted, so that copies of one text do not pass for evidence. The lean is
-    the lower Wilson bound of the share of a word's sentences that stand in toxic texts.
-    """
-
-    def split(texts: pa.Array) -> pa.Array:
-        found = Sentences.of(texts)
-        words = batches.lists(found.vocabulary.take(found.words), found.offsets)
-        return batches.lists(words, found.text_offsets)
-
-    sentences = batches.map_texts(split, "text", "array<array<binary>>", _PORTION_BYTES)
-    counts = materialize(
-        examples.select("label", F.explode(sentences).alias("words"))
-        .groupBy(F.sort_array("words").alias("words"))
-        .agg(F.min("label").alias("label"))
-        .select("label", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    )
-    usual_share = counts.agg(F.sum("toxic") / F.sum("all")).first()[0] or 0
-    lower_bound = F.expr("(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / all) + 1)) / (all + 4)")
-    best = (
-        counts.select("word", (lower_bound - usual_share).alias("evidence"))
-        .where(F.lit(0 < usual_share < 1))
-        .orderBy(F.desc("evidence"), "word")
-        .limit(count)
-        .toArrow()
-    )
-    evidence = best["evidence"].to_numpy()
-    return best["word"].combine_chunks(), (evidence - evidence.min(initial=0)) ** 2
-
-
 def _separate(toxic: np.ndarray, clean: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Fit the machine, with the same total cost for each class."""
     sizes = np.array([len(toxic), len(clean)])
