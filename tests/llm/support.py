@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
+SYLLABLES = "ba ke li mo nu ra se".split()
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
@@ -32,7 +33,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("own") for name in names})
 
 
-def prose(seed: int, n_words: int, syllables: Sequence[str] = "ba ke li mo nu ra se".split()) -> str:
+def prose(seed: int, n_words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """Invented words, in sentences of about eight."""
     chance = random.Random(seed)
     words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))

@@ -58,7 +58,7 @@ def test_no_messages_make_no_conversations(spark):
     assert format_conversations(link_messages(frame(spark, [], MESSAGES))).collect() == []
 
 
-@pytest.mark.parametrize("text", ["```\n>>> 1 > 0\n```\nSee?", "As I wrote:\nno quotation", "a > b"])
+@pytest.mark.parametrize("text", ["```\n>>> 1 > 0\n```\nSee?", "As I wrote:\nno quote", "a > b"])
 def test_text_that_only_looks_like_a_quotation_stays(text):
     body, passages = split_message(text)
     assert body == text and {level for level, *_ in passages} == {0}
@@ -86,6 +86,6 @@ def test_the_reply_order_is_that_of_a_walk_through_each_tree(spark):
 
 def test_the_latest_offer_is_carried_over_blocks_without_any(spark):
     offer = F.when(F.col("id").isin(2, 3, 17), F.col("id")).alias("offer")
-    rows = spark.range(20).select(F.col("id").alias("number"), F.lit("frequent").alias("key"), offer)
+    rows = spark.range(20).select(F.col("id").alias("number"), F.lit("hot").alias("key"), offer)
     found = rows_of(with_latest_offer(rows, block_messages=4), "number", "latest")
     assert [latest for _, latest in found] == [None] * 3 + [2] + [3] * 14 + [17] * 2

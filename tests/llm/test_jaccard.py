@@ -20,7 +20,8 @@ def edited(text, seed, changes):
 def corpus():
     numbered = [f"w{number}" for number in range(400)]
     texts = [
-        *(None, "", " \t\n", "Two words", "two\vWORDS", "two", "É b c", "é b c", "a a a", "a a a a"),
+        *(None, "", " \t\n", "Two words", "two\vWORDS", "two"),
+        *("É b c", "é b c", "a a a", "a a a a"),
         # Nine of ten three-word shingles, right at a threshold, and eight of ten.
         *(" ".join(numbered[:length]) for length in (12, 11, 10)),
         # A chain in which only neighbours are linked.

@@ -41,7 +41,8 @@ def by_brute_force(chunks, keep_first):
 def test_removals_match_a_pass_through_all_chunks(spark, keep_first):
     documents = with_clashing_columns(frame(spark, ROWS))
     expected = by_brute_force(line_chunks(documents).collect(), keep_first)
-    assert rows_of(remove_repeated_chunks(documents, keep_first=keep_first)) == in_any_order(expected)
+    results = remove_repeated_chunks(documents, keep_first=keep_first)
+    assert rows_of(results) == in_any_order(expected)
 
 
 def test_a_passage_is_found_wherever_it_is_shifted_to(spark, as_if_large):

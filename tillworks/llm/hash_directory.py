@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Bounds the directory, and so what is collected and broadcast, to about a million slots.
 MAX_DEPTH = 20
-# Loads are measured so many bits deeper than even keys would need, so uneven ones can split further.
+# Loads are measured so many bits deeper than even keys need, so uneven ones can split further.
 _SPARE_DEPTH = 3
 
 
