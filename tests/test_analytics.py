@@ -153,6 +153,12 @@ class TestForecast:
         for region, day, _, baseline, predicted in results.collect():
             assert baseline == predicted == (100 * day.weekday() if region == "NORTH" else 0)
 
+    def test_it_learns_from_sales_of_any_age(self, spark):
+        long_ago = AS_OF - timedelta(weeks=60, days=1)
+        star = star_of(spark, [Purchase("C1", AS_OF), Purchase("C1", long_ago)])
+        selling = forecast.backtest(star, AS_OF).where("forecast_sales > 0")
+        assert long_ago.weekday() in {day.weekday() for day in column_of(selling, "sale_date")}
+
     def test_refunds_do_not_make_it_negative(self, spark):
         purchases = [Purchase("C1", AS_OF, "-5"), Purchase("C1", AS_OF, "50", region="SOUTH")]
         results = forecast.backtest(star_of(spark, purchases), AS_OF)

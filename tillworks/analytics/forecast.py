@@ -19,7 +19,6 @@ from tillworks.warehouse.model import Star
 log = logging.getLogger(__name__)
 
 HORIZON_WEEKS = 4
-HISTORY_WEEKS = 52
 BASELINE_WEEKS = 8
 
 # The half-lives to choose from, and how many weeks back their trial forecasts are made.
@@ -62,8 +61,7 @@ def backtest(star: Star, last_day: date) -> DataFrame:
     The baseline is the mean of the same weekday in the last eight weeks. Both errors are logged.
     """
     first, last = last_day + timedelta(days=1), last_day + timedelta(weeks=HORIZON_WEEKS)
-    period = F.col("full_date").between(first - timedelta(weeks=HISTORY_WEEKS), last)
-    days = materialize(region_days(star.during(period)))
+    days = materialize(region_days(star.during(F.col("full_date") <= last)))
     model = SalesModel.fit(days, last_day)
     baseline = (
         _history(days, last_day)
@@ -98,7 +96,7 @@ def forecast_errors(results: DataFrame) -> dict[str, float | None]:
 def _history(days: DataFrame, last_day: date) -> DataFrame:
     weeks_ago = F.floor(F.date_diff(F.lit(last_day), "sale_date") / 7)
     dated = days.withColumns({"weeks_ago": weeks_ago, "weekday": F.weekday("sale_date")})
-    return dated.where(weeks_ago.between(0, HISTORY_WEEKS - 1))
+    return dated.where(weeks_ago >= 0)
 
 
 def _weekly_level(half_life: Column, age: Column) -> Column:
