@@ -10,15 +10,17 @@ from datetime import date
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import storage
 from tillworks.functions.dates import utc_iso_time
 from tillworks.lake.raw import RawZone
 from tillworks.lake.zones import Lake
+from tillworks.operators.constraints import ConstraintError
 from tillworks.operators.frames import union_all
 from tillworks.operators.validation import require_columns
+from tillworks.plans.execution import materialize, store
 from tillworks.schemas import INSTANT, LONG, TEXT_FIELDS, TRANSACTION_COLUMNS, schema
 from tillworks.sources.paged_api import PagedApi
 
@@ -27,10 +29,10 @@ from tillworks.sources.paged_api import PagedApi
 class Extract:
     """The pulls from one system, known by its ``name``.
 
-    ``cursor`` is a column of the source that is never null and only grows, such as a sequence
-    number or a time of insertion. Its bounds reach the source as filters. For a source that Spark
-    would read in one task, such as a database, the new range of a number or a time is cut into as
-    many filters as there are to be ``connections``.
+    ``cursor`` is a column of the source that is never null and never falls, such as a sequence
+    number or a day of insertion; any number of rows may share a value. Its bounds reach the source
+    as filters. For a source that Spark would read in one task, such as a database, the new range of
+    a number or a time is cut into as many filters as there are to be ``connections``.
     """
 
     lake: Lake
@@ -44,34 +46,38 @@ class Extract:
         return record or {"pull": None, "reached": None}
 
     def pull(self, source: DataFrame, until: int | str | date | None = None) -> None:
-        """Land the rows of ``source`` that lie beyond the bookmark.
+        """Land the rows of ``source`` that no pull has landed yet, up to the cursor ``until``.
 
-        Where rows may still be added at the cursor's highest values, give the last complete value
-        as ``until``. Rows land under their own ``ingestion_date`` if they have one, else today's.
+        Rows may have been added at the bookmark's own value. So that value is read again, and the
+        rows that were landed for it are taken away, each as often as it came. Rows land under their
+        own ``ingestion_date`` if they have one, else today's. A null cursor is an error.
 
         The files are staged, the bookmark is advanced, and then the files are moved into the zone.
         A pull that stops early is thus either repeated or finished by the next; no row lands twice.
         """
         require_columns(source, (*TRANSACTION_COLUMNS, self.cursor))
-        position, kind = F.col(self.cursor), source.schema[self.cursor].dataType
         bookmark = self.bookmark()
         if bookmark["pull"] is not None:
             self._publish(bookmark["pull"])
-            source = source.where(position > F.lit(bookmark["reached"]).cast(kind))
-        if until is not None:
-            source = source.where(position <= F.lit(until).cast(kind))
-
-        highest = F.max(position)
-        as_text = utc_iso_time(highest) if kind == INSTANT else highest.cast("string")
-        first, last, reached = source.agg(F.min(position), highest, as_text).first()
+        rows, reached = self._read(source, bookmark["reached"], until)
         if reached is None:
             return
-        rows = self._in_slices(source.where(position <= F.lit(reached).cast(kind)), first, last)
+        landed = rows.limit(0)
+        if bookmark["pull"] is not None:
+            landed = self.lake.spark.read.parquet(self._path(f"last-rows-{bookmark['pull']}"))
+        is_repeat = F.col("position").eqNullSafe(bookmark["reached"])
+        new = rows.where(~is_repeat).union(rows.where(is_repeat).exceptAll(landed))
+        if new.isEmpty():
+            return
 
-        advanced = {"pull": uuid.uuid4().hex, "reached": reached}
-        self._staging(advanced["pull"]).land_rows(_as_delivered(rows))
+        pull = uuid.uuid4().hex
+        last_rows = new.union(landed).where(F.col("position") == reached)
+        store(last_rows, self._path(f"last-rows-{pull}"))
+        day = F.coalesce("ingestion_date", F.current_date())
+        self._staging(pull).land_rows(new.withColumn("ingestion_date", day))
+        advanced = {"pull": pull, "reached": reached}
         storage.write_record(self.lake.spark, self._path("bookmark.json"), advanced)
-        self._publish(advanced["pull"])
+        self._publish(pull)
 
     def pull_api(self, api: PagedApi, until: int | str | None = None) -> None:
         """``pull`` from an interface, which is told the bookmark. Its cursor is a whole number."""
@@ -79,6 +85,34 @@ class Extract:
         after = self.bookmark()["reached"]
         self.pull(api.read(self.lake.spark, columns, after, self.connections), until)
 
+    def _read(self, source: DataFrame, start: str | None, end: Any) -> tuple[DataFrame, str | None]:
+        """A stored copy of the rows in a range, as text, and the greatest ``position`` in it."""
+        cursor, kind = F.col(self.cursor), source.schema[self.cursor].dataType
+
+        def as_text(value: Column) -> Column:
+            return utc_iso_time(value) if kind == INSTANT else value.cast("string")
+
+        if start is not None:
+            source = source.where(cursor.isNull() | (cursor >= F.lit(start).cast(kind)))
+        if end is not None:
+            source = source.where(cursor.isNull() | (cursor <= F.lit(end).cast(kind)))
+        first, last, reached, unplaced = source.agg(
+            F.min(cursor), F.max(cursor), as_text(F.max(cursor)), F.count_if(cursor.isNull())
+        ).first()
+        if unplaced:
+            raise ConstraintError(f"{unplaced} rows of {self.name} have no {self.cursor}")
+        if reached is None:
+            return source, None
+
+        own_day = F.col("ingestion_date") if "ingestion_date" in source.columns else F.lit(None)
+        rows = self._in_slices(source.where(cursor <= F.lit(reached).cast(kind)), first, last)
+        texts = rows.select(
+            *(F.col(name).cast("string") for name in TRANSACTION_COLUMNS),
+            own_day.cast("date").alias("ingestion_date"),
+            as_text(cursor).alias("position"),
+        )
+        return materialize(texts), reached
+
     def _in_slices(self, rows: DataFrame, first: Any, last: Any) -> DataFrame:
         """The same rows as a union of ranges. The outer ones are open, so that none is missed."""
         steps = range(1, self.connections)
@@ -90,20 +124,15 @@ class Extract:
         return union_all(map(rows.where, (position <= cuts[0], *inner, position > cuts[-1])))
 
     def _publish(self, pull: str) -> None:
-        spark = self.lake.spark
-        for staged in storage.glob(spark, storage.join(self._staging(pull).path, "*=*", "*.csv")):
+        def landed(staged: str) -> str:
             date_folder, file_name = staged.split("/")[-2:]
-            landed = storage.join(self.lake.raw.path, date_folder, f"{self.name}-{file_name}")
-            storage.move(spark, staged, landed)
+            return storage.join(self.lake.raw.path, date_folder, f"{self.name}-{file_name}")
+
+        spark, pattern = self.lake.spark, storage.join(self._staging(pull).path, "*=*", "*.csv")
+        storage.move_all(spark, {file: landed(file) for file in storage.glob(spark, pattern)})
 
     def _staging(self, pull: str) -> RawZone:
         return RawZone(self.lake.spark, self._path(f"pull-{pull}"))
 
     def _path(self, name: str) -> str:
         return storage.join(self.lake.root, "_extracts", self.name, name)
-
-
-def _as_delivered(rows: DataFrame) -> DataFrame:
-    own_day = F.col("ingestion_date") if "ingestion_date" in rows.columns else F.lit(None)
-    day = F.coalesce(own_day.cast("date"), F.current_date()).alias("ingestion_date")
-    return rows.select(*(F.col(name).cast("string") for name in TRANSACTION_COLUMNS), day)

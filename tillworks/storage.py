@@ -2,7 +2,10 @@
 
 import json
 import tempfile
+import time
 import uuid
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -10,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from tillworks.session import is_local
 
+_RENAMES_AT_ONCE = 16
+
 
 def join(root: str, *parts: str) -> str:
     """A path or URI below ``root``."""
@@ -58,6 +63,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """``move`` each source to its target. Renames mostly wait, so several run at a time."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda source: move(spark, source, targets[source]), targets))
+
+
+def date_in_order(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Mark files as modified now, each later than the one before."""
+    for path in paths:
+        time.sleep(0.001)
+        files, location = _locate(spark, path)
+        files.setTimes(location, time.time_ns() // 10**6, -1)
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The content of a small JSON file, or None if there is no such file."""
     files, location = _locate(spark, path)
