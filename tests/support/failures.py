@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pytest
@@ -29,3 +30,11 @@ def failing(
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(owner, name, faulty)
         yield
+
+
+def spoil_files(folder: str) -> None:
+    """Make the Parquet files in a folder unreadable, so that whatever opens one fails."""
+    files = list(Path(folder).glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("deliberately corrupted, made up for the test")

@@ -110,14 +110,24 @@ def test_a_line_must_be_exactly_one_standard_object(spark):
 def test_values_keep_their_json_spelling(apply):
     expected = {'{"a": "x"}': "x", '{"a": 2}': "2", '{"a": 2.0}': "2.0", '{"a": [1]}': "[1]"}
     expected |= {'{"a": null}': None, '{"A": 1}': None}
-    assert apply(lambda line: json_text.value_text(F.parse_json(line), "a"), expected) == expected
+    for number in ("1.50", "1.5", "1E+2", "-0", "1e400", "1" * 40, "1" * 39 + "2"):
+        expected[f'{{"b": {{"a": 7.0}}, "c": "\\"a\\": 8", "a": {number}}}'] = number
+    found = apply(lambda line: json_text.value_text(line, F.parse_json(line), "a"), expected)
+    assert found == expected
+
+
+def test_a_number_is_a_number_however_large(apply):
+    expected = {"1e400": "number", '"Infinity"': "string", "null": "null", "[1]": "array"}
+    assert apply(lambda value: json_text.json_type(F.parse_json(value)), expected) == expected
 
 
 def test_setting_a_field_keeps_all_others(apply):
     record = {"kept": None, "nested": {"a": [1.5, None, "\u00e9\n"]}, "": True, "note": "old"}
 
     def renote(line):
-        return json_text.json_with_fields(F.parse_json(line), {"note": F.lit("new")})
+        return json_text.json_with_fields(line, F.parse_json(line), {"note": F.lit("new")})
 
-    (written,) = apply(renote, [json.dumps(record)]).values()
-    assert json.loads(written) == record | {"note": "new"}
+    extreme = f'{{"a": 1e400, "b": [-{"1" * 40}, "2e5"], "c": 0.{"3" * 50}, "note": 1E2}}'
+    for line, written in apply(renote, [json.dumps(record), extreme]).items():
+        expected = json.loads(line, parse_float=Decimal) | {"note": "new"}
+        assert json.loads(written, parse_float=Decimal) == expected

@@ -9,9 +9,10 @@ import pytest
 
 from tests.support.builders import HEADER, data_files, frame, sale, text_rows, write_csv
 from tests.support.compare import column_of, rows_of
-from tests.support.failures import failing
+from tests.support.failures import failing, spoil_files
 from tillworks import storage
 from tillworks.lake.batch import run_batch_job
+from tillworks.lake.compaction import compact, compact_and_report
 from tillworks.lake.extract import Extract
 from tillworks.lake.merge import merge_and_list_changes, merge_sales
 from tillworks.lake.replay import replay_quarantine
@@ -38,6 +39,11 @@ def test_sales_are_summed_exactly_and_rounded_once(spark):
     assert column_of(daily_totals(valid_sales(text_rows(spark, sales))), "total_sales") == [1.01]
 
 
+def test_the_bound_on_amounts_is_judged_by_their_digits(spark):
+    rows = text_rows(spark, [sale(text, transaction_amount=text) for text in ("9" * 22, "1e22")])
+    assert column_of(valid_sales(rows), "transaction_id") == ["9" * 22]
+
+
 def test_the_accepted_payment_methods_can_be_changed(spark):
     rows = text_rows(spark, [sale("T1"), sale("T2", payment_method="Voucher")])
     assert column_of(valid_sales(rows, rules=lake_rules(["Voucher"])), "transaction_id") == ["T2"]
@@ -67,6 +73,11 @@ class TestBatchJob:
             run_batch_job(spark, str(source), output)
         assert rows_of(spark.read.parquet(output), "month", "day") == [(9, 2)]
 
+    def test_a_header_in_upper_case_is_wrong_too(self, spark, tmp_path):
+        source = write_csv(tmp_path / "in.csv", [sale("T1")], header=HEADER.upper())
+        with pytest.raises(ConstraintError, match="Wrong CSV header"):
+            run_batch_job(spark, source, str(tmp_path / "out"))
+
     def test_a_folder_with_other_content_is_not_replaced(self, spark, tmp_path):
         source = write_csv(tmp_path / "in.csv", [sale("T1")])
         with pytest.raises(FileExistsError, match="in.csv"):
@@ -166,6 +177,10 @@ class TestMerge:
         assert rows_of(lake.curated.read()) == rows_of(daily_totals(lake.processed.read()))
         assert merge_sales(lake, late) == set()
 
+    def test_days_without_one_of_the_ids_are_not_opened(self, lake, late):
+        spoil_files(f"{lake.processed.path}/year=2026/month=9/day=3")
+        assert merge_sales(lake, late) == {(2026, 9, day) for day in (1, 2, 3)}
+
     def test_nothing_is_merged_into_a_half_rebuilt_lake(self, spark, lake):
         screened = screen_rows(text_rows(spark, [sale("T1")]))
         with failing(Lake, "publish_totals"):
@@ -174,6 +189,21 @@ class TestMerge:
             merge_sales(lake, sales_in(screened))
 
 
+def test_compaction_leaves_the_files_that_a_day_needs_and_every_row(spark, lake):
+    def merge(*sales):
+        return merge_sales(lake, sales_in(screen_rows(text_rows(spark, sales))))
+
+    merge(sale("T0"), sale("T1"), sale("other day", transaction_date="2026-09-02"))
+    for number in (2, 3, 4):
+        merge(sale(f"T{number}"))
+    rows, files = rows_of(lake.processed.read()), data_files(lake.processed.path)
+    report = compact_and_report(lake, rows_per_file=2)
+    assert rows_of(report, "files_before", "files_after", "total_sales") == [(1, 1, 10), (4, 3, 50)]
+    assert rows_of(lake.processed.read()) == rows
+    assert [Path(file).parent.name for file in files & data_files(lake.processed.path)] == ["day=2"]
+    assert compact(lake, rows_per_file=2) == merge(sale("T3")) == set()
+
+
 class TestReplay:
     @pytest.fixture
     def loaded(self, spark, lake):
@@ -220,6 +250,17 @@ class TestExtract:
         assert column_of(lake.raw.rows(), "transaction_id") == ["T10", "T11", "T8", "T9"]
         assert data_files(lake.raw.path) == files
 
+    def test_rows_added_at_the_bookmark_land_once_even_if_they_are_equal(self, spark, lake):
+        extract, journal = Extract(lake, "tills", "ingestion_date"), []
+        for added in ([("T1", 1)], [("T2", 1)], [], [("T1", 1), ("T3", 2)], [("T3", 2)]):
+            journal += [(*sale(name).values(), date(2026, 9, day)) for name, day in added]
+            extract.pull(frame(spark, journal, DELIVERED_ROWS))
+        assert rows_of(lake.raw.rows()) == sorted(journal)
+
+    def test_a_row_without_a_cursor_is_an_error(self, lake, source):
+        with pytest.raises(ConstraintError, match="1 rows of tills have no row_id"):
+            Extract(lake, "tills", "row_id").pull(source.replace(9, None, "row_id"), until=10)
+
     @pytest.mark.parametrize("cursor", ["row_id", "timestamp_micros(row_id)"])
     def test_several_connections_read_every_row_once(self, lake, source, cursor):
         source = source.selectExpr("*", f"{cursor} AS position")

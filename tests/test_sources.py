@@ -101,7 +101,7 @@ class TestJournal:
         """Rewrites part 1 from its own rows, empties part 2, and adds to parts 3 and 5."""
         doubled = journal.table.read_below(1).withColumn("amount", F.col("amount") * 2)
         added = frame(journal.table.spark, [(3, 3), (5, 5)], AMOUNTS)
-        return journal.commit(doubled.union(added), [(1,), (2,)], batch={"feed": 7})
+        return journal.commit(doubled.union(added), [(1,), (2,)], marks={"feed": 7})
 
     @staticmethod
     def assert_changed(journal):
@@ -117,14 +117,26 @@ class TestJournal:
         assert {Path(file).parent.name for file in surviving} == {"part=3", "part=4"}
 
     @pytest.mark.parametrize("after", [False, True])
-    @pytest.mark.parametrize("step", ["overwrite_partitions", "append", "clear_partitions"])
+    @pytest.mark.parametrize("step", ["set_aside", "take_files"])
     def test_an_interrupted_change_is_finished_once(self, journal, step, after):
         with failing(ParquetTable, step, after=after):
             self.change(journal)
         self.assert_changed(journal)
 
+    @pytest.mark.parametrize("target", ["/rows/part=2", "/rows/part=3/", "/sums/part=5"])
+    def test_a_change_may_stop_between_any_two_renames(self, journal, target):
+        with failing(storage, "move", lambda _, source, destination: target in destination):
+            self.change(journal)
+        self.assert_changed(journal)
+
+    def test_each_row_is_written_once(self, spark, journal, tmp_path):
+        before = {Path(file).name for file in data_files(tmp_path)}
+        self.change(journal)
+        written = [file for file in data_files(tmp_path) if Path(file).name not in before]
+        assert {Path(file).parts[0] for file in written} == {"rows", "sums"}
+
     def test_an_interrupted_change_is_not_overwritten_by_the_next(self, journal):
-        with failing(ParquetTable, "append"):
+        with failing(ParquetTable, "take_files"):
             self.change(journal)
         with pytest.raises(RuntimeError, match="Recover"):
             self.change(journal)
@@ -140,11 +152,3 @@ class TestJournal:
         spark.range(1).toDF("amount").write.parquet(leftovers)
         self.change(journal)
         self.assert_changed(journal)
-
-    def test_compaction_merges_files_and_keeps_rows(self, spark, journal):
-        crumbs = spark.range(6, numPartitions=6).selectExpr("id AS amount", "9 AS part")
-        crumbs.write.partitionBy("part").parquet(journal.table.path, mode="append")
-        before = rows_of(journal.table.read())
-        assert journal.compact() == {(9,)}
-        assert len(data_files(journal.table.path)) == 5
-        assert rows_of(journal.table.read()) == before

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import matches
 
-# How the text of each JSON type other than a number begins.
-_TYPE_BY_INITIAL = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# How Spark's name for each JSON type other than a number begins.
+_JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
+
+# All up to the next number that stands outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# A variant holds a number with an exponent, or with very many digits, only as a double.
+_MAYBE_INEXACT = "[0-9][eE]|[0-9.]{38}"
 
 
 def field(record: Column, name: str, kind: str = "variant") -> Column:
@@ -30,25 +28,26 @@ def fields_of(record: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Which of JSON's six types a variant has."""
-    names = F.create_map(*(F.lit(text) for pair in _TYPE_BY_INITIAL.items() for text in pair))
-    named = F.try_element_at(names, F.substring(F.to_json(value), 1, 1))
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
     return F.coalesce(named, F.when(value.isNotNull(), "number"))
 
 
-def value_text(record: Column, name: str) -> Column:
-    """A string field unchanged, and any other value as its JSON text.
+def value_text(line: Column, record: Column, name: str) -> Column:
+    """A string field of a ``line``'s ``record`` unchanged, and any other value as its JSON text.
 
-    A variant prints 2.0 as 2. The fraction is put back, so that it does not pass for an integer.
+    A variant would print 1.50 as 1.5, so a number other than a plain integer is cut from the line.
     """
-    text = field(record, name, "string")
-    is_decimal = F.schema_of_variant(field(record, name)).startswith("DECIMAL")
-    lost_fraction = F.when(matches(text, "-?[0-9]{1,18}"), is_decimal)
-    return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
+    text, kind = field(record, name, "string"), F.schema_of_variant(field(record, name))
+    may_be_number = F.substring(text, 1, 1).isin(*"-0123456789I")
+    is_respelt = matches(kind, "DOUBLE|DECIMAL.*") | (text == "0")
+    as_written = F.get_json_object(_with_quoted_numbers(line, F.lit("")), f"$.{name}")
+    return F.when(may_be_number & is_respelt, as_written).otherwise(text)
 
 
 def is_string(record: Column, name: str) -> Column:
     """Whether a field is a JSON string."""
-    return F.to_json(field(record, name)).startswith('"')
+    return F.schema_of_variant(field(record, name)) == "STRING"
 
 
 def is_string_or_number(record: Column, name: str, text: Column) -> Column:
@@ -59,14 +58,27 @@ def is_string_or_number(record: Column, name: str, text: Column) -> Column:
     return ~F.substring(text, 1, 1).isin("{", "[", "t", "f") | is_string(record, name)
 
 
-def json_with_fields(record: Column, fields: Mapping[str, Column]) -> Column:
-    """The object as one line of JSON with ``fields`` set, replacing any of the same name.
+def json_with_fields(line: Column, record: Column, fields: Mapping[str, Column]) -> Column:
+    """A ``line``'s ``record`` as one line of JSON with ``fields`` set, replacing any of that name.
 
-    Everything else survives, including nulls and nested values. A null object counts as empty.
+    Everything else survives, including nulls, nested values and numbers of any size. A null object
+    counts as empty. Where a variant might round, numbers pass through it as marked strings.
     """
-    own = fields_of(F.coalesce(record, F.parse_json(F.lit("{}"))))
-    kept = F.map_filter(own, lambda name, _: ~name.isin(*fields))
+    mark = F.concat(F.hex(F.xxhash64(line)), F.lit(":"))
+    guarded = _with_fields(F.try_parse_json(_with_quoted_numbers(line, mark)), fields)
+    exact = F.regexp_replace(guarded, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+    usual = _with_fields(F.coalesce(record, F.parse_json(F.lit("{}"))), fields)
+    return F.when(record.isNotNull() & line.rlike(_MAYBE_INEXACT), exact).otherwise(usual)
+
+
+def _with_fields(record: Column, fields: Mapping[str, Column]) -> Column:
+    kept = F.map_filter(fields_of(record), lambda name, _: ~name.isin(*fields))
     added = F.map_from_arrays(
         F.lit(list(fields)), F.array(*(value.cast("variant") for value in fields.values()))
     )
     return F.to_json(F.map_concat(kept, added))
+
+
+def _with_quoted_numbers(line: Column, mark: Column) -> Column:
+    """Sound JSON with each number turned into a string that begins with ``mark``."""
+    return F.regexp_replace(line, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))

@@ -28,6 +28,12 @@ def to_int(text: Column, spelling: str = SIGNED_DIGITS) -> Column:
     return F.when(matches(text, spelling), text.try_cast("int"))
 
 
+def is_below_limit(text: Column, amount: Column) -> Column:
+    """Whether an amount's size is below the limit. Its digits decide if its double rounds up."""
+    fits = text.try_cast(EXACT_AMOUNT).isNotNull()
+    return F.when(F.abs(amount) == AMOUNT_LIMIT, fits).otherwise(F.abs(amount) < AMOUNT_LIMIT)
+
+
 def exact_amount(text: Column, amount: Column) -> Column:
     """An amount at six decimals, from its ``text`` and the double that the text was read as.
 

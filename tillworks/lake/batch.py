@@ -19,7 +19,7 @@ from tillworks.lake.rules import (
 from tillworks.operators.dedup import group_by_text
 from tillworks.operators.validation import RuleProfile
 from tillworks.plans.execution import materialize
-from tillworks.sources.csv_files import naming_bad_headers, null_columns, read_csv
+from tillworks.sources.csv_files import null_columns, read_csv, with_right_headers
 from tillworks.sources.parquet_table import ParquetTable
 
 _GROUPED_BY = ("typed_transaction_id", "typed_region_id", "typed_transaction_date")
@@ -48,8 +48,8 @@ def run_batch_job(
     for found in storage.glob(spark, storage.join(output_path, "[^._]*")):
         if not found.rpartition("/")[2].startswith("year="):
             raise FileExistsError(f"Replacing {output_path} would remove {found}")
-    with naming_bad_headers(spark, source_path):
-        tallied = materialize(tally(read_csv(spark, source_path, multi_line), rules))
+    rows = read_csv(spark, source_path, multi_line)
+    tallied = with_right_headers(spark, source_path, lambda: materialize(tally(rows, rules)))
     output = ParquetTable(spark, output_path, DAILY_TOTALS, tuple(CALENDAR), ("region_id",))
     output.overwrite(as_totals(tallied.where("region_id IS NOT NULL")))
     return BatchRun(output.read().orderBy(SALE_DAY, "region_id"), summarize(tallied))

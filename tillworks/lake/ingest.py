@@ -17,7 +17,7 @@ from tillworks.lake.merge import merge_sales
 from tillworks.lake.rules import with_calendar
 from tillworks.lake.screening import sales_in, screen_events, screen_lines
 from tillworks.lake.zones import DELIVERIES, Lake
-from tillworks.plans.execution import cached, run_together
+from tillworks.plans.execution import cached, materialize, run_together
 from tillworks.sources.csv_files import is_header
 from tillworks.sources.text_lines import index_splits, number_lines, with_row_ids
 from tillworks.streaming.arrivals import start_marking_repeats
@@ -32,7 +32,7 @@ _merging = Lock()
 def ingest_deliveries(
     lake: Lake, interval: str | None = None, **options: str | int
 ) -> StreamingQuery:
-    """Merge the raw zone's CSV files that no earlier run has seen.
+    """Merge the raw zone's CSV files that neither an earlier run nor the last rebuild has seen.
 
     A file with a wrong header goes to the quarantine whole, so it cannot block those after it.
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
@@ -41,9 +41,12 @@ def ingest_deliveries(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         lines = with_row_ids(batch)
         index = index_splits(lines, header_ok=is_header(F.col("line_text")))
-        with cached(index, now=True):
-            _merge_batch(lake.root, screen_lines(number_lines(lines, index)), DELIVERIES, batch_id)
+        rebuilt = Lake(batch.sparkSession, lake.root).rebuilt_files.read_or_empty()
+        unseen = index.join(rebuilt, F.expr("split.source_file = source_file"), "left_anti")
+        with cached(unseen, now=True):
+            _merge_batch(lake.root, screen_lines(number_lines(lines, unseen)), DELIVERIES, batch_id)
 
+    _admit(lake)
     files = lake.raw.new_lines(**options)
     return start_batches(files, take_in, lake.checkpoint(DELIVERIES), interval)
 
@@ -60,6 +63,7 @@ def ingest_pooled_feed(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         _merge_batch(lake.root, screen_events(batch), source, batch_id)
 
+    _admit(lake)
     return start_batches(feed, take_in, lake.checkpoint(source), interval)
 
 
@@ -73,7 +77,9 @@ def ingest_sole_feed(
 ) -> StreamingQuery:
     """Fill a lake from a JSON feed that is its only source. The first valid arrival of an id wins.
 
-    Seen ids are kept in Spark's state store, so a batch never reads the processed zone.
+    Seen ids are kept in Spark's state store, so a batch does not read the processed zone, but for
+    the ids that a replay of the quarantine has added behind its back. A lake that holds sales from
+    another source is refused with ``FileExistsError``.
     """
 
     def take_in(marked: DataFrame, batch_id: int) -> None:
@@ -82,16 +88,30 @@ def ingest_sole_feed(
         def append() -> None:
             if target.recover().get(source) != batch_id:
                 sales = with_calendar(sales_in(marked.where("repeat_of IS NULL")))
-                days = target.journal.commit(sales, batch={source: batch_id})
+                days = target.journal.commit(_unreplayed(target, sales), marks={source: batch_id})
                 log.info("Batch %d of %s added to %d days", batch_id, source, len(days))
 
         set_aside = partial(target.quarantine_batch, marked, source, batch_id)
         run_together(target.spark, append, set_aside)
 
+    _admit(lake, source)
     events = screen_events(feed).withColumnRenamed("position", "arrival_seq")
     return start_marking_repeats(events, take_in, lake.checkpoint(source), interval)
 
 
+def _admit(lake: Lake, sole_source: str | None = None) -> None:
+    with _merging:
+        lake.admit(sole_source)
+
+
+def _unreplayed(lake: Lake, sales: DataFrame) -> DataFrame:
+    """The sales that no replay has added. One that was interrupted may list more than it added."""
+    if not lake.replayed_ids.exists():
+        return sales
+    listed = materialize(sales.join(lake.replayed_ids.read(), "transaction_id", "left_semi"))
+    return sales.join(lake.journal.rows_with_keys(listed), "transaction_id", "left_anti")
+
+
 def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) -> None:
     lake = Lake(screened.sparkSession, root)
 

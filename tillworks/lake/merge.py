@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tillworks.lake.rules import CALENDAR, SALE_DAY, WINNER_ORDER, winners, with_calendar
 from tillworks.lake.zones import Lake
-from tillworks.operators.joins import narrow_to_keys
 from tillworks.plans.execution import cached, materialize
-from tillworks.plans.sizing import input_bytes, is_small
-from tillworks.sources.parquet_table import ParquetTable, Partition
+from tillworks.sources.parquet_table import Partition
 
 _ID = "transaction_id"
 
@@ -17,14 +15,15 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
     """Upsert ``sales`` by transaction id, bring the totals up to date, and return the days touched.
 
     A stored sale gives way to a copy that is less in the winner order, which may move it to
-    another region or day. Only days that lose a row are rewritten; others are appended to.
+    another region or day. Only days that lose a row are rewritten; others are appended to. Of the
+    stored sales, only the days that hold one of the ids are read.
     """
-    lake.recover()
+    lake.admit()
     zone, incoming = lake.processed, with_calendar(winners(sales))
     if not zone.exists():
         return lake.journal.commit(incoming)
 
-    with cached(incoming, now=True), cached(_improvements(zone, incoming)) as changes:
+    with cached(incoming, now=True), cached(_improvements(lake, incoming)) as changes:
         displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
         with cached(displaced):
             losing_days = zone.partitions_of(displaced)
@@ -32,30 +31,15 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
             return lake.journal.commit(kept.unionByName(changes.drop("rival_day")), losing_days)
 
 
-def _improvements(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
+def _improvements(lake: Lake, incoming: DataFrame) -> DataFrame:
     """The ``incoming`` sales that are new, or that beat a stored one on their ``rival_day``."""
-    rivals = _stored_rivals(zone, incoming).select(
+    rivals = lake.journal.rows_with_keys(incoming).select(
         _ID, F.struct(*WINNER_ORDER).alias("rival"), F.struct(*CALENDAR).alias("rival_day")
     )
     wins = F.isnull("rival") | (F.struct(*WINNER_ORDER) < F.col("rival"))
     return incoming.join(rivals, _ID, "left").where(wins).drop("rival")
 
 
-def _stored_rivals(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
-    """Stored sales among which are all that share an id with an ``incoming`` one.
-
-    Of a zone that dwarfs them only the ids are read, and at most their hashes are shuffled. Whole
-    rows are then read of the days on which a hash matched.
-    """
-    stored = zone.read()
-    if is_small(stored) or input_bytes(stored) <= input_bytes(incoming):
-        return stored
-    id_hash = F.xxhash64(_ID).alias("id_hash")
-    stored_ids = narrow_to_keys(stored, incoming, _ID).select(id_hash, *CALENDAR)
-    known = stored_ids.join(incoming.select(id_hash), "id_hash", "left_semi")
-    return narrow_to_keys(zone.read_partitions(zone.partitions_of(known)), incoming, _ID)
-
-
 def merge_and_list_changes(lake: Lake, sales: DataFrame) -> DataFrame:
     """``merge_sales``, and every published total that it inserted, updated or deleted."""
     lake.recover()

@@ -9,7 +9,6 @@ from tillworks.functions.text import ascii_lower
 from tillworks.lake.rules import LAKE_RULES, SALE_FIELDS, sale_columns, winners, with_calendar
 from tillworks.lake.screening import INVALID_VALUES
 from tillworks.lake.zones import Lake
-from tillworks.operators.joins import narrow_to_keys
 from tillworks.plans.execution import materialize
 from tillworks.schemas import PAYMENT_METHODS
 from tillworks.sources.journal import Journal
@@ -39,9 +38,9 @@ def replay_quarantine(lake: Lake, repair: Repair = tidy_spelling) -> DataFrame:
     whose fields may be in the wrong columns. The quarantine is changed last, so a failure loses
     nothing.
     """
-    quarantine = Journal(lake.quarantine)
-    quarantine.recover()
-    lake.recover()
+    quarantine, replayed_ids = Journal(lake.quarantine), Journal(lake.replayed_ids)
+    for journal in (quarantine, replayed_ids, lake):
+        journal.recover()
 
     held = lake.quarantine.read().withColumn("held", F.struct("*"))
     judged = LAKE_RULES.judge(repair(held))
@@ -49,8 +48,9 @@ def replay_quarantine(lake: Lake, repair: Repair = tidy_spelling) -> DataFrame:
     mended = judged.where(is_mended)
 
     candidates = materialize(winners(mended.select(*sale_columns(), "source_file")))
-    stored = narrow_to_keys(lake.processed.read_or_empty(), candidates, "transaction_id")
+    stored = lake.journal.rows_with_keys(candidates)
     recovered = materialize(candidates.join(stored, "transaction_id", "left_anti"))
+    replayed_ids.commit(recovered)
     lake.journal.commit(with_calendar(recovered))
 
     batches = lake.quarantine.partitions_of(mended)

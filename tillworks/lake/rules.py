@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import DAY_WITH_OPTIONAL_TIME, calendar_parts, to_day
 from tillworks.functions.numbers import (
-    AMOUNT_LIMIT,
     DECIMAL_NUMBER,
     POSITIVE_DIGITS,
     exact_amount,
+    is_below_limit,
     round_to_cents,
     to_int,
 )
@@ -59,7 +59,8 @@ WINNER_ORDER = (
 
 def _amount(text: Column) -> Column:
     amount = text.try_cast("double")
-    return F.when(matches(text, DECIMAL_NUMBER) & (amount > 0) & (amount < AMOUNT_LIMIT), amount)
+    is_in_range = (amount > 0) & is_below_limit(text, amount)
+    return F.when(matches(text, DECIMAL_NUMBER) & is_in_range, amount)
 
 
 def lake_rules(payment_methods: Sequence[str] = PAYMENT_METHODS) -> RuleProfile:

@@ -1,5 +1,5 @@
 -- The delivered data lines, bound to the eight columns by position.
-SELECT source_file,
+SELECT source_file, line_no,
        nullif(fields[1], '') AS transaction_id,
        nullif(fields[2], '') AS customer_id,
        nullif(fields[3], '') AS transaction_date,

@@ -3,7 +3,9 @@ SELECT *, concat_ws(', ',
     if(transaction_id != '', NULL, 'transaction_id'),
     if(customer_id != '', NULL, 'customer_id'),
     if(sale_day >= DATE '0001-01-01', NULL, 'transaction_date'),
-    if(amount > 0 AND amount < 1e22, NULL, 'transaction_amount'),
+    CASE WHEN amount > 0 AND amount < 1e22 THEN NULL
+         WHEN amount = 1e22 AND try_cast(transaction_amount AS DECIMAL(28, 6)) > 0 THEN NULL
+         ELSE 'transaction_amount' END,
     if(region_id != '', NULL, 'region_id'),
     if(product_id != '', NULL, 'product_id'),
     if(units > 0, NULL, 'quantity'),

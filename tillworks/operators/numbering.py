@@ -31,8 +31,9 @@ def number_rows(
     )
     sizes = dict(placed.groupBy("sort_range").count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
-    start = F.expr(f"array({starts})[sort_range]")
+    # One literal that Spark folds into an array, so the plan stays small for many ranges too.
+    starts = F.from_json(F.lit(str(list(accumulate(earlier, initial=after + 1)))), "array<long>")
+    start = starts[F.col("sort_range")]
     return placed.withColumn(name, F.col(name) + start).drop("sort_range")
 
 

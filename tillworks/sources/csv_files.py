@@ -4,12 +4,9 @@ The line-by-line functions take a frame of ``source_file``, ``line_no`` and ``li
 for deliveries that cannot be trusted to have the right header or the right number of fields.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_text import (
@@ -20,9 +17,9 @@ from tillworks.functions.csv_text import (
 from tillworks.functions.numbers import DECIMAL_NUMBER, NOT_FINITE, to_double, to_int
 from tillworks.functions.text import filled, has_more_than_spaces, matches, names_where
 from tillworks.operators.constraints import enforce
-from tillworks.plans.execution import with_verdict
-from tillworks.schemas import TRANSACTION_COLUMNS, TRANSACTION_TEXT
-from tillworks.sources.text_lines import read_first_lines
+from tillworks.plans.execution import materialize, run_together, with_verdict
+from tillworks.schemas import FILE_LINES, TRANSACTION_COLUMNS, TRANSACTION_TEXT
+from tillworks.sources.text_lines import of_first_lines, read_numbered_lines
 
 # Standard CSV that keeps text as it is. Spark's defaults escape by backslash, trim on writing, and
 # take a NUL character inside quotes for an escape.
@@ -33,17 +30,43 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Only a line feed ends a line, so that a carriage return inside a field stays there.
+LINE_ENDS = {"lineSep": "\n"}
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The eight columns of a CSV file, or of all files under a folder, as text.
 
-    Empty fields are null. A header that differs by more than case fails the first action that reads
-    it; run that action under ``naming_bad_headers``. With ``multi_line`` a quoted field may hold
-    line breaks, but Spark can then no longer split a large file among tasks.
+    Empty and missing fields are null. Headers are skipped unread; see ``with_right_headers``. With
+    ``multi_line`` a quoted field may hold line breaks, but Spark can then no longer split a large
+    file among tasks.
     """
     reader = spark.read.schema(TRANSACTION_TEXT).options(**DIALECT)
-    return reader.csv(path, enforceSchema=False, recursiveFileLookup=True, multiLine=multi_line)
+    return reader.csv(path, recursiveFileLookup=True, multiLine=multi_line)
+
+
+def read_csv_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The numbered lines of a CSV file, or of all files under a folder.
+
+    With ``multi_line``, a line that ends inside quotes goes on with the next, and each record has
+    the number of its first line. One task then goes through each file.
+    """
+    lines = read_numbered_lines(spark, path, **LINE_ENDS)
+    return _with_breaks_in_quotes(lines) if multi_line else lines
+
+
+def _with_breaks_in_quotes(lines: DataFrame) -> DataFrame:
+    """A record ends at each line up to which its file holds an even number of quotes."""
+    so_far = Window.partitionBy("source_file").orderBy("line_no")
+    quotes = F.regexp_count("line_text", F.lit('"'))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    records = (
+        lines.withColumn("opens", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+        .withColumn("first_line", F.max(F.when(F.col("opens"), F.col("line_no"))).over(so_far))
+        .groupBy("source_file", "first_line")
+        .agg(F.array_join(parts["line_text"], "\n"))
+    )
+    return materialize(records.toDF(*FILE_LINES.names))
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -53,21 +76,15 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def require_headers(spark: SparkSession, path: str) -> None:
     """Raise ``ConstraintError`` unless all CSV files at ``path`` have the right header."""
-    check_headers(read_first_lines(spark, path), strict=True)
-
+    line = F.col("line_text")
+    if of_first_lines(spark, path, is_header(line)).where("NOT value").count():
+        first_lines = of_first_lines(spark, path, line).withColumnRenamed("value", "line_text")
+        check_headers(first_lines.withColumn("line_no", F.lit(1)), strict=True)
 
-@contextmanager
-def naming_bad_headers(spark: SparkSession, path: str) -> Iterator[None]:
-    """Turn the CSV reader's complaint about one header into a list of files and missing columns.
 
-    Spark checks headers as it reads, so sound deliveries are spared a pass of their own.
-    """
-    try:
-        yield
-    except (Py4JJavaError, PySparkException) as failure:
-        if "CSV header" in str(failure):
-            require_headers(spark, path)
-        raise
+def with_right_headers(spark: SparkSession, path: str, read: Callable[[], DataFrame]) -> DataFrame:
+    """``require_headers`` while ``read`` runs, which must not publish anything."""
+    return run_together(spark, lambda: require_headers(spark, path), read)[1]
 
 
 def is_header(line: Column) -> Column:

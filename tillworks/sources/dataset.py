@@ -30,6 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str, schema: StructTyp
     return spark.read.schema(schema).parquet(table_path(data_dir, table))
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make the dataset's tables queryable by name in SQL."""
+    for path in storage.glob(spark, table_path(data_dir, "*")):
+        name = path.rpartition("/")[2].removesuffix(".parquet")
+        spark.read.parquet(path).createOrReplaceTempView(name)
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records, split into the eight text columns, with their ``ingestion_date``."""
     return spread_if_small(read_table(spark, data_dir, "raw_transactions", DELIVERED_ROWS))

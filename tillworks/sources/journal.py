@@ -1,23 +1,29 @@
 """Changes to a Parquet table that a failure cannot leave half made.
 
-Rewriting a partition from its own rows is unsafe: a failure at the wrong moment loses the only
-copy. So the new rows are staged beside the table, a note says where they go, and only then is the
-table touched. The next writer finishes what a failed one began. There must be one writer at a time.
+New rows are written once, beside the table and in its layout. A note then says what is to happen,
+and the rest is renaming, which the next writer finishes if this one fails. Replaced partitions move
+to ``_journal/<table>/superseded``; nothing is deleted. There must be one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks import storage
-from tillworks.plans.execution import run_together
+from tillworks.operators.joins import narrow_to_keys
+from tillworks.plans.execution import run_for_each
 from tillworks.sources.parquet_table import ParquetTable, Partition
 
+_BLANK_NOTE = {"marks": {}, "change": None, "is_indexed": False}
+
 
 class Summary(NamedTuple):
-    """A ``table`` of totals, partitioned like the rows that it sums up.
+    """A ``table`` of totals, partitioned by the leading partition columns of the rows it sums up.
 
     ``add`` takes standing totals and new rows and returns the totals of both, so that adding to a
     partition does not mean reading it.
@@ -27,112 +33,126 @@ class Summary(NamedTuple):
     add: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class _Change(NamedTuple):
-    """What happens to each partition that a commit touches."""
-
-    rewritten: list[Partition]
-    extended: list[Partition]
-    emptied: list[Partition]
-
-
 @dataclass(frozen=True)
 class Journal:
-    """Changes ``table``, and keeps its ``summary`` in step for the partitions that changed."""
+    """Changes ``table``, and with it its ``summary`` and a list of where each ``key`` lies."""
 
     table: ParquetTable
     summary: Summary | None = None
+    key: str | None = None
 
     def recover(self) -> dict[str, int]:
-        """Finish an interrupted change, and return the last batch committed from each source.
+        """Finish an interrupted change, and return the latest value of each mark.
 
         Call this before reading the table to work out the next change.
         """
         note = self._read_note()
         if note["change"]:
-            change = _Change(*([tuple(values) for values in kind] for kind in note["change"]))
-            self._apply(change, resumed=True)
-            self._write_note(note["batches"])
-        return note["batches"]
+            self._finish(note)
+        return note["marks"]
 
     def commit(
         self,
         rows: DataFrame,
         replacing: Collection[Partition] = (),
-        batch: Mapping[str, int] | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> set[Partition]:
         """Empty the partitions in ``replacing``, add ``rows``, and return the partitions touched.
 
-        ``batch`` gives a batch number under the name of its source, for ``recover`` to report.
+        ``marks``, such as the number of a source's batch, take effect together with the rows.
         """
-        note, staged = self._read_note(), self._staged_rows
+        note, tables = self._read_note(), self._tables()
         if note["change"]:
             raise RuntimeError(f"Recover the interrupted change to {self.table.path} first")
-        staged.overwrite(rows)
-        filled, replacing = self.table.partitions_of(staged.read()), set(replacing)
-        change = _Change(*map(sorted, (filled & replacing, filled - replacing, replacing - filled)))
-        if self.summary and filled:
-            standing = self.summary.table.read_partitions(change.extended)
-            self._staged_totals.overwrite(self.summary.add(standing, staged.read()))
-
-        batches = note["batches"] | dict(batch or {})
-        self._write_note(batches, change)
-        self._apply(change, resumed=False)
-        self._write_note(batches)
-        return filled | replacing
-
-    def compact(self) -> set[Partition]:
-        """Rewrite the partitions that many small additions have left in many small files."""
-        self.recover()
-        fragmented = self.table.fragmented_partitions()
-        return self.commit(self.table.read_partitions(fragmented), replacing=fragmented)
+        self._staged("rows").overwrite(rows)
+        filled = self._staged("rows").stored_partitions()
+        replaced = {"rows": self.table.stored_among(replacing), "keys": set()}
+        if self.summary:
+            depth = len(self.summary.table.partition_by)
+            touched = {partition[:depth] for partition in filled | replaced["rows"]}
+            replaced["totals"] = self.summary.table.stored_among(touched)
+        self._stage_followers(replaced)
+
+        change = {name: sorted(replaced[name]) for name in tables}
+        note = {
+            "marks": note["marks"] | dict(marks or {}),
+            "change": {"name": uuid.uuid4().hex, "replaced": change},
+            "is_indexed": note["is_indexed"] or not self.table.exists(),
+        }
+        self._write_note(note)
+        self._finish(note)
+        return filled | set(replacing)
+
+    def rows_with_keys(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose key is in ``wanted``, which should be a stored or cached frame.
+
+        The list of keys is searched within their range, and only the partitions that it names are
+        opened.
+        """
+        if not self._read_note()["is_indexed"]:
+            self.reindex()
+        keys = wanted.select(self.key)
+        least, greatest = map(F.lit, keys.agg(F.min(self.key), F.max(self.key)).first())
+        listed = self._tables()["keys"].read_or_empty()
+
+        def among(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(F.col(self.key).between(least, greatest))
+            return narrow_to_keys(in_range, keys, self.key).join(keys, self.key, "left_semi")
+
+        return among(self.table.read_partitions(self.table.partitions_of(among(listed))))
+
+    def reindex(self, marks: Mapping[str, int] | None = None) -> None:
+        """List the keys afresh, and set ``marks``, after the table was written as a whole."""
+        self._tables()["keys"].overwrite(self.table.read_or_empty())
+        note = self._read_note()
+        self._write_note(note | {"is_indexed": True, "marks": note["marks"] | dict(marks or {})})
 
     def discard(self) -> None:
         """Forget all changes, even an interrupted one, because the table is about to be rebuilt."""
         if storage.exists(self.table.spark, self._path("note.json")):
-            self._write_note({})
-
-    def _apply(self, change: _Change, resumed: bool) -> None:
-        """Carry out a noted change. Every step may safely run again."""
-        run_together(
-            self.table.spark,
-            lambda: self._apply_to_rows(change, resumed),
-            lambda: self._apply_to_totals(change),
-        )
-
-    def _apply_to_rows(self, change: _Change, resumed: bool) -> None:
-        table, staged = self.table, self._staged_rows.read()
-        if change.rewritten:
-            table.overwrite_partitions(staged.where(~table.is_in(change.extended)))
-        if change.extended:
-            added = staged.where(~table.is_in(change.rewritten))
-            if resumed:
-                added = added.exceptAll(table.read_partitions(change.extended))
-            table.append(added)
-        table.clear_partitions(change.emptied)
-
-    def _apply_to_totals(self, change: _Change) -> None:
-        if self.summary is None:
-            return
-        if change.rewritten or change.extended:
-            self.summary.table.overwrite_partitions(self._staged_totals.read())
-        self.summary.table.clear_partitions(change.emptied)
-
-    @property
-    def _staged_rows(self) -> ParquetTable:
-        return ParquetTable(self.table.spark, self._path("rows"), self.table.schema)
+            self._write_note(_BLANK_NOTE)
 
-    @property
-    def _staged_totals(self) -> ParquetTable:
-        return ParquetTable(self.table.spark, self._path("totals"), self.summary.table.schema)
+    def _stage_followers(self, replaced: Mapping[str, set[Partition]]) -> None:
+        """Stage what follows from the staged rows. A key that moves is listed in both places."""
+        if not self.summary and not self.key:
+            return
+        staged, followers = self._staged("rows").read(), {}
+        if self.summary:
+            standing = self.summary.table.read_partitions(replaced["totals"])
+            standing = standing.where(~self.table.is_in(replaced["rows"]))
+            followers["totals"] = self.summary.add(standing, staged)
+        if self.key:
+            listed = self.table.read_partitions(replaced["rows"])
+            followers["keys"] = staged.join(listed, [self.key, *self.table.partition_by], "anti")
+        spark = self.table.spark
+        run_for_each(spark, followers, lambda name: self._staged(name).overwrite(followers[name]))
+
+    def _finish(self, note: dict[str, Any]) -> None:
+        for name, partitions in note["change"]["replaced"].items():
+            aside = self._path("superseded", note["change"]["name"], name)
+            self._tables()[name].set_aside(list(map(tuple, partitions)), aside)
+            self._tables()[name].take_files(self._staged(name))
+        self._write_note(note | {"change": None})
+
+    def _tables(self) -> dict[str, ParquetTable]:
+        tables = {"rows": self.table}
+        if self.summary:
+            tables["totals"] = self.summary.table
+        if self.key:
+            fields = [self.table.schema[name] for name in (self.key, *self.table.partition_by)]
+            path, order = self._path("keys"), (self.key,)
+            tables["keys"] = ParquetTable(self.table.spark, path, StructType(fields), sort_by=order)
+        return tables
+
+    def _staged(self, name: str) -> ParquetTable:
+        return replace(self._tables()[name], path=self._path("staged", name))
 
     def _read_note(self) -> dict[str, Any]:
-        note = storage.read_record(self.table.spark, self._path("note.json"))
-        return note or {"batches": {}, "change": None}
+        return _BLANK_NOTE | (storage.read_record(self.table.spark, self._path("note.json")) or {})
 
-    def _write_note(self, batches: dict[str, int], change: _Change | None = None) -> None:
-        note = {"batches": batches, "change": change}
+    def _write_note(self, note: dict[str, Any]) -> None:
         storage.write_record(self.table.spark, self._path("note.json"), note)
 
-    def _path(self, name: str) -> str:
+    def _path(self, *parts: str) -> str:
         parent, _, table_name = self.table.path.rpartition("/")
-        return storage.join(parent, "_journal", table_name, name)
+        return storage.join(parent, "_journal", table_name, *parts)

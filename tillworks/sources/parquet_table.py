@@ -1,12 +1,11 @@
 """A folder of Parquet files with a declared schema and layout."""
 
-import secrets
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillworks import storage
 from tillworks.operators.frames import small_frame
@@ -27,7 +26,8 @@ class ParquetTable:
     """Reads and writes one table. An unpartitioned table has the single partition ``()``.
 
     A table whose partitions are few may do without the shuffle that would ``gather`` their rows
-    before a write, at the price of one file per task and partition.
+    before a write, at the price of one file per task and partition. ``rows_per_file`` limits the
+    files that are written, unless it is 0.
     """
 
     spark: SparkSession
@@ -36,6 +36,7 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     gather: bool = True
+    rows_per_file: int = 0
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -64,13 +65,14 @@ class ParquetTable:
             return set() if rows.isEmpty() else {()}
         return set(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
-    def fragmented_partitions(self) -> set[Partition]:
-        """The partitions that have over four times as many files as their size calls for."""
-        files = self.read().select(*self.partition_by, "_metadata.file_path", "_metadata.file_size")
-        needed = F.ceil(F.sum("file_size") / task_bytes(self.spark))
-        sized = files.distinct().groupBy(*self.partition_by)
-        surplus = sized.agg((F.count("*") / needed).alias("surplus"))
-        return self.partitions_of(surplus.where("surplus > 4"))
+    def stored_partitions(self) -> set[Partition]:
+        """The partitions that have a folder."""
+        folders = storage.glob(self.spark, self._folder(("*",) * len(self.partition_by)))
+        return set(map(self._partition_at, folders))
+
+    def stored_among(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of some partitions that have a folder."""
+        return {each for each in partitions if storage.exists(self.spark, self._folder(each))}
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of ``partitions``."""
@@ -87,26 +89,35 @@ class ParquetTable:
         """Replace the partitions that ``rows`` belong in, and leave the others alone."""
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        # Hadoop's committer publishes whatever lies in the folder of its attempt. A number of our
-        # own keeps it from publishing what a killed application left there.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        self._writer(rows, "append").options(**attempt).save(self.path)
-
-    def clear_partitions(self, partitions: Collection[Partition]) -> None:
-        """Overwrite some partitions with no rows, which a dynamic overwrite cannot express."""
-        for partition in partitions:
-            nothing = self._scan([]).drop(*self.partition_by)
-            nothing.write.parquet(self._folder(partition), mode="overwrite")
+    def set_aside(self, partitions: Collection[Partition], folder: str) -> None:
+        """Move stored partitions below another folder, unless an earlier call did."""
+        aside = replace(self, path=folder)
+        waiting = set(partitions) - aside.stored_among(partitions)
+        storage.move_all(self.spark, {self._folder(each): aside._folder(each) for each in waiting})
+
+    def take_files(self, staged: "ParquetTable") -> None:
+        """Move in the files that a table of this layout still has; new partitions as a whole."""
+        partitions = staged.stored_partitions()
+        extended = self.stored_among(partitions)
+        targets = {staged._folder(each): self._folder(each) for each in partitions - extended}
+        for partition in extended:
+            for file in storage.glob(self.spark, f"{staged._folder(partition)}/*.parquet"):
+                targets[file] = storage.join(self._folder(partition), file.rpartition("/")[2])
+        storage.move_all(self.spark, targets)
+
+    def _partition_at(self, folder: str) -> Partition:
+        values = dict(level.split("=", 1) for level in folder.split("/") if "=" in level)
+        return tuple(
+            values[name] if self.schema[name].dataType == StringType() else int(values[name])
+            for name in self.partition_by
+        )
 
     def _folder(self, partition: Partition) -> str:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return storage.join(self.path, *levels)
 
     def _scan_existing(self, partitions: Collection[Partition]) -> DataFrame:
-        folders = map(self._folder, sorted(partitions))
-        return self._scan([path for path in folders if storage.exists(self.spark, path)])
+        return self._scan(list(map(self._folder, sorted(self.stored_among(partitions)))))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -121,6 +132,8 @@ class ParquetTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format("parquet").mode(mode).option("compression", "snappy")
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
         return writer.partitionBy(*self.partition_by)
 
 

@@ -25,11 +25,13 @@ def read_numbered_lines(spark: SparkSession, path: str, **options: str) -> DataF
     return number_lines(lines, materialize(index_splits(lines))).select(*FILE_LINES.names)
 
 
-def read_first_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """``read_numbered_lines`` for line 1 alone, which takes one scan and stores nothing."""
-    files = _read_lines(spark, path, options).where("split_start = 0").groupBy("source_file")
-    first = F.min_by("line_text", "row_id").alias("line_text")
-    return files.agg(F.lit(1).cast("long").alias("line_no"), first)
+def of_first_lines(spark: SparkSession, path: str, value: Column) -> DataFrame:
+    """Each ``source_file`` with the ``value`` that its first ``line_text`` gives.
+
+    Only the first split of each file is looked at, and nothing is stored.
+    """
+    files = _read_lines(spark, path, {}).where("split_start = 0").groupBy("source_file")
+    return files.agg(F.min_by(value, "row_id").alias("value"))
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
@@ -40,38 +42,39 @@ def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFr
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
     """Add ``split`` and ``row_id`` to lines that come straight from a scan."""
-    return lines.withColumns(
-        {"split": F.struct("source_file", "split_start"), "row_id": F.monotonically_increasing_id()}
-    )
+    split = F.struct("modified_at", "source_file", "split_start")
+    return lines.withColumns({"split": split, "row_id": F.monotonically_increasing_id()})
 
 
 def index_splits(
     lines: DataFrame, across_files: bool = False, **of_first_line: Column
 ) -> DataFrame:
-    """For each split, the ``offset`` from its row ids to line numbers.
+    """For each split, the ``offset`` from its row ids to line numbers, and its ``last_line_no``.
 
     There is one row per split, so no more than Spark itself holds to plan the scan. Lines are
-    counted from 1 in each file, or with ``across_files`` through all files in name order. Each of
-    ``of_first_line`` is evaluated on a file's first line and handed to all its lines.
+    counted from 1 in each file, or with ``across_files`` through all files: by when they were last
+    modified, then by path. Each of ``of_first_line`` is evaluated on a file's first line and handed
+    to all its lines.
     """
     in_file = Window.partitionBy("split.source_file").orderBy("split")
     in_order = Window.orderBy("split") if across_files else in_file
-    offset = F.sum("lines").over(in_order) - F.col("last_row_id")
+    last_line = F.sum("lines").over(in_order)
+    offset = last_line - F.col("last_row_id")
     firsts = (F.min_by(value, "row_id").alias(name) for name, value in of_first_line.items())
     of_file = (F.first(name).over(in_file).alias(name) for name in of_first_line)
     return (
         lines.groupBy("split")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"), *firsts)
-        .select("split", offset.alias("offset"), *of_file)
+        .select("split", offset.alias("offset"), last_line.alias("last_line_no"), *of_file)
     )
 
 
 def number_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
-    """Swap the row ids of ``lines`` for their ``line_no``, given their ``index_splits``."""
+    """Swap the row ids of ``lines`` for their ``line_no``; only splits in the ``index`` stay."""
     return (
-        lookup(lines, index, "split")
+        lookup(lines, index, "split", "inner")
         .withColumn("line_no", F.col("row_id") + F.col("offset"))
-        .drop("split", "split_start", "row_id", "offset")
+        .drop("split", "modified_at", "split_start", "row_id", "offset")
     )
 
 
@@ -82,6 +85,7 @@ def _read_lines(spark: SparkSession, path: str, options: dict[str, str]) -> Data
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS source_file",
+        "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
