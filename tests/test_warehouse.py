@@ -7,9 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import data_files, frame, sale, text_rows, write_csv
+from tests.support.builders import (
+    HEADER,
+    csv_line,
+    data_files,
+    frame,
+    sale,
+    text_rows,
+    write_csv,
+    write_lines,
+)
 from tests.support.compare import column_of, rows_of
-from tests.support.failures import failing
+from tests.support.failures import failing, spoil_files
 from tests.support.plans import plan_of
 from tillworks.operators.constraints import ConstraintError
 from tillworks.reports.standard import period_total
@@ -21,7 +30,9 @@ from tillworks.warehouse.merge import insert_facts, merge_facts, with_members
 from tillworks.warehouse.model import DAILY_FACTS, FACTS, SCHEMAS, daily_facts
 from tillworks.warehouse.reporting import deliver_reports, digest
 from tillworks.warehouse.rules import WAREHOUSE_RULES
+from tillworks.warehouse.staging import Intake
 from tillworks.warehouse.store import STAGING, Warehouse
+from tillworks.warehouse.tracing import trace_transaction
 
 AS_OF = date(2026, 10, 3)
 SHOP_FIGURES = {
@@ -93,8 +104,8 @@ class TestLoadedWarehouse:
 
     def test_a_period_reaches_the_scan_of_the_facts(self, shop):
         plan = plan_of(period_total(shop.star(), 2026, 9))
-        assert "GreaterThanOrEqual(date_key,20260901)" in plan
-        assert any("PartitionFilters" in line and "202609" in line for line in plan.splitlines())
+        (pruning,) = (line for line in plan.splitlines() if "PartitionFilters" in line)
+        assert ">= 202609)" in pruning and ">= 20260901)" in pruning
 
     def test_the_five_reports_are_delivered(self, shop):
         reports = deliver_reports(shop, AS_OF)
@@ -160,7 +171,7 @@ def test_a_merge_keeps_keys_survives_a_stop_and_can_be_repeated(spark, warehouse
     july_files = data_files(Path(warehouse.table(FACTS).path, "month_key=202607"))
 
     later = text_rows(spark, [first[0], sale("T6"), sale("T1", customer_id="C0"), sale("T9")])
-    with failing(ParquetTable, "append", lambda table, _: table.path.endswith(FACTS), after=True):
+    with failing(ParquetTable, "take_files", lambda to, _: to.path.endswith(FACTS), after=True):
         merge_facts(warehouse, later)
     assert merge_facts(warehouse, later).isEmpty()
 
@@ -177,14 +188,51 @@ def test_a_merge_keeps_keys_survives_a_stop_and_can_be_repeated(spark, warehouse
     assert_daily_facts_are_current(warehouse)
 
 
-def test_pending_facts_go_in_once_and_refused_ones_are_kept(spark, shop, warehouse, as_if_large):
+def test_a_small_merge_opens_only_the_days_of_its_ids(spark, shop, warehouse):
+    warehouse.adopt(shop.star())
+    for day in range(2, 16):
+        spoil_files(f"{warehouse.table(FACTS).path}/month_key=202609/date_key=202609{day:02}")
+    actions = merge_facts(warehouse, text_rows(spark, [sale("T00"), sale("new")]))
+    assert rows_of(actions) == [(1, "updated"), (31, "inserted")]
+
+
+def test_pending_facts_go_in_once_and_each_load_keeps_its_refusals(
+    spark, shop, warehouse, as_if_large
+):
     warehouse.adopt(shop.star())
     values = (20260901, 1, 1, 1, Decimal(5), 1, "Cash", 1)
-    rows = [(31, "new", *values), (32, "T00", *values), (None, "keyless", *values)]
-    pending = frame(spark, rows, SCHEMAS[FACTS])
-    insert_facts(warehouse, pending, "first")
-    insert_facts(warehouse, pending, "again")
-    refused = spark.read.parquet(f"{warehouse.root}/refused_facts/first")
+    rows = [(40, "new", *values), (32, "T00", *values), (None, "keyless", *values)]
+    first, second = (frame(spark, part, SCHEMAS[FACTS]) for part in (rows[:2], rows[2:]))
+    verdicts = [rows_of(insert_facts(warehouse, pending)) for pending in (first, second, first)]
+    assert verdicts[0] == verdicts[2] == [(*rows[1], "unique"), (*rows[0], None)]
+    refused = spark.read.parquet(f"{warehouse.root}/refused_facts", recursiveFileLookup=True)
     assert rows_of(refused) == [(*rows[2], "not_null"), (*rows[1], "unique")]
     assert warehouse.read(FACTS).count() == 31
     assert_daily_facts_are_current(warehouse)
+    assert rows_of(merge_facts(warehouse, text_rows(spark, [sale("next")]))) == [(41, "inserted")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_short_and_long_lines_are_reported_and_not_loaded(spark, warehouse, tmp_path, multi_line):
+    sound, short, first, second = (csv_line(sale(f"T{number}").values()) for number in range(4))
+    source = write_lines(tmp_path / "in.csv", [HEADER, sound, "", short[:-5], f"{first},{second}"])
+    with pytest.raises(ConstraintError, match="in.csv', 'line_no': 4"):
+        load.full_refresh(warehouse, source, Intake(strict=True, multi_line=multi_line))
+    assert not warehouse.table(FACTS).exists()
+
+    load.full_refresh(warehouse, source, Intake(multi_line=multi_line))
+    assert column_of(warehouse.read(FACTS), "transaction_id") == ["T0"]
+    reported = spark.read.parquet(f"{warehouse.root}/stg_misshapen_lines")
+    assert rows_of(reported, "line_no", "field_count") == [(4, 7), (5, 16)]
+
+
+def test_a_trace_tells_the_versions_of_an_id_apart(spark):
+    amounts = ["5", "5", "5.00", "6", "", None]
+    staged = text_rows(spark, [sale("t1"), *(sale("T1", transaction_amount=a) for a in amounts)])
+    versions = trace_transaction(staged, "T1")
+    assert rows_of(versions, "transaction_amount", "staged_rows", "outcome") == [
+        (None, 2, "invalid"),
+        ("5", 2, "loaded"),
+        ("5.00", 1, "loaded"),
+        ("6", 1, "duplicate"),
+    ]

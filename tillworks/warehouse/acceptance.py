@@ -1,65 +1,36 @@
 """Acceptance checks: named figures of a loaded warehouse, set against what they should be."""
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
-from decimal import Decimal
-from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import storage
-from tillworks.operators.frames import small_frame
-from tillworks.plans.execution import materialize, run_for_each, run_together, store
+from tillworks.operators.expectations import Check, CheckRun, Figure, run_suite
+from tillworks.plans.execution import materialize, run_together, store
 from tillworks.reports import standard
-from tillworks.schemas import BOOLEAN, MONEY_TOTAL, TEXT, schema
 from tillworks.warehouse.model import DAILY_FACTS, FACTS
 from tillworks.warehouse.reporting import standard_report
 from tillworks.warehouse.rules import usable_id, winning_rows
 from tillworks.warehouse.store import Warehouse
 
-log = logging.getLogger(__name__)
 
-Figure = Decimal | int | None
-
-_RESULTS = schema(check_name=TEXT, actual=MONEY_TOTAL, expected=MONEY_TOTAL, passed=BOOLEAN)
-
-
-class CheckRun(NamedTuple):
-    """One row of ``results`` per check, and how many ``passed`` and ``failed``."""
-
-    results: DataFrame
-    passed: int
-    failed: int
-
-
-def run_checks(warehouse: Warehouse, expected: Mapping[str, Figure], as_of: date) -> CheckRun:
+def run_checks(
+    warehouse: Warehouse, expected: Mapping[str, Figure], as_of: date, own: Iterable[Check] = ()
+) -> CheckRun:
     """Compare the ``expected`` figures with the stored tables, and keep the results beside them.
 
-    Two nulls are equal. A figure that cannot be measured fails its check and stops no other.
+    The caller's ``own`` checks run with them, and can name the tables in SQL.
     """
     measures = _measures(warehouse, as_of)
     unknown = sorted(set(expected) - set(measures))
     if unknown:
         raise ValueError(f"Unknown checks: {', '.join(unknown)}. Known: {', '.join(measures)}")
-
-    def check(name: str) -> tuple[str, Figure, Figure, bool]:
-        try:
-            actual = measures[name]()
-        except (Py4JJavaError, PySparkException):
-            log.exception("The figure %s could not be measured", name)
-            return name, None, expected[name], False
-        return name, actual, expected[name], actual == expected[name]
-
-    outcomes = list(run_for_each(warehouse.spark, sorted(expected), check).values())
-    failed = sum(not passed for *_, passed in outcomes)
-    passed = len(outcomes) - failed
-    log.log(logging.ERROR if failed else logging.INFO, "%d passed, %d failed", passed, failed)
-    results = small_frame(warehouse.spark, outcomes, _RESULTS)
-    return CheckRun(store(results, storage.join(warehouse.root, "checks")), passed, failed)
+    warehouse.register_views()
+    checks = (Check(name, measures[name], expected[name]) for name in sorted(expected))
+    run = run_suite(warehouse.spark, [*checks, *own])
+    return run._replace(results=store(run.results, storage.join(warehouse.root, "checks")))
 
 
 def _measures(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], Figure]]:

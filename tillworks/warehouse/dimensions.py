@@ -14,7 +14,7 @@ from tillworks.operators.numbering import number_rows
 from tillworks.plans.execution import materialize, run_for_each, with_verdict
 from tillworks.warehouse.model import DIMENSIONS, SCHEMAS
 from tillworks.warehouse.rules import usable_id
-from tillworks.warehouse.store import Warehouse
+from tillworks.warehouse.store import Warehouse, highest_key
 
 
 def build_dimensions(
@@ -55,11 +55,6 @@ def merge_dimensions(
     return run_for_each(warehouse.spark, names, merge)
 
 
-def highest_key(rows: DataFrame, key: str) -> int:
-    """The greatest value of ``key``, or 0 in an empty table."""
-    return rows.agg(F.max(key)).first()[0] or 0
-
-
 def _members(staging: DataFrame, name: str) -> DataFrame:
     member = DIMENSIONS[name].member
     if name != "date":

@@ -1,28 +1,21 @@
 """The full refresh: stage the deliveries, rebuild the star schema, audit it, publish it."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks import storage
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup_all
 from tillworks.operators.numbering import number_rows
-from tillworks.plans.execution import run_together, store
-from tillworks.schemas import TRANSACTION_COLUMNS
-from tillworks.sources.csv_files import naming_bad_headers, read_csv, split_lines
+from tillworks.plans.execution import run_together
 from tillworks.warehouse.audit import enforce_constraints
 from tillworks.warehouse.dimensions import build_dimensions
 from tillworks.warehouse.model import DAILY_FACTS, DIMENSIONS, FACTS, SCHEMAS, daily_facts
 from tillworks.warehouse.rules import winning_rows
+from tillworks.warehouse.staging import Intake
 from tillworks.warehouse.store import STAGING, Warehouse
 
-log = logging.getLogger(__name__)
-
-_HAS_ALL_FIELDS = f"field_count = {len(TRANSACTION_COLUMNS)}"
-
 # The label under which each table's row count is reported.
 COUNT_LABELS = {
     STAGING: "STAGING_ROWS",
@@ -35,10 +28,9 @@ COUNT_LABELS = {
 }
 
 
-def full_refresh(warehouse: Warehouse, source_path: str, multi_line: bool = False) -> DataFrame:
+def full_refresh(warehouse: Warehouse, source_path: str, intake: Intake = Intake()) -> DataFrame:
     """Reload the warehouse from the CSV files at ``source_path``; return its ``row_counts``."""
-    with naming_bad_headers(warehouse.spark, source_path):
-        refresh(warehouse, read_csv(warehouse.spark, source_path, multi_line))
+    refresh(warehouse, intake.rows_of_files(warehouse, source_path))
     return row_counts(warehouse)
 
 
@@ -51,40 +43,14 @@ def refresh(warehouse: Warehouse, delivered: DataFrame) -> None:
     draft = warehouse.draft()
     draft.replace({STAGING: delivered})
     draft.replace(build_star(draft.read(STAGING)))
-    draft.replace({DAILY_FACTS: daily_facts(draft.read(FACTS))})
-    enforce_constraints({name: draft.read(name) for name in SCHEMAS})
-    warehouse.publish(draft)
-    warehouse.register_views()
-
-
-def stage_csv(warehouse: Warehouse, source_path: str, multi_line: bool = False) -> DataFrame:
-    """Replace staging with all rows of the CSV files at ``source_path``, and return it."""
-    with naming_bad_headers(warehouse.spark, source_path):
-        warehouse.replace({STAGING: read_csv(warehouse.spark, source_path, multi_line)})
-    return warehouse.read(STAGING)
-
 
-def stage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace staging with the numbered CSV lines that have exactly eight fields.
+    def total_and_audit() -> None:
+        draft.replace({DAILY_FACTS: daily_facts(draft.read(FACTS))})
+        enforce_constraints({name: draft.read(name) for name in SCHEMAS})
 
-    The others cannot be bound to columns with any confidence. They are kept as
-    ``stg_misshapen_lines``, and returned.
-    """
-    aside = storage.join(warehouse.root, "stg_misshapen_lines")
-    _, misshapen = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace({STAGING: split_lines(lines).where(_HAS_ALL_FIELDS)}),
-        lambda: store(misshapen_lines(lines), aside),
-    )
-    if not misshapen.isEmpty():
-        log.warning("Lines with a wrong number of fields were set aside in %s", aside)
-    return misshapen
-
-
-def misshapen_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with too few or too many fields, each with its file and line number."""
-    misshapen = split_lines(lines).where(f"NOT {_HAS_ALL_FIELDS}")
-    return misshapen.select("source_file", "line_no", "field_count", "line_text")
+    run_together(warehouse.spark, total_and_audit, draft.index_facts)
+    warehouse.publish(draft)
+    warehouse.register_views()
 
 
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from tillworks import storage
 from tillworks.operators.joins import lookup_all, narrow_to_keys
 from tillworks.operators.numbering import number_rows
 from tillworks.plans.execution import materialize, run_for_each, run_together, store
-from tillworks.warehouse.dimensions import highest_key, merge_dimensions
+from tillworks.warehouse.dimensions import merge_dimensions
 from tillworks.warehouse.load import as_facts
 from tillworks.warehouse.model import (
     DIMENSIONS,
@@ -22,7 +22,7 @@ from tillworks.warehouse.model import (
     with_month_key,
 )
 from tillworks.warehouse.rules import length_bound, winning_rows
-from tillworks.warehouse.store import Warehouse
+from tillworks.warehouse.store import HIGHEST_KEY, Warehouse, highest_key
 
 # What a delivery can change about a fact.
 SALE_VALUES = (
@@ -40,24 +40,20 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Upsert the winners of ``staging`` by transaction id.
 
     Missing dimension members are added first. Changed facts keep their key; new ones continue from
-    the highest, in id order. Only months that hold a changed fact are rewritten. Returns the
-    ``transaction_key`` and ``merge_action``, inserted or updated, of each fact written.
+    the highest, in id order. Only the days that hold one of the ids are read, and only those with a
+    changed fact are rewritten. Returns the ``transaction_key`` and ``merge_action``, inserted or
+    updated, of each fact written.
     """
     warehouse.create_missing()
     journal = warehouse.journal(FACTS)
-    journal.recover()
-    stored = journal.table.read()
+    last_key = _last_key(warehouse)
 
     def match() -> tuple[DataFrame, DataFrame]:
         winners = materialize(winning_rows(staging))
-        facts = narrow_to_keys(stored, winners, "transaction_id")
-        return winners, materialize(facts.join(winners, "transaction_id", "left_semi"))
+        return winners, materialize(journal.rows_with_keys(winners))
 
-    (offered, resent), last_key, _ = run_together(
-        warehouse.spark,
-        match,
-        lambda: highest_key(stored, "transaction_key"),
-        lambda: merge_dimensions(warehouse, staging),
+    (offered, resent), _ = run_together(
+        warehouse.spark, match, lambda: merge_dimensions(warehouse, staging)
     )
     star, new = warehouse.star(), offered.join(resent, "transaction_id", "left_anti")
     inserts, updates = run_together(
@@ -65,20 +61,29 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
         lambda: number_rows(new, ["transaction_id"], "transaction_key", last_key),
         lambda: materialize(_updates(star, resent, offered)),
     )
-    months = journal.table.partitions_of(updates)
+    days = journal.table.partitions_of(updates.select("stored_at.*"))
     changes = inserts.withColumn("merge_action", F.lit("inserted")).unionByName(
-        updates.drop(MONTH_KEY).withColumn("merge_action", F.lit("updated"))
+        updates.drop("stored_at").withColumn("merge_action", F.lit("updated"))
     )
-    kept = journal.table.read_partitions(months).join(updates, "transaction_key", "left_anti")
+    kept = journal.table.read_partitions(days).join(updates, "transaction_key", "left_anti")
     written = with_month_key(as_facts(changes, star.keys_by_member(*DIMENSIONS)))
-    journal.commit(kept.unionByName(written), replacing=months)
+    journal.commit(kept.unionByName(written), days, {HIGHEST_KEY: last_key + inserts.count()})
     return changes.select("transaction_key", "merge_action")
 
 
+def _last_key(warehouse: Warehouse) -> int:
+    """Recover the facts, and find their highest key: in the journal, unless they are new to it."""
+    noted = warehouse.journal(FACTS).recover().get(HIGHEST_KEY)
+    return highest_key(warehouse.read(FACTS), "transaction_key") if noted is None else noted
+
+
 def _updates(star: Star, resent: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered rows that differ from their fact, with that fact's key and present month."""
+    """The offered rows that differ from their fact, with its key and where it is ``stored_at``."""
     standing = with_members(star, resent).select(
-        "transaction_id", "transaction_key", MONTH_KEY, F.struct(*SALE_VALUES).alias("standing")
+        "transaction_id",
+        "transaction_key",
+        F.struct(MONTH_KEY, "date_key").alias("stored_at"),
+        F.struct(*SALE_VALUES).alias("standing"),
     )
     differs = ~F.struct(*SALE_VALUES).eqNullSafe(F.col("standing"))
     return offered.join(standing, "transaction_id").where(differs).drop("standing")
@@ -89,21 +94,37 @@ def with_members(star: Star, facts: DataFrame) -> DataFrame:
     return lookup_all(facts, star.members_by_key(*DIMENSIONS))
 
 
-def insert_facts(warehouse: Warehouse, pending: DataFrame, load_name: str = "pending") -> DataFrame:
+def insert_facts(warehouse: Warehouse, pending: DataFrame, name: str = "load") -> DataFrame:
     """Append the keyed ``pending`` rows that break no constraint, and return ``judge_facts``.
 
-    The others are kept whole under ``refused_facts/<load_name>``. A rerun finds the keys of the
-    rows it inserted taken, so it inserts nothing twice.
+    The others are kept whole under ``refused_facts``, in a folder for this load alone: its ``name``
+    and a digest of its rows. A load that has finished changes nothing when it is run again, and
+    returns what it did the first time. Under another name its rows are judged anew.
     """
-    journal = warehouse.journal(FACTS)
-    journal.recover()
+    journal, last_key = warehouse.journal(FACTS), _last_key(warehouse)
+    pending = pending.select(*SCHEMAS[FACTS].names)
+    load = f"{name}-{_digest(pending)}"
+    refusals = storage.join(warehouse.root, "refused_facts", load)
+    if load in journal.recover():
+        refused = warehouse.spark.read.parquet(refusals)
+        inserted = pending.exceptAll(refused.drop("violation"))
+        return refused.unionByName(inserted, allowMissingColumns=True)
+
     judged = materialize(judge_facts(warehouse.star(), pending))
-    refused = storage.join(warehouse.root, "refused_facts", load_name)
-    store(judged.where("violation IS NOT NULL"), refused)
-    journal.commit(with_month_key(judged.where("violation IS NULL")))
+    store(judged.where("violation IS NOT NULL"), refusals)
+    passing = judged.where("violation IS NULL")
+    count, top_key = passing.agg(F.count("*"), F.max("transaction_key")).first()
+    marks = {load: count, HIGHEST_KEY: max(last_key, top_key or 0)}
+    journal.commit(with_month_key(passing), marks=marks)
     return judged
 
 
+def _digest(rows: DataFrame) -> str:
+    """A hash of all rows that does not depend on their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return f"{int(rows.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"
+
+
 def judge_facts(star: Star, pending: DataFrame) -> DataFrame:
     """Each pending row with the first constraint that it breaks as ``violation``, else null.
 

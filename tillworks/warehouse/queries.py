@@ -3,6 +3,7 @@
 The loads work on a warehouse in a work folder and return what they stored.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks import storage
 from tillworks.operators import constraints
+from tillworks.operators.expectations import Figure, run_suite, sql_check
 from tillworks.operators.frames import union_all
 from tillworks.plans.execution import run_together
 from tillworks.schemas import MONEY
@@ -18,8 +20,9 @@ from tillworks.sources.dataset import (
     read_delivered_lines,
     read_deliveries,
     read_table,
+    register_tables,
 )
-from tillworks.warehouse import acceptance, load, merge
+from tillworks.warehouse import acceptance, load, merge, tracing
 from tillworks.warehouse.audit import broken_constraints
 from tillworks.warehouse.dimensions import build_dimensions, merge_dimensions
 from tillworks.warehouse.model import (
@@ -33,19 +36,64 @@ from tillworks.warehouse.model import (
     read_star,
 )
 from tillworks.warehouse.rules import WAREHOUSE_RULES, staging_bounds
+from tillworks.warehouse.staging import Intake, misshapen_lines
 from tillworks.warehouse.store import STAGING, Warehouse
 
+# What tills send in place of an id that they lack.
+PLACEHOLDER_ID = "S000000000000"
+
+# Checks on a sales dataset: a name, a query and what it should give.
+DATASET_CHECKS = (
+    (
+        "staged_id_rows",
+        f"SELECT count(*) FROM raw_transactions WHERE transaction_id = '{PLACEHOLDER_ID}'",
+        2,
+    ),
+    ("staged_null_ids", "SELECT count_if(nvl(transaction_id, '') = '') FROM raw_transactions", 0),
+    ("negative_facts", "SELECT count(*) FROM wh_fact WHERE transaction_amount < 0", 0),
+    ("payment_methods", "SELECT count(DISTINCT payment_method) FROM wh_fact", 4),
+    (
+        "closed_month_sales",
+        "SELECT sum(transaction_amount) FROM wh_fact JOIN wh_date USING (date_key)"
+        " WHERE year = 2024 AND month = 12",
+        None,
+    ),
+    ("pending_sales", "SELECT sum(transaction_amount) FROM wh_fact_pending", None),
+)
+
 
 def csv_stage_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of the delivered files: all text, with bad values and repeats."""
-    warehouse = _new_warehouse(spark)
-    load.stage_lines(warehouse, read_delivered_lines(spark, data_dir))
+    warehouse, lines = _new_warehouse(spark), read_delivered_lines(spark, data_dir)
+    warehouse.replace({STAGING: Intake().rows_of_lines(warehouse, lines)})
     return warehouse.read(STAGING)
 
 
 def csv_misshapen_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that staging sets aside for their number of fields, with file and line number."""
-    return load.misshapen_lines(read_delivered_lines(spark, data_dir))
+    return misshapen_lines(read_delivered_lines(spark, data_dir))
+
+
+def warehouse_file_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Load the warehouse from the delivered files, and say what became of each of their lines."""
+    warehouse, lines = _new_warehouse(spark), read_delivered_lines(spark, data_dir)
+    load.refresh(warehouse, Intake(strict).rows_of_lines(warehouse, lines))
+    return tracing.line_outcomes(warehouse, lines)
+
+
+def transaction_trace(
+    spark: SparkSession, data_dir: str, transaction_id: str = PLACEHOLDER_ID
+) -> DataFrame:
+    """The versions in which one id was delivered, how often and when, and which is loaded."""
+    return tracing.trace_transaction(read_deliveries(spark, data_dir), transaction_id)
+
+
+def expectation_suite(
+    spark: SparkSession, data_dir: str, checks: Iterable[tuple[str, str, Figure]] = DATASET_CHECKS
+) -> DataFrame:
+    """What each of some SQL checks on the dataset's tables gives, and whether that was expected."""
+    register_tables(spark, data_dir)
+    return run_suite(spark, (sql_check(spark, *check) for check in checks)).results
 
 
 def warehouse_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:

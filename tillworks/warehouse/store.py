@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import storage
@@ -29,9 +30,17 @@ from tillworks.warehouse.model import (
 STAGING = "stg_transactions"
 TABLES = {STAGING: TRANSACTION_TEXT} | SCHEMAS
 
+# The mark in the facts' journal that holds the greatest transaction key.
+HIGHEST_KEY = "highest_key"
+
 _RELEASES = ("release_a", "release_b")
 
 
+def highest_key(rows: DataFrame, key: str) -> int:
+    """The greatest value of ``key``, or 0 in an empty table."""
+    return rows.agg(F.max(key)).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The staging table and the star schema, as published unless a ``release`` is named."""
@@ -41,12 +50,14 @@ class Warehouse:
     release: str | None = None
 
     def table(self, name: str) -> ParquetTable:
-        """One of ``TABLES``. Facts lie by month and in date order, so a period is cheap to read."""
+        """One of ``TABLES``. Facts lie by day, and their totals by month and in date order."""
         path = storage.join(self.root, self.release or self._published_release(), name)
         if name not in (FACTS, DAILY_FACTS):
             return ParquetTable(self.spark, path, TABLES[name])
         stored = StructType(list(TABLES[name])).add(MONTH_KEY, LONG)
-        return ParquetTable(self.spark, path, stored, (MONTH_KEY,), ("date_key",), gather=False)
+        if name == FACTS:
+            return ParquetTable(self.spark, path, stored, (MONTH_KEY, "date_key"))
+        return ParquetTable(self.spark, path, stored, (MONTH_KEY,), ("date_key",))
 
     def journal(self, name: str) -> Journal:
         """Changes a table in place. The region-day fact follows the transaction fact."""
@@ -56,7 +67,7 @@ class Warehouse:
         def add(daily: DataFrame, facts: DataFrame) -> DataFrame:
             return with_month_key(add_to_daily_facts(daily, facts))
 
-        return Journal(self.table(FACTS), Summary(self.table(DAILY_FACTS), add))
+        return Journal(self.table(FACTS), Summary(self.table(DAILY_FACTS), add), "transaction_id")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -86,6 +97,12 @@ class Warehouse:
     def adopt(self, star: Star) -> None:
         """Store a copy of a star schema that was built elsewhere, keys and all."""
         self.replace(star._asdict() | {DAILY_FACTS: daily_facts(star.fact_transactions)})
+        self.index_facts()
+
+    def index_facts(self) -> None:
+        """Note where each stored fact lies, and the highest key, so that merges need not search."""
+        highest = highest_key(self.read(FACTS), "transaction_key")
+        self.journal(FACTS).reindex({HIGHEST_KEY: highest})
 
     def draft(self) -> "Warehouse":
         """The release that nobody reads, in which to build the next one."""
