@@ -15,10 +15,14 @@ from tests.support.compare import column_of, duckdb_rows, rows_of
 from tests.support.failures import failing
 from tillworks.plans.sql_files import with_statements
 from tillworks.streaming import events, jobs, outputs, queries, totals
+from tillworks.streaming.arrivals import Memory
 from tillworks.streaming.feeds import json_lines_feed, table_feed
 from tillworks.streaming.leaderboard import Leaderboard
+from tillworks.streaming.redrive import redrive
 from tillworks.streaming.running import start_batches, wait_for
 
+ONE_DAY = Memory(timedelta(hours=24))
+
 
 def json_lines_in(folder):
     files = sorted(Path(folder).rglob("part-*"))
@@ -168,10 +172,55 @@ def test_a_bounded_memory_outlives_restarts_and_forgets_old_ids(spark, inbox, tm
     for hours, ids in {0: ["soon", "late", "gone"], 23.9: ["soon"], 100: ["late"]}.items():
         inbox.deliver(*map(event, ids), hours=hours)
         feed = table_feed(spark, inbox.path)
-        wait_for(jobs.start_event_job(feed, passed.root, [passed], memory=timedelta(hours=24)))
+        wait_for(jobs.start_event_job(feed, passed.root, [passed], memory=ONE_DAY))
     assert column_of(passed.read(), "transaction_id") == ["gone", "late", "late", "soon"]
     state = spark.read.format("statestore").load(f"{passed.root}/_checkpoints/events")
-    assert set(column_of(state, "key.transaction_id")) == {"late"}
+    ids = state.where("key.transaction_id != ''")
+    assert set(column_of(ids, "key.transaction_id")) == {"late"}
+
+
+@pytest.mark.parametrize(("lateness", "unchecked"), [(0, 2), (24 * 7, 0)])
+def test_a_bounded_memory_copes_with_lagging_arrivals(spark, inbox, tmp_path, lateness, unchecked):
+    progress = outputs.Progress(spark, str(tmp_path))
+    memory = Memory(ONE_DAY.span, timedelta(hours=lateness))
+    # 23:00, 01:30 and back to 23:30; then far ahead, and all the way back.
+    deliveries = {13: ["T1"], 15.5: ["T2"], 13.5: ["T1", "T1", "T2"], 100: ["T3"], 0: ["T4", "T4"]}
+    for hours, ids in deliveries.items():
+        inbox.deliver(*map(event, ids), hours=hours)
+        feed = table_feed(spark, inbox.path)
+        wait_for(jobs.start_event_job(feed, progress.root, [progress], memory=memory))
+    counts = json.loads(Path(progress.path).read_text())
+    assert counts["unchecked_events"] == unchecked
+    assert counts["processed_count"] == (5 if unchecked else 4)
+
+
+@pytest.mark.parametrize("memory", [None, ONE_DAY])
+def test_each_line_is_read_once(spark, inbox, tmp_path, as_if_large, memory):
+    inbox.deliver(event("T1"), event("T1"), "{cut")
+    job = jobs.start_event_job(table_feed(spark, inbox.path), str(tmp_path), [], memory=memory)
+    wait_for(job)
+    assert sum(batch.numInputRows for batch in job.recentProgress) == 3
+
+
+def test_a_redriven_sale_counts_once_despite_a_stop_and_a_resend(spark, inbox, tmp_path):
+    def run():
+        wait_for(jobs.start_event_job(table_feed(spark, inbox.path), root))
+
+    root, misnamed = str(tmp_path), event("T2", without=["amount"], transaction_amount=5)
+    inbox.deliver(event("T1", customer_id=None), event("T1"), misnamed, misnamed, "{cut")
+    run()
+    with failing(outputs.Progress, "write", after=True):
+        redrive(spark, root)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        run()
+    assert column_of(redrive(spark, root), "arrival_seq") == [3]
+    assert redrive(spark, root).isEmpty()
+    inbox.deliver(event("T2"), event("T3"))
+    run()
+    assert column_of(outputs.AcceptedEvents(spark, root).read(), "arrival_seq") == [2, 3, 7]
+    assert column_of(outputs.DeadLetters(spark, root).read(), "arrival_seq") == [1, 4, 5, 6]
+    assert rows_of(totals.RegionTotals(spark, root).read()) == [("NORTH", 3, 3, 25.0)]
+    assert rows_of(outputs.Progress(spark, root).metrics()) == [(7, 3, 4, 1)]
 
 
 def test_a_bounded_memory_passes_each_id_at_most_once_a_day(spark, awkward_dir):
@@ -190,20 +239,23 @@ class TestJsonLinesFeed:
         with pytest.raises(FileNotFoundError):
             json_lines_feed(spark, str(tmp_path / "nothing"), str(tmp_path / "intake"))
 
-    def test_lines_arrive_by_run_then_file_then_place(self, spark, tmp_path, configure):
+    @pytest.mark.parametrize("batch_files", [1, 3, 100])
+    def test_lines_arrive_as_their_files_did(self, spark, tmp_path, configure, batch_files):
         configure({"spark.sql.files.maxPartitionBytes": "200"})
         source, arrived = tmp_path / "source", []
-        lines = {name: [f"{name} {number}" for number in range(100)] for name in "bca"}
+        lines = {name: [f"{name} {number}" for number in range(100)] for name in "cbda"}
 
         def note(batch, _):
-            arrived.extend(batch.select("arrival_seq", "payload").collect())
+            arrived.extend(rows_of(batch, "arrival_seq", "payload"))
 
-        for names in ("cb", "a"):
-            for name in names:
-                write_lines(source / f"{name}.jsonl", lines[name])
-            feed = json_lines_feed(spark, str(source), str(tmp_path / "intake"))
+        for times in ({"d": 2, "c": 1, "b": 2}, {"a": 3}):
+            for name, time in times.items():
+                os.utime(write_lines(source / f"{name}.jsonl", lines[name]), (time, time))
+            intake = str(tmp_path / "intake")
+            feed = json_lines_feed(spark, str(source), intake, maxFilesPerTrigger=batch_files)
             wait_for(start_batches(feed, note, str(tmp_path / "checkpoint")))
-        assert [payload for _, payload in sorted(arrived)] == sum(lines.values(), [])
+        assert arrived == sorted(arrived)
+        assert [payload for _, payload in arrived] == sum(lines.values(), [])
 
     def test_with_an_interval_new_files_are_taken_as_they_come(self, spark, tmp_path):
         source, progress = tmp_path / "source", outputs.Progress(spark, str(tmp_path))

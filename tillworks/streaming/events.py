@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import is_iso_time, standard_iso_time, to_instant, utc_iso_time
 from tillworks.functions.json_text import field, is_string, json_with_fields, value_text
-from tillworks.functions.numbers import AMOUNT_LIMIT, DECIMAL_NUMBER, SIGNED_DIGITS, exact_amount
+from tillworks.functions.numbers import DECIMAL_NUMBER, SIGNED_DIGITS, exact_amount, is_below_limit
 from tillworks.functions.text import is_missing, matches, names_where
 from tillworks.plans.execution import with_verdict
 from tillworks.sources.json_lines import MALFORMED_JSON, parse_lines, well_formed
@@ -44,7 +44,7 @@ def validate_events(lines: DataFrame) -> DataFrame:
         .when(missing != "", F.concat(F.lit(MISSING_FIELDS), missing))
         .when(quantity.isNull(), UNREADABLE_VALUE)
         .when(quantity <= 0, QUANTITY_NOT_POSITIVE)
-        .when(amount.isNull() | (F.abs(amount) >= AMOUNT_LIMIT), UNREADABLE_VALUE)
+        .when(amount.isNull() | ~is_below_limit(F.col("amount_text"), amount), UNREADABLE_VALUE)
         .when(amount < 0, NEGATIVE_AMOUNT)
         .when(~is_iso_time(F.col("event_time")), UNREADABLE_VALUE)
     )
@@ -75,7 +75,8 @@ def normalize_times(lines: DataFrame) -> DataFrame:
 def stamp_events(lines: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Each event as the JSON line ``stamped``, its ``ingested_at`` set to ``clock`` or else now."""
     now = F.current_timestamp() if clock is None else F.lit(clock)
-    stamped = json_with_fields(F.col("event"), {"ingested_at": F.col("ingested_at")})
+    stamp = {"ingested_at": F.col("ingested_at")}
+    stamped = json_with_fields(F.col("payload"), F.col("event"), stamp)
     return (
         well_formed(lines)
         .withColumn("ingested_at", utc_iso_time(now))
@@ -85,9 +86,9 @@ def stamp_events(lines: DataFrame, clock: datetime | None = None) -> DataFrame:
 
 def _with_text_fields(lines: DataFrame) -> DataFrame:
     """``parse_lines`` with the six fields as text, and the names of the ``missing_fields``."""
-    event = F.col("event")
+    line, event = F.col("payload"), F.col("event")
     texts = {
-        name: value_text(event, name) if name in ID_FIELDS else field(event, name, "string")
+        name: value_text(line, event, name) if name in ID_FIELDS else field(event, name, "string")
         for name in EVENT_FIELDS
     }
     missing = names_where({name: is_missing(F.col(name)) for name in sorted(EVENT_FIELDS)})

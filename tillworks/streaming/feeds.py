@@ -42,9 +42,10 @@ def json_lines_feed(
 ) -> DataFrame:
     """The feed in a JSON-lines file, or in those that appear, complete, under a folder.
 
-    Lines arrive when their file is found; those found together, in the order of file names and then
-    of lines. A stream cannot number its own rows, so a query of its own does that and keeps the
-    result in ``folder``. It has caught up when this returns, or with an ``interval`` keeps running.
+    Files arrive in the order in which they were last modified, then by their paths. A stream
+    cannot number its own rows, so a query of its own does that and keeps the result in ``folder``,
+    one file for each split of the source. It has caught up when this returns, or with an
+    ``interval`` keeps running. Batches of any size take those files in the order of their lines.
     """
     _require_input(spark, source)
     numbered = storage.join(folder, "lines")
@@ -57,14 +58,15 @@ def json_lines_feed(
                 (F.col("line_no") + (batch_id << _LINE_BITS)).alias("arrival_seq"),
                 F.current_timestamp().alias("arrived_at"),
                 F.col("line_text").alias("payload"),
+                F.format_string("%013d", "last_line_no").alias("up_to_line"),
             )
-            publish_once(arrivals, numbered, batch_id)
+            publish_once(arrivals, numbered, batch_id, in_order_of="up_to_line")
 
-    files = stream_lines(spark, source, **options)
+    files = stream_lines(spark, source)
     intake = start_batches(files, number, storage.join(folder, "checkpoint"), interval)
     if interval is None:
         intake.awaitTermination()
-    return table_feed(spark, numbered)
+    return table_feed(spark, numbered, **options)
 
 
 def _require_input(spark: SparkSession, path: str) -> None:

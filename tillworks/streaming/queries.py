@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillworks import storage
 from tillworks.sources.dataset import EVENT_FEED, read_feed, table_path
 from tillworks.streaming import diagnostics, events, jobs, outputs, totals
+from tillworks.streaming.arrivals import Memory
 from tillworks.streaming.feeds import table_feed
 from tillworks.streaming.leaderboard import Leaderboard
 from tillworks.warehouse.model import read_star
@@ -46,7 +47,7 @@ def stream_event_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted events of the whole job, which also keeps dead letters, totals and progress."""
     root = _new_root(spark)
     jobs.start_event_job(_feed(spark, data_dir), root).awaitTermination()
-    return outputs.AcceptedEvents(spark, root).read()
+    return outputs.AcceptedEvents(spark, root).read().drop("arrival_seq")
 
 
 def stream_ingest_stamp(
@@ -118,7 +119,7 @@ def stream_health_by_hour(
 
 
 def stream_dedup_bounded(
-    spark: SparkSession, data_dir: str, memory: timedelta = timedelta(hours=24)
+    spark: SparkSession, data_dir: str, memory: Memory = Memory(timedelta(hours=24))
 ) -> DataFrame:
     """How often each id gets through when ids are forgotten again, so that state stays bounded."""
     passed = _run(spark, data_dir, outputs.AcceptedEvents, memory).read()
@@ -137,7 +138,7 @@ def _run(
     spark: SparkSession,
     data_dir: str,
     kind: type[Kind],
-    memory: timedelta | None = None,
+    memory: Memory | None = None,
     **settings: Any,
 ) -> Kind:
     """Run the event job with one output, and return that output."""

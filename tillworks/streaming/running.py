@@ -73,16 +73,21 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def publish_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+def publish_once(
+    rows: DataFrame, folder: str, batch_id: int, in_order_of: str | None = None
+) -> None:
     """Add a batch to a folder that another query reads as a stream.
 
     That query would take rewritten files for new ones. So the batch is written aside and renamed
-    into place, and a batch that is there already is left alone.
+    into place, and a batch that is there already is left alone. Given a text column to be
+    ``in_order_of``, each of its values gets files of its own, dated so that they are read in turn.
     """
     spark, published = rows.sparkSession, storage.join(folder, f"batch-{batch_id}")
     if not storage.exists(spark, published):
         staged = storage.join(folder, "_staged")
-        rows.write.parquet(staged, mode="overwrite")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(staged, mode="overwrite", partitionBy=in_order_of)
+        storage.date_in_order(spark, storage.glob(spark, storage.join(staged, "*=*", "*.parquet")))
         storage.move(spark, staged, published)
 
 

@@ -1,12 +1,18 @@
 WITH feed_lines AS (FROM event_lines),
 texts AS (
-    SELECT *, event ->> 'quantity' AS units, event ->> 'amount' AS money FROM $json_objects
+    SELECT *, event ->> 'quantity' AS units, event ->> 'amount' AS money,
+           -- DuckDB would respell an id that is a number with a fraction or an exponent.
+           [if(json_type(event, name) = 'DOUBLE',
+               regexp_extract(payload, '"' || name || '"\s*:\s*([-+.\deE]+)', 1),
+               event ->> name)
+            FOR name IN ['transaction_id', 'customer_id', 'region_id']] AS ids
+    FROM $json_objects
 )
 SELECT arrival_seq,
        event IS NULL AS malformed,
-       event ->> 'transaction_id' AS transaction_id,
-       event ->> 'customer_id' AS customer_id,
-       event ->> 'region_id' AS region_id,
+       ids[1] AS transaction_id,
+       ids[2] AS customer_id,
+       ids[3] AS region_id,
        CASE WHEN units SIMILAR TO ' *[+-]?\d+ *' THEN try_cast(units AS BIGINT)
             WHEN json_type(event, 'quantity') = 'BOOLEAN' THEN (units = 'true')::BIGINT
             WHEN json_type(event, 'quantity') = 'DOUBLE'
