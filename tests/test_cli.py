@@ -49,6 +49,9 @@ def test_a_warehouse_is_loaded_checked_extended_and_reported_on(spark, run, shop
     printed = run("warehouse-check", "--source", shop_csv, *at, *checks, status=1)
     assert "8checkspassed,1failed" in printed
 
+    trace = ("warehouse-trace", *at, "--transaction-id", "T04", "--times")
+    assert "T04isstaged2times" in run(*trace, 2) == run(*trace, 1, status=1)
+
     more = write_csv(tmp_path / "more.csv", [sale("T00"), sale("T99", transaction_amount="500")])
     printed = run("warehouse-merge", "--source", more, *at)
     assert "|inserted|1|" in printed
@@ -59,6 +62,21 @@ def test_a_warehouse_is_loaded_checked_extended_and_reported_on(spark, run, shop
     assert "|C1|510.00|\n|C29|129.25|" in run("warehouse-report", *at, "--as-of", "2026-10-03")
 
 
+def test_own_checks_all_run_and_decide_the_status(spark, run, tmp_path):
+    spark.range(4).write.parquet(str(tmp_path / "data/numbers.parquet"))
+    checks = [
+        {"name": "mean", "sql": "SELECT avg(id) FROM numbers;", "expected": 1.5},
+        {"name": "none", "sql": "SELECT id FROM numbers WHERE id > 9", "expected": None},
+        {"name": "differs", "sql": "SELECT count(*) FROM numbers", "expected": 5},
+        {"name": "broken", "sql": "SELECT max(id) FROM nowhere", "expected": None},
+    ]
+    for count, status in ((2, 0), (4, 1)):
+        listed = write_lines(tmp_path / "checks.json", [json.dumps(checks[:count])])
+        printed = run("sql-check", "--checks", listed, "--data", tmp_path / "data", status=status)
+        assert f"2checkspassed,{count - 2}failed" in printed
+    assert "|differs|4.00|5.00|false|" in printed
+
+
 def test_a_lake_is_filled_from_a_system_and_a_feed_and_kept_up(run, tmp_path):
     at = ("--lake", tmp_path / "lake")
     records = [sale("T1"), sale("T2", payment_method="cash")]
@@ -70,7 +88,7 @@ def test_a_lake_is_filled_from_a_system_and_a_feed_and_kept_up(run, tmp_path):
     feed = write_lines(tmp_path / "feed.jsonl", map(json.dumps, [sale("T1"), sale("T3")]))
     run("lake-ingest", *at, "--feed", feed)
     assert "Recovered1" in run("lake-replay", *at)
-    assert "Compacted0" in run("lake-compact", *at)
+    assert "Compacted1" in run("lake-compact", *at)
     assert "|30.0|" in run("sql", *at, "--statement", "SELECT total_sales FROM region_daily_sales")
 
 
@@ -113,6 +131,9 @@ def test_events_are_stamped_and_then_processed(run, tmp_path):
     leaders = json.loads(Path(tmp_path, "out/top_customers.json").read_text())
     assert leaders == {"leaders": [{"customer_id": "C1", "total_sales": 15.0}]}
 
+    run("process-events", *locations, "--also", "top-customers", "hourly-sales", status=1)
+    assert "Recovered1" in run("redrive-events", *locations[2:], "--also", "top-customers")
+
 
 def test_missing_events_fail_the_command(run, tmp_path):
     run("process-events", "--feed", tmp_path / "nothing", "--output", tmp_path / "out", status=1)

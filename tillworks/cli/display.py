@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tillworks.operators.expectations import CheckRun
+
 SHOWN_ROWS = 100
 
 
@@ -11,6 +13,12 @@ def show(title: str, result: DataFrame, rows: int = SHOWN_ROWS) -> None:
     result.show(rows, truncate=False)
 
 
+def show_checks(run: CheckRun) -> int:
+    """Print the results of all checks, and return the exit status that they call for."""
+    show(f"{run.passed} checks passed, {run.failed} failed", run.results, run.passed + run.failed)
+    return 1 if run.failed else 0
+
+
 def in_stored_order(stored: DataFrame) -> DataFrame:
     """The rows of Parquet files in the order in which they were written."""
     return stored.orderBy("_metadata.file_name", "_metadata.row_index")

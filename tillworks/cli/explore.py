@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalogue import ready_made_queries
-from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show
+from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show, show_checks
 from tillworks.lake.zones import Lake
+from tillworks.operators.expectations import read_sql_checks, run_suite
+from tillworks.sources.dataset import register_tables
 from tillworks.warehouse.store import Warehouse
 
 _COMMENT_LINE = re.compile(r"^\s*--.*$", re.MULTILINE)
@@ -41,6 +43,20 @@ def sql_script(
         show(f"Statement {number}", spark.sql(statement), rows)
 
 
+def sql_check(
+    spark: SparkSession,
+    checks: Path,
+    lake: str | None = None,
+    warehouse: str | None = None,
+    data: str | None = None,
+) -> int:
+    """Run your own SQL checks over stored tables, and fail if one differs or cannot run."""
+    _register_views(spark, lake, warehouse)
+    if data:
+        register_tables(spark, data)
+    return show_checks(run_suite(spark, read_sql_checks(spark, checks)))
+
+
 def query(
     spark: SparkSession, name: str, data: str, output: str | None = None, rows: int = SHOWN_ROWS
 ) -> None:
@@ -63,4 +79,4 @@ def _saved(result: DataFrame, output: str | None) -> DataFrame:
     return in_stored_order(result.sparkSession.read.parquet(output))
 
 
-COMMANDS = (sql, sql_script, query)
+COMMANDS = (sql, sql_script, sql_check, query)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillworks.cli.display import SHOWN_ROWS, show
-from tillworks.cli.streaming import open_feed, wait_for_all
+from tillworks.cli.streaming import batch_options, open_feed, wait_for_all
 from tillworks.lake.batch import run_batch_job
+from tillworks.lake.compaction import ROWS_PER_FILE, compact
 from tillworks.lake.extract import Extract
 from tillworks.lake.ingest import ingest_deliveries, ingest_pooled_feed, ingest_sole_feed
 from tillworks.lake.replay import replay_quarantine
@@ -66,10 +67,9 @@ def lake_ingest(
     """Merge the raw zone's new files, and the new events of a feed if one is given."""
     zones, queries = Lake(spark, lake), []
     if feed:
-        events = open_feed(spark, feed, feed_format, lake, interval)
+        events = open_feed(spark, feed, feed_format, lake, interval, batch_files)
         queries.append(ingest_pooled_feed(zones, events, interval=interval))
-    limit = {"maxFilesPerTrigger": batch_files} if batch_files else {}
-    wait_for_all(spark, *queries, ingest_deliveries(zones, interval, **limit))
+    wait_for_all(spark, *queries, ingest_deliveries(zones, interval, **batch_options(batch_files)))
 
 
 def lake_stream(
@@ -78,9 +78,10 @@ def lake_stream(
     feed: str,
     feed_format: str = "jsonl",
     interval: str | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Fill a lake from a feed that is its only source; the first valid event of an id wins."""
-    events = open_feed(spark, feed, feed_format, lake, interval)
+    events = open_feed(spark, feed, feed_format, lake, interval, batch_files)
     wait_for_all(spark, ingest_sole_feed(Lake(spark, lake), events, interval=interval))
 
 
@@ -89,9 +90,9 @@ def lake_replay(spark: SparkSession, lake: str) -> None:
     print(f"Recovered {replay_quarantine(Lake(spark, lake)).count()} transactions.")
 
 
-def lake_compact(spark: SparkSession, lake: str) -> None:
+def lake_compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Merge the small files that incremental runs leave in the processed zone."""
-    print(f"Compacted {len(Lake(spark, lake).journal.compact())} days.")
+    print(f"Compacted {len(compact(Lake(spark, lake), rows_per_file))} days.")
 
 
 COMMANDS = (

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from tillworks.cli import explore, lake, streaming, warehouse
-from tillworks.cli.options import add_option
+from tillworks.cli.options import add_option, arguments_for
 from tillworks.operators.constraints import ConstraintError
 from tillworks.session import get_session
 
@@ -27,8 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = get_session(f"tillworks {command.__name__}")
     try:
-        return command(get_session(f"tillworks {command.__name__}"), **options) or 0
+        return command(spark, **arguments_for(command, options)) or 0
     except (ConstraintError, FileExistsError, FileNotFoundError) as problem:
         log.error("%s", problem)
         return 1

@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+from collections.abc import Callable
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from decimal import Decimal, InvalidOperation
 from pathlib import Path
@@ -31,10 +33,17 @@ _PAIRS = {"nargs": "+", "metavar": "NAME=VALUE"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "a transaction CSV file, or a folder of them"},
     "multi_line": {"help": "allow line breaks in quoted fields", "action": "store_true"},
+    "strict": {"help": "fail if a line has too few or too many fields", "action": "store_true"},
+    "any_header": {"help": "skip line 1 of each file whatever it holds", "action": "store_true"},
     "output": {"help": "the folder to write to"},
     "lake": {"help": "the root folder of the lake"},
     "warehouse": {"help": "the root folder of the warehouse"},
     "pending": {"help": "a Parquet table with the columns of the transaction fact"},
+    "load": {"help": "a name for this load; under a new one, the same rows are judged again"},
+    "checks": {"help": "a local JSON list of objects with name, sql and expected", "type": Path},
+    "transaction_id": {"help": "the id to look up, exactly as it was delivered"},
+    "times": {"help": "how often it should be staged", "type": int},
+    "rows_per_file": {"help": "the most rows in a compacted file", "type": int},
     "as_of": {"help": "the day to look back from; by default today", "type": date.fromisoformat},
     "expect": {"help": "figures to expect in place of the source's", "type": _figure, **_PAIRS},
     "feed": {"help": "a file of events, or a folder in which such files appear"},
@@ -43,12 +52,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "choices": ("jsonl", "parquet"),
     },
     "interval": {"help": "keep running, and look for new input this often, e.g. '30 seconds'"},
-    "batch_files": {"help": "the most CSV files to merge at a time", "type": int},
+    "batch_files": {"help": "the most files to take in one batch", "type": int},
     "remember_hours": {"help": "forget ids after at least this many hours", "type": int},
+    "lateness_hours": {"help": "how far arrival times may step back, if further", "type": int},
     "also": {"help": "further outputs to keep", "nargs": "+", "choices": tuple(EXTRA_OUTPUTS)},
     "system": {"help": "a name for the source system, under which its bookmark is kept"},
-    "cursor": {"help": "a column of the source that is never null and only grows"},
-    "until": {"help": "the last value of the cursor that is complete"},
+    "cursor": {"help": "a column of the source that is never null and never falls"},
+    "until": {"help": "the last value of the cursor to pull"},
     "connections": {"help": "how many ranges of the cursor to read at once", "type": int},
     "connector": {"help": "a Spark data source such as jdbc, or api for numbered pages of JSON"},
     "settings": {"help": "the connector's options, such as its url", "type": _setting, **_PAIRS},
@@ -64,7 +74,24 @@ _ALIASES = {"source": ["--SOURCE_PATH"], "output": ["--OUTPUT_PATH"], "feed": ["
 
 
 def add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Add the option for a command's parameter. It is required unless that has a default."""
+    """Add the option for a command's parameter. It is required unless that has a default.
+
+    A parameter whose default is a dataclass gets an option for each of its fields.
+    """
+    if is_dataclass(parameter.default):
+        for field in inspect.signature(type(parameter.default)).parameters.values():
+            add_option(parser, field)
+        return
     name, is_required = parameter.name, parameter.default is parameter.empty
     flags = ["--" + name.replace("_", "-"), *_ALIASES.get(name, ())]
     parser.add_argument(*flags, required=is_required, default=argparse.SUPPRESS, **_OPTIONS[name])
+
+
+def arguments_for(command: Callable[..., Any], options: dict[str, Any]) -> dict[str, Any]:
+    """The parsed options as a command takes them, with those of a dataclass put together."""
+    arguments = dict(options)
+    for name, parameter in inspect.signature(command).parameters.items():
+        if is_dataclass(parameter.default):
+            own = [field.name for field in fields(parameter.default) if field.name in options]
+            arguments[name] = replace(parameter.default, **{key: arguments.pop(key) for key in own})
+    return arguments

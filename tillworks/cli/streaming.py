@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks import storage
 from tillworks.cli.display import show
 from tillworks.streaming import jobs
+from tillworks.streaming.arrivals import Memory
 from tillworks.streaming.feeds import json_lines_feed, table_feed
 from tillworks.streaming.leaderboard import Leaderboard
-from tillworks.streaming.outputs import KeyedEvents, Progress, RepeatedArrivals
+from tillworks.streaming.outputs import KeyedEvents, Output, Progress, RepeatedArrivals
+from tillworks.streaming.redrive import redrive
 from tillworks.streaming.running import wait_for
 from tillworks.streaming.totals import FeedHealth, HourlyRegionSales, RegionTotals
 from tillworks.warehouse.store import Warehouse
@@ -32,19 +34,19 @@ def process_events(
     also: Sequence[str] = (),
     warehouse: str | None = None,
     remember_hours: int | None = None,
+    lateness_hours: int = 0,
     interval: str | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Validate and deduplicate events; keep accepted ones, dead letters, totals and progress.
 
     Given a warehouse, also keep the accepted events with its keys. A rerun resumes.
     """
-    outputs = jobs.standard_outputs(spark, output)
-    outputs += [kind(spark, output) for name, kind in EXTRA_OUTPUTS.items() if name in also]
-    if warehouse:
-        outputs.append(KeyedEvents(spark, output, Warehouse(spark, warehouse).star))
-    memory = None if remember_hours is None else timedelta(hours=remember_hours)
+    outputs, memory = _outputs(spark, output, also, warehouse), None
+    if remember_hours is not None:
+        memory = Memory(timedelta(hours=remember_hours), timedelta(hours=lateness_hours))
 
-    events = open_feed(spark, feed, feed_format, output, interval)
+    events = open_feed(spark, feed, feed_format, output, interval, batch_files)
     job = jobs.start_event_job(events, output, outputs, interval, memory)
     if interval is None:
         job.awaitTermination()
@@ -54,27 +56,50 @@ def process_events(
     show("Sales by region", RegionTotals(spark, output).read())
 
 
+def redrive_events(
+    spark: SparkSession, output: str, also: Sequence[str] = (), warehouse: str | None = None
+) -> None:
+    """Fill the known gaps in a stopped job's dead letters, and accept those that then pass.
+
+    Name the same outputs as for process-events.
+    """
+    recovered = redrive(spark, output, outputs=_outputs(spark, output, also, warehouse))
+    print(f"Recovered {recovered.count()} events.")
+
+
 def stamp_events(
     spark: SparkSession,
     feed: str,
     output: str,
     feed_format: str = "jsonl",
     interval: str | None = None,
+    batch_files: int | None = None,
 ) -> None:
     """Pass events on with their time of ingestion, and count the complete ones."""
-    events = open_feed(spark, feed, feed_format, output, interval)
+    events = open_feed(spark, feed, feed_format, output, interval, batch_files)
     stamping = jobs.start_stamping(events, output, interval=interval)
     wait_for_all(spark, stamping, jobs.start_completeness(events, output, interval))
     show("Events", jobs.read_completeness(spark, output))
 
 
 def open_feed(
-    spark: SparkSession, path: str, feed_format: str, root: str, interval: str | None
+    spark: SparkSession,
+    path: str,
+    feed_format: str,
+    root: str,
+    interval: str | None,
+    batch_files: int | None,
 ) -> DataFrame:
     """The feed at ``path``. JSON lines are given their arrival numbers below ``root``."""
+    options = batch_options(batch_files)
     if feed_format == "parquet":
-        return table_feed(spark, path)
-    return json_lines_feed(spark, path, storage.join(root, "_intake"), interval)
+        return table_feed(spark, path, **options)
+    return json_lines_feed(spark, path, storage.join(root, "_intake"), interval, **options)
+
+
+def batch_options(batch_files: int | None) -> dict[str, int]:
+    """What makes a file source take at most so many files at a time."""
+    return {"maxFilesPerTrigger": batch_files} if batch_files else {}
 
 
 def wait_for_all(spark: SparkSession, *queries: StreamingQuery) -> None:
@@ -82,4 +107,14 @@ def wait_for_all(spark: SparkSession, *queries: StreamingQuery) -> None:
     wait_for(*queries, *spark.streams.active)
 
 
-COMMANDS = (process_events, stamp_events)
+def _outputs(
+    spark: SparkSession, root: str, also: Sequence[str], warehouse: str | None
+) -> list[Output]:
+    outputs = jobs.standard_outputs(spark, root)
+    outputs += [kind(spark, root) for name, kind in EXTRA_OUTPUTS.items() if name in also]
+    if warehouse:
+        outputs.append(KeyedEvents(spark, root, Warehouse(spark, warehouse).star))
+    return outputs
+
+
+COMMANDS = (process_events, redrive_events, stamp_events)

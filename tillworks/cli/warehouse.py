@@ -2,39 +2,43 @@
 
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show
-from tillworks.sources.csv_files import read_csv
-from tillworks.warehouse.acceptance import Figure, figures_of_source, run_checks
-from tillworks.warehouse.load import full_refresh, stage_csv
+from tillworks.cli.display import SHOWN_ROWS, in_stored_order, show, show_checks
+from tillworks.operators.expectations import Figure, read_sql_checks
+from tillworks.warehouse.acceptance import figures_of_source, run_checks
+from tillworks.warehouse.load import full_refresh
 from tillworks.warehouse.merge import insert_facts, merge_facts
 from tillworks.warehouse.model import FACTS, SCHEMAS
 from tillworks.warehouse.reporting import deliver_reports
-from tillworks.warehouse.store import Warehouse
+from tillworks.warehouse.staging import Intake
+from tillworks.warehouse.store import STAGING, Warehouse
+from tillworks.warehouse.tracing import trace_transaction
 
 
 def warehouse_load(
-    spark: SparkSession, source: str, warehouse: str, multi_line: bool = False
+    spark: SparkSession, source: str, warehouse: str, intake: Intake = Intake()
 ) -> None:
     """Replace staging, dimensions and facts with what the CSV files hold."""
-    show("Stored rows", full_refresh(Warehouse(spark, warehouse), source, multi_line))
+    show("Stored rows", full_refresh(Warehouse(spark, warehouse), source, intake))
 
 
 def warehouse_merge(
-    spark: SparkSession, source: str, warehouse: str, multi_line: bool = False
+    spark: SparkSession, source: str, warehouse: str, intake: Intake = Intake()
 ) -> None:
     """Upsert CSV files by transaction id, keeping all keys that the warehouse has given out."""
     target = Warehouse(spark, warehouse)
-    actions = merge_facts(target, stage_csv(target, source, multi_line))
+    target.replace({STAGING: intake.rows_of_files(target, source)})
+    actions = merge_facts(target, target.read(STAGING))
     show("Facts written", actions.groupBy("merge_action").count())
 
 
-def warehouse_insert(spark: SparkSession, pending: str, warehouse: str) -> None:
+def warehouse_insert(spark: SparkSession, pending: str, warehouse: str, load: str = "load") -> None:
     """Insert facts that are keyed already, and set aside those that break a constraint."""
     rows = spark.read.schema(SCHEMAS[FACTS]).parquet(pending)
-    judged = insert_facts(Warehouse(spark, warehouse), rows)
+    judged = insert_facts(Warehouse(spark, warehouse), rows, load)
     show("Pending rows by violation", judged.groupBy("violation").count())
 
 
@@ -44,10 +48,11 @@ def warehouse_report(
     source: str | None = None,
     as_of: date | None = None,
     rows: int = SHOWN_ROWS,
+    intake: Intake = Intake(),
 ) -> None:
     """Store and show the five standard reports, after a full load if a source is given."""
     if source:
-        warehouse_load(spark, source, warehouse)
+        warehouse_load(spark, source, warehouse, intake)
     for name, report in deliver_reports(Warehouse(spark, warehouse), as_of).items():
         show(name, in_stored_order(report), rows)
 
@@ -58,14 +63,32 @@ def warehouse_check(
     warehouse: str,
     as_of: date | None = None,
     expect: Sequence[tuple[str, Figure]] = (),
+    checks: Path | None = None,
+    intake: Intake = Intake(),
 ) -> int:
-    """Load the warehouse, run the acceptance checks, and fail if any of them does."""
-    as_of = as_of or date.today()
-    warehouse_load(spark, source, warehouse)
-    expected = figures_of_source(read_csv(spark, source), as_of) | dict(expect)
-    run = run_checks(Warehouse(spark, warehouse), expected, as_of)
-    show(f"{run.passed} checks passed, {run.failed} failed", run.results)
-    return 1 if run.failed else 0
+    """Load the warehouse, run the acceptance checks and any of your own, and fail if one does."""
+    as_of, loaded = as_of or date.today(), Warehouse(spark, warehouse)
+    own = read_sql_checks(spark, checks) if checks else []
+    warehouse_load(spark, source, warehouse, intake)
+    expected = figures_of_source(loaded.read(STAGING), as_of) | dict(expect)
+    return show_checks(run_checks(loaded, expected, as_of, own))
 
 
-COMMANDS = (warehouse_load, warehouse_merge, warehouse_insert, warehouse_report, warehouse_check)
+def warehouse_trace(
+    spark: SparkSession, warehouse: str, transaction_id: str, times: int | None = None
+) -> int:
+    """Show how often and in which versions an id is staged; fail unless that is as expected."""
+    versions = trace_transaction(Warehouse(spark, warehouse).read(STAGING), transaction_id)
+    staged = versions.groupBy().sum("staged_rows").first()[0] or 0
+    show(f"{transaction_id} is staged {staged} times", versions)
+    return 0 if times in (None, staged) else 1
+
+
+COMMANDS = (
+    warehouse_load,
+    warehouse_merge,
+    warehouse_insert,
+    warehouse_report,
+    warehouse_check,
+    warehouse_trace,
+)
