@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import datasets
 from tests.support.builders import HEADER, Inbox, sale, write_csv
+from tests.support.plans import AS_IF_LARGE
 from tillworks.lake.zones import Lake
 from tillworks.session import get_session
 
@@ -59,17 +60,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     """Makes the library treat a few rows as it would treat very many."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
