@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame, prose, with_clashing_columns, words_of
 from tests.support.compare import in_any_order, rows_of
@@ -29,6 +30,9 @@ def corpus():
         *(edited(prose(1, 120), seed, seed % 4) for seed in range(90)),
         *(edited(prose(seed % 9, 30 + seed % 9), seed, seed % 2) for seed in range(40)),
         *(f"{prose(2, 60)} {prose(100 + seed, seed)}" for seed in range(20)),
+        # Two templates. Their fillings are too far apart, but the first one's all link to itself.
+        prose(4, 100),
+        *(f"{prose(4 + at % 2, 100)} {prose(at, 8, [f'{at}a', f'{at}b'])}" for at in range(8)),
         *(edited(prose(3, 20_000), seed, 50) for seed in range(2)),
     ]
     return [*enumerate(texts), (3, texts[3]), (3, "same id"), (None, "two"), (None, "no id")]
@@ -79,6 +83,13 @@ def test_the_first_row_of_each_class_stays_whole(spark, as_if_large):
     assert rows_of(remaining, "doc_id", "kept") == [(5, "own"), (8, "own"), (9, "own")]
 
 
+def test_a_flood_of_one_template_is_multiplied_as_one_row(spark):
+    filling = F.concat_ws(" ", F.lit(prose(1, 40)), "id").alias("text")
+    documents = spark.range(30_000).select(F.col("id").alias("doc_id"), filling)
+    classes = similarity_classes(documents, blocking=Blocking(panel_rows=1))
+    assert rows_of(classes.groupBy("component_id", "n_links").count()) == [(0, 29_999, 30_000)]
+
+
 def test_the_product_of_sparse_and_dense_columns_is_exact(monkeypatch):
     monkeypatch.setattr(incidence, "_WORKING_CELLS", 500)
     matrix = np.random.default_rng(1).random((100, 300)) < np.linspace(0, 1, 300) ** 4

@@ -40,15 +40,6 @@ class Incidence:
         offsets = np.searchsorted(cells, np.arange(len(block.offsets)) << 32)
         return cls(columns, cells & 0xFFFFFFFF, offsets)
 
-    def set_keys(self) -> pa.Array:
-        """A 128-bit fingerprint of each set, or null for an empty one."""
-        halves = [
-            ragged.reduce_each(np.add, hashes[self.places], self.offsets)
-            for hashes in (self.columns, ragged.scramble(self.columns))
-        ]
-        keys = batches.pack(np.stack(halves, axis=1).ravel(), 2 * np.arange(len(self.offsets)))
-        return pc.if_else(np.diff(self.offsets) > 0, keys, None)
-
 
 def column_counts(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of a block, and how many of its documents hold each."""
@@ -64,7 +55,7 @@ def matrix_rows(
     ``columns`` are the shingles that another document holds too, the rarest first. A set of size n
     needs an overlap of ``threshold * n``, so a row with fewer of them is left empty, and two linked
     rows must meet in the ``prefix`` that leaves less than that. ``anchor`` is the least column,
-    which similar rows mostly share.
+    which similar rows mostly share. ``set_key`` is the same for rows of equal size and columns.
     """
     matrix, (frequencies,) = Incidence.of(block, width), totals
     sizes, owners = np.diff(matrix.offsets), ragged.owners_of(matrix.offsets)
@@ -81,13 +72,20 @@ def matrix_rows(
     prefixes = columns[ragged.spans(offsets[:-1], n_prefix)]
     return block.annotated(
         n_shingles=sizes,
-        set_key=matrix.set_keys(),
+        set_key=pc.if_else(can_link, _fingerprints(columns, offsets, sizes), None),
         columns=batches.pack(columns, offsets),
         prefix=batches.lists(prefixes, ragged.offsets_of(n_prefix)),
-        anchor=pa.array(ragged.reduce_each(np.minimum, columns, offsets), mask=~can_link),
+        anchor=ragged.reduce_each(np.minimum, columns, offsets),
     )
 
 
+def _fingerprints(columns: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """128 bits for each row."""
+    hashes, of_size = columns.view(np.uint64), ragged.scramble(sizes.view(np.uint64))
+    sums = ragged.reduce_each(np.add, np.column_stack([hashes, ragged.scramble(hashes)]), offsets)
+    return batches.pack((sums + of_size[:, None]).ravel(), 2 * np.arange(len(offsets)))
+
+
 @dataclass(frozen=True)
 class Panel:
     """Some rows of the matrix, stored by column: ``rows`` holds the rows that have each column."""

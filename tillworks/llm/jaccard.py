@@ -4,14 +4,15 @@ With A the incidence matrix of documents by shingles, A times its transpose hold
 
 1. Shingles are counted over the corpus. Columns with one entry add nothing off the diagonal and are
    dropped, and so are the rows that then cannot reach the overlap that their size calls for.
-2. Equal sets become one row. Rows with the same anchor form panels of bounded size.
+2. Rows that are then equal become one: exact copies, and fillings of a template that differ only in
+   shingles of their own. Rows with the same anchor form panels of bounded size.
 3. A tile is a pair of panels. It is multiplied only if the two share a prefix column and their
    sizes allow a link; the others provably hold none.
 4. Each tile accumulates its overlaps, discards the pairs below their bound, and reports a spanning
    forest of the rest. The forests are joined into components.
 
 A large group of near copies is spread over many tiles. Counting its links takes time in the square
-of its size, but no pair of documents is ever written down.
+of its distinct rows, but no pair of documents is ever written down.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import incidence
@@ -31,6 +32,8 @@ from tillworks.operators.components import connected_components
 from tillworks.operators.joins import lookup
 from tillworks.plans.execution import materialize, short_lived_shuffles
 
+_COLUMN_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -62,7 +65,7 @@ def similarity_classes(
         rows = materialize(_matrix_rows(documents, width, bound, blocking.block_bytes))
         sets = materialize(_distinct_sets(rows))
         links = materialize(_links(_in_panels(sets, blocking), bound))
-        classes = materialize(_classes(sets, links))
+        classes = materialize(_classes(sets, links, bound))
 
     first = F.coalesce("first", row_order())
     return lookup(rows.select(*ROW_KEY, "n_shingles", "set_key"), classes, "set_key").select(
@@ -90,19 +93,20 @@ def _matrix_rows(documents: DataFrame, width: int, bound: Fraction, block_bytes:
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """One row for each set that can link, with its ``copies`` and the ``first`` of those."""
+    """Each distinct row that can link, with its ``copies`` and the ``first`` of those."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "anchor", "prefix", "columns")]
     return (
-        rows.where("anchor IS NOT NULL")
+        rows.where("set_key IS NOT NULL")
         .groupBy("set_key")
         .agg(F.count("*").alias("copies"), F.min(row_order()).alias("first"), *alike)
-        .withColumn("n_bytes", F.length("columns"))
+        .withColumn("n_columns", F.expr(f"length(columns) div {_COLUMN_BYTES}"))
     )
 
 
 def _in_panels(sets: DataFrame, blocking: Blocking) -> DataFrame:
     """Add each set's ``panel``: its anchor's, or one of several if the anchor is crowded."""
-    fill = F.greatest(F.count("*") / blocking.panel_rows, F.sum("n_bytes") / blocking.panel_bytes)
+    n_bytes = F.sum("n_columns") * _COLUMN_BYTES
+    fill = F.greatest(F.count("*") / blocking.panel_rows, n_bytes / blocking.panel_bytes)
     crowded = sets.groupBy("anchor").agg(F.ceil(fill).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("set_key"), "parts")
     return lookup(sets, materialize(crowded), "anchor").withColumn(
@@ -111,14 +115,18 @@ def _in_panels(sets: DataFrame, blocking: Blocking) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, bound: Fraction) -> DataFrame:
-    """The pairs of panels that may hold a link. ``other`` is null for links within one panel."""
+    """The pairs of panels that may hold a link. ``other`` is null for links within one panel.
+
+    From the first column that two rows share, what is left of each bounds the size of the other.
+    """
+    prefix = F.posexplode("prefix").alias("skipped", "shingle")
     postings = (
-        sets.select("panel", "n_shingles", F.explode("prefix").alias("shingle"))
+        sets.select("panel", "n_shingles", "n_columns", prefix)
         .groupBy("shingle", "panel")
         .agg(
             F.count("*").alias("n_sets"),
             (F.min("n_shingles") * bound.numerator).alias("needs"),
-            (F.max("n_shingles") * bound.denominator).alias("offers"),
+            F.max(_offered(F.col("n_columns") - F.col("skipped"), bound)).alias("offers"),
         )
     )
     return (
@@ -131,6 +139,11 @@ def _tiles(sets: DataFrame, bound: Fraction) -> DataFrame:
     )
 
 
+def _offered(overlap: Column, bound: Fraction) -> Column:
+    """The largest size of a set that links with this overlap, times the threshold's numerator."""
+    return overlap * (bound.numerator + bound.denominator) - F.col("n_shingles") * bound.numerator
+
+
 def _links(sets: DataFrame, bound: Fraction) -> DataFrame:
     def multiply(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, tiles):
@@ -147,8 +160,10 @@ def _links(sets: DataFrame, bound: Fraction) -> DataFrame:
     return filled.select("left_sets", "right_sets").mapInArrow(multiply, incidence.LINKS)
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets that have copies or links, with ``n_links`` and the ``first`` of their component."""
+def _classes(sets: DataFrame, links: DataFrame, bound: Fraction) -> DataFrame:
+    """The rows whose documents have links, with ``n_links`` and their component's ``first``."""
+    copies_link = F.col("n_shingles") * bound.numerator <= _offered(F.col("n_columns"), bound)
+    inner_links = F.when(copies_link, F.col("copies") - 1).otherwise(0).alias("inner_links")
     components = connected_components(links.select("set_key", "root").where("set_key != root"))
     linked = (
         links.groupBy("set_key")
@@ -156,13 +171,13 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         .join(components.toDF("set_key", "component"), "set_key")
     )
     members = materialize(
-        sets.select("set_key", "copies", "first")
+        sets.select("set_key", inner_links, "first")
         .join(linked, "set_key", "left")
         .select(
             "set_key",
             "first",
             F.coalesce("component", "set_key").alias("component"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("n_links", F.lit(0)) + F.col("inner_links")).alias("n_links"),
         )
         .where("n_links > 0")
     )
