@@ -46,6 +46,7 @@ AWKWARD_TIMES += ["1969-12-31T23:59:59.5", "1582-10-10T00:00:00-00:30", "2026-02
 AWKWARD_TIMES += ["2026-10-03T24:00", "2026-10-03T10:05:60", "2026-10-03T10", "2026-10-03Z"]
 AWKWARD_TIMES += ["2026-10-03 10:05", " 2026-10-03", "2026-10-03\n", "2026-10-03T10:05+0530"]
 AWKWARD_TIMES += ["2026-10-03T10:05:07.", "0000-01-01", "20261003", "10:05:07"]
+_BULK_WRITE = datetime(2026, 9, 15, 12)
 
 
 def with_awkward_rows(source_dir: str, folder: Path) -> str:
@@ -55,6 +56,8 @@ def with_awkward_rows(source_dir: str, folder: Path) -> str:
         "csv_lines": _file_lines(),
         "event_lines": _feed(_event_payloads()),
         "wide_event_lines": _feed(_transaction_payloads()),
+        "source_db_rows": [(row_id, _BULK_WRITE, "written-twice") for row_id in (-1, -2)],
+        "source_api_pages": [(-1, _BULK_WRITE, '{"records": [7, {}, {"quantity": true}]}')],
         **_warehouse_rows(),
     }
     for name, rows in added.items():

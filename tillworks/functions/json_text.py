@@ -41,7 +41,7 @@ def value_text(line: Column, record: Column, name: str) -> Column:
     text, kind = field(record, name, "string"), F.schema_of_variant(field(record, name))
     may_be_number = F.substring(text, 1, 1).isin(*"-0123456789I")
     is_respelt = matches(kind, "DOUBLE|DECIMAL.*") | (text == "0")
-    as_written = F.get_json_object(_with_quoted_numbers(line, F.lit("")), f"$.{name}")
+    as_written = F.get_json_object(with_quoted_numbers(line), f"$.{name}")
     return F.when(may_be_number & is_respelt, as_written).otherwise(text)
 
 
@@ -65,7 +65,7 @@ def json_with_fields(line: Column, record: Column, fields: Mapping[str, Column])
     counts as empty. Where a variant might round, numbers pass through it as marked strings.
     """
     mark = F.concat(F.hex(F.xxhash64(line)), F.lit(":"))
-    guarded = _with_fields(F.try_parse_json(_with_quoted_numbers(line, mark)), fields)
+    guarded = _with_fields(F.try_parse_json(with_quoted_numbers(line, mark)), fields)
     exact = F.regexp_replace(guarded, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
     usual = _with_fields(F.coalesce(record, F.parse_json(F.lit("{}"))), fields)
     return F.when(record.isNotNull() & line.rlike(_MAYBE_INEXACT), exact).otherwise(usual)
@@ -79,6 +79,7 @@ def _with_fields(record: Column, fields: Mapping[str, Column]) -> Column:
     return F.to_json(F.map_concat(kept, added))
 
 
-def _with_quoted_numbers(line: Column, mark: Column) -> Column:
+def with_quoted_numbers(line: Column, mark: Column | str = "") -> Column:
     """Sound JSON with each number turned into a string that begins with ``mark``."""
-    return F.regexp_replace(line, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    quoted = F.concat(F.lit('$1"'), F.lit(mark), F.lit('$2"'))
+    return F.regexp_replace(line, F.lit(_NEXT_NUMBER), quoted)

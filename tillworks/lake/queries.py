@@ -34,6 +34,7 @@ from tillworks.sources.dataset import (
     read_deliveries,
     table_path,
 )
+from tillworks.sources.paged_api import records_in
 from tillworks.streaming.feeds import table_feed
 
 
@@ -82,11 +83,23 @@ def source_system_extract(
     spark: SparkSession, data_dir: str, first_pull_until: date = date(2026, 9, 20)
 ) -> DataFrame:
     """The raw zone after two pulls from the deliveries, the second resuming from the first."""
-    extract = Extract(_new_lake(spark), "deliveries", cursor="ingestion_date")
-    source = read_deliveries(spark, data_dir)
-    extract.pull(source, until=first_pull_until)
-    extract.pull(source)
-    return extract.lake.raw.rows(multi_line=True)
+    return _after_two_pulls(read_deliveries(spark, data_dir), "ingestion_date", first_pull_until)
+
+
+def database_extract(
+    spark: SparkSession, data_dir: str, first_pull_until: str = "2026-09-15 12:00:00"
+) -> DataFrame:
+    """The raw zone after two pulls from a database's journal, by a time that many rows share."""
+    journal = _dated(spark.read.parquet(table_path(data_dir, "source_db_rows")))
+    return _after_two_pulls(journal, "changed_at", first_pull_until)
+
+
+def interface_extract(
+    spark: SparkSession, data_dir: str, first_pull_until: str = "2026-09-15 12:00:00"
+) -> DataFrame:
+    """The raw zone after two pulls of the records in a paged interface's responses."""
+    pages = _dated(spark.read.parquet(table_path(data_dir, "source_api_pages")))
+    return _after_two_pulls(records_in(pages), "changed_at", first_pull_until)
 
 
 def lake_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +159,17 @@ def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated.read_or_empty().select(*TOTALS_FIELDS)
 
 
+def _after_two_pulls(source: DataFrame, cursor: str, first_pull_until: str | date) -> DataFrame:
+    extract = Extract(_new_lake(source.sparkSession), "system", cursor)
+    extract.pull(source, until=first_pull_until)
+    extract.pull(source)
+    return extract.lake.raw.rows(multi_line=True)
+
+
+def _dated(changes: DataFrame) -> DataFrame:
+    """Rows land under the day on which their system wrote them."""
+    return changes.withColumn("ingestion_date", F.to_date("changed_at"))
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, storage.work_folder(spark, "lake"))

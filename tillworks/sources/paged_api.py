@@ -4,6 +4,7 @@ Each page is an object such as ``{"pages": 12, "records": [{"transaction_id": ..
 """
 
 import json
+import logging
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -11,12 +12,15 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillworks.functions import json_text
 from tillworks.plans.execution import materialize
-from tillworks.schemas import TEXT, schema
+from tillworks.schemas import TEXT, TRANSACTION_COLUMNS, schema
+
+log = logging.getLogger(__name__)
 
 _TIMEOUT_SECONDS = 60
 _TOO_MANY_REQUESTS = 429
@@ -65,6 +69,29 @@ class PagedApi:
         return _answer_to(request)
 
 
+def records_in(pages: DataFrame) -> DataFrame:
+    """The records of stored responses as text, each with the columns of its page but ``body``.
+
+    Numbers keep their spelling, and a record that is no object has only nulls. Responses without a
+    list of records are logged.
+    """
+
+    def records(body: Column) -> Column:
+        return json_text.field(F.try_parse_json(body), "records", "array<variant>")
+
+    def text(name: str) -> Column:
+        is_number = json_text.json_type(json_text.field(F.col("record"), name)) == "number"
+        source = F.when(is_number, F.col("as_written")).otherwise(F.col("record"))
+        return json_text.field(source, name, "string").alias(name)
+
+    body = F.col("body")
+    if unreadable := pages.where(records(body).isNull()).count():
+        log.warning("%d responses hold no list of records", unreadable)
+    as_written = records(json_text.with_quoted_numbers(body)).alias("as_written")
+    each = pages.select("*", F.inline(F.arrays_zip(records(body).alias("record"), as_written)))
+    return each.select(*pages.drop("body").columns, *map(text, TRANSACTION_COLUMNS))
+
+
 def _answer_to(request: Request) -> str:
     with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
         return response.read().decode()

@@ -1 +1 @@
-SELECT * EXCLUDE (source_file, field_count) FROM $csv_text_rows WHERE field_count = 8
+SELECT * EXCLUDE (source_file, line_no, field_count) FROM $csv_text_rows WHERE field_count = 8
