@@ -65,14 +65,14 @@ def top_inner_products(
         return _scan_tiles(asking, candidates, rotation, n_leading, k)
 
     unbarred = {"bar": F.lit(NO_BAR), "bar_id": F.lit(NO_BAR)}
-    at_first_block = queries.withColumns(unbarred | {"block": F.lit(0).cast("long")})
+    at_first_block = queries.withColumns(unbarred).withColumn("block", _each_block(last=0))
     nearest = materialize(_ranked(search(at_first_block), k))
     bars = nearest.where(f"rank = {k}").selectExpr("number", "score AS bar", "vec_id AS bar_id")
     longest = candidates.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
     in_reach = (
         queries.join(bars, "number", "left")
         .withColumns({name: F.coalesce(name, none) for name, none in unbarred.items()})
-        .withColumn("block", F.explode(F.expr(f"sequence(0L, {n_rows // block_rows}L)")))
+        .withColumn("block", _each_block(last=n_rows // block_rows))
         .join(longest, "block")
         .where("length * longest * 1.00001d >= bar")
     )
@@ -80,6 +80,10 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _each_block(last: int) -> Column:
+    return F.explode(F.expr(f"sequence(0L, {last}L)"))
+
+
 def _by_length(rows: DataFrame) -> DataFrame:
     """Store the usable vectors with their ``length``, and a ``number`` from 0 for the longest."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
