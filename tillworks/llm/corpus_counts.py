@@ -3,9 +3,16 @@
 Each block tallies its own keys and sends them, sorted, to the shards that own their ranges. A shard
 adds up what it hears and answers each block with totals alone, in the order asked. So a key crosses
 the network once per block however frequent it is, and there and back it costs about ten bytes.
+
+Where there are too many shards for every block to ask each of them, questions take several hops. A
+shard on the way adds up those of a bounded number of senders, asks on as a block would, and passes
+the totals back. Thus no group grows with the corpus, and no array shrinks to a few keys.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +26,12 @@ from tillworks.plans.execution import materialize, short_lived_shuffles
 
 # What one shard is asked at most, on average. Answering takes about sixty bytes for each.
 KEYS_PER_SHARD = 2**20
+# How many shards one sender asks at most. Two hops then reach shards for 17 trillion words.
+MAX_FAN_OUT = 2**12
 
 _LARGE = 255
+_QUESTIONS = "block long, shard long, small binary, large binary, keys binary"
+_ANSWERS = "block long, shard long, small binary, large binary, n_keys long, n_counted long"
 
 # The distinct 64-bit keys of a block in ascending order, and what each adds to its total.
 Tally = Callable[[WordBlock], tuple[np.ndarray, np.ndarray]]
@@ -33,21 +44,15 @@ def count_keys(blocks: DataFrame, tally: Tally) -> DataFrame:
     ``n_counted`` is that of all totals.
     """
     spark = blocks.sparkSession
-    n_items = blocks.agg(F.sum("n_items")).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_items // KEYS_PER_SHARD)
+    needed = (blocks.agg(F.sum("n_items")).first()[0] or 0) // KEYS_PER_SHARD
+    route = _Route.to(max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed))
 
     def ask(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in WordBlock.read_all(stored):
-            yield _questions(block.number, *tally(block), shards)
+            yield from route.questions(block.number, *tally(block), hop=1).to_batches()
 
-    counts = "block long, shard long, small binary, large binary"
-    answers = (
-        blocks.mapInArrow(ask, f"{counts}, keys binary")
-        .groupBy("shard")
-        .applyInArrow(_answers, f"{counts}, n_keys long, n_counted long")
-    )
     with short_lived_shuffles(spark):
-        return materialize(answers)
+        return _answer(blocks.mapInArrow(ask, _QUESTIONS), route, hop=1)
 
 
 def with_totals(
@@ -74,31 +79,72 @@ def with_totals(
     return by_block.applyInArrow(with_answers, schema)
 
 
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    offsets = ragged.runs_of(owners)
-    return pa.record_batch(
-        {
-            "block": np.full(len(offsets) - 1, block),
-            "shard": owners[offsets[:-1]],
-            **_pack_counts(counts, offsets),
-            "keys": batches.pack(keys, offsets),
-        }
-    )
+@dataclass(frozen=True)
+class _Route:
+    """A shard's number has a digit for each hop. Every hop takes one more of them from the key."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, shards: int) -> Self:
+        hops = max(math.ceil(math.log(shards, MAX_FAN_OUT)), 1)
+        return cls(math.ceil(shards ** (1 / hops)), hops)
+
+    def questions(self, sender: int, keys: np.ndarray, counts: np.ndarray, hop: int) -> pa.Table:
+        n_ranges, shards_per_range = self.fan_out**hop, self.fan_out ** (self.hops - hop)
+        ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).view(np.int64)
+        offsets = ragged.runs_of(ranges)
+        # The numbers of shards are dense, but those of blocks have regular gaps.
+        lane = sender if hop > 1 else ragged.scramble(np.array([sender], np.uint64)).item()
+        return pa.table(
+            {
+                "block": np.full(len(offsets) - 1, sender),
+                "shard": ranges[offsets[:-1]] * shards_per_range + lane % shards_per_range,
+                **_pack_counts(counts, offsets),
+                "keys": batches.pack(keys, offsets),
+            }
+        )
+
+
+def _answer(questions: DataFrame, route: _Route, hop: int) -> DataFrame:
+    def ask_on(heard: pa.Table) -> pa.Table:
+        keys, sums, _ = _added_up(heard)
+        return route.questions(heard["shard"][0].as_py(), keys, sums, hop + 1)
+
+    if hop == route.hops:
+        return materialize(questions.groupBy("shard").applyInArrow(_own_answers, _ANSWERS))
+    shards = materialize(questions).groupBy("shard")
+    further = _answer(shards.applyInArrow(ask_on, _QUESTIONS), route, hop + 1).groupBy("block")
+    return materialize(shards.cogroup(further).applyInArrow(_passed_answers, _ANSWERS))
+
+
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the sums of their counts, and the place among them of each key asked."""
+    keys, places = np.unique(batches.unpack(questions["keys"], np.uint64)[0], return_inverse=True)
+    return keys, np.bincount(places, _unpack_counts(questions)[0]).astype(np.int64), places
+
+
+def _own_answers(questions: pa.Table) -> pa.Table:
+    _, totals, places = _added_up(questions)
+    return _replies(questions, totals[places], np.count_nonzero(totals), totals.sum())
+
+
+def _passed_answers(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    totals, _ = _unpack_counts(answers.sort_by("shard"))
+    summary = (answers[name].to_numpy().sum() for name in ("n_keys", "n_counted"))
+    return _replies(questions, totals[_added_up(questions)[2]], *summary)
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    counts, offsets = _unpack_counts(questions)
-    _, places = np.unique(batches.unpack(questions["keys"], np.uint64)[0], return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
+def _replies(questions: pa.Table, totals: np.ndarray, n_keys: int, n_counted: int) -> pa.Table:
     is_first = np.arange(len(questions)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            **_pack_counts(totals[places], offsets),
-            "n_keys": is_first * np.count_nonzero(totals),
-            "n_counted": is_first * totals.sum(),
+            **_pack_counts(totals, batches.unpack(questions["small"])[1]),
+            "n_keys": is_first * n_keys,
+            "n_counted": is_first * n_counted,
         }
     )
 
