@@ -5,12 +5,15 @@ dataset, from which the two classifiers learn. All but the last return some of t
 all their columns, whatever those are called, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm import queries
 from tillworks.llm.exact_dedup import drop_copies
 from tillworks.llm.jaccard import drop_near_copies
 from tillworks.plans.execution import materialize
+from tillworks.session import get_session
 
 MIN_LANGUAGE_PROBABILITY = 0.5
 TOXIC_SCORE = 0.5
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="a folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session("tillworks corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
