@@ -270,7 +270,7 @@ class TestExtract:
         assert column_of(lake.raw.rows(), "transaction_id") == ["T10", "T11", "T8", "T9"]
 
     def test_an_interface_is_asked_only_for_what_is_new(self, lake, tmp_path):
-        pages = {"after--1": [1, 2], "after--2": [3], "after-3-1": [3, 4], "after-3-2": []}
+        pages = {"after--1": [1, 2], "after--2": [3], "after-2-1": [3, 4], "after-2-2": []}
         for name, numbers in pages.items():
             records = [sale(f"T{number}", quantity=number, row_id=number) for number in numbers]
             (tmp_path / name).write_text(json.dumps({"pages": 2, "records": records}))

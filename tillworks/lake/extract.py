@@ -80,9 +80,10 @@ class Extract:
         self._publish(pull)
 
     def pull_api(self, api: PagedApi, until: int | str | None = None) -> None:
-        """``pull`` from an interface, which is told the bookmark. Its cursor is a whole number."""
+        """``pull`` from an interface whose cursor is a whole number, from the bookmark's own on."""
         columns = schema(**TEXT_FIELDS | {self.cursor: LONG})
-        after = self.bookmark()["reached"]
+        reached = self.bookmark()["reached"]
+        after = reached and str(int(reached) - 1)
         self.pull(api.read(self.lake.spark, columns, after, self.connections), until)
 
     def _read(self, source: DataFrame, start: str | None, end: Any) -> tuple[DataFrame, str | None]:
