@@ -8,7 +8,7 @@ from tillworks.plans.execution import materialize
 # What identifies a row. Ids may be null or repeated, so the hash of the text is part of it.
 ROW_KEY = ("doc_id", "text_hash")
 
-# Row keys have a fixed width, so this many take 16 MiB.
+# Row keys have a fixed width, so this many take some tens of megabytes.
 MAX_BROADCAST_KEYS = 2**20
 
 
@@ -24,14 +24,14 @@ def row_order() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), *ROW_KEY)
 
 
-def split_by_keys(documents: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that stored row ``keys`` name, and the others, both with all their columns.
+def broadcast_if_few(notes: DataFrame, count: int) -> DataFrame:
+    """Send ``count`` items of fixed width to the documents if they are few; else shuffle both."""
+    return F.broadcast(notes) if count <= MAX_BROADCAST_KEYS else notes
 
-    The keys are counted. If they are few they go to the documents, otherwise both are shuffled.
-    """
-    wanted = keys.select(*ROW_KEY).alias("wanted")
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
+
+def split_by_keys(documents: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that stored row ``keys`` name, and the others, with all their columns."""
+    wanted = broadcast_if_few(keys.select(*ROW_KEY).alias("wanted"), keys.count())
     is_named = F.expr("given.doc_id <=> wanted.doc_id AND xxhash64(given.text) = wanted.text_hash")
     given = documents.alias("given")
     return given.join(wanted, is_named, "left_semi"), given.join(wanted, is_named, "left_anti")

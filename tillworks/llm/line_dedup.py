@@ -2,8 +2,8 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. The same passage is
 thus cut at the same places wherever it stands, and an inserted line disturbs only its own
-neighbourhood. Chunks are first compared by hash. Only the documents that hold a repeated hash are
-read again, and only their texts are ever shuffled.
+neighbourhood. Chunks are first compared by hash. Bytes are compared only for the documents that
+hold a repeated hash.
 """
 
 from dataclasses import dataclass
@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.documents import keyed, row_order, split_by_keys
+from tillworks.llm.documents import broadcast_if_few, keyed, row_order, split_by_keys
 from tillworks.operators.dedup import repeated_rows
-from tillworks.plans.execution import materialize
+from tillworks.plans.execution import materialize, short_lived_shuffles
 
 _PLACE = ["document", "first_line"]
 
@@ -76,17 +76,20 @@ def remove_repeated_chunks(
     of any length are cut whole. Rows that are alike in id and text count as one document, and all
     get its result.
     """
-    chunk_hash = F.xxhash64("chunk").alias("chunk_hash")
-    hashed = materialize(line_chunks(documents, chunking).select(*_PLACE, chunk_hash))
-    suspected = materialize(repeated_rows(hashed, "chunk_hash").select(*_PLACE))
-    suspects, others = split_by_keys(
-        documents.select("doc_id", "text"), suspected.select("document.*").distinct()
-    )
-    suspects = materialize(suspects)
-    chunks = line_chunks(suspects, chunking).join(suspected, _PLACE, "left_semi").distinct()
-    cuts = _cuts(materialize(chunks), keep_first)
-    edited = keyed(suspects).join(cuts, row_order() == F.col("document"), "left")
-    return _without_cuts(edited.unionByName(keyed(others), allowMissingColumns=True))
+    hashed = line_chunks(documents, chunking).withColumn("chunk", F.xxhash64("chunk"))
+    with short_lived_shuffles(documents.sparkSession):
+        suspected = materialize(repeated_rows(materialize(hashed), "chunk").drop("chunk"))
+        suspects, _ = split_by_keys(
+            documents.select("doc_id", "text"), suspected.select("document.*").distinct()
+        )
+        spared = _spared(line_chunks(suspects, chunking), keep_first)
+        cuts = materialize(
+            suspected.join(spared, _PLACE, "left_anti")
+            .groupBy("document")
+            .agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("cuts"))
+        )
+    cuts = broadcast_if_few(cuts, suspected.count())
+    return _without_cuts(keyed(documents).join(cuts, row_order() == F.col("document"), "left"))
 
 
 def _ends_chunk(line: Column, chunking: Chunking) -> Column:
@@ -99,23 +102,18 @@ def _ends_chunk(line: Column, chunking: Chunking) -> Column:
     return F.pmod(rolled, chunking.mean_lines) == 0
 
 
-def _cuts(chunks: DataFrame, keep_first: bool) -> DataFrame:
-    """The chunks that each document loses.
+def _spared(chunks: DataFrame, keep_first: bool) -> DataFrame:
+    """The places of the chunks that stay. Grouping by bytes names at most one for each.
 
-    Grouping by bytes names the one occurrence that is spared, if any, and the rest go. No step
-    brings the occurrences of a chunk together, however many there are.
+    No step brings the occurrences of a chunk together, however many there are.
     """
-    spared = (
+    place = F.struct(*_PLACE)
+    return (
         chunks.groupBy(F.xxhash64("chunk"), "chunk")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.lit(keep_first) | (F.col("occurrences") == 1))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where(F.lit(keep_first) | (F.col("first") == F.col("last")))
         .select("first.*")
     )
-    return (
-        chunks.join(spared, _PLACE, "left_anti")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("cuts"))
-    )
 
 
 def _without_cuts(documents: DataFrame) -> DataFrame:
