@@ -19,7 +19,7 @@ from tillworks.llm import batches, ragged
 from tillworks.llm.pretokenizer import word_offsets
 
 # Larger portions hold more repeats of each word, and so take fewer merges but more memory.
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 2 * 2**20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _UNKNOWN_RANK = -1
