@@ -42,6 +42,20 @@ def test_replies_are_linked_and_ordered(spark, linked):
     assert rows_of(linked, *expected.columns) == rows_of(expected)
 
 
+@pytest.mark.parametrize("block_messages", [1, 5])
+def test_links_reach_across_blocks(spark, linked, block_messages):
+    messages = frame(spark, [message for message, _ in THREADS], MESSAGES)
+    assert rows_of(link_messages(messages, block_messages)) == rows_of(linked)
+
+
+@pytest.mark.parametrize("gap", ["  ", "\t", "\r", "\x1f", "\x85", "\xa0", "\u1680", " \u2028"])
+def test_any_white_space_is_one_space(gap):
+    plain = "Why not? Do it! Now. Or never"
+    spaced = f"{gap}{plain.replace(' ', gap)}{gap}"
+    _, passages = split_message(plain)
+    assert len(passages) == 5 and split_message(spaced)[1] == passages
+
+
 def test_conversations_come_in_parts_and_without_quotations(linked):
     chats = format_conversations(linked.where("conv_id = 1"), 4, template="%s: %s|")
     assert [chat for *_, chat in rows_of(chats, "thread", "part", "chat")] == [

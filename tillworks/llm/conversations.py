@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.quotes import parse_quotes
-from tillworks.llm.reply_trees import reply_order, with_latest_offer
+from tillworks.llm.reply_trees import BLOCK_MESSAGES, reply_order, with_block, with_latest_offer
 from tillworks.operators.numbering import number_rows
 from tillworks.plans.execution import materialize, short_lived_shuffles
 
@@ -17,7 +17,7 @@ from tillworks.plans.execution import materialize, short_lived_shuffles
 CHAT_TEMPLATE = "<|%s|>\n%s\n<|end|>\n"
 
 
-def link_messages(messages: DataFrame) -> DataFrame:
+def link_messages(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
     """Find what each message replies to, and take the quotations out of its ``text``.
 
     Messages can quote those of the same ``conv_id``, such as a topic or a mailing list, that have
@@ -28,12 +28,14 @@ def link_messages(messages: DataFrame) -> DataFrame:
     A message whose quotations are not found starts a thread, and loses them all the same. Null text
     is empty, and texts of any length are read whole. Null is a ``conv_id`` like any other, and the
     earliest ``turn``. Equal turns are ordered by role and text, and repeated rows stay apart.
+    ``block_messages`` bounds how many messages are searched together, and has no effect on results.
     """
     given = messages.select("conv_id", "turn", "role", parse_quotes("text").alias("parsed"))
     with short_lived_shuffles(messages.sparkSession):
         order = ["conv_id", "turn", "role", F.xxhash64("parsed")]
         numbered = number_rows(materialize(given), order, "number")
-        links = materialize(numbered.select("number").join(_parents(numbered), "number", "left"))
+        parents = _parents(numbered, block_messages)
+        links = materialize(numbered.select("number").join(parents, "number", "left"))
         places = reply_order(links)
     return numbered.join(links.join(places, "number"), "number").select(
         "conv_id",
@@ -69,17 +71,33 @@ def format_conversations(
     )
 
 
-def _parents(numbered: DataFrame) -> DataFrame:
-    """The outermost level with a source decides, then most characters, then the later source."""
-    passages = numbered.select("conv_id", "number", "turn", F.inline("parsed.passages")).select(
+def _passages(numbered: DataFrame) -> DataFrame:
+    """A message makes an ``offer`` of each passage that it says in its own words."""
+    return numbered.select("conv_id", "number", "turn", F.inline("parsed.passages")).select(
         F.struct("passage", "conv_id").alias("key"),
         "number",
         "level",
         "weight",
         F.when(F.col("level") == 0, F.struct("number", "turn")).alias("offer"),
     )
+
+
+def _at_block_edges(numbered: DataFrame, block_messages: int) -> DataFrame:
+    """The messages of each block's first and last conversation; no other goes on beyond it."""
+    blocks = with_block(numbered, block_messages)
+    edges = blocks.groupBy("block").agg(
+        F.min_by("conv_id", "number").alias("opening"),
+        F.max_by("conv_id", "number").alias("closing"),
+    )
+    with_edges = blocks.join(materialize(edges), "block")
+    return with_edges.where("conv_id <=> opening OR conv_id <=> closing")
+
+
+def _parents(numbered: DataFrame, block_messages: int) -> DataFrame:
+    """The outermost level with a source decides, then most characters, then the later source."""
+    spanning = _passages(_at_block_edges(numbered, block_messages))
     return (
-        with_latest_offer(passages)
+        with_latest_offer(_passages(numbered), block_messages, spanning)
         .where("level > 0 AND latest IS NOT NULL")
         .groupBy("number", "level", "latest")
         .agg(F.sum("weight").alias("weight"))

@@ -16,7 +16,7 @@ _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _CODE_FENCE = re.compile(r" {0,3}(?:```|~~~)")
 # How a line ends that introduces a quotation, in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb[^:]*|a écrit ?|escribió):\s*$")
-_SENTENCE_GAP = re.compile(r" (?<=[.!?] )")
+_SENTENCE_ENDS = ".!?"
 
 _PORTION_BYTES = 2**20
 _PASSAGE = pa.struct({"level": pa.int32(), "passage": pa.int64(), "weight": pa.int32()})
@@ -72,6 +72,14 @@ def _without_attributions(lines: list[tuple[int, str]]) -> list[tuple[int, str]]
 
 
 def _passages(lines: list[str]) -> set[str]:
-    folded = (" ".join(unicodedata.normalize("NFKC", line).casefold().split()) for line in lines)
-    filled = list(filter(None, folded))
-    return {*filled, *_SENTENCE_GAP.split(" ".join(filled))} - {""}
+    filled = list(filter(None, map(_normalised, lines)))
+    sentences = " ".join(filled)
+    for end in _SENTENCE_ENDS:
+        sentences = sentences.replace(f"{end} ", f"{end}\n")
+    return {*filled, *sentences.split("\n")} - {""}
+
+
+def _normalised(line: str) -> str:
+    """Most lines need not be split into words: no white space but the plain one is printable."""
+    folded = unicodedata.normalize("NFKC", line).casefold().strip()
+    return folded if folded.isprintable() and "  " not in folded else " ".join(folded.split())

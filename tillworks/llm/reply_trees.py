@@ -3,30 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import union_all
 from tillworks.plans.execution import materialize
 
 # How many consecutive messages share a window.
 BLOCK_MESSAGES = 2**14
 
 
-def with_latest_offer(rows: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
+def with_block(rows: DataFrame, block_messages: int) -> DataFrame:
+    """Add the ``block`` of each row's ``number``."""
+    return rows.withColumn("block", F.expr(f"number div {block_messages}"))
+
+
+def with_latest_offer(
+    rows: DataFrame, block_messages: int = BLOCK_MESSAGES, spanning: DataFrame | None = None
+) -> DataFrame:
     """Add ``latest``: the greatest ``offer`` among rows of the same ``key`` and a lower ``number``.
 
     Blocks of numbers are searched on their own, and only one row for each block of a key meets the
-    others, so a key may be very frequent.
+    others, so a key may be very frequent. A caller who knows which rows can have their key in
+    several blocks passes them as ``spanning``, and the others are then shuffled only once.
     """
-    blocks = rows.withColumn("block", F.expr(f"number div {block_messages}"))
     before = Window.unboundedPreceding, -1
     earlier_rows = Window.partitionBy("key", "block").orderBy("number").rangeBetween(*before)
     earlier_blocks = Window.partitionBy("key").orderBy("block").rowsBetween(*before)
     carried = (
-        blocks.groupBy("key", "block")
+        with_block(rows if spanning is None else spanning, block_messages)
+        .groupBy("key", "block")
         .agg(F.max("offer").alias("offer"))
         .select("key", "block", F.max("offer").over(earlier_blocks).alias("carry"))
         .where("carry IS NOT NULL")
     )
     return (
-        blocks.withColumn("latest", F.max("offer").over(earlier_rows))
+        with_block(rows, block_messages)
+        .withColumn("latest", F.max("offer").over(earlier_rows))
         .join(carried, ["key", "block"], "left")
         .select(*rows.columns, F.coalesce("latest", "carry").alias("latest"))
     )
@@ -40,12 +50,14 @@ def reply_order(messages: DataFrame) -> DataFrame:
 
     A tour of a tree enters and leaves each message once, and each stop knows the one before.
     Pointer doubling adds up the way back to the root in log2(size) joins, in which no key repeats.
+    A stop that has arrived is not stored again, so the later joins are only as large as the long
+    threads.
     """
-    tour = materialize(_tour(messages))
+    tour, arrived = materialize(_tour(messages)), []
     while not tour.where("stop % 2 = 0 AND back IS NOT NULL").isEmpty():
         doubled = (
             tour.alias("near")
-            .join(tour.alias("far"), F.expr("near.back = far.stop"))
+            .join(union_all([tour, *arrived]).alias("far"), F.expr("near.back = far.stop"))
             .selectExpr(
                 "near.stop",
                 "far.back",
@@ -54,8 +66,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
                 "far.thread",
             )
         )
-        tour = materialize(tour.where("back IS NULL").unionByName(doubled))
-    return tour.where("stop % 2 = 0").selectExpr(
+        arrived.append(tour.where("back IS NULL"))
+        tour = materialize(doubled)
+    entries = union_all([tour, *arrived]).where("stop % 2 = 0")
+    return entries.selectExpr(
         "stop div 2 AS number", "thread", "entered - 1 AS position", "descent - 1 AS depth"
     )
 
