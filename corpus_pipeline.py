@@ -6,9 +6,11 @@ all their columns, whatever those are called, and an empty table passes through
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks import storage
 from tillworks.llm import queries
 from tillworks.llm.exact_dedup import drop_copies
 from tillworks.llm.jaccard import drop_near_copies
@@ -74,13 +76,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Store what each filter keeps, and the finished ``sequences`` of tokens, below ``output``.
+
+    Each folder appears whole or not at all, and one that is there is not made again. So a run that
+    was stopped goes on after its last finished stage. Returns the number of rows in each folder.
+    """
+    *filters, _ = STAGES
+    steps = [*filters, ("sequences", lambda spark, docs, _: queries.training_sequences(docs))]
+    docs, counts = queries.read(spark, sf_dir, "documents"), {}
+    for name, step in steps:
+        path = storage.join(output, name)
+        if not storage.exists(spark, path):
+            draft = storage.join(output, f"_{name}-{uuid.uuid4().hex}")
+            step(spark, docs, sf_dir).write.parquet(draft)
+            storage.move(spark, draft, path)
+        docs = spark.read.parquet(path)
+        counts[name] = docs.count()
+    return counts
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--data", required=True, help="a folder with documents and labels")
-    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
     options = parser.parse_args()
-    run(get_session("tillworks corpus pipeline"), options.data).write.parquet(options.output)
+    counts = publish(get_session("tillworks corpus pipeline"), options.data, options.output)
+    for name, count in counts.items():
+        print(f"{name}: {count} rows")
 
 
 if __name__ == "__main__":

@@ -1,10 +1,13 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support.compare import column_of
-from tillworks.llm.queries import TABLES, read
+from tests.support.failures import failing
+from tillworks import storage
+from tillworks.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TABLES, read
 from tillworks.plans.execution import materialize
 
 CLEAN = list(range(100, 200))
@@ -42,6 +45,27 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, dataset, to
     assert column_of(first_pieces, "doc_id") == column_of(docs, "doc_id")
 
 
+def test_a_stopped_run_goes_on_and_stores_every_token(spark, empty_corpus, tokenizer, tmp_path):
+    texts = [prose(seed, 300) for seed in range(12)]
+    kept = frame(spark, enumerate(texts))
+    for name in SURVIVORS:
+        kept.write.parquet(str(tmp_path / name))
+    with failing(storage, "move"):
+        corpus_pipeline.publish(spark, empty_corpus, str(tmp_path))
+    assert not (tmp_path / "sequences").exists()
+
+    counts = corpus_pipeline.publish(spark, empty_corpus, str(tmp_path))
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert counts == dict.fromkeys(SURVIVORS, len(texts)) | {"sequences": len(sequences)}
+    pieces = []
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= SEQUENCE_TOKENS
+        pieces += [piece.tolist() for piece in np.split(ids, sequence.offsets[1:])]
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert sorted(pieces) == sorted([*text.ids, END_OF_DOCUMENT] for text in encoded)
+
+
 def test_an_empty_corpus_passes_through(spark, empty_corpus, tokenizer_dir):
     packed = corpus_pipeline.run(spark, empty_corpus)
     assert "sequence_id" in packed.columns and packed.isEmpty()

@@ -13,7 +13,7 @@ from tillworks.llm.language_id import LanguageIdentifier
 from tillworks.llm.language_model import InterpolatedModel
 from tillworks.llm.line_dedup import remove_repeated_chunks
 from tillworks.llm.packing import pack
-from tillworks.llm.pieces import cut_pieces
+from tillworks.llm.pieces import assemble_sequences, cut_pieces
 from tillworks.llm.toxicity import ToxicityClassifier
 from tillworks.sources.dataset import table_path
 
@@ -57,6 +57,12 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """Some documents packed as in ``packing_plan``, with a row of token ids for each sequence."""
+    pieces = cut_pieces(documents, load_vocabulary(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return assemble_sequences(pack(pieces, SEQUENCE_TOKENS))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest quantised inner product."""
     vectors = read(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", 64))
