@@ -16,7 +16,7 @@ from tillworks.schemas import INT, LONG, schema
 from tillworks.sources import csv_files, paged_api
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable, gather_partitions
-from tillworks.sources.text_lines import read_numbered_lines
+from tillworks.sources.text_lines import number_chosen_lines, read_lines, read_numbered_lines
 
 AMOUNTS = schema(amount=LONG, part=INT)
 
@@ -44,6 +44,15 @@ class TestCsvFiles:
         configure({"spark.sql.files.maxPartitionBytes": "700"})
         assert rows_of(numbered, "line_no", "line_text") == sorted([*enumerate(lines, 1)] * 2)
 
+    def test_chosen_lines_are_numbered_among_all(self, spark, tmp_path, configure, as_if_large):
+        configure({"spark.sql.files.maxPartitionBytes": "200"})
+        numbers = [1, 2, 150, *range(300, 380), 399]
+        lines = ["this" if number in numbers else "no" for number in range(1, 400)]
+        for name in ("a.csv", "b.csv"):
+            write_lines(tmp_path / name, lines)
+        chosen = number_chosen_lines(read_lines(spark, str(tmp_path)), F.col("line_text") == "this")
+        assert column_of(chosen, "line_no") == sorted(numbers * 2)
+
     def test_marks_quotes_and_short_and_long_lines_are_read(self, spark, tmp_path):
         lines = [f"\ufeff{HEADER}\r", '"T""1"," a,b ",""\r', "\r", "T2,,,,,,,Cash,extra\r"]
         rows = csv_files.read_csv(spark, write_lines(tmp_path / "a.csv", lines))

@@ -226,6 +226,14 @@ def test_short_and_long_lines_are_reported_and_not_loaded(spark, warehouse, tmp_
     assert rows_of(reported, "line_no", "field_count") == [(4, 7), (5, 16)]
 
 
+def test_a_header_in_mid_file_is_staged_like_any_record(warehouse, tmp_path):
+    sound = csv_line(sale("T1").values())
+    write_lines(tmp_path / "in" / "a.csv", [f"\ufeff{HEADER}\r", sound, HEADER, " ", sound])
+    write_lines(tmp_path / "in" / "b.csv", [HEADER])
+    staged = Intake(strict=True).rows_of_files(warehouse, str(tmp_path / "in"))
+    assert column_of(staged, "transaction_id") == ["T1", "T1", "transaction_id"]
+
+
 def test_a_trace_tells_the_versions_of_an_id_apart(spark):
     amounts = ["5", "5", "5.00", "6", "", None]
     staged = text_rows(spark, [sale("t1"), *(sale("T1", transaction_amount=a) for a in amounts)])

@@ -19,7 +19,12 @@ from tillworks.functions.text import filled, has_more_than_spaces, matches, name
 from tillworks.operators.constraints import enforce
 from tillworks.plans.execution import materialize, run_together, with_verdict
 from tillworks.schemas import FILE_LINES, TRANSACTION_COLUMNS, TRANSACTION_TEXT
-from tillworks.sources.text_lines import of_first_lines, read_numbered_lines
+from tillworks.sources.text_lines import (
+    number_chosen_lines,
+    of_first_lines,
+    read_lines,
+    read_numbered_lines,
+)
 
 # Standard CSV that keeps text as it is. Spark's defaults escape by backslash, trim on writing, and
 # take a NUL character inside quotes for an escape.
@@ -55,6 +60,21 @@ def read_csv_lines(spark: SparkSession, path: str, multi_line: bool = False) ->
     return _with_breaks_in_quotes(lines) if multi_line else lines
 
 
+def sift_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The suspect lines of files that begin with the header, and all their lines.
+
+    A line is suspect if it reads like the header or has a wrong number of fields. Only those are
+    numbered, so no copy of the files is stored. Among all lines, any but a header has number 0.
+    """
+    lines, line = read_lines(spark, path, **LINE_ENDS), F.col("line_text")
+    content = without_carriage_return(line)
+    is_misshapen = F.size(csv_fields(content)) != len(TRANSACTION_COLUMNS)
+    is_suspect = is_header(line) | has_more_than_spaces(content) & is_misshapen
+    suspects = number_chosen_lines(lines, is_suspect)
+    records = lines.where(~is_header(line)).withColumn("line_no", F.lit(0))
+    return suspects, suspects.where(is_header(line)).union(records.select(*FILE_LINES.names))
+
+
 def _with_breaks_in_quotes(lines: DataFrame) -> DataFrame:
     """A record ends at each line up to which its file holds an even number of quotes."""
     so_far = Window.partitionBy("source_file").orderBy("line_no")

@@ -19,18 +19,38 @@ from tillworks.schemas import FILE_LINES
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The lines of all files under ``path``, ``with_row_ids`` but not yet numbered."""
+    return with_row_ids(_with_origin(spark.read.options(**EVERY_FILE, **options).text(path)))
+
+
 def read_numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The ``source_file``, ``line_no`` and ``line_text`` of all lines of files under ``path``."""
-    lines = materialize(_read_lines(spark, path, options))
+    lines = materialize(read_lines(spark, path, **options))
     return number_lines(lines, materialize(index_splits(lines))).select(*FILE_LINES.names)
 
 
+def number_chosen_lines(lines: DataFrame, is_chosen: Column) -> DataFrame:
+    """Number those of ``read_lines`` that meet a condition, in one scan.
+
+    Of the others, only the first and the last row id in each split are stored.
+    """
+    chosen = F.when(is_chosen, F.struct("row_id", "line_text")).alias("chosen")
+    outline = materialize(
+        lines.groupBy("split", chosen)
+        .agg(F.array_distinct(F.array(F.min("row_id"), F.max("row_id"))).alias("ends"))
+        .select("split", "split.source_file", "chosen.line_text", F.explode("ends").alias("row_id"))
+    )
+    numbered = number_lines(outline.where("line_text IS NOT NULL"), index_splits(outline))
+    return numbered.select(*FILE_LINES.names)
+
+
 def of_first_lines(spark: SparkSession, path: str, value: Column) -> DataFrame:
     """Each ``source_file`` with the ``value`` that its first ``line_text`` gives.
 
     Only the first split of each file is looked at, and nothing is stored.
     """
-    files = _read_lines(spark, path, {}).where("split_start = 0").groupBy("source_file")
+    files = read_lines(spark, path).where("split_start = 0").groupBy("source_file")
     return files.agg(F.min_by(value, "row_id").alias("value"))
 
 
@@ -62,9 +82,10 @@ def index_splits(
     offset = last_line - F.col("last_row_id")
     firsts = (F.min_by(value, "row_id").alias(name) for name, value in of_first_line.items())
     of_file = (F.first(name).over(in_file).alias(name) for name in of_first_line)
+    size = F.max("row_id") - F.min("row_id") + 1
     return (
         lines.groupBy("split")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"), *firsts)
+        .agg(size.alias("lines"), F.max("row_id").alias("last_row_id"), *firsts)
         .select("split", offset.alias("offset"), last_line.alias("last_line_no"), *of_file)
     )
 
@@ -78,10 +99,6 @@ def number_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
-    return with_row_ids(_with_origin(spark.read.options(**EVERY_FILE, **options).text(path)))
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS source_file",

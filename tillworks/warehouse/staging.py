@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillworks import storage
 from tillworks.operators.constraints import ConstraintError, enforce
-from tillworks.plans.execution import store
+from tillworks.plans.execution import run_together, store
 from tillworks.schemas import TRANSACTION_COLUMNS
-from tillworks.sources.csv_files import read_csv_lines, split_lines, with_right_headers
+from tillworks.sources.csv_files import read_csv_lines, require_headers, sift_csv_lines, split_lines
 from tillworks.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,15 +32,25 @@ class Intake:
 
     def rows_of_files(self, warehouse: Warehouse, path: str) -> DataFrame:
         """The text rows of a CSV file, or of all files under a folder."""
+        spark = warehouse.spark
 
-        def read() -> DataFrame:
-            return read_csv_lines(warehouse.spark, path, self.multi_line)
+        def read() -> tuple[DataFrame, DataFrame]:
+            if not (self.any_header or self.multi_line):
+                return sift_csv_lines(spark, path)
+            numbered = read_csv_lines(spark, path, self.multi_line)
+            return numbered, numbered
 
-        lines = read() if self.any_header else with_right_headers(warehouse.spark, path, read)
-        return self.rows_of_lines(warehouse, lines)
+        checks = [] if self.any_header else [lambda: require_headers(spark, path)]
+        (suspects, lines), *_ = run_together(spark, read, *checks)
+        self._set_aside(warehouse, suspects)
+        return _text_rows(lines)
 
     def rows_of_lines(self, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         """The text rows of numbered lines, whose headers are not looked at."""
+        self._set_aside(warehouse, lines)
+        return _text_rows(lines)
+
+    def _set_aside(self, warehouse: Warehouse, lines: DataFrame) -> None:
         aside = storage.join(warehouse.root, "stg_misshapen_lines")
         misshapen = store(misshapen_lines(lines), aside).drop("line_text")
         try:
@@ -49,7 +59,10 @@ class Intake:
             if self.strict:
                 raise
             log.warning("%s", problem)
-        return split_lines(lines).where(HAS_ALL_FIELDS).select(*TRANSACTION_COLUMNS)
+
+
+def _text_rows(lines: DataFrame) -> DataFrame:
+    return split_lines(lines).where(HAS_ALL_FIELDS).select(*TRANSACTION_COLUMNS)
 
 
 def misshapen_lines(lines: DataFrame) -> DataFrame:
