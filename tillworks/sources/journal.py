@@ -101,9 +101,14 @@ class Journal:
 
         return among(self.table.read_partitions(self.table.partitions_of(among(listed))))
 
-    def reindex(self, marks: Mapping[str, int] | None = None) -> None:
-        """List the keys afresh, and set ``marks``, after the table was written as a whole."""
-        self._tables()["keys"].overwrite(self.table.read_or_empty())
+    def reindex(
+        self, marks: Mapping[str, int] | None = None, rows: DataFrame | None = None
+    ) -> None:
+        """List the keys afresh, and set ``marks``, after the table was written as a whole.
+
+        A caller who has the table's ``rows`` at hand spares it a listing of all its folders.
+        """
+        self._tables()["keys"].overwrite(self.table.read_or_empty() if rows is None else rows)
         note = self._read_note()
         self._write_note(note | {"is_indexed": True, "marks": note["marks"] | dict(marks or {})})
 

@@ -1,6 +1,6 @@
 """All constraints of the star schema, as one report or as a gate before publishing."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,13 @@ def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def enforce_constraints(tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``ConstraintError`` if any of the six ``tables`` breaks a constraint."""
+def enforce_constraints(tables: Mapping[str, DataFrame], names: Collection[str]) -> None:
+    """Raise ``ConstraintError`` if one of the named ``tables`` breaks a constraint."""
 
     def check(name: str) -> None:
         enforce(_findings(name, tables), "The load breaks constraints")
 
-    run_for_each(tables[FACTS].sparkSession, SCHEMAS, check)
+    run_for_each(tables[FACTS].sparkSession, names, check)
 
 
 def _findings(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:

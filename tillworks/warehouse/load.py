@@ -11,7 +11,7 @@ from tillworks.operators.numbering import number_rows
 from tillworks.plans.execution import run_together
 from tillworks.warehouse.audit import enforce_constraints
 from tillworks.warehouse.dimensions import build_dimensions
-from tillworks.warehouse.model import DAILY_FACTS, DIMENSIONS, FACTS, SCHEMAS, daily_facts
+from tillworks.warehouse.model import DAILY_FACTS, DIMENSIONS, FACTS, SCHEMAS, Star, daily_facts
 from tillworks.warehouse.rules import winning_rows
 from tillworks.warehouse.staging import Intake
 from tillworks.warehouse.store import STAGING, Warehouse
@@ -43,12 +43,16 @@ def refresh(warehouse: Warehouse, delivered: DataFrame) -> None:
     draft = warehouse.draft()
     draft.replace({STAGING: delivered})
     draft.replace(build_star(draft.read(STAGING)))
+    stored = {name: draft.read(name) for name in Star._fields}
+
+    def audit() -> None:
+        enforce_constraints(stored, Star._fields)
 
     def total_and_audit() -> None:
-        draft.replace({DAILY_FACTS: daily_facts(draft.read(FACTS))})
-        enforce_constraints({name: draft.read(name) for name in SCHEMAS})
+        draft.replace({DAILY_FACTS: daily_facts(stored[FACTS])})
+        enforce_constraints(stored | {DAILY_FACTS: draft.read(DAILY_FACTS)}, [DAILY_FACTS])
 
-    run_together(warehouse.spark, total_and_audit, draft.index_facts)
+    run_together(warehouse.spark, audit, total_and_audit, lambda: draft.index_facts(stored[FACTS]))
     warehouse.publish(draft)
     warehouse.register_views()
 

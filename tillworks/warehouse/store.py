@@ -97,12 +97,12 @@ class Warehouse:
     def adopt(self, star: Star) -> None:
         """Store a copy of a star schema that was built elsewhere, keys and all."""
         self.replace(star._asdict() | {DAILY_FACTS: daily_facts(star.fact_transactions)})
-        self.index_facts()
+        self.index_facts(star.fact_transactions)
 
-    def index_facts(self) -> None:
-        """Note where each stored fact lies, and the highest key, so that merges need not search."""
-        highest = highest_key(self.read(FACTS), "transaction_key")
-        self.journal(FACTS).reindex({HIGHEST_KEY: highest})
+    def index_facts(self, facts: DataFrame) -> None:
+        """Note where the ``facts`` just stored lie, and their highest key, for later merges."""
+        marks = {HIGHEST_KEY: highest_key(facts, "transaction_key")}
+        self.journal(FACTS).reindex(marks, with_month_key(facts))
 
     def draft(self) -> "Warehouse":
         """The release that nobody reads, in which to build the next one."""
