@@ -1,8 +1,9 @@
 from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 
-from tests.llm.support import frame, with_clashing_columns
+from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support.compare import in_any_order, rows_of
 from tillworks.llm import line_dedup
 from tillworks.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks
@@ -23,18 +24,26 @@ TEXTS = [
 ROWS = [*enumerate(TEXTS), (6, TEXTS[6]), (7, TEXTS[7]), (None, TEXTS[6])]
 
 
+def line_pairs():
+    for doc_id, text in ROWS:
+        own = (text or "").split("\n")
+        for first, last in pairwise(at for at, line in enumerate(own) if line.strip()):
+            yield doc_id, first + 1, last - first + 1, "\n".join(own[first : last + 1])
+
+
 def by_brute_force(chunks, keep_first):
-    """Goes through the chunks in order, and remembers their texts."""
-    chunks = sorted(set(chunks), key=lambda row: (row.document[0], row.document[1] or 0, row[1]))
-    occurrences, seen, cuts = Counter(row.chunk for row in chunks), set(), {}
-    for document, first_line, n_lines, chunk in chunks:
+    """Goes through the chunks and all pairs of lines in order, and remembers their texts."""
+    chunks = {*((row.document.doc_id, *row[1:]) for row in chunks), *line_pairs()}
+    chunks = sorted(chunks, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    occurrences, seen, cuts = Counter(chunk for *_, chunk in chunks), set(), {}
+    for doc_id, first_line, n_lines, chunk in chunks:
         if chunk in seen or (occurrences[chunk] > 1 and not keep_first):
-            cuts.setdefault(document.doc_id, []).append(range(first_line, first_line + n_lines))
+            cuts.setdefault(doc_id, []).append(range(first_line, first_line + n_lines))
         seen.add(chunk)
     for doc_id, text in ROWS:
         gone = set().union(*cuts.get(doc_id, []))
         rest = (line for at, line in enumerate((text or "").split("\n"), 1) if at not in gone)
-        yield doc_id, text and "\n".join(rest), len(cuts.get(doc_id, [])), len(gone)
+        yield doc_id, text and "\n".join(rest), sum(at - 1 not in gone for at in gone), len(gone)
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -64,3 +73,28 @@ def test_bytes_decide_when_every_hash_looks_repeated(spark, monkeypatch):
 def test_chunks_make_up_their_text(spark):
     chunks = line_chunks(frame(spark, [(1, TEXTS[6])]), Chunking(window=3, min_lines=1))
     assert "\n".join(chunk for _, chunk in rows_of(chunks, "first_line", "chunk")) == TEXTS[6]
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_short_passages_go_whole_in_any_surroundings(spark, keep_first):
+    rows, expected = [], []
+    for case, (length, shift, gap) in enumerate(product(range(2, 7), range(4), ("\n", "\n \n"))):
+        # The paragraphs are made up for the test.
+        passage = gap.join(prose(10 * case + line, 30) for line in range(length)).split("\n")
+        for doc_id, n_before, n_after in ((2 * case, 2, 2), (2 * case + 1, shift, 3 - shift)):
+            before, after = lines(f"head {doc_id}", n_before), lines(f"tail {doc_id}", n_after)
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            if keep_first and doc_id == 2 * case:
+                expected.append((*rows[-1], 0, 0))
+            else:
+                expected.append((doc_id, "\n".join(before + after), 1, len(passage)))
+    results = remove_repeated_chunks(frame(spark, rows), keep_first=keep_first)
+    assert rows_of(results) == in_any_order(expected)
+
+
+def test_repeats_that_overlap_or_touch_are_cut_as_one(spark):
+    texts = ["abc", "de", "abcdexbcyaz", "rrrr"]
+    results = remove_repeated_chunks(frame(spark, enumerate(map("\n".join, texts))))
+    assert rows_of(results) == in_any_order(
+        [(0, "a\nb\nc", 0, 0), (1, "d\ne", 0, 0), (2, "x\ny\na\nz", 2, 7), (3, "r", 1, 3)]
+    )

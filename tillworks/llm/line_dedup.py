@@ -2,8 +2,10 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. The same passage is
 thus cut at the same places wherever it stands, and an inserted line disturbs only its own
-neighbourhood. Chunks are first compared by hash. Bytes are compared only for the documents that
-hold a repeated hash.
+neighbourhood. A short passage, and either end of a long one, shares its chunk with the text around
+it. So each rolling window of the least removable length is a chunk too, and these cover every
+repeated passage from end to end. Chunks are first compared by hash. Bytes are compared only for the
+documents that hold a repeated hash.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from tillworks.llm.documents import broadcast_if_few, keyed, row_order, split_by
 from tillworks.operators.dedup import repeated_rows
 from tillworks.plans.execution import materialize, short_lived_shuffles
 
-_PLACE = ["document", "first_line"]
+_PLACE = ["document", "first_line", "n_lines"]
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,33 @@ class Chunking:
             raise ValueError(f"All sizes must be positive: {self}")
 
 
-def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each removable ``chunk``, with its ``document``, ``first_line`` and ``n_lines``."""
+def line_chunks(
+    documents: DataFrame, chunking: Chunking = Chunking(), with_windows: bool = False
+) -> DataFrame:
+    """Each removable ``chunk``, with its ``document``, ``first_line`` and ``n_lines``.
+
+    ``with_windows`` adds every run of ``min_lines`` lines that are not blank, together with the
+    blank ones between them.
+    """
     last = F.array_size("hashes")
     numbers = F.sequence(F.lit(1), last)
     ends = F.filter(numbers, lambda line: _ends_chunk(line, chunking) | (line == last))
+    filled = F.transform("lines", lambda line, index: F.when(_is_filled(line), index + 1))
 
     def chunk_up_to(end: Column, index: Column) -> Column:
-        before = F.coalesce(F.get("ends", index - 1), F.lit(0))
-        lines = F.slice("lines", before + 1, end - before)
-        return F.struct((before + 1).alias("first_line"), lines.alias("lines"))
+        return _chunk(F.coalesce(F.get("ends", index - 1), F.lit(0)) + 1, end)
 
-    is_long_enough = F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= chunking.min_lines
+    chunks = F.transform("ends", chunk_up_to)
+    if with_windows:
+        chunks = _with_windows(chunks, chunking.min_lines)
+    is_long_enough = F.size(F.filter("lines", _is_filled)) >= chunking.min_lines
     return (
         keyed(documents)
         .select(row_order().alias("document"), F.split("text", "\n").alias("lines"))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+        .withColumn("filled", F.array_compact(filled))
         .withColumn("ends", ends)
-        .select("document", F.inline(F.transform("ends", chunk_up_to)))
+        .select("document", F.inline(chunks))
         .where(is_long_enough)
         .select(
             "document",
@@ -66,32 +77,52 @@ def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 def remove_repeated_chunks(
     documents: DataFrame, chunking: Chunking = Chunking(), keep_first: bool = True
 ) -> DataFrame:
-    """Remove the chunks whose bytes occur more than once in the corpus, within one text or several.
+    """Remove every run of ``min_lines`` or more lines whose bytes recur, in one text or several.
 
     Returns a row for each row given: ``doc_id``, the remaining ``text``, and the numbers of
-    ``removed_chunks`` and ``removed_lines``. With ``keep_first``, the occurrence with the least id
-    and line stays; null ids come last.
+    ``removed_chunks`` and ``removed_lines``; chunks that overlap or touch count as one. With
+    ``keep_first``, the occurrence with the least id and line stays, but for lines that it shares
+    with a later occurrence of some run. No line is thus lost from the corpus. Null ids come last.
 
     Null and empty texts come back as they are, and a text that loses all its lines is empty. Texts
     of any length are cut whole. Rows that are alike in id and text count as one document, and all
     get its result.
     """
-    hashed = line_chunks(documents, chunking).withColumn("chunk", F.xxhash64("chunk"))
+    chunks = line_chunks(documents, chunking, with_windows=True)
+    hashed = chunks.withColumn("chunk", F.xxhash64("chunk"))
     with short_lived_shuffles(documents.sparkSession):
         suspected = materialize(repeated_rows(materialize(hashed), "chunk").drop("chunk"))
         suspects, _ = split_by_keys(
             documents.select("doc_id", "text"), suspected.select("document.*").distinct()
         )
-        spared = _spared(line_chunks(suspects, chunking), keep_first)
-        cuts = materialize(
-            suspected.join(spared, _PLACE, "left_anti")
-            .groupBy("document")
-            .agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("cuts"))
-        )
-    cuts = broadcast_if_few(cuts, suspected.count())
+        spared = _spared(line_chunks(suspects, chunking, with_windows=True), keep_first)
+        cuts = materialize(_merged(suspected.join(spared, _PLACE, "left_anti")))
+    cuts = broadcast_if_few(cuts, cuts.select(F.explode("cuts")).count())
     return _without_cuts(keyed(documents).join(cuts, row_order() == F.col("document"), "left"))
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _chunk(first: Column, last: Column) -> Column:
+    """The ``lines`` from ``first`` to ``last``. A slice would copy all of them for each chunk."""
+    lines = F.transform(F.sequence(first, last), lambda line: F.get("lines", line - 1))
+    return F.struct(first.alias("first_line"), lines.alias("lines"))
+
+
+def _with_windows(chunks: Column, width: int) -> Column:
+    """Add each run of ``width`` of the ``filled`` lines. A chunk that is such a run comes once."""
+
+    def is_window(lines: Column) -> Column:
+        has_width = F.size(F.filter(lines, _is_filled)) == width
+        return has_width & _is_filled(lines[0]) & _is_filled(F.element_at(lines, -1))
+
+    count = F.greatest(F.array_size("filled") - width + 1, F.lit(0))
+    windows = F.zip_with(F.slice("filled", 1, count), F.slice("filled", width, count), _chunk)
+    return F.concat(F.filter(chunks, lambda chunk: ~is_window(chunk.lines)), windows)
+
+
 def _ends_chunk(line: Column, chunking: Chunking) -> Column:
     """Whether the cyclic polynomial hash of the window that ends at a line marks a boundary."""
     rolled = F.lit(0).cast("long")
@@ -116,6 +147,24 @@ def _spared(chunks: DataFrame, keep_first: bool) -> DataFrame:
     )
 
 
+def _merged(places: DataFrame) -> DataFrame:
+    """Each document's ``cuts`` in order: the unbroken stretches of lines that its places cover."""
+
+    def edges(step: int) -> Column:
+        return F.filter("gone", lambda line, at: ~F.get("gone", at + step).eqNullSafe(line + step))
+
+    def cut(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"))
+
+    covered = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
+    return (
+        places.select("document", F.explode(covered).alias("line"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set("line")).alias("gone"))
+        .select("document", F.zip_with(edges(-1), edges(1), cut).alias("cuts"))
+    )
+
+
 def _without_cuts(documents: DataFrame) -> DataFrame:
     """Keep the stretches of lines before, between and after the ``cuts``, which may be null."""
     resumes = F.array_prepend(F.transform("cuts", lambda cut: cut.first_line + cut.n_lines), 1)
