@@ -98,3 +98,31 @@ def test_repeats_that_overlap_or_touch_are_cut_as_one(spark):
     assert rows_of(results) == in_any_order(
         [(0, "a\nb\nc", 0, 0), (1, "d\ne", 0, 0), (2, "x\ny\na\nz", 2, 7), (3, "r", 1, 3)]
     )
+
+
+def padded_texts(least):
+    """Texts of ``least`` or more lines, with and without blank ones around and between them."""
+    shapes = product(range(least, 9), ("", "\n \n"), ("\n", "\n\n"), ("", "\n", "\n\t\n\n"))
+    return [
+        head + gap.join(lines(case, length)) + tail
+        for case, (length, head, gap, tail) in enumerate(shapes)
+    ]
+
+
+def test_a_later_copy_loses_all_its_lines(spark):
+    texts = padded_texts(2)
+    kept = [(doc_id, text, 0, 0) for doc_id, text in enumerate(texts)]
+    emptied = [(at, "", 1, text.count("\n") + 1) for at, text in enumerate(texts, len(texts))]
+    results = remove_repeated_chunks(frame(spark, enumerate(texts * 2)))
+    assert rows_of(results) == in_any_order(kept + emptied)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=3), Chunking(1, 1, 1)])
+def test_short_chunks_join_a_neighbour(spark, chunking):
+    texts = padded_texts(chunking.min_lines)
+    chunks = line_chunks(frame(spark, enumerate(texts)), chunking).collect()
+    found = [[] for _ in texts]
+    for row in sorted(chunks, key=lambda row: row.first_line):
+        assert sum(bool(line.strip()) for line in row.chunk.split("\n")) >= chunking.min_lines
+        found[row.document.doc_id].append(row.chunk)
+    assert ["\n".join(own) for own in found] == texts

@@ -25,7 +25,7 @@ class Chunking:
     """How texts are cut.
 
     The hash rolls over ``window`` lines, and ends a chunk after one line in ``mean_lines``. A chunk
-    can be removed only if it has ``min_lines`` lines that are not blank.
+    has at least ``min_lines`` lines that are not blank; a shorter piece joins its neighbour.
     """
 
     window: int = 2
@@ -40,14 +40,11 @@ class Chunking:
 def line_chunks(
     documents: DataFrame, chunking: Chunking = Chunking(), with_windows: bool = False
 ) -> DataFrame:
-    """Each removable ``chunk``, with its ``document``, ``first_line`` and ``n_lines``.
+    """Each ``chunk``, with its ``document``, ``first_line`` and ``n_lines``.
 
-    ``with_windows`` adds every run of ``min_lines`` lines that are not blank, together with the
-    blank ones between them.
+    The chunks make up their whole text if it has ``min_lines`` lines that are not blank; a shorter
+    text has none. ``with_windows`` adds every run of that many, with the blank lines between them.
     """
-    last = F.array_size("hashes")
-    numbers = F.sequence(F.lit(1), last)
-    ends = F.filter(numbers, lambda line: _ends_chunk(line, chunking) | (line == last))
     filled = F.transform("lines", lambda line, index: F.when(_is_filled(line), index + 1))
 
     def chunk_up_to(end: Column, index: Column) -> Column:
@@ -56,15 +53,14 @@ def line_chunks(
     chunks = F.transform("ends", chunk_up_to)
     if with_windows:
         chunks = _with_windows(chunks, chunking.min_lines)
-    is_long_enough = F.size(F.filter("lines", _is_filled)) >= chunking.min_lines
     return (
         keyed(documents)
         .select(row_order().alias("document"), F.split("text", "\n").alias("lines"))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
         .withColumn("filled", F.array_compact(filled))
-        .withColumn("ends", ends)
+        .withColumn("marks", _marks(chunking))
+        .withColumn("ends", _ends(chunking.min_lines))
         .select("document", F.inline(chunks))
-        .where(is_long_enough)
         .select(
             "document",
             "first_line",
@@ -123,6 +119,24 @@ def _with_windows(chunks: Column, width: int) -> Column:
     return F.concat(F.filter(chunks, lambda chunk: ~is_window(chunk.lines)), windows)
 
 
+def _marks(chunking: Chunking) -> Column:
+    """The ranks, among the ``filled`` lines, of those after which the hash would cut."""
+    marks = F.transform("filled", lambda line, at: F.when(_ends_chunk(line, chunking), at + 1))
+    return F.array_compact(marks)
+
+
+def _ends(min_lines: int) -> Column:
+    """The last line of each chunk. A short piece joins the next, a short tail the one before."""
+    n_filled = F.array_size("filled")
+
+    def leaves_enough(mark: Column, index: Column) -> Column:
+        before = F.coalesce(F.get("marks", index - 1), F.lit(0))
+        return F.least(mark - before, n_filled - mark) >= min_lines
+
+    inner = F.transform(F.filter("marks", leaves_enough), lambda mark: F.get("filled", mark - 1))
+    return F.when(n_filled >= min_lines, F.array_append(inner, F.array_size("hashes")))
+
+
 def _ends_chunk(line: Column, chunking: Chunking) -> Column:
     """Whether the cyclic polynomial hash of the window that ends at a line marks a boundary."""
     rolled = F.lit(0).cast("long")
