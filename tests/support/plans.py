@@ -3,7 +3,9 @@
 import io
 from collections import Counter
 from contextlib import redirect_stdout
+from typing import Any
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,18 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def count_rows_given_to(monkeypatch: pytest.MonkeyPatch, owner: Any, name: str) -> list[int]:
+    """A list that gets the size of the frame in each call of ``owner.name`` from now on."""
+    original, sizes = getattr(owner, name), []
+
+    def counting(rows: DataFrame, *arguments: Any) -> Any:
+        sizes.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(owner, name, counting)
+    return sizes
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of a frame's rows that its fullest partition holds."""
     sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())

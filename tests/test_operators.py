@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import frame
 from tests.support.compare import column_of, rows_of
 from tests.support.plans import largest_share, plan_of
-from tillworks.operators import constraints, joins
+from tillworks.operators import constraints, joins, sieve
 from tillworks.operators.components import connected_components
 from tillworks.operators.constraints import ConstraintError
 from tillworks.operators.dedup import keep_least
@@ -73,6 +73,19 @@ class TestLookup:
         assert joins.narrow_to_keys(table, wanted, "key") is table
 
 
+@pytest.mark.parametrize(("max_words", "most_suspects"), [(sieve.MAX_WORDS, 400), (1, 10_000)])
+def test_a_sieve_loses_no_row_however_full_it_is(
+    spark, as_if_large, monkeypatch, max_words, most_suspects
+):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    rows = spark.range(10_000).selectExpr("id", "nullif(id div 2, 0) AS key")
+    wanted = sieve.key_hashes(rows.where("id < 200"), "key")
+    suspects, others = (column_of(part, "id") for part in sieve.Sieve(wanted).split(rows, "key"))
+    assert suspects[:200] == list(range(200))
+    assert len(suspects) <= most_suspects
+    assert sorted(suspects + others) == list(range(10_000))
+
+
 def test_components_are_those_that_merging_sets_finds(spark):
     chance = random.Random(2)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]

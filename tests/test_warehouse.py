@@ -19,11 +19,12 @@ from tests.support.builders import (
 )
 from tests.support.compare import column_of, rows_of
 from tests.support.failures import failing, spoil_files
-from tests.support.plans import plan_of
+from tests.support.plans import count_rows_given_to, plan_of
 from tillworks.operators.constraints import ConstraintError
 from tillworks.reports.standard import period_total
+from tillworks.sources import parquet_table
 from tillworks.sources.parquet_table import ParquetTable
-from tillworks.warehouse import acceptance, load
+from tillworks.warehouse import acceptance, load, merge
 from tillworks.warehouse.audit import broken_constraints
 from tillworks.warehouse.dimensions import build_dimensions
 from tillworks.warehouse.merge import insert_facts, merge_facts, with_members
@@ -196,6 +197,27 @@ def test_a_small_merge_opens_only_the_days_of_its_ids(spark, shop, warehouse):
     assert rows_of(actions) == [(1, "updated"), (31, "inserted")]
 
 
+def test_a_large_merge_shuffles_few_rows_to_match_and_to_write_them(
+    spark, warehouse, as_if_large, monkeypatch
+):
+    sales = [sale(f"T{n:03}", transaction_date=f"2026-09-{n // 50 + 1:02}") for n in range(600)]
+    merge_facts(warehouse, text_rows(spark, sales[:300]))
+    compared = count_rows_given_to(monkeypatch, merge, "winning_rows")
+    gathered = count_rows_given_to(monkeypatch, parquet_table, "gather_partitions")
+
+    resent = [sales[7] | {"quantity": "2"}, sales[8], sales[400] | {"quantity": "3"}]
+    actions = merge_facts(warehouse, text_rows(spark, sales[300:] + resent))
+    assert sum(compared) < 30
+    assert sum(gathered) < 30
+
+    facts = merge.with_actions(warehouse.read(FACTS), actions)
+    expected = [(n + 1, f"T{n:03}", 1, "kept" if n < 300 else "inserted") for n in range(600)]
+    expected[7] = (8, "T007", 2, "updated")
+    columns = ("transaction_key", "transaction_id", "quantity", "merge_action")
+    assert rows_of(facts, *columns) == expected
+    assert_daily_facts_are_current(warehouse)
+
+
 def test_pending_facts_go_in_once_and_each_load_keeps_its_refusals(
     spark, shop, warehouse, as_if_large
 ):

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import storage
+from tillworks.functions.dates import to_day
 from tillworks.operators.joins import lookup_all, narrow_to_keys
 from tillworks.operators.numbering import number_rows
+from tillworks.operators.sieve import Sieve, key_hashes
 from tillworks.plans.execution import materialize, run_for_each, run_together, store
 from tillworks.warehouse.dimensions import merge_dimensions
 from tillworks.warehouse.load import as_facts
@@ -21,7 +23,7 @@ from tillworks.warehouse.model import (
     Star,
     with_month_key,
 )
-from tillworks.warehouse.rules import length_bound, winning_rows
+from tillworks.warehouse.rules import length_bound, unrivalled_rows, winning_rows
 from tillworks.warehouse.store import HIGHEST_KEY, Warehouse, highest_key
 
 # What a delivery can change about a fact.
@@ -48,27 +50,46 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     journal = warehouse.journal(FACTS)
     last_key = _last_key(warehouse)
 
-    def match() -> tuple[DataFrame, DataFrame]:
-        winners = materialize(winning_rows(staging))
+    def match(contested: DataFrame) -> tuple[DataFrame, DataFrame]:
+        winners = materialize(winning_rows(contested))
         return winners, materialize(journal.rows_with_keys(winners))
 
-    (offered, resent), _ = run_together(
-        warehouse.spark, match, lambda: merge_dimensions(warehouse, staging)
+    with journal.split_contested(staging) as (contested, alone):
+        (offered, resent), _ = run_together(
+            warehouse.spark, lambda: match(contested), lambda: merge_dimensions(warehouse, staging)
+        )
+        star, new = warehouse.star(), offered.join(resent, "transaction_id", "left_anti")
+        inserts, updates = run_together(
+            warehouse.spark,
+            lambda: _inserts(star, new.unionByName(unrivalled_rows(alone)), staging, last_key),
+            lambda: materialize(_updates(star, resent, offered)),
+        )
+    journal.upsert(
+        with_month_key(as_facts(updates, star.keys_by_member(*DIMENSIONS))),
+        displaced=updates.select("transaction_key", "stored_at.*"),
+        by="transaction_key",
+        marks={HIGHEST_KEY: last_key + inserts.count()},
+        bulk=with_month_key(inserts),
     )
-    star, new = warehouse.star(), offered.join(resent, "transaction_id", "left_anti")
-    inserts, updates = run_together(
-        warehouse.spark,
-        lambda: number_rows(new, ["transaction_id"], "transaction_key", last_key),
-        lambda: materialize(_updates(star, resent, offered)),
-    )
-    days = journal.table.partitions_of(updates.select("stored_at.*"))
-    changes = inserts.withColumn("merge_action", F.lit("inserted")).unionByName(
-        updates.drop("stored_at").withColumn("merge_action", F.lit("updated"))
+    inserted = inserts.select("transaction_key", F.lit("inserted").alias("merge_action"))
+    return inserted.union(updates.select("transaction_key", F.lit("updated")))
+
+
+def with_actions(facts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Give the stored ``facts`` the ``merge_action`` that their last merge returned, else kept.
+
+    Inserted facts are those from the first new key on, so only the updated ones need a join.
+    """
+    first_new_key = actions.where("merge_action = 'inserted'").agg(F.min("transaction_key")).first()
+    is_new = F.col("transaction_key") >= F.lit(first_new_key[0])
+    updated = actions.where("merge_action = 'updated'")
+    suspects, others = Sieve(key_hashes(updated, "transaction_key")).split(facts, "transaction_key")
+    action = F.coalesce("merge_action", F.when(is_new, "inserted").otherwise("kept"))
+    return (
+        suspects.join(updated, "transaction_key", "left")
+        .unionByName(others, allowMissingColumns=True)
+        .withColumn("merge_action", action)
     )
-    kept = journal.table.read_partitions(days).join(updates, "transaction_key", "left_anti")
-    written = with_month_key(as_facts(changes, star.keys_by_member(*DIMENSIONS)))
-    journal.commit(kept.unionByName(written), days, {HIGHEST_KEY: last_key + inserts.count()})
-    return changes.select("transaction_key", "merge_action")
 
 
 def _last_key(warehouse: Warehouse) -> int:
@@ -77,6 +98,19 @@ def _last_key(warehouse: Warehouse) -> int:
     return highest_key(warehouse.read(FACTS), "transaction_key") if noted is None else noted
 
 
+def _inserts(star: Star, new: DataFrame, staging: DataFrame, last_key: int) -> DataFrame:
+    """The ``new`` winners of ``staging`` as stored facts.
+
+    They are numbered last. That sorts keys rather than texts, and where ids grow with time, it
+    leaves each day's facts together.
+    """
+    members = staging.withColumn("full_date", to_day(F.col("transaction_date")))
+    keys = star.keys_by_member(*DIMENSIONS)
+    keyed = lookup_all(new, keys, drawn_from=members).drop(*keys)
+    numbered = number_rows(keyed, ["transaction_id"], "transaction_key", last_key)
+    return numbered.withColumn("transaction_count", F.lit(1)).select(*SCHEMAS[FACTS].names)
+
+
 def _updates(star: Star, resent: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered rows that differ from their fact, with its key and where it is ``stored_at``."""
     standing = with_members(star, resent).select(
@@ -91,7 +125,8 @@ def _updates(star: Star, resent: DataFrame, offered: DataFrame) -> DataFrame:
 
 def with_members(star: Star, facts: DataFrame) -> DataFrame:
     """Add the date and ids that the keys of ``facts`` stand for; null where a key has no member."""
-    return lookup_all(facts, star.members_by_key(*DIMENSIONS))
+    # The large dimensions come first, so that facts are still narrow if they have to be shuffled.
+    return lookup_all(facts, star.members_by_key(*reversed(DIMENSIONS)))
 
 
 def insert_facts(warehouse: Warehouse, pending: DataFrame, name: str = "load") -> DataFrame:

@@ -161,12 +161,8 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _copy_of_standing(spark, data_dir)
     actions = merge.merge_facts(warehouse, read_deliveries(spark, data_dir))
     star = warehouse.star()
-    return (
-        merge.with_members(star, star.fact_transactions)
-        .join(actions, "transaction_key", "left")
-        .select("transaction_id", "transaction_key", *merge.SALE_VALUES, "merge_action")
-        .fillna({"merge_action": "kept"})
-    )
+    facts = merge.with_members(star, merge.with_actions(star.fact_transactions, actions))
+    return facts.select("transaction_id", "transaction_key", *merge.SALE_VALUES, "merge_action")
 
 
 def constrained_fact_insert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ def winning_rows(staging: DataFrame) -> DataFrame:
     return winners.withColumnRenamed("transaction_date", "full_date")
 
 
+def unrivalled_rows(staging: DataFrame) -> DataFrame:
+    """The ``winning_rows`` of a frame in which no transaction id repeats."""
+    return WAREHOUSE_RULES.valid_rows(staging).withColumnRenamed("transaction_date", "full_date")
+
+
 def length_bound(column: str) -> Bound:
     """The most characters that the warehouse stores in a text column."""
     limit = MAX_PAYMENT_METHOD_LENGTH if column == "payment_method" else MAX_TEXT_LENGTH

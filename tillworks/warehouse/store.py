@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import storage
-from tillworks.plans.execution import run_for_each
+from tillworks.plans.execution import run_for_each, run_together
 from tillworks.schemas import LONG, TRANSACTION_TEXT
 from tillworks.sources.journal import Journal, Summary
 from tillworks.sources.parquet_table import ParquetTable
@@ -96,8 +96,17 @@ class Warehouse:
 
     def adopt(self, star: Star) -> None:
         """Store a copy of a star schema that was built elsewhere, keys and all."""
-        self.replace(star._asdict() | {DAILY_FACTS: daily_facts(star.fact_transactions)})
-        self.index_facts(star.fact_transactions)
+        tables = star._asdict()
+        facts = tables.pop(FACTS)
+
+        def copy_facts() -> None:
+            journal = self.journal(FACTS)
+            journal.discard()
+            journal.table.overwrite(*journal.table.split_scattered(with_month_key(facts)))
+
+        tables[DAILY_FACTS] = daily_facts(facts)
+        run_together(self.spark, copy_facts, lambda: self.replace(tables))
+        self.index_facts(facts)
 
     def index_facts(self, facts: DataFrame) -> None:
         """Note where the ``facts`` just stored lie, and their highest key, for later merges."""
