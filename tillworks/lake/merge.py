@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.lake.rules import CALENDAR, SALE_DAY, WINNER_ORDER, winners, with_calendar
 from tillworks.lake.zones import Lake
-from tillworks.plans.execution import cached, materialize
+from tillworks.plans.execution import materialize, materialized
 from tillworks.sources.parquet_table import Partition
 
 _ID = "transaction_id"
@@ -16,19 +16,22 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
 
     A stored sale gives way to a copy that is less in the winner order, which may move it to
     another region or day. Only days that lose a row are rewritten; others are appended to. Of the
-    stored sales, only the days that hold one of the ids are read.
+    stored sales, only the days that hold one of the ids are read. A sale whose id is new and comes
+    once goes straight to its day. ``sales`` are read several times, so cache costly ones.
     """
     lake.admit()
-    zone, incoming = lake.processed, with_calendar(winners(sales))
-    if not zone.exists():
-        return lake.journal.commit(incoming)
+    with lake.journal.split_contested(sales) as (contested, alone):
+        best, alone = with_calendar(winners(contested)), with_calendar(alone)
+        if not lake.processed.exists():
+            return lake.journal.commit(best.unionByName(alone))
 
-    with cached(incoming, now=True), cached(_improvements(lake, incoming)) as changes:
-        displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
-        with cached(displaced):
-            losing_days = zone.partitions_of(displaced)
-            kept = zone.read_partitions(losing_days).join(displaced.select(_ID), _ID, "left_anti")
-            return lake.journal.commit(kept.unionByName(changes.drop("rival_day")), losing_days)
+        with materialized(best) as offered, materialized(_improvements(lake, offered)) as changes:
+            displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
+            losing_days = lake.processed.partitions_of(displaced)
+            standing = lake.processed.read_partitions(losing_days)
+            kept = standing.join(displaced.select(_ID), _ID, "left_anti")
+            added = changes.drop("rival_day").unionByName(alone)
+            return lake.journal.commit(kept.unionByName(added), losing_days)
 
 
 def _improvements(lake: Lake, incoming: DataFrame) -> DataFrame:
