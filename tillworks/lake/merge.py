@@ -27,11 +27,7 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
 
         with materialized(best) as offered, materialized(_improvements(lake, offered)) as changes:
             displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
-            losing_days = lake.processed.partitions_of(displaced)
-            standing = lake.processed.read_partitions(losing_days)
-            kept = standing.join(displaced.select(_ID), _ID, "left_anti")
-            added = changes.drop("rival_day").unionByName(alone)
-            return lake.journal.commit(kept.unionByName(added), losing_days)
+            return lake.journal.upsert(changes.drop("rival_day").unionByName(alone), displaced, _ID)
 
 
 def _improvements(lake: Lake, incoming: DataFrame) -> DataFrame:
