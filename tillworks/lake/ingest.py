@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.lake.merge import merge_sales
 from tillworks.lake.rules import with_calendar
-from tillworks.lake.screening import sales_in, screen_events, screen_lines
+from tillworks.lake.screening import sales_in, screen_events, screened_files
 from tillworks.lake.zones import DELIVERIES, Lake
 from tillworks.plans.execution import cached, materialize, run_together
-from tillworks.sources.csv_files import is_header
-from tillworks.sources.text_lines import index_splits, number_lines, with_row_ids
+from tillworks.plans.sizing import broadcast_limit, estimated_bytes
+from tillworks.sources.text_lines import with_row_ids
 from tillworks.streaming.arrivals import start_marking_repeats
 from tillworks.streaming.running import start_batches, wait_for
 
@@ -39,12 +39,9 @@ def ingest_deliveries(
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        lines = with_row_ids(batch)
-        index = index_splits(lines, header_ok=is_header(F.col("line_text")))
-        rebuilt = Lake(batch.sparkSession, lake.root).rebuilt_files.read_or_empty()
-        unseen = index.join(rebuilt, F.expr("split.source_file = source_file"), "left_anti")
-        with cached(unseen, now=True):
-            _merge_batch(lake.root, screen_lines(number_lines(lines, unseen)), DELIVERIES, batch_id)
+        target = Lake(batch.sparkSession, lake.root)
+        with screened_files(_not_rebuilt(target, with_row_ids(batch))) as (sales, rejects):
+            _merge_batch(target, sales, rejects, DELIVERIES, batch_id)
 
     _admit(lake)
     files = lake.raw.new_lines(**options)
@@ -61,7 +58,9 @@ def ingest_pooled_feed(
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(lake.root, screen_events(batch), source, batch_id)
+        target = Lake(batch.sparkSession, lake.root)
+        with cached(screen_events(batch), now=True) as screened:
+            _merge_batch(target, sales_in(screened), screened, source, batch_id)
 
     _admit(lake)
     return start_batches(feed, take_in, lake.checkpoint(source), interval)
@@ -104,6 +103,19 @@ def _admit(lake: Lake, sole_source: str | None = None) -> None:
         lake.admit(sole_source)
 
 
+def _not_rebuilt(lake: Lake, lines: DataFrame) -> DataFrame:
+    """The lines of files that the last rebuild did not take in.
+
+    A list too long to broadcast is first cut down to the batch's own files, which reads them again.
+    """
+    if not lake.rebuilt_files.exists():
+        return lines
+    rebuilt = lake.rebuilt_files.read()
+    if estimated_bytes(rebuilt) > broadcast_limit(lake.spark):
+        rebuilt = rebuilt.join(lines.select("source_file").distinct(), "source_file", "left_semi")
+    return lines.join(F.broadcast(rebuilt), "source_file", "left_anti")
+
+
 def _unreplayed(lake: Lake, sales: DataFrame) -> DataFrame:
     """The sales that no replay has added. One that was interrupted may list more than it added."""
     if not lake.replayed_ids.exists():
@@ -112,13 +124,14 @@ def _unreplayed(lake: Lake, sales: DataFrame) -> DataFrame:
     return sales.join(lake.journal.rows_with_keys(listed), "transaction_id", "left_anti")
 
 
-def _merge_batch(root: str, screened: DataFrame, source: str, batch_id: int) -> None:
-    lake = Lake(screened.sparkSession, root)
+def _merge_batch(
+    lake: Lake, sales: DataFrame, screened: DataFrame, source: str, batch_id: int
+) -> None:
+    """Merge ``sales``, and meanwhile quarantine the rejects among the ``screened`` records."""
 
     def merge() -> None:
         with _merging:
-            days = merge_sales(lake, sales_in(screened))
+            days = merge_sales(lake, sales)
         log.info("Batch %d of %s changed %d days", batch_id, source, len(days))
 
-    with cached(screened, now=True):
-        run_together(lake.spark, merge, partial(lake.quarantine_batch, screened, source, batch_id))
+    run_together(lake.spark, merge, partial(lake.quarantine_batch, screened, source, batch_id))
