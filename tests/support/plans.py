@@ -3,12 +3,15 @@
 import io
 from collections import Counter
 from contextlib import redirect_stdout
+from pathlib import Path
 from typing import Any
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.sources.parquet_table import ParquetTable
+
 # Settings under which the library treats a few rows as it would treat very many.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +39,18 @@ def count_rows_given_to(monkeypatch: pytest.MonkeyPatch, owner: Any, name: str)
     return sizes
 
 
+def plans_of_writes(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """Gets, by the name of its folder, the plan of what each table is overwritten with."""
+    original, plans = ParquetTable.overwrite, {}
+
+    def noting(table: ParquetTable, *frames: DataFrame) -> None:
+        plans[Path(table.path).name] = "".join(map(plan_of, frames))
+        original(table, *frames)
+
+    monkeypatch.setattr(ParquetTable, "overwrite", noting)
+    return plans
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of a frame's rows that its fullest partition holds."""
     sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())

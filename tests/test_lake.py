@@ -10,6 +10,7 @@ import pytest
 from tests.support.builders import HEADER, data_files, frame, sale, text_rows, write_csv
 from tests.support.compare import column_of, rows_of
 from tests.support.failures import failing, spoil_files
+from tests.support.plans import plans_of_writes
 from tillworks import storage
 from tillworks.lake.batch import run_batch_job
 from tillworks.lake.compaction import compact, compact_and_report
@@ -20,6 +21,7 @@ from tillworks.lake.rules import daily_totals, lake_rules, valid_sales, winners
 from tillworks.lake.screening import sales_in, screen_rows
 from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
 from tillworks.operators.constraints import ConstraintError
+from tillworks.plans.execution import materialize
 from tillworks.schemas import DELIVERED_ROWS, LONG, TEXT_FIELDS, schema
 from tillworks.sources.journal import Journal
 from tillworks.sources.paged_api import PagedApi
@@ -177,6 +179,41 @@ class TestMerge:
         assert rows_of(lake.curated.read()) == rows_of(daily_totals(lake.processed.read()))
         assert merge_sales(lake, late) == set()
 
+    def test_a_large_merge_reuses_its_sieve_and_reads_no_staged_sale_back(
+        self, lake, late, as_if_large, monkeypatch
+    ):
+        spoil_files(f"{lake.processed.path}/year=2026/month=9/day=3")
+        plans = plans_of_writes(monkeypatch)
+        assert merge_sales(lake, materialize(late)) == {(2026, 9, day) for day in (1, 2, 3)}
+        assert "staged/rows" not in plans["totals"]
+        for name in ("totals", "keys"):
+            assert "sieve_bits" in plans[name] and "bit_or" not in plans[name]
+
+    @pytest.mark.parametrize("is_large", [False, True])
+    def test_totals_stay_exact_when_odd_sales_are_displaced(self, request, spark, lake, is_large):
+        if is_large:
+            request.getfixturevalue("as_if_large")
+        huge = sale("T1", transaction_amount="9999999999999999999999.999999", quantity="2147483647")
+        tiny, lone = sale("T2", transaction_amount="0.004999"), sale("T3", region_id="SOUTH")
+        cheaper = sale("T1", transaction_amount="1e-6")
+        odd = [cheaper, cheaper, tiny, sale("T3"), sale(None), sale(""), sale("T2", region_id=None)]
+        for rows in ([huge, tiny, lone], odd, odd, []):
+            merge_sales(lake, materialize(sales_in(screen_rows(text_rows(spark, rows)))))
+        assert totals_of(lake) == [(1, "NORTH", 3, 10.01)]
+        assert rows_of(lake.curated.read()) == rows_of(daily_totals(lake.processed.read()))
+
+    def test_a_first_merge_reads_no_staged_sale_back(self, spark, lake, monkeypatch):
+        plans = plans_of_writes(monkeypatch)
+        merge_sales(lake, sales_in(screen_rows(text_rows(spark, [sale("T1"), sale("T1")]))))
+        assert "staged/rows" not in plans["totals"] + plans["keys"]
+        assert totals_of(lake) == [(1, "NORTH", 1, 10.0)]
+
+    def test_a_rewritten_day_without_totals_is_summed_up_anew(self, spark, lake):
+        lake.replace_processed(screen_rows(text_rows(spark, [sale("T1"), sale("T2")])))
+        cheaper = text_rows(spark, [sale("T1", transaction_amount="1")])
+        merge_sales(lake, sales_in(screen_rows(cheaper)))
+        assert totals_of(lake) == [(1, "NORTH", 2, 11.0)]
+
     def test_days_without_one_of_the_ids_are_not_opened(self, lake, late):
         spoil_files(f"{lake.processed.path}/year=2026/month=9/day=3")
         assert merge_sales(lake, late) == {(2026, 9, day) for day in (1, 2, 3)}

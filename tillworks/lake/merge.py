@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.lake.rules import CALENDAR, SALE_DAY, WINNER_ORDER, winners, with_calendar
 from tillworks.lake.zones import Lake
 from tillworks.plans.execution import materialize, materialized
+from tillworks.sources.journal import KeySearch
 from tillworks.sources.parquet_table import Partition
 
 _ID = "transaction_id"
@@ -20,23 +21,27 @@ def merge_sales(lake: Lake, sales: DataFrame) -> set[Partition]:
     once goes straight to its day. ``sales`` are read several times, so cache costly ones.
     """
     lake.admit()
-    with lake.journal.split_contested(sales) as (contested, alone):
-        best, alone = with_calendar(winners(contested)), with_calendar(alone)
+    with (
+        lake.journal.split_contested(sales) as (contested, alone, search),
+        materialized(with_calendar(winners(contested))) as offered,
+    ):
+        alone = with_calendar(alone)
         if not lake.processed.exists():
-            return lake.journal.commit(best.unionByName(alone))
+            return lake.journal.commit(offered.unionByName(alone), at_hand=True)
 
-        with materialized(best) as offered, materialized(_improvements(lake, offered)) as changes:
-            displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival_day.*")
-            return lake.journal.upsert(changes.drop("rival_day").unionByName(alone), displaced, _ID)
+        with materialized(_improvements(lake, offered, search)) as changes:
+            displaced = changes.where("rival_day IS NOT NULL").select(_ID, "rival.*", "rival_day.*")
+            added = changes.drop("rival", "rival_day").unionByName(alone)
+            return lake.journal.upsert(added, displaced, _ID)
 
 
-def _improvements(lake: Lake, incoming: DataFrame) -> DataFrame:
-    """The ``incoming`` sales that are new, or that beat a stored one on their ``rival_day``."""
-    rivals = lake.journal.rows_with_keys(incoming).select(
+def _improvements(lake: Lake, incoming: DataFrame, search: KeySearch | None) -> DataFrame:
+    """The ``incoming`` sales that are new, or that beat a stored ``rival`` on its ``rival_day``."""
+    rivals = lake.journal.rows_with_keys(incoming, search).select(
         _ID, F.struct(*WINNER_ORDER).alias("rival"), F.struct(*CALENDAR).alias("rival_day")
     )
     wins = F.isnull("rival") | (F.struct(*WINNER_ORDER) < F.col("rival"))
-    return incoming.join(rivals, _ID, "left").where(wins).drop("rival")
+    return incoming.join(rivals, _ID, "left").where(wins)
 
 
 def merge_and_list_changes(lake: Lake, sales: DataFrame) -> DataFrame:
@@ -44,7 +49,8 @@ def merge_and_list_changes(lake: Lake, sales: DataFrame) -> DataFrame:
     lake.recover()
     curated = lake.curated
     published = materialize(curated.read_or_empty())
-    days = merge_sales(lake, sales)
+    with materialized(sales) as incoming:
+        days = merge_sales(lake, incoming)
     return restatements(published.where(curated.is_in(days)), curated.read_partitions(days))
 
 

@@ -54,7 +54,7 @@ def merge_facts(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
         winners = materialize(winning_rows(contested))
         return winners, materialize(journal.rows_with_keys(winners))
 
-    with journal.split_contested(staging) as (contested, alone):
+    with journal.split_contested(staging) as (contested, alone, _):
         (offered, resent), _ = run_together(
             warehouse.spark, lambda: match(contested), lambda: merge_dimensions(warehouse, staging)
         )
