@@ -4,20 +4,22 @@ import json
 import random
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support.builders import HEADER, data_files, frame, sale, text_rows, write_csv
 from tests.support.compare import column_of, rows_of
 from tests.support.failures import failing, spoil_files
-from tests.support.plans import plans_of_writes
+from tests.support.plans import count_rows_given_to, plans_of_writes
 from tillworks import storage
+from tillworks.lake import compaction
 from tillworks.lake.batch import run_batch_job
 from tillworks.lake.compaction import compact, compact_and_report
 from tillworks.lake.extract import Extract
 from tillworks.lake.merge import merge_and_list_changes, merge_sales
 from tillworks.lake.replay import replay_quarantine
-from tillworks.lake.rules import daily_totals, lake_rules, valid_sales, winners
+from tillworks.lake.rules import daily_totals, lake_rules, valid_sales, winners, with_calendar
 from tillworks.lake.screening import sales_in, screen_rows
 from tillworks.lake.zones import Lake, month_by_region, rebuild_from_raw
 from tillworks.operators.constraints import ConstraintError
@@ -25,6 +27,7 @@ from tillworks.plans.execution import materialize
 from tillworks.schemas import DELIVERED_ROWS, LONG, TEXT_FIELDS, schema
 from tillworks.sources.journal import Journal
 from tillworks.sources.paged_api import PagedApi
+from tillworks.sources.parquet_table import ParquetTable
 
 
 def totals_of(lake):
@@ -241,6 +244,40 @@ def test_compaction_leaves_the_files_that_a_day_needs_and_every_row(spark, lake)
     assert compact(lake, rows_per_file=2) == merge(sale("T3")) == set()
 
 
+class TestCompaction:
+    @pytest.fixture
+    def stored(self, spark, lake):
+        """The rows of three appends: six on day 1, three on day 2. Ids repeat and some are null."""
+        sales = [sale("T1"), sale("none"), sale("T2", transaction_date="2026-09-02")]
+        rows = with_calendar(sales_in(screen_rows(text_rows(spark, sales))))
+        rows = materialize(rows.replace("none", None, "transaction_id"))
+        for _ in range(3):
+            lake.journal.commit(rows)
+        return rows_of(lake.processed.read())
+
+    def test_only_days_that_need_several_files_are_numbered(self, lake, stored, monkeypatch):
+        numbered = count_rows_given_to(monkeypatch, compaction, "number_rows")
+        monkeypatch.setattr(compaction, "day_files", Mock(wraps=compaction.day_files))
+        plans = plans_of_writes(monkeypatch)
+        report = compact_and_report(lake, rows_per_file=3)
+        assert rows_of(report, "files_before", "files_after") == [(3, 1), (3, 2)]
+        assert rows_of(lake.processed.read()) == stored
+        assert totals_of(lake) == [(1, "NORTH", 6, 60.0), (2, "NORTH", 3, 30.0)]
+        assert numbered == [6]
+        assert compaction.day_files.call_count == 2
+        assert "keys" not in plans
+
+    def test_a_stopped_run_is_finished_before_the_days_are_counted(self, lake, stored):
+        with failing(ParquetTable, "take_files"):
+            compact(lake)
+        report = compact_and_report(lake)
+        assert rows_of(report, "files_after", "transaction_count") == [(1, 3), (1, 6)]
+        assert rows_of(lake.processed.read()) == stored
+
+    def test_an_empty_lake_has_no_days(self, lake):
+        assert rows_of(compact_and_report(lake)) == []
+
+
 class TestReplay:
     @pytest.fixture
     def loaded(self, spark, lake):

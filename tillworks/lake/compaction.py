lake_compaction: drop the passes that a compaction does not need

Symptom: Compacting read the stored sales about twelve times and shuffled them whole twice.
Evidence: At ten times sf0.1 the zone was surveyed twice, all 2.1 million rewritten rows were sorted and numbered though each day fit one file, and a join of all old and new ids gave no row.
Fix: Survey once, after finishing any interrupted change; number only days that need several files; leave the list of ids alone, as no id changes its day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1560 -> 928 s, shuffle 7.93 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.09 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5506 -> 4116 s, shuffle 47.82 -> 41.91 GB, spill 16.95 -> 15.59 GB, read 21.78 -> 16.80 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1072 -> 768 s, shuffle 6.58 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.78 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,32 +25,53 @@ def day_files(lake: Lake) -> DataFrame:
     )
 
 
-def compact(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> set[Partition]:
+def compact(
+    lake: Lake, rows_per_file: int = ROWS_PER_FILE, sizes: DataFrame | None = None
+) -> set[Partition]:
     """Rewrite the days that have more files than their rows need, and return them.
 
     Each gets just as many as it needs. Every file is written by a task of its own, however large
-    its day, and no row changes.
+    its day, and no row changes. A caller who has just taken the ``day_sizes`` spares it a scan.
     """
-    lake.recover()
-    zone = lake.processed
+    zone, sizes = lake.processed, day_sizes(lake) if sizes is None else sizes
     needed = F.ceil(F.col("transaction_count") / rows_per_file)
-    days = zone.partitions_of(day_files(lake).where(F.col("files") > needed))
+    crowded = sizes.where(F.col("files") > needed)
+    days = zone.partitions_of(crowded)
     if not days:
         return days
-    numbered = number_rows(zone.read_partitions(days), [SALE_DAY, "transaction_id"], "number")
+    rows = zone.read_partitions(days)
+    is_large = zone.is_in(zone.partitions_of(crowded.where(needed > 1)))
+    by_file = (
+        rows.where(~is_large)
+        .withColumn("file_number", F.lit(0))
+        .unionByName(_with_file_numbers(rows.where(is_large), rows_per_file))
+        .repartition(SALE_DAY, "file_number")
+    )
+    as_dealt = replace(zone, sort_by=("transaction_id",), gather=False, rows_per_file=rows_per_file)
+    # Every id stays in its day, so the journal's list of keys needs no change.
+    return replace(lake.journal, table=as_dealt, key=None).commit(by_file, replacing=days)
+
+
+def day_sizes(lake: Lake) -> DataFrame:
+    """Finish any interrupted change, then count each day's ``files`` and transactions."""
+    lake.recover()
+    return materialize(day_files(lake).select(*CALENDAR, "files", "transaction_count"))
+
+
+def _with_file_numbers(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Cut each day into runs of ``rows_per_file`` ids, which ``file_number`` counts from 0."""
+    numbered = number_rows(rows, [SALE_DAY, "transaction_id"], "number")
     # There is one row for each day.
     firsts = F.broadcast(numbered.groupBy(SALE_DAY).agg(F.min("number").alias("first_number")))
-    by_file = numbered.join(firsts, SALE_DAY).repartition(
-        SALE_DAY, F.expr(f"(number - first_number) div {rows_per_file}")
-    )
-    as_dealt = replace(zone, gather=False, rows_per_file=rows_per_file)
-    return replace(lake.journal, table=as_dealt).commit(by_file, replacing=days)
+    file_number = F.expr(f"(number - first_number) div {rows_per_file} AS file_number")
+    return numbered.join(firsts, SALE_DAY).select(*rows.columns, file_number)
 
 
 def compact_and_report(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """``compact``, and each day with its files before and after and the totals it now holds."""
-    before = materialize(day_files(lake).selectExpr(*CALENDAR, "files AS files_before"))
-    compact(lake, rows_per_file)
+    sizes = day_sizes(lake)
+    compact(lake, rows_per_file, sizes)
+    before = sizes.selectExpr(*CALENDAR, "files AS files_before")
     return before.join(day_files(lake), list(CALENDAR)).select(
         SALE_DAY,
         "files_before",
