@@ -205,6 +205,21 @@ class TestMerge:
         assert totals_of(lake) == [(1, "NORTH", 3, 10.01)]
         assert rows_of(lake.curated.read()) == rows_of(daily_totals(lake.processed.read()))
 
+    def test_a_long_list_of_ids_and_a_rewritten_day_are_scanned_once_each(
+        self, spark, lake, as_if_large, monkeypatch
+    ):
+        lake.rebuild(screen_rows(text_rows(spark, [sale(f"T{n}") for n in range(300)])))
+        late = [*[sale("T7", transaction_amount="1")] * 2, sale("new"), sale(None)]
+        late = materialize(sales_in(screen_rows(text_rows(spark, late))))
+        with lake.journal.split_contested(late) as (_, _, search):
+            assert column_of(search.listed, "transaction_id") == ["T7"]
+            assert not any("/keys/" in file for file in search.listed.inputFiles())
+        plans = plans_of_writes(monkeypatch)
+        merge_sales(lake, late)
+        assert plans["rows"].count("processed/transactions/year=2026") == 1
+        assert totals_of(lake) == [(1, "NORTH", 301, 3_001.0)]
+        assert rows_of(lake.curated.read()) == rows_of(daily_totals(lake.processed.read()))
+
     def test_a_first_merge_reads_no_staged_sale_back(self, spark, lake, monkeypatch):
         plans = plans_of_writes(monkeypatch)
         merge_sales(lake, sales_in(screen_rows(text_rows(spark, [sale("T1"), sale("T1")]))))

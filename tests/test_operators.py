@@ -86,6 +86,20 @@ def test_a_sieve_loses_no_row_however_full_it_is(
     assert sorted(suspects + others) == list(range(10_000))
 
 
+@pytest.mark.parametrize(("max_bytes", "scans"), [(sieve.MAX_EXACT_BYTES, 1), (-1, 2)])
+@pytest.mark.parametrize("keys", [["T1", "T1", "T20", "", None, "absent"], []])
+def test_a_few_keys_are_dropped_in_one_scan(
+    spark, as_if_large, monkeypatch, max_bytes, scans, keys
+):
+    monkeypatch.setattr(sieve, "MAX_EXACT_BYTES", max_bytes)
+    rows = spark.range(999).selectExpr("if(id = 9, '', 'T' || nullif(id div 2, 0)) AS key", "id")
+    gone = frame(spark, [(key,) for key in keys], "key string")
+    moved, others = sieve.without_keys(rows, gone, "key")
+    kept = moved.unionByName(others)
+    assert plan_of(kept).count("Range (0, 999") <= scans
+    assert column_of(kept, "id") == column_of(rows.join(gone, "key", "left_anti"), "id")
+
+
 def test_components_are_those_that_merging_sets_finds(spark):
     chance = random.Random(2)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]
